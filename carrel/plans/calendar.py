@@ -1,0 +1,9 @@
+"""The dates that jobs assume unless they are given others. No job reads the clock, so every run can be repeated."""
+
+from datetime import date
+
+# The business date: what "today" means for due dates, new fines and omitted dates.
+TODAY = date(2024, 2, 1)
+
+# Models learn from what happened before this day and are applied to what happened since.
+TRAINING_CUTOFF = date(2023, 8, 1)

@@ -1,0 +1,38 @@
+"""Small-file operations on whichever file system Spark is configured for: local, HDFS or an object store."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through Hadoop's file system API. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of that name."""
+        return self._file_system.exists(self._hadoop_path(self.path, name))
+
+    def read_text(self, name: str) -> str:
+        """The contents of a small UTF-8 file."""
+        stream = self._file_system.open(self._hadoop_path(self.path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Write a small UTF-8 file that must not exist yet."""
+        stream = self._file_system.create(self._hadoop_path(self.path, name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that is not taken yet."""
+        source, target = self._hadoop_path(self.path, name), self._hadoop_path(self.path, new_name)
+        if self.exists(new_name) or not self._file_system.rename(source, target):
+            raise FileExistsError(f"{self.path}/{new_name}")

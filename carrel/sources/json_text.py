@@ -1,0 +1,35 @@
+"""JSON as files of one object per line, and as request bodies in a string column."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carrel.sources.store import TableStore
+
+
+def export_json(spark: SparkSession, tables: Mapping[str, DataFrame], root: str | None = None) -> TableStore:
+    """Publish each table as a folder of JSON lines, nulls included, in place of its earlier export.
+
+    Sorted rows stay sorted within each file and from one file name to the next. The returned store
+    names the folders and reads them back with the schema that they were written in.
+    """
+    store = TableStore(spark, root, file_format="json")
+    store.commit(replace=tables)
+    return store
+
+
+def with_document(rows: DataFrame, body: str) -> DataFrame:
+    """Add ``document``: the JSON text in column ``body`` as a VARIANT, or null unless it is exactly one value.
+
+    A member that is named twice has its last value, as in most JSON readers. Spark offers that
+    only as a session setting, so this function turns ``spark.sql.variant.allowDuplicateKeys`` on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark's parser ignores whatever follows the first value. So the body is parsed as the first item
+    # of a list whose second item must be the body's own hash, which trailing text cannot imitate.
+    # The explode keeps Catalyst from copying the parse into every expression that uses it.
+    pair = f"explode(array(try_parse_json(concat('[', {body}, ',', xxhash64({body}), ']')))) AS _pair"
+    complete = f"try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({body})"
+    document = F.expr(f"IF({complete}, variant_get(_pair, '$[0]'), NULL)")
+    return rows.selectExpr("*", pair).withColumn("document", document).drop("_pair")

@@ -1,0 +1,50 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="carrel-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the checkpoint folder."""
+    return f"{checkpoint_folder(spark)}/carrel-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, keeping their partitions and order, and cut their lineage."""
+    checkpoint_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def write_scratch(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a scratch table, and read them from there.
+
+    Loops use this instead of ``materialize``: a checkpoint inherits the size estimate of its plan,
+    which multiplies with every join, whereas a table's size is that of its files.
+    """
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``write_scratch``, with the named aggregates evaluated over the rows in the same pass."""
+    observation = Observation()
+    table = write_scratch(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return table, observation.get
