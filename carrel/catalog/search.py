@@ -11,7 +11,6 @@ from carrel.functions.text import fold, search_term
 from carrel.operators.joins import lookup, spread
 from carrel.operators.ordering import number_rows
 from carrel.operators.substring import contains_pattern, substring_join
-from carrel.sources.scratch import materialize
 
 
 def list_books(books: DataFrame) -> DataFrame:
@@ -40,11 +39,11 @@ def answer_searches(requests: DataFrame, books: DataFrame) -> DataFrame:
     entries = books.groupBy(fold("title").alias("title"), fold("author").alias("author")).agg(
         F.expr("min(book_id) AS book_id"), F.expr("count(*) AS copies")
     )
-    fields = materialize(spread(entries, "book_id")).selectExpr(
+    fields = spread(entries, "book_id").selectExpr(
         "title", "book_id", "copies", "stack(2, true, title, false, author) AS (in_title, text)"
     )
     answers = (
-        substring_join(asked.selectExpr("term AS pattern"), fields)
+        substring_join(asked.selectExpr("term AS pattern").distinct(), fields)
         .where(F.col("in_title") | ~contains_pattern(F.col("title"), F.col("pattern")))
         .groupBy(F.expr("pattern AS term"))
         .agg(F.expr("sum(copies) AS hits"), F.expr("min(struct(title, book_id)).book_id AS first_book_id"))

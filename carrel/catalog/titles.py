@@ -19,10 +19,12 @@ from carrel.functions.numbers import unsigned_number
 from carrel.functions.text import fold, non_blank, normalize
 from carrel.operators.joins import lookup, spread, union_all
 from carrel.operators.substring import substring_join
-from carrel.sources.scratch import materialize
 
 GIVEN_ID, EXACT, PARTIAL, NORMALIZED = range(4)
 
+# What decides between the matches of one tier.
+_PLACE_IN_TIER = f"IF(tier = {PARTIAL}, text, ''), book_id"
+
 
 def resolve_titles(requests: DataFrame, books: DataFrame) -> DataFrame:
     """Find the book that each request means, from its typed ``book_id`` or else its typed ``title``.
@@ -34,14 +36,13 @@ def resolve_titles(requests: DataFrame, books: DataFrame) -> DataFrame:
     by_title = "book_id IS NULL AND title IS NOT NULL"
     searching = typed.where(by_title).drop("book_id").withColumn("folded", fold("title"))
 
-    shelf = _shelf(books)
-    tried = materialize(searching.select("folded").distinct().join(shelf, "folded", "left"))
-    exact = tried.where("book_id IS NOT NULL").selectExpr("folded", "book_id", f"{EXACT} AS tier")
-    loose = _loose_matches(tried.where("book_id IS NULL").select("folded"), shelf, (PARTIAL, NORMALIZED))
+    tier = f"IF(tier = {PARTIAL} AND text = folded, {EXACT}, tier)"
     picks = (
-        union_all([exact, loose])
+        # An equal title also contains the typed one, so one pass over the catalog serves all three tiers.
+        _substring_matches(searching.select("folded").distinct(), books, (PARTIAL, NORMALIZED))
         .groupBy("folded")
-        .agg(F.expr("string(min_by(book_id, tier)) AS book_id"), F.expr("min(tier) AS match_tier"))
+        .agg(F.expr(f"min(struct({tier} AS tier, {_PLACE_IN_TIER})) AS best"))
+        .selectExpr("folded", "string(best.book_id) AS book_id", "best.tier AS match_tier")
     )
 
     given = typed.where(f"NOT ({by_title})").selectExpr("*", f"IF(book_id IS NULL, NULL, {GIVEN_ID}) AS match_tier")
@@ -72,12 +73,15 @@ def title_match_candidates(
 ) -> DataFrame:
     """For each distinct typed title and each tier on its own: how many books match, and which it would pick."""
     typed = requests.select(non_blank("title").alias("title")).dropna().distinct().withColumn("folded", fold("title"))
-    shelf = _shelf(books)
     matches = []
     if EXACT in tiers:
-        matches.append(shelf.selectExpr("folded", f"{EXACT} AS tier", "copies AS candidates", "book_id"))
+        matches.append(_shelf(books).selectExpr("folded", f"{EXACT} AS tier", "copies AS candidates", "book_id"))
     if loose_tiers := [tier for tier in tiers if tier != EXACT]:
-        matches.append(_loose_matches(typed.select("folded").distinct(), shelf, loose_tiers))
+        matches.append(
+            _substring_matches(typed.select("folded").distinct(), books, loose_tiers)
+            .groupBy("folded", "tier")
+            .agg(F.expr("sum(copies) AS candidates"), F.expr(f"min(struct({_PLACE_IN_TIER})).book_id AS book_id"))
+        )
     return (
         typed.withColumn("tier", F.explode(F.lit(list(tiers))))
         .join(union_all(matches), ["folded", "tier"], "left")
@@ -88,7 +92,7 @@ def title_match_candidates(
 def _shelf(books: DataFrame) -> DataFrame:
     """Each distinct ``folded`` title with its lowest ``book_id`` and its number of ``copies``."""
     titles = books.groupBy(fold("title").alias("folded"))
-    return materialize(spread(titles.agg(F.expr("min(book_id) AS book_id"), F.expr("count(*) AS copies")), "book_id"))
+    return titles.agg(F.expr("min(book_id) AS book_id"), F.expr("count(*) AS copies"))
 
 
 def _compared_forms(tiers: Sequence[int], name: str) -> Column:
@@ -97,19 +101,11 @@ def _compared_forms(tiers: Sequence[int], name: str) -> Column:
     return F.inline(F.array(*(F.struct(F.lit(tier).alias("tier"), forms[tier].alias(name)) for tier in tiers)))
 
 
-def _loose_matches(typed: DataFrame, shelf: DataFrame, tiers: Sequence[int]) -> DataFrame:
-    """Per distinct ``folded`` title and substring ``tier`` that matches it: ``candidates`` and ``book_id``."""
+def _substring_matches(typed: DataFrame, books: DataFrame, tiers: Sequence[int]) -> DataFrame:
+    """One row per distinct ``folded`` title, substring ``tier`` and shelf entry whose ``text`` matches in it."""
     patterns = typed.select("folded", _compared_forms(tiers, "pattern")).where("pattern != ''")
-    texts = shelf.select("book_id", "copies", _compared_forms(tiers, "text"))
-    matches = (
-        substring_join(patterns, texts, on=["tier"])
-        .groupBy("tier", "pattern")
-        .agg(
-            F.expr("sum(copies) AS candidates"),
-            F.expr(f"min(struct(IF(tier = {PARTIAL}, text, ''), book_id)).book_id AS book_id"),
-        )
-    )
-    return lookup(patterns, matches, ["tier", "pattern"], "inner").drop("pattern")
+    texts = spread(_shelf(books), "book_id").select("book_id", "copies", _compared_forms(tiers, "text"))
+    return substring_join(patterns, texts, on=["tier"])
 
 
 def attach_titles(rows: DataFrame, books: DataFrame) -> DataFrame:

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 # Unicode white space, and the separator controls U+001C to U+001F.
 BLANKS = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-# The only characters beyond ASCII whose lower case holds an ASCII letter.
-_DOTTED_I_AND_KELVIN = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
-
 
 def strip(text: Column | str) -> Column:
     """The text without blanks at either end."""
@@ -29,13 +26,14 @@ def is_blank(text: Column | str) -> Column:
 
 def fold(text: Column | str) -> Column:
     """The text with A-Z in lower case. Accented and non-Latin capitals stay as they are."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    # ``lower`` is several times faster than ``translate``, and the same on ASCII text.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def normalize(text: Column | str) -> Column:
     """The letters a-z and the digits of the lower-cased text. Accented letters are deleted, not simplified."""
-    kept = F.regexp_replace(text, f"[^A-Za-z0-9{_DOTTED_I_AND_KELVIN}]+", "")
-    return F.translate(kept, ascii_uppercase + _DOTTED_I_AND_KELVIN, ascii_lowercase + "ik")
+    return F.regexp_replace(F.lower(text), "[^a-z0-9]+", "")
 
 
 def search_term(typed: Column | str) -> Column:
@@ -44,5 +42,5 @@ def search_term(typed: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The folded runs of letters and digits in the text, in order."""
-    return F.regexp_extract_all(fold(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    """The lower-cased runs of letters and digits in the text, in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)

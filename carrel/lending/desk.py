@@ -84,7 +84,8 @@ def refuse_lent_books(checkouts: DataFrame, loans: DataFrame, returns: DataFrame
         .groupBy("book_id")
         .agg(F.expr("max(_return_seq) AS _out_until"))
     )
-    return refuse(lookup(checkouts, lent, "book_id"), "seq <= _out_until", "book_on_loan").drop("_out_until")
+    held = lookup(checkouts, lent, "book_id").select(*checkouts.columns, "_out_until")
+    return refuse(held, "seq <= _out_until", "book_on_loan").drop("_out_until")
 
 
 def admit_checkouts(checkouts: DataFrame, loans: DataFrame, returns: DataFrame | None = None) -> DataFrame:

@@ -5,9 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.joins import lookup
+from carrel.operators.concurrency import concurrently
 from carrel.operators.linear import SparseMatrix, solve
-from carrel.sources.scratch import materialize, materialize_measured
+from carrel.sources.scratch import write_scratch
 from carrel.sources.store import TableStore
 
 # The rating that is predicted when there is nothing to learn from.
@@ -29,36 +29,42 @@ def fit_effects(reviews: DataFrame, penalty: float = 5.0, precision: float = 2e-
     leaves one linear equation per book. Its unknown is the book's effect times its ``mass``, the
     number of reviews plus the penalty. The tolerances keep every effect within ``precision`` stars.
     """
-    pairs, measured = materialize_measured(
-        reviews.groupBy("book_id", "reviewer").agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS stars")),
-        mean=F.expr(f"coalesce(sum(stars) / sum(n), {NEUTRAL_RATING})"),
-    )
-    pairs = pairs.withColumn("excess", F.col("stars") - F.col("n") * measured["mean"])
-    mass = F.sum("n") + float(penalty)
-
-    reviewers = pairs.groupBy("reviewer").agg(mass.alias("reviewer_mass"), F.expr("sum(excess) AS reviewer_excess"))
-    pairs = materialize(lookup(pairs, reviewers, "reviewer"))
-    books = materialize(
-        pairs.groupBy("book_id").agg(
-            F.expr("sum(n) AS review_count"),
-            mass.alias("mass"),
-            F.expr("sum(excess - n * reviewer_excess / reviewer_mass) AS constant"),
-            (F.expr("1 + sum(n / reviewer_mass)") * (precision * penalty)).alias("tolerance"),
+    mean = reviews.agg(F.expr(f"coalesce(avg(rating), {NEUTRAL_RATING})")).first()[0]
+    centered = reviews.select("book_id", "reviewer", (F.col("rating") - mean).alias("excess"))
+
+    def totals(key: str, side: str) -> DataFrame:
+        """Each book or reviewer with an integer in place of its text, which makes every later pass cheaper."""
+        return write_scratch(
+            centered.groupBy(key)
+            .agg(F.expr(f"count(*) AS {side}_reviews"), F.expr(f"sum(excess) AS {side}_excess"))
+            .withColumns({f"{side}_node": F.monotonically_increasing_id(), f"{side}_mass": F.col(f"{side}_reviews") + penalty})
         )
+
+    books, reviewers = concurrently(reviews.sparkSession, lambda: totals("book_id", "book"), lambda: totals("reviewer", "reviewer"))
+    links = write_scratch(
+        centered.join(reviewers, "reviewer")
+        .join(books, "book_id")
+        .select("book_node", "reviewer_node", "book_mass", "reviewer_mass", "reviewer_excess", "excess")
+    )
+    to_reviewers, to_books = concurrently(
+        reviews.sparkSession,
+        lambda: SparseMatrix(links.selectExpr("book_node AS source", "reviewer_node AS target", "1 / book_mass AS weight")),
+        lambda: SparseMatrix(links.selectExpr("reviewer_node AS source", "book_node AS target", "1 / reviewer_mass AS weight")),
+    )
+    equations = links.groupBy(F.expr("book_node AS node")).agg(
+        F.expr("sum(excess - reviewer_excess / reviewer_mass) AS constant"),
+        (F.expr("1 + sum(1 / reviewer_mass)") * (precision * penalty)).alias("tolerance"),
     )
-    to_reviewers = pairs.join(books, "book_id").selectExpr("book_id AS source", "reviewer AS target", "n / mass AS weight")
-    to_books = pairs.selectExpr("reviewer AS source", "book_id AS target", "n / reviewer_mass AS weight")
-    solution = solve(books.withColumnRenamed("book_id", "node"), [SparseMatrix(to_reviewers), SparseMatrix(to_books)])
+    solution = solve(equations, [to_reviewers, to_books])
 
-    book_effects = books.join(solution.toDF("book_id", "value"), "book_id").selectExpr(
-        "book_id", "review_count", "value / mass AS book_effect"
+    book_effects = books.join(solution.toDF("book_node", "value"), "book_node").selectExpr(
+        "book_id", "book_reviews AS review_count", "value / book_mass AS book_effect"
     )
-    reviewer_effects = (
-        lookup(pairs, book_effects, "book_id")
-        .groupBy("reviewer")
-        .agg((F.expr("sum(excess - n * book_effect)") / mass).alias("reviewer_effect"))
+    explained = to_reviewers.apply(solution).toDF("reviewer_node", "by_books")
+    reviewer_effects = reviewers.join(explained, "reviewer_node").selectExpr(
+        "reviewer", "(reviewer_excess - by_books) / reviewer_mass AS reviewer_effect"
     )
-    return Effects(measured["mean"], book_effects, reviewer_effects)
+    return Effects(mean, book_effects, reviewer_effects)
 
 
 def bias_adjusted_ratings(reviews: DataFrame) -> DataFrame:

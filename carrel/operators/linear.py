@@ -18,20 +18,20 @@ _BYTES_PER_VALUE = 32
 
 
 class SparseMatrix:
-    """Rows of ``source``, ``target`` and ``weight``, written once so that they can be applied many times."""
+    """Rows of integer ``source`` and ``target`` and a ``weight``, written once to be applied many times.
+
+    They are stored by target, so that a product is almost fully summed before it is shuffled.
+    """
 
     def __init__(self, entries: DataFrame):
-        longest_key = "coalesce(max(octet_length(string(source))), 0)"
-        self.entries, measured = materialize_measured(
-            entries.select("source", "target", "weight"),
-            source_bytes=F.expr(f"approx_count_distinct(source) * ({longest_key} + {_BYTES_PER_VALUE})"),
-        )
-        self.source_bytes: int = measured["source_bytes"]
+        by_target = entries.select("source", "target", "weight").hint("rebalance", "target").sortWithinPartitions("target")
+        self.entries, measured = materialize_measured(by_target, sources=F.approx_count_distinct("source"))
+        self.source_count: int = measured["sources"]
 
-    def apply(self, vector: DataFrame, vector_bytes: int) -> DataFrame:
+    def apply(self, vector: DataFrame) -> DataFrame:
         """Multiply a vector of ``node`` and ``value``. Nodes that receive nothing are left out."""
         return (
-            self.entries.join(sized(vector.toDF("source", "value"), vector_bytes), "source")
+            self.entries.join(vector.toDF("source", "value"), "source")
             .groupBy(F.expr("target AS node"))
             .agg(F.expr("sum(weight * value) AS value"))
         )
@@ -49,10 +49,10 @@ def solve(equations: DataFrame, factors: Sequence[SparseMatrix]) -> DataFrame:
     """
     state, measured = materialize_measured(
         equations.selectExpr("node", "tolerance", "0D AS value", "double(constant) AS residual"),
-        node_bytes=F.expr(f"coalesce(sum(octet_length(string(node)) + {_BYTES_PER_VALUE}), 0)"),
+        nodes=F.count("*"),
         worst=F.expr("coalesce(max(abs(residual) / tolerance), 0)"),
     )
-    vector_bytes = max(measured["node_bytes"], *(factor.source_bytes for factor in factors))
+    vector_bytes = _BYTES_PER_VALUE * max(measured["nodes"], *(factor.source_count for factor in factors))
     worst = measured["worst"]
     for _ in range(MAX_CYCLES):
         if worst <= 1:
@@ -70,7 +70,7 @@ def _cycle(state: DataFrame, factors: Sequence[SparseMatrix], vector_bytes: int)
     steps = range(STEPS_PER_CYCLE)
     products = [state.select("node", "residual")]
     for _ in steps:
-        products.append(reduce(lambda vector, factor: factor.apply(vector, vector_bytes), factors, products[-1]))
+        products.append(reduce(lambda vector, factor: factor.apply(sized(vector, vector_bytes)), factors, products[-1]))
     columns = union_all([state.drop("residual"), *(rows.toDF("node", f"v{j}") for j, rows in enumerate(products))])
     gains = [f"(v{j} - v{j + 1})" for j in steps]
 

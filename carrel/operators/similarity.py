@@ -1,6 +1,8 @@
 """A join of texts by the share of trigrams that they have in common (Jaccard similarity)."""
 
-from math import ceil, log
+import random
+from itertools import count
+from math import comb
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +10,12 @@ from pyspark.sql import functions as F
 from carrel.operators.joins import lookup, sized, spread
 from carrel.sources.scratch import materialize_measured
 
-# The MinHash values that two texts must all share to become candidates through one band.
-BAND_SIZE = 6
+# Every text gets this many MinHash values, and each band is a different choice among them.
+MIN_HASHES = 80
+
+# A band is as large as it can be while a pair at the threshold still agrees in it this often.
+MIN_BAND_AGREEMENT = 0.1
+MAX_BAND_SIZE = 10
 
 _BYTES_PER_BUCKET = 32
 
@@ -21,43 +27,63 @@ def similar_texts(probes: DataFrame, texts: DataFrame, threshold: float, miss_ra
     are enough bands to miss a pair at the threshold with probability ``miss_rate``; closer pairs are
     missed far less often. Texts shorter than a trigram match nothing.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
-    bands = ceil(log(miss_rate) / log(1 - threshold**BAND_SIZE)) if threshold < 1 else 1
-
+    bands = choose_bands(threshold, miss_rate)
     probes, measured = materialize_measured(_keyed(probes, "probe"), count=F.count("*"))
     texts = _keyed(texts, "text")
-    probe_buckets = sized(_buckets(probes, "probe", bands), measured["count"] * bands * _BYTES_PER_BUCKET)
+    probe_buckets = sized(_buckets(probes, "probe", bands), measured["count"] * len(bands) * _BYTES_PER_BUCKET)
     candidates = _buckets(texts, "text", bands).join(probe_buckets, "bucket").select("probe_key", "text_key").distinct()
 
-    pairs = lookup(candidates, probes.selectExpr("*", f"{_trigrams('probe')} AS probe_grams"), "probe_key")
+    grams = f"struct({_trigrams('probe')} AS probe_grams, {_trigrams('text')} AS text_grams)"
     return (
-        lookup(pairs, texts.selectExpr("*", f"{_trigrams('text')} AS text_grams"), "text_key")
+        lookup(candidates.join(probes, "probe_key", "left"), texts, "text_key")
+        .selectExpr("probe", "text", f"inline(array({grams}))")
         .selectExpr("*", "explode(array(size(array_intersect(probe_grams, text_grams)))) AS shared")
         .selectExpr("probe", "text", "shared / (size(probe_grams) + size(text_grams) - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
 
 
+def choose_bands(threshold: float, miss_rate: float) -> list[list[int]]:
+    """The fewest bands, as lists of MinHash numbers, that miss a pair at the threshold no more often than asked."""
+    if not MIN_BAND_AGREEMENT <= threshold <= 1 or miss_rate < 0.001:
+        raise ValueError(f"Need a threshold from {MIN_BAND_AGREEMENT} to 1 and a miss rate of at least 0.001")
+    size = max(size for size in range(1, MAX_BAND_SIZE + 1) if threshold**size >= MIN_BAND_AGREEMENT)
+
+    def missed(bands: int) -> float:
+        """Summed over the number of values that agree: the chance that no band lies wholly among them."""
+        return sum(
+            comb(MIN_HASHES, agreeing)
+            * threshold**agreeing
+            * (1 - threshold) ** (MIN_HASHES - agreeing)
+            * (1 - comb(agreeing, size) / comb(MIN_HASHES, size)) ** bands
+            for agreeing in range(MIN_HASHES + 1)
+        )
+
+    draw = random.Random(0)
+    needed = next(bands for bands in count(1) if missed(bands) <= miss_rate)
+    return [draw.sample(range(MIN_HASHES), size) for _ in range(needed)]
+
+
 def _keyed(rows: DataFrame, column: str) -> DataFrame:
-    distinct = rows.select(column).distinct().where(f"length({column}) >= 3")
-    return distinct.selectExpr(column, f"xxhash64({column}) AS {column}_key")
+    return rows.select(column).distinct().selectExpr(column, f"xxhash64({column}) AS {column}_key")
 
 
 def _trigrams(column: str) -> str:
-    return f"array_distinct(transform(sequence(1, length({column}) - 2), at -> xxhash64(substr({column}, at, 3))))"
+    return f"array_distinct(regexp_extract_all({column}, '(?s)(?=(...))'))"
 
 
-def _buckets(rows: DataFrame, column: str, bands: int) -> DataFrame:
+def _buckets(rows: DataFrame, column: str, bands: list[list[int]]) -> DataFrame:
     """One ``bucket`` per text and band. The texts are partitioned by key first, so the minima need no shuffle."""
     key = f"{column}_key"
-    minima = ", ".join(f"min(xxhash64(salted + {index}))" for index in range(BAND_SIZE))
+    minima = ", ".join(f"min(xxhash64(gram + {number}))" for number in range(MIN_HASHES))
+    choices = ", ".join(f"array({', '.join(map(str, band))})" for band in bands)
+    chosen = ", ".join(f"minima[band[{place}]]" for place in range(len(bands[0])))
     return (
         spread(rows, key)
-        .selectExpr(key, f"explode({_trigrams(column)}) AS gram")
-        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .selectExpr(key, "band", "shiftright(xxhash64(gram, band), 1) AS salted")
-        .groupBy(key, "band")
-        .agg(F.expr(f"xxhash64({minima}) AS bucket"))
-        .drop("band")
+        .selectExpr(key, f"explode({_trigrams(column)}) AS trigram")
+        .selectExpr(key, "shiftright(xxhash64(trigram), 1) AS gram")
+        .groupBy(key)
+        .agg(F.expr(f"array({minima}) AS minima"))
+        .selectExpr("*", f"explode(array({choices})) AS band")
+        .selectExpr(key, f"xxhash64({chosen}) AS bucket")
     )

@@ -4,8 +4,10 @@ In a pattern ``%`` stands for any run of characters and ``_`` for exactly one. E
 the backslash included, is literal.
 
 Patterns are never tried on every text. A text can match only if it holds every run of bytes
-(*gram*) in the pattern's literal parts. So each pattern picks the one of its grams that is rarest
-among the texts, meets the texts through an equi-join on that gram, and is verified on those alone.
+(*gram*) in the pattern's literal parts. So each pattern picks one of its grams as its anchor, meets
+the texts through an equi-join on that gram, and is verified on those alone. It picks the gram that
+the fewest other patterns have. Nearly every anchor then belongs to one pattern, which keeps the
+number of candidates in proportion to the length of the texts, not to patterns times texts.
 """
 
 from collections.abc import Sequence
@@ -13,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators import joins
+from carrel.operators.joins import sized, spread
 from carrel.sources.scratch import materialize_measured
 
 # A pattern uses the longest of these gram widths that fits into one of its literal parts. A pattern
@@ -21,6 +23,7 @@ from carrel.sources.scratch import materialize_measured
 GRAM_WIDTHS = (0, 1, 2, 4, 8, 16)
 
 _BYTES_PER_JOIN_ROW = 32
+_LITERAL_PARTS = "CAST(split(pattern, '[%_]+') AS ARRAY<BINARY>)"
 
 
 def contains_pattern(text: Column, pattern: Column) -> Column:
@@ -37,38 +40,34 @@ def contains_pattern(text: Column, pattern: Column) -> Column:
 
 
 def substring_join(patterns: DataFrame, texts: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """One row per row of ``texts`` and distinct pattern that its text contains: its columns and ``pattern``.
+    """Join each row of ``patterns`` to the rows of ``texts`` whose ``text`` contains its ``pattern``.
 
-    ``patterns`` has a column ``pattern`` and ``texts`` a column ``text``. Only rows that agree in
-    the columns ``on`` are compared. ``texts`` is read twice and each row is expanded into its grams,
-    so it should be cheap to read and spread over the cluster.
+    Only rows that agree in the columns ``on`` are compared; other column names must differ. The rows
+    of ``patterns`` must be distinct. Every text is expanded into its grams where it lies, so ``texts``
+    should be spread over the cluster.
     """
     probes, measured = materialize_measured(
-        _with_grams(patterns.select(*on, "pattern").where("pattern IS NOT NULL").distinct(), on),
-        widths=F.collect_set("width"),
-        gram_bytes=F.expr(f"coalesce(sum(size(grams)), 0) * {_BYTES_PER_JOIN_ROW}"),
-        pattern_bytes=F.expr(f"coalesce(sum(octet_length(pattern) + {_BYTES_PER_JOIN_ROW}), 0)"),
+        _with_width(patterns),
+        widths=F.collect_set("_width"),
+        pattern_bytes=F.expr("coalesce(sum(octet_length(pattern)), 0)"),
+        row_bytes=F.expr(f"coalesce(sum(octet_length(string(struct(*))) + {_BYTES_PER_JOIN_ROW}), 0)"),
     )
-    probes = probes.selectExpr(*on, "pattern", "explode(grams) AS _gram")
-    postings = _postings(texts, on, sorted(measured["widths"]))
-
-    counted = postings.select("_gram")
-    if measured["gram_bytes"] <= joins.BROADCAST_BYTES:
-        counted = counted.join(F.broadcast(probes.select("_gram")), "_gram", "left_semi")
-    frequencies = joins.sized(counted.groupBy("_gram").count(), measured["gram_bytes"])
+    grams = spread(probes, "pattern").select(*patterns.columns, _pattern_grams(on))
+    shared = grams.groupBy("_gram").count().where("count > 1")
+    # Ties go to the lowest key, so that a task that is run again picks the same anchors.
+    rarity = f"CAST(coalesce(count, 1) AS DECIMAL(17, 0)) * {2**64} + _gram"
     anchors = (
-        probes.join(frequencies, "_gram", "left")
-        .groupBy(*on, "pattern")
-        .agg(F.expr("min_by(_gram, count) AS _gram"), F.expr("every(count IS NOT NULL) AS possible"))
-        .where("possible")
-        .select("pattern", "_gram")
+        grams.join(sized(shared, measured["pattern_bytes"] * _BYTES_PER_JOIN_ROW // 2), "_gram", "left")
+        .groupBy(*patterns.columns)
+        .agg(F.expr(f"min_by(_gram, {rarity}) AS _gram"))
     )
 
     first_occurrence = "_width = 0 OR NOT contains(substr(_bytes, 1, _at + _width - 2), substr(_bytes, _at, _width))"
     return (
-        postings.join(joins.sized(anchors, measured["pattern_bytes"]), "_gram")
+        _postings(texts, on, sorted(measured["widths"]))
+        .join(sized(anchors.drop(*on), measured["row_bytes"]), "_gram")
         .where(F.when(contains_pattern(F.col("text"), F.col("pattern")), F.expr(first_occurrence)))
-        .select(*texts.columns, "pattern")
+        .drop("_bytes", "_width", "_at", "_gram")
     )
 
 
@@ -76,18 +75,19 @@ def _gram_key(on: Sequence[str], value: str) -> str:
     return f"xxhash64({', '.join([*on, value])})"
 
 
-def _with_grams(patterns: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Each pattern with its gram ``width`` and the keys of its distinct ``grams`` of that width."""
-    gram = _gram_key(on, "substr(part, at, width)")
+def _with_width(patterns: DataFrame) -> DataFrame:
+    longest_part = f"array_max(transform({_LITERAL_PARTS}, part -> length(part)))"
+    widest_that_fits = " ".join(f"WHEN _longest >= {width} THEN {width}" for width in reversed(GRAM_WIDTHS))
+    return patterns.selectExpr("*", f"{longest_part} AS _longest", f"CASE {widest_that_fits} END AS _width").drop("_longest")
+
+
+def _pattern_grams(on: Sequence[str]) -> Column:
+    """A generator of the keys of a pattern's distinct grams of its ``_width``."""
     grams = f"""array_distinct(flatten(transform(
-        filter(parts, part -> length(part) >= width),
-        part -> transform(sequence(1, length(part) - width + 1), at -> {gram}))))"""
+        filter({_LITERAL_PARTS}, part -> length(part) >= _width),
+        part -> transform(sequence(1, length(part) - _width + 1), at -> {_gram_key(on, "substr(part, at, _width)")}))))"""
     least_length = _gram_key(on, "length(replace(pattern, '%'))")
-    return (
-        patterns.selectExpr("*", "CAST(split(pattern, '[%_]+') AS ARRAY<BINARY>) AS parts")
-        .selectExpr("*", f"array_max(filter(array{GRAM_WIDTHS}, w -> exists(parts, part -> length(part) >= w))) AS width")
-        .selectExpr(*on, "pattern", "width", f"IF(width = 0, array({least_length}), {grams}) AS grams")
-    )
+    return F.expr(f"explode(IF(_width = 0, array({least_length}), {grams})) AS _gram")
 
 
 def _postings(texts: DataFrame, on: Sequence[str], widths: Sequence[int]) -> DataFrame:

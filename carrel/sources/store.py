@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carrel.operators.concurrency import concurrently
+from carrel.operators.joins import lookup
 from carrel.sources.files import Folder
 from carrel.sources.scratch import scratch_path
 
@@ -73,7 +74,7 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """The table as of this version. Later commits do not change the returned DataFrame."""
         if self.holds(name):
-            return self._without_superseded(name, self._load(name, self.folders(name)))
+            return self._current_rows(name)
         if name in self._initial:
             return self._initial[name]
         raise KeyError(f"{self.root} holds no table {name!r}")
@@ -84,9 +85,7 @@ class TableStore:
 
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of a committed table that match a row of ``keys``: for an upserted table, columns of its key."""
-        rows = self._load(name, self.folders(name))
-        wanted = keys.distinct().hint("rebalance")
-        return self._without_superseded(name, rows.join(wanted, keys.columns, "left_semi")).select(*rows.columns)
+        return self._current_rows(name, keys)
 
     def read_written(self, name: str, version: int) -> DataFrame:
         """The rows that one commit appended to the table, whatever has become of them since."""
@@ -143,14 +142,16 @@ class TableStore:
         reader = self.spark.read.format(table["format"]).options(**_FORMAT_OPTIONS[table["format"]])
         return reader.schema(StructType.fromJson(table["schema"])).load(folders)
 
-    def _without_superseded(self, name: str, rows: DataFrame) -> DataFrame:
-        """For each key of an upserted table, the rows of the newest part. Part names start with their version."""
-        table = self._tables[name]
-        if not table["key"] or len(table["parts"]) == 1:
-            return rows
-        stamped = rows.withColumn("_part", F.expr("split_part(_metadata.file_path, '/', -2)"))
-        newest_first = Window.partitionBy(*table["key"]).orderBy(F.desc("_part"))
-        return stamped.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_part", "_age")
+    def _current_rows(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """Of an upserted table, only each key's newest part counts. Part names start with their version."""
+        table, stored = self._tables[name], self._load(name, self.folders(name))
+        rows = stored.withColumn("_part", F.expr("split_part(_metadata.file_path, '/', -2)"))
+        if keys is not None:
+            rows = lookup(rows, keys.distinct(), keys.columns, "left_semi")
+        if table["key"] and len(table["parts"]) > 1:
+            newest_first = Window.partitionBy(*table["key"]).orderBy(F.desc("_part"))
+            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+        return rows.select(*stored.columns)
 
     def _commit(self, version: int) -> dict[str, Any]:
         return json.loads(self._commits.read_text(_commit_name(version)))
