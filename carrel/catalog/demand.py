@@ -7,7 +7,7 @@ from carrel.catalog.titles import resolve_titles
 from carrel.functions.text import normalize, search_term
 from carrel.operators.joins import lookup
 from carrel.operators.similarity import similar_texts
-from carrel.sources.scratch import materialize
+from carrel.scratch import materialize
 
 # With this many counters, a term's count is off by less than 0.04% of all searches.
 TRACKED_TERMS = 10_000
@@ -41,7 +41,9 @@ def suggest_titles(requests: DataFrame, books: DataFrame, threshold: float = 0.7
     typed = materialize(unresolved_titles(requests, books).selectExpr("title", "title_key AS probe").distinct())
     shelved = books.select("book_id", normalize("title").alias("text"))
     alike = similar_texts(typed.select("probe"), shelved.select("text"), threshold)
-    return lookup(shelved, lookup(typed, alike, "probe", "inner"), "text", "inner").select("title", "book_id", "similarity")
+    return lookup(
+        shelved, lookup(typed, alike, "probe", "inner"), "text", "inner"
+    ).select("title", "book_id", "similarity")
 
 
 def popular_searches(requests: DataFrame, min_share: float = 0.0075) -> DataFrame:

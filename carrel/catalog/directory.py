@@ -1,12 +1,12 @@
-"""Views of the catalog by author and by work."""
+"""Views of the catalog by author, by work and by category."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.functions.text import is_blank, non_blank, normalize
+from carrel.functions.text import fold, is_blank, non_blank, normalize
 from carrel.operators.graphs import connected_components
 from carrel.operators.joins import lookup
-from carrel.sources.scratch import materialize
+from carrel.scratch import materialize
 
 # The cover that books without one of their own share.
 PLACEHOLDER_COVER = "https://covers.example/none.png"
@@ -48,7 +48,20 @@ def duplicate_book_clusters(books: DataFrame, placeholder_cover: str = PLACEHOLD
     members = connected_components(links).toDF("book_id", "cluster_id")
 
     sizes = members.groupBy("cluster_id").agg(F.expr("count(*) + 1 AS cluster_size"))
-    clustered = books.join(members, "book_id", "left").selectExpr("book_id", "coalesce(cluster_id, book_id) AS cluster_id")
+    clustered = books.join(members, "book_id", "left").selectExpr(
+        "book_id", "coalesce(cluster_id, book_id) AS cluster_id"
+    )
     return lookup(clustered, sizes, "cluster_id").selectExpr(
         "book_id", "cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
     )
+
+
+def category_spellings(books: DataFrame) -> DataFrame:
+    """The categories that differ from a more common one only in case or outer blanks, with that ``usual_spelling``."""
+    spellings = books.groupBy("category").count().withColumn("plain", fold(non_blank("category")))
+    usual = spellings.groupBy("plain").agg(F.expr("min(struct(-count, category)).category AS usual_spelling"))
+    return (
+        lookup(spellings, usual, "plain", "inner")
+        .where("category != usual_spelling")
+        .selectExpr("category", "usual_spelling", "count AS num_books")
+    )

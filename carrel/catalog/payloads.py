@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from carrel.functions.json_values import as_text, is_empty, is_mistyped_text, json_type, read_as
 from carrel.functions.text import non_blank
+from carrel.operators.documents import with_document
 from carrel.operators.tables import delivered_once
-from carrel.sources.json_text import with_document
 
 BOOK_FIELDS = ("title", "publication_year", "author", "image_url")
 
@@ -60,7 +60,9 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
 
     document, is_bulk = F.col("document"), F.expr("route = 'bulk'")
     nothing = F.expr("IF(route = 'bulk', parse_json('[]'), parse_json('{}'))")
-    items = F.when(is_bulk, read_as(document, f"array<{_BOOK_SHAPE}>")).otherwise(F.array(read_as(document, _BOOK_SHAPE)))
+    items = F.when(
+        is_bulk, read_as(document, f"array<{_BOOK_SHAPE}>")
+    ).otherwise(F.array(read_as(document, _BOOK_SHAPE)))
     error = (
         F.when(F.expr("route NOT IN ('strict', 'lenient', 'bulk')"), UNKNOWN_ROUTE)
         .when(F.isnull("items"), NOT_A_LIST)

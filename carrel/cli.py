@@ -50,6 +50,10 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         if parameter.name == "output_dir":
             parser.add_argument("output_dir", help="the folder that holds the written tables")
+        elif parameter.name == "today":
+            parser.add_argument(
+                "--today", type=date.fromisoformat, required=True, help="the business date, as yyyy-mm-dd"
+            )
         else:
             kind = (get_args(parameter.annotation) or (parameter.annotation,))[0]
             parser.add_argument(

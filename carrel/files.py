@@ -31,6 +31,10 @@ class Folder:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        """Remove the folder with all that it holds. Meant only for scratch folders that this run has made."""
+        self._file_system.delete(self._hadoop_path(self.path), True)
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file a name that is not taken yet."""
         source, target = self._hadoop_path(self.path, name), self._hadoop_path(self.path, new_name)

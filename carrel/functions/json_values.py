@@ -71,3 +71,12 @@ def as_date(value: Column) -> Column:
     """A JSON string that holds a real date in the form ``yyyy-MM-dd``."""
     text = read_as(value, "string")
     return F.when(F.rlike(text, F.lit(r"\A(?!0000)\d{4}-\d\d-\d\d\z")), text.try_cast("date"))
+
+
+def as_type(value: Column, data_type: str) -> Column:
+    """The value for a column of type ``string``, ``date``, ``decimal(p,s)`` or an integer type, if it fits."""
+    if data_type == "string":
+        return as_text(value)
+    if data_type == "date":
+        return as_date(value)
+    return as_number(value, data_type) if data_type.startswith("decimal") else as_whole_number(value, data_type)

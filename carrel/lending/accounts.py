@@ -14,7 +14,9 @@ AGE_BANDS = {"0-30": 30, "31-90": 90, "91-365": 365}
 OLDEST_BAND = "366+"
 
 
-def overdue_notices(students: DataFrame, loans: DataFrame, books: DataFrame, fines: DataFrame, today: date) -> DataFrame:
+def overdue_notices(
+    students: DataFrame, loans: DataFrame, books: DataFrame, fines: DataFrame, today: date
+) -> DataFrame:
     """One reminder per student with overdue books: the titles, longest overdue first, and all that is owed."""
     overdue_books = (
         loans.where(overdue(today))

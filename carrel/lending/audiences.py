@@ -27,7 +27,9 @@ def borrowers_per_period(sketches: DataFrame) -> DataFrame:
     return (
         sketches.selectExpr("*", periods)
         .groupBy("category", "period")
-        .agg(F.expr("sum(loans_count) AS loans_count"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS borrowers"))
+        .agg(
+            F.expr("sum(loans_count) AS loans_count"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS borrowers")
+        )
     )
 
 

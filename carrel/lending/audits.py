@@ -1,13 +1,18 @@
 """Audits that hold the stored history against the lending rules."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrel.functions.text import fold, strip
 from carrel.lending.charges import LATENESS_REASONS
+from carrel.lending.integrity import broken_rules
 from carrel.lending.rules import OPEN, late
+from carrel.operators.joins import lookup, union_all
 from carrel.operators.ordering import greatest_before
+from carrel.sources.schemas import key_of
 
 
 def overlapping_loans(loans: DataFrame) -> DataFrame:
@@ -54,3 +59,32 @@ def fine_reconciliation(loans: DataFrame, fines: DataFrame, today: date) -> Data
         )
         .where("finding IS NOT NULL")
     )
+
+
+def check_stored_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per stored row and required-field or value rule that it breaks.
+
+    A return dated before its loan is listed too, although no rule keeps such a loan out.
+    """
+
+    def violations(name: str, table: DataFrame) -> DataFrame:
+        broken = broken_rules(name)
+        if name == "loans":
+            broken += " || IF(returned_on < borrowed_on, array('returned_before_borrowed'), array())"
+        return table.selectExpr(f"'{name}' AS table_name", f"{key_of(name)} AS row_id", f"explode({broken}) AS rule")
+
+    return union_all(violations(name, table) for name, table in tables.items())
+
+
+def duplicate_student_accounts(students: DataFrame, loans: DataFrame) -> DataFrame:
+    """The accounts whose email equals another's but for case and outer blanks, which the unique rule lets through.
+
+    Each names the lowest id of its ``mailbox`` as the account to keep, and has its ``open_loans``.
+    """
+    accounts = students.select("student_id", "email", fold(strip("email")).alias("mailbox"))
+    shared = accounts.groupBy("mailbox").agg(F.expr("min(student_id) AS keep_id"), F.expr("count(*) AS accounts"))
+    return (
+        lookup(accounts, shared.where("accounts > 1"), "mailbox", "inner")
+        .join(loans.where(OPEN).groupBy("student_id").count(), "student_id", "left")
+        .selectExpr(*accounts.columns, "keep_id", "accounts", "coalesce(count, 0) AS open_loans")
+    )

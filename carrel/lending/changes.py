@@ -6,12 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrel.concurrency import concurrently
 from carrel.lending.reports import first_active_loan, first_unpaid_fine
 from carrel.lending.rules import OPEN, UNPAID
-from carrel.operators.joins import distinct_keys, flag_matches, union_all
+from carrel.operators.joins import flag_matches, union_all
 from carrel.operators.tables import Change
+from carrel.scratch import write_scratch
 from carrel.sources.schemas import key_of
-from carrel.sources.scratch import materialize
 
 
 def pay_fines(fines: DataFrame, ids: DataFrame | None = None) -> Change:
@@ -25,7 +26,9 @@ def return_loans(loans: DataFrame, today: date, ids: DataFrame | None = None) ->
     """Close the open loans named in ``ids.loan_id`` today; without ``ids``, the lowest-numbered one."""
     named = first_active_loan(loans) if ids is None else ids
     table, closed = _update(loans, named, "loan_id", OPEN, "returned_on", today)
-    return Change(table, closed.selectExpr("loan_id", "'UPDATED LOAN' AS stage", "borrowed_on", "due_on", "returned_on"))
+    return Change(
+        table, closed.selectExpr("loan_id", "'UPDATED LOAN' AS stage", "borrowed_on", "due_on", "returned_on")
+    )
 
 
 def _update(table: DataFrame, named: DataFrame, key: str, eligible: str, column: str, value: object) -> Change:
@@ -46,7 +49,7 @@ def delete_librarians(librarians: DataFrame, loans: DataFrame, ids: DataFrame) -
     """
     named = ids.select("librarian_id").distinct()
     removed = librarians.join(named, "librarian_id", "left_semi")
-    flagged = flag_matches(loans, removed.select("librarian_id"), "checked_out_by", "_cleared")
+    flagged = flag_matches(loans, removed.select("librarian_id").hint("rebalance"), "checked_out_by", "_cleared")
     kept_loans = flagged.withColumn("checked_out_by", F.expr("IF(_cleared, NULL, checked_out_by)")).drop("_cleared")
     return (
         Change(librarians.join(named, "librarian_id", "left_anti"), removed),
@@ -65,22 +68,29 @@ def cascade_delete(
     """
 
     def named(name: str) -> DataFrame:
-        return distinct_keys(ids[name] if name in ids else tables[name].limit(0), key_of(name))
+        return ids.get(name, tables[name].limit(0)).select(key_of(name)).distinct()
 
-    def requested(name: str) -> DataFrame:
-        return tables[name].join(named(name), key_of(name), "left_semi").selectExpr(key_of(name), "'requested' AS cause")
+    def named_and_stored(name: str) -> DataFrame:
+        return write_scratch(tables[name].select(key_of(name)).join(named(name), key_of(name)))
 
-    removed = {"students": requested("students"), "books": requested("books")}
+    spark = tables["loans"].sparkSession
+    students, books = concurrently(spark, lambda: named_and_stored("students"), lambda: named_and_stored("books"))
     loans = flag_matches(tables["loans"], named("loans"), "loan_id", "_named")
-    loans = flag_matches(loans, removed["students"].select("student_id"), "student_id", "_student_gone")
-    loans = flag_matches(loans, removed["books"].select("book_id"), "book_id", "_book_gone")
+    loans = flag_matches(loans, students, "student_id", "_student_gone")
+    loans = flag_matches(loans, books, "book_id", "_book_gone")
     cause = "CASE WHEN _named THEN 'requested' WHEN _student_gone THEN 'student' WHEN _book_gone THEN 'book' END"
-    removed["loans"] = materialize(loans.selectExpr("loan_id", f"{cause} AS cause").where("cause IS NOT NULL"))
+    removed = {
+        "students": students.withColumn("cause", F.lit("requested")),
+        "books": books.withColumn("cause", F.lit("requested")),
+        "loans": write_scratch(loans.selectExpr("loan_id", f"{cause} AS cause").where("cause IS NOT NULL")),
+    }
     fines = tables["fines"].join(removed["loans"], "loan_id", "left_semi")
     removed["fines"] = fines.selectExpr("fine_id", "'loan' AS cause")
 
     remaining = {name: tables[name].join(gone, key_of(name), "left_anti") for name, gone in removed.items()}
     listing = union_all(
-        gone.selectExpr(f"'{name}' AS table_name", f"{key_of(name)} AS row_id", "cause") for name, gone in removed.items()
+        gone.selectExpr(
+            f"'{name}' AS table_name", f"{key_of(name)} AS row_id", "cause"
+        ) for name, gone in removed.items()
     )
     return remaining, listing

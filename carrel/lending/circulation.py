@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from carrel.functions.times import month_start
 from carrel.lending.rules import OPEN, RETURNED_LATE
-from carrel.operators.inequality import spans_above, value_spans
-from carrel.operators.joins import lookup, union_all
-from carrel.reviews.ratings import pooled_ratings
-from carrel.sources.scratch import materialize
+from carrel.operators.joins import union_all
+from carrel.scratch import materialize
 
 
 def with_category(loans: DataFrame, books: DataFrame) -> DataFrame:
@@ -26,7 +24,7 @@ def book_availability(books: DataFrame, loans: DataFrame, today: date) -> DataFr
         F.expr("max_by(student_id, struct(borrowed_on, loan_id)) AS last_student_id"),
         F.expr("max(returned_on) AS last_return"),
     )
-    state = f"CASE WHEN next_due IS NULL THEN 'available' WHEN next_due < DATE '{today}' THEN 'overdue' ELSE 'on_loan' END"
+    state = f"IF(next_due IS NULL, 'available', IF(next_due < DATE '{today}', 'overdue', 'on_loan'))"
     return books.join(history, "book_id", "left").selectExpr(
         "book_id",
         f"{state} AS state",
@@ -121,43 +119,3 @@ def borrower_retention(loans: DataFrame, students: DataFrame) -> DataFrame:
         .selectExpr("*", "max(borrowers) OVER (PARTITION BY cohort) AS cohort_size")
         .selectExpr("*", "borrowers / cohort_size AS retention")
     )
-
-
-def book_scorecard(books: DataFrame, loans: DataFrame, fines: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Lending, fines and reviews in one record per book, with its rank by number of loans."""
-    fined = fines.groupBy("loan_id").agg(F.expr("sum(amount) AS fined"))
-    lending = (
-        loans.join(fined, "loan_id", "left")
-        .groupBy("book_id")
-        .agg(
-            F.expr("count(*) AS loans_count"),
-            F.expr("count(DISTINCT student_id) AS borrowers"),
-            F.expr(f"count_if({RETURNED_LATE}) AS late_returns"),
-            F.expr("sum(fined) AS fines_total"),
-        )
-    )
-    cards = materialize(
-        books.join(lending, "book_id", "left")
-        .join(pooled_ratings(reviews), "book_id", "left")
-        .selectExpr(
-            "book_id",
-            "title",
-            *(f"coalesce({name}, 0) AS {name}" for name in ("loans_count", "borrowers", "late_returns")),
-            "CAST(coalesce(fines_total, 0) AS DECIMAL(22, 2)) AS fines_total",
-            "coalesce(review_count, 0) AS review_count",
-            "mean_rating",
-        )
-    )
-    return lookup(cards, _demand_ranks(cards), "loans_count").select(*cards.columns, "demand_rank")
-
-
-def _demand_ranks(cards: DataFrame) -> DataFrame:
-    """For each ``loans_count``, 1 plus the number of books with a higher one, from a histogram."""
-    histogram = cards.groupBy("loans_count").count()
-    per_span = histogram.select("count", value_spans("loans_count")).groupBy("span").agg(F.expr("sum(count) AS books"))
-    return (
-        histogram.select("loans_count", spans_above("loans_count"))
-        .join(per_span, "span", "left")
-        .groupBy("loans_count")
-        .agg(F.expr("1 + coalesce(sum(books), 0) AS demand_rank"))
-    )

@@ -46,7 +46,9 @@ def generate_librarians(spark: SparkSession, count: int = 10) -> DataFrame:
     )
 
 
-def generate_loans(spark: SparkSession, today: date, count: int = 12, students: int = 10, librarians: int = 10) -> DataFrame:
+def generate_loans(
+    spark: SparkSession, today: date, count: int = 12, students: int = 10, librarians: int = 10
+) -> DataFrame:
     """Loans 1 to ``count``. Loan i lends book i, and students and librarians take turns.
 
     Without students there are no loans; without librarians the loans name none.

@@ -17,8 +17,8 @@ from carrel.lending.rules import OPEN, UNPAID
 from carrel.operators.joins import lookup
 from carrel.operators.ordering import number_rows
 from carrel.operators.verdicts import accept_rest, refuse, refuse_latecomers, refuse_orphans
+from carrel.scratch import materialize
 from carrel.sources.schemas import COLUMNS, key_of
-from carrel.sources.scratch import materialize
 
 APPLIED = "applied"
 IS_APPLIED = f"verdict = '{APPLIED}'"
@@ -70,9 +70,14 @@ def judge_late_fees(requests: DataFrame, loans: DataFrame, today: date, returns:
 
 def screen_checkouts(requests: DataFrame, tables: Mapping[str, DataFrame], today: date) -> DataFrame:
     """The checkouts, refused if they are ``invalid`` in themselves or have a ``missing_parent``."""
-    checkouts = of_kind(requests, "checkout").distinct().withColumn("borrowed_on", F.coalesce("borrowed_on", F.lit(today)))
-    judged = refuse(checkouts, "student_id IS NULL OR book_id IS NULL OR due_on IS NULL OR due_on < borrowed_on", "invalid")
-    for parent in ("librarians", "students", "books"):
+    checkouts = of_kind(requests, "checkout").distinct().withColumn(
+        "borrowed_on", F.coalesce("borrowed_on", F.lit(today))
+    )
+    judged = refuse(
+        checkouts, "student_id IS NULL OR book_id IS NULL OR due_on IS NULL OR due_on < borrowed_on", "invalid"
+    )
+    # Books come first: Spark cannot split a hot book's rows in a join that directly follows another on books.
+    for parent in ("books", "librarians", "students"):
         judged = refuse_orphans(judged, key_of(parent), tables[parent].select(key_of(parent)), "missing_parent")
     return judged
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from carrel.functions import json_values
 from carrel.lending import rules
 from carrel.lending.integrity import broken_rules, per_table
+from carrel.operators.documents import with_document
 from carrel.operators.joins import lookup, union_all
 from carrel.operators.tables import delivered_once
 from carrel.operators.verdicts import STANDING, accept_rest, refuse, refuse_latecomers, refuse_orphans
-from carrel.sources.json_text import with_document
+from carrel.scratch import materialize
 from carrel.sources.schemas import COLUMNS, LENDING_TABLES, key_of
-from carrel.sources.scratch import materialize
 
 LOADED = "loaded"
 
@@ -29,40 +29,52 @@ def read_import_rows(export: DataFrame, today: date) -> DataFrame:
     table's members is null or of the column's type. The values of other lines are null. Omitted
     members take their defaults, and ``defaulted`` names those that did. The raw ``record`` is kept.
     """
-    shape = "struct<" + ", ".join(f"{column}: variant" for column in LINE_COLUMNS) + ">"
-    lines = with_document(delivered_once(export, "line_id", "table_name", "record"), "record")
-    lines = lines.withColumn("member", json_values.read_as(F.col("document"), shape))
-    lines = lines.withColumns({column: _typed(column, data_type) for column, data_type in LINE_COLUMNS.items()})
-
-    def fits(column: str) -> str:
-        return f"({column} IS NOT NULL OR member.{column} IS NULL OR is_variant_null(member.{column}))"
-
-    all_fit = per_table(lambda table: " AND ".join(map(fits, COLUMNS[table])))
-    # The explode keeps Catalyst from copying all the conversions into a later filter on ``readable``.
-    lines = lines.selectExpr("*", f"explode(array(member IS NOT NULL AND coalesce({all_fit}, false))) AS readable")
-
-    values = {column: F.expr(f"IF(readable, {column}, NULL)") for column in LINE_COLUMNS}
-    defaulted = []
-    for table, table_defaults in rules.defaults(today).items():
-        for column, default in table_defaults.items():
-            omitted = F.expr(f"readable AND table_name = '{table}' AND member.{column} IS NULL")
-            values[column] = F.when(omitted, F.lit(default)).otherwise(values[column])
-            defaulted.append(F.when(omitted, column))
-    lines = lines.withColumns({**values, "defaulted": F.array_compact(F.array(*defaulted))})
-    return lines.select("line_id", "table_name", "readable", *LINE_COLUMNS, "defaulted", "record")
-
-
-def _typed(column: str, data_type: str) -> Column:
-    """The member as a value of its column, on the lines of the tables that have that column."""
+    def is_misfit(member: Column) -> Column:
+        value, column_type = member["value"], F.try_element_at(F.expr(per_table(_column_types)), member["key"])
+        misfit = F.when(F.is_variant_null(value), False)
+        for data_type in dict.fromkeys(LINE_COLUMNS.values()):
+            misfit = misfit.when(column_type == data_type, F.isnull(json_values.as_type(value, data_type)))
+        return misfit.otherwise(False)
+
+    is_object_of_known_table = F.expr(f"table_name IN {LENDING_TABLES} AND members IS NOT NULL")
+    lines = (
+        with_document(delivered_once(export, "line_id", "table_name", "record"), "record")
+        .withColumn("members", json_values.read_as(F.col("document"), "map<string, variant>"))
+        # The explode keeps Catalyst from copying the checks into a later filter on ``readable``.
+        .withColumn(
+            "readable", F.explode(F.array(is_object_of_known_table & ~F.exists(F.map_entries("members"), is_misfit)))
+        )
+    )
+    defaults = {column: default for columns in rules.defaults(today).values() for column, default in columns.items()}
+    defaulted = ", ".join(
+        f"IF({_is_own(column)} AND members['{column}'] IS NULL, '{column}', NULL)" for column in defaults
+    )
+    return lines.selectExpr(
+        "line_id",
+        "table_name",
+        "readable",
+        *(_typed_member(column, defaults.get(column)) for column in LINE_COLUMNS),
+        f"array_compact(array({defaulted})) AS defaulted",
+        "record",
+    )
+
+
+def _column_types(table: str) -> str:
+    return "map(" + ", ".join(f"'{column}', '{data_type}'" for column, data_type in COLUMNS[table].items()) + ")"
+
+
+def _is_own(column: str) -> str:
+    """The SQL condition that a line is readable and that its table has the column."""
     owners = ", ".join(f"'{table}'" for table in LENDING_TABLES if column in COLUMNS[table])
-    member = F.expr(f"IF(table_name IN ({owners}), member.{column}, NULL)")
-    if data_type == "string":
-        return json_values.as_text(member)
-    if data_type == "date":
-        return json_values.as_date(member)
-    if data_type.startswith("decimal"):
-        return json_values.as_number(member, data_type)
-    return json_values.as_whole_number(member, data_type)
+    return f"readable AND table_name IN ({owners})"
+
+
+def _typed_member(column: str, default: object) -> str:
+    """An omitted member is SQL null and takes the default. An explicit JSON null is a value, and stays null."""
+    member = f"members['{column}']"
+    if default is not None:
+        member = f"coalesce({member}, CAST('{default}' AS VARIANT))"
+    return f"IF({_is_own(column)}, TRY_CAST({member} AS {LINE_COLUMNS[column]}), NULL) AS {column}"
 
 
 def screen_lines(export: DataFrame, today: date) -> DataFrame:

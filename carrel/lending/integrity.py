@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from carrel.lending import rules
 from carrel.operators.joins import lookup, union_all
+from carrel.scratch import materialize
 from carrel.sources.schemas import LENDING_TABLES, key_of
-from carrel.sources.scratch import materialize
 
 
 def per_table(expression_for: Callable[[str], str], tables: Sequence[str] = LENDING_TABLES) -> str:
@@ -24,7 +24,9 @@ def per_table(expression_for: Callable[[str], str], tables: Sequence[str] = LEND
 def apply_defaults(rows: DataFrame, table: str, today: date) -> DataFrame:
     """Add the table's defaulted columns where ``rows`` omits them. Nulls in present columns stay null."""
     present = rows.columns
-    omitted = {name: F.lit(value) for name, value in rules.defaults(today).get(table, {}).items() if name not in present}
+    omitted = {
+        name: F.lit(value) for name, value in rules.defaults(today).get(table, {}).items() if name not in present
+    }
     return rows.withColumns(omitted) if omitted else rows
 
 

@@ -8,7 +8,7 @@ from carrel.operators.cooccurrence import overlapping_items
 from carrel.operators.graphs import bipartite_core, page_rank
 from carrel.operators.joins import lookup
 from carrel.operators.ordering import with_previous
-from carrel.sources.scratch import materialize
+from carrel.scratch import materialize
 
 # Books start in one community if they share this many borrowers, and this part of all their borrowers.
 SEED_SHARED = 3
@@ -22,12 +22,16 @@ def valid_loans(loans: DataFrame, students: DataFrame, books: DataFrame) -> Data
 
 def readerships(loans: DataFrame, students: DataFrame, books: DataFrame) -> DataFrame:
     """The distinct pairs of a stored student and a stored book that they borrowed."""
-    return valid_loans(loans, students, books).select("student_id", "book_id").distinct()
+    return valid_loans(loans.select("student_id", "book_id").distinct(), students, books)
+
+
+def _memberships(loans: DataFrame, students: DataFrame, books: DataFrame) -> DataFrame:
+    return materialize(readerships(loans, students, books).selectExpr("student_id AS member", "book_id AS item"))
 
 
 def co_borrowed_books(loans: DataFrame, students: DataFrame, books: DataFrame, min_shared: int = 3) -> DataFrame:
     """The pairs of books with at least ``min_shared`` common borrowers, and the share of borrowers that is common."""
-    memberships = materialize(readerships(loans, students, books).toDF("member", "item"))
+    memberships = _memberships(loans, students, books)
     return overlapping_items(memberships, min_shared).selectExpr(
         "item_a AS book_a", "item_b AS book_b", "shared", "similarity"
     )
@@ -66,7 +70,7 @@ def reading_communities(loans: DataFrame, students: DataFrame, books: DataFrame)
     ``community_id`` is the id of the book that the community grew from. ``partners`` counts a member's
     distinct books or borrowers, and ``loyalty`` is the share of them in its own community.
     """
-    edges = materialize(readerships(loans, students, books).toDF("member", "item"))
+    edges = _memberships(loans, students, books)
     most_read = "greatest(struct(size_a AS size, item_a AS id), struct(size_b AS size, item_b AS id))"
     seeds = (
         overlapping_items(edges, SEED_SHARED)

@@ -90,5 +90,7 @@ def first_unpaid_fine(fines: DataFrame, limit: int = 1) -> DataFrame:
 
 def first_active_loan(loans: DataFrame, limit: int = 1) -> DataFrame:
     """The lowest-numbered open loans, which are next in line for return."""
-    next_up = loans.where(OPEN).selectExpr("'BEFORE RETURN' AS stage", "loan_id", "borrowed_on", "due_on", "returned_on")
+    next_up = loans.where(OPEN).selectExpr(
+        "'BEFORE RETURN' AS stage", "loan_id", "borrowed_on", "due_on", "returned_on"
+    )
     return next_up.orderBy("loan_id").limit(limit)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.joins import lookup
-from carrel.sources.scratch import materialize
+from carrel.scratch import materialize
 from carrel.sources.store import TableStore
 
 RAN_LATE = "(returned_on IS NULL OR returned_on > due_on)"
@@ -38,7 +38,9 @@ def train(loans: DataFrame, store: TableStore) -> None:
     total, late = history.selectExpr("count(*)", "count_if(label = 1)").first()
     base_rate = (late + 1) / (total + 2)
     records = {
-        factor: history.groupBy(factor).agg(F.expr(f"sum(label) AS {factor}_late"), F.expr(f"count(*) AS {factor}_loans"))
+        factor: history.groupBy(factor).agg(
+            F.expr(f"sum(label) AS {factor}_late"), F.expr(f"count(*) AS {factor}_loans")
+        )
         for factor in FACTORS
     }
 
@@ -50,12 +52,16 @@ def train(loans: DataFrame, store: TableStore) -> None:
         # A loan's own outcome is taken out of its track records, as it will be unknown at checkout.
         shifts = [_log_odds_shift(f"({name}_late - label)", f"({name}_loans - 1)", base_rate) for name in FACTORS]
         examples = materialize(examples.select("label", F.array(*shifts).alias("shifts")))
-        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples.withColumn("features", array_to_vector("shifts")))
+        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(
+            examples.withColumn("features", array_to_vector("shifts"))
+        )
         intercept, weights = model.intercept, model.coefficients.toArray().tolist()
 
     store.commit(
         replace={f"lateness_by_{factor}": record for factor, record in records.items()},
-        marks={"lateness_model": {"base_rate": base_rate, "intercept": intercept, "weights": dict(zip(FACTORS, weights))}},
+        marks={
+            "lateness_model": {"base_rate": base_rate, "intercept": intercept, "weights": dict(zip(FACTORS, weights))}
+        },
     )
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.sources.scratch import materialize
+from carrel.scratch import materialize
 
 # A day's weight in a category's level halves every this many days, so the level follows growth.
 LEVEL_HALF_LIFE_DAYS = 120

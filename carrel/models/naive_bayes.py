@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.joins import lookup
-from carrel.sources.scratch import materialize_measured
+from carrel.scratch import write_measured
 
 # Logarithms are kept as integers in these units. Their sums then do not depend on the order of
 # addition, and equal documents get exactly equal scores.
@@ -18,8 +18,10 @@ def fit(documents: DataFrame) -> DataFrame:
     token gives for the label. Each row also carries the label's ``prior`` and its ``cost`` per token.
     """
     # The null token occurs once in every document, so its count is the label's number of documents.
-    counts, measured = materialize_measured(
-        documents.selectExpr("label", "explode(array_union(tokens, array(NULL))) AS token").groupBy("token", "label").count(),
+    counts, measured = write_measured(
+        documents.selectExpr(
+            "label", "explode(array_union(tokens, array(NULL))) AS token"
+        ).groupBy("token", "label").count(),
         vocabulary=F.approx_count_distinct("token"),
     )
     labels = counts.groupBy("label").agg(

@@ -5,9 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.concurrency import concurrently
-from carrel.operators.linear import SparseMatrix, solve
-from carrel.sources.scratch import write_scratch
+from carrel.concurrency import concurrently
+from carrel.operators.linear import solve
+from carrel.scratch import materialize, write_measured
 from carrel.sources.store import TableStore
 
 # The rating that is predicted when there is nothing to learn from.
@@ -22,45 +22,50 @@ class Effects(NamedTuple):
     reviewers: DataFrame
 
 
-def fit_effects(reviews: DataFrame, penalty: float = 5.0, precision: float = 2e-4) -> Effects:
+def fit_effects(reviews: DataFrame, penalty: float = 5.0, precision: float = 2e-4, steps: int = 5) -> Effects:
     """The effects that minimize the squared error plus ``penalty`` times their own squares.
 
     A reviewer's best effect follows from the effects of their books, so it is substituted, which
     leaves one linear equation per book. Its unknown is the book's effect times its ``mass``, the
     number of reviews plus the penalty. The tolerances keep every effect within ``precision`` stars.
     """
-    mean = reviews.agg(F.expr(f"coalesce(avg(rating), {NEUTRAL_RATING})")).first()[0]
-    centered = reviews.select("book_id", "reviewer", (F.col("rating") - mean).alias("excess"))
 
-    def totals(key: str, side: str) -> DataFrame:
+    def totals(key: str, side: str) -> tuple[DataFrame, dict[str, float]]:
         """Each book or reviewer with an integer in place of its text, which makes every later pass cheaper."""
-        return write_scratch(
-            centered.groupBy(key)
-            .agg(F.expr(f"count(*) AS {side}_reviews"), F.expr(f"sum(excess) AS {side}_excess"))
-            .withColumns({f"{side}_node": F.monotonically_increasing_id(), f"{side}_mass": F.col(f"{side}_reviews") + penalty})
+        counted = reviews.groupBy(key).agg(F.expr("count(*) AS review_count"), F.expr("sum(rating) AS stars"))
+        return write_measured(
+            counted.withColumn(f"{side}_node", F.monotonically_increasing_id()),
+            mean=F.expr(f"coalesce(sum(stars) / sum(review_count), {NEUTRAL_RATING})"),
         )
 
-    books, reviewers = concurrently(reviews.sparkSession, lambda: totals("book_id", "book"), lambda: totals("reviewer", "reviewer"))
-    links = write_scratch(
-        centered.join(reviewers, "reviewer")
-        .join(books, "book_id")
-        .select("book_node", "reviewer_node", "book_mass", "reviewer_mass", "reviewer_excess", "excess")
+    (books, overall), (reviewers, _) = concurrently(
+        reviews.sparkSession, lambda: totals("book_id", "book"), lambda: totals("reviewer", "reviewer")
+    )
+    mean, mass = overall["mean"], F.col("review_count") + float(penalty)
+    books = books.withColumn("book_mass", mass)
+    reviewers = reviewers.withColumns(
+        {"reviewer_mass": mass, "reviewer_excess": F.col("stars") - F.col("review_count") * mean}
     )
-    to_reviewers, to_books = concurrently(
-        reviews.sparkSession,
-        lambda: SparseMatrix(links.selectExpr("book_node AS source", "reviewer_node AS target", "1 / book_mass AS weight")),
-        lambda: SparseMatrix(links.selectExpr("reviewer_node AS source", "book_node AS target", "1 / reviewer_mass AS weight")),
+    links = materialize(
+        reviews.join(reviewers, "reviewer")
+        .join(books, "book_id")
+        .select("book_node", "reviewer_node", "book_mass", "reviewer_mass", "reviewer_excess", "rating")
     )
+
     equations = links.groupBy(F.expr("book_node AS node")).agg(
-        F.expr("sum(excess - reviewer_excess / reviewer_mass) AS constant"),
+        F.sum(F.expr("rating - reviewer_excess / reviewer_mass") - mean).alias("constant"),
         (F.expr("1 + sum(1 / reviewer_mass)") * (precision * penalty)).alias("tolerance"),
     )
-    solution = solve(equations, [to_reviewers, to_books])
+    to_reviewers = links.selectExpr("book_node AS source", "reviewer_node AS target", "1 / book_mass AS weight")
+    to_books = links.selectExpr("reviewer_node AS source", "book_node AS target", "1 / reviewer_mass AS weight")
+    solution = solve(equations, [to_reviewers, to_books], steps).withColumnRenamed("node", "book_node")
 
-    book_effects = books.join(solution.toDF("book_node", "value"), "book_node").selectExpr(
-        "book_id", "book_reviews AS review_count", "value / book_mass AS book_effect"
+    book_effects = books.join(solution, "book_node").selectExpr(
+        "book_id", "review_count", "value / book_mass AS book_effect"
+    )
+    explained = links.join(solution, "book_node").groupBy("reviewer_node").agg(
+        F.expr("sum(value / book_mass) AS by_books")
     )
-    explained = to_reviewers.apply(solution).toDF("reviewer_node", "by_books")
     reviewer_effects = reviewers.join(explained, "reviewer_node").selectExpr(
         "reviewer", "(reviewer_excess - by_books) / reviewer_mass AS reviewer_effect"
     )
@@ -70,12 +75,14 @@ def fit_effects(reviews: DataFrame, penalty: float = 5.0, precision: float = 2e-
 def bias_adjusted_ratings(reviews: DataFrame) -> DataFrame:
     """Each book's rating once harsh and generous reviewers, and a small number of reviews, are corrected for."""
     effects = fit_effects(reviews)
-    return effects.books.select("book_id", "review_count", (F.col("book_effect") + effects.mean).alias("adjusted_rating"))
+    return effects.books.select(
+        "book_id", "review_count", (F.col("book_effect") + effects.mean).alias("adjusted_rating")
+    )
 
 
 def train(reviews: DataFrame, store: TableStore) -> None:
-    """Fit the effects and save them."""
-    effects = fit_effects(reviews, precision=0.005)
+    """Fit the effects, only as precisely as a prediction needs, and save them."""
+    effects = fit_effects(reviews, precision=0.05, steps=3)
     store.commit(
         replace={"book_effects": effects.books, "reviewer_effects": effects.reviewers},
         marks={"mean_rating": effects.mean},

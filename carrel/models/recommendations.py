@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrel.lending.networks import valid_loans
 from carrel.operators.joins import fan_out, union_all
 from carrel.operators.ordering import number_rows, running_sums, top_per_group
-from carrel.sources.scratch import materialize
+from carrel.scratch import materialize, write_scratch
 
 # Two books are borrowed together if they are at most this many places apart in a student's history.
 NEARBY_PLACES = 6
@@ -18,30 +19,32 @@ MIN_CONFIDENCE = 0.02
 MIN_SUPPORT = 2
 
 
-def recommend_books(loans: DataFrame, books: DataFrame, count: int = 10) -> DataFrame:
-    """For each student with loans, the ``count`` best books that they have not borrowed.
+def recommend_books(loans: DataFrame, students: DataFrame, books: DataFrame, count: int = 10) -> DataFrame:
+    """For each stored student with loans of stored books, the ``count`` best books that they have not borrowed.
 
     A book's ``score`` is the summed confidence of the rules that lead to it from the student's books.
     The most read books fill the list up, with a score below that of any rule.
     """
-    history = materialize(loans.groupBy("student_id", "book_id").agg(F.expr("min(borrowed_on) AS first_borrowed")))
+    first_loans = loans.groupBy("student_id", "book_id").agg(F.expr("min(borrowed_on) AS first_borrowed"))
+    history = materialize(valid_loans(first_loans, students, books))
     readers = history.groupBy("book_id").agg(F.expr("count(*) AS readers"))
-    popularity = number_rows(
-        books.select("book_id").join(readers, "book_id", "left"), [F.desc_nulls_last("readers"), "book_id"], "place"
-    )
+    shelf = books.select("book_id").join(readers, "book_id", "left")
+    popularity = write_scratch(number_rows(shelf, [F.desc_nulls_last("readers"), "book_id"], "place"))
 
     by_rule = history.join(_rules(history, popularity), "book_id").selectExpr(
         "student_id", "suggested AS book_id", "confidence AS score"
     )
     # A student who has read n books finds enough unread ones among the n + count most read.
-    places = fan_out(history.groupBy("student_id").count(), "student_id", F.col("count") + count, "place")
-    by_popularity = places.join(popularity.hint("shuffle_hash"), "place").selectExpr(
+    needed = F.least(F.col("count") + count, F.lit(books.count()))
+    places = fan_out(history.groupBy("student_id").count(), "student_id", needed, "place")
+    by_popularity = places.join(popularity, "place", "left").selectExpr(
         "student_id", "book_id", f"{MIN_CONFIDENCE:e} / (place + 1) AS score"
     )
     unread = (
         union_all([by_rule, by_popularity, history.selectExpr("student_id", "book_id", "true AS read")])
         .groupBy("student_id", "book_id")
-        .agg(F.expr("sum(CAST(score * 1e15 AS DECIMAL(28, 0))) / 1e15 AS score"), F.expr("any(read) AS read"))
+        # Scores are added as integers, so that ties do not depend on the order of addition.
+        .agg(F.expr("sum(bigint(score * 1e10)) / 1e10 AS score"), F.expr("any(read) AS read"))
         .where("read IS NULL")
     )
     best = top_per_group(unread, ["student_id"], [F.desc("score"), "book_id"], count)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.lending.rules import late
-from carrel.sources.scratch import materialize_measured
+from carrel.scratch import write_measured
 
 HABITS = {"activity": "ln(loans_count)", "lateness": "late_loans / loans_count", "recency": "double(days_since)"}
 
@@ -18,7 +18,7 @@ _NO_SPREAD = 1e-12
 
 def borrower_segments(loans: DataFrame, students: DataFrame, today: date, segments: int = 5) -> DataFrame:
     """Every stored student with loans, and their ``segment`` by k-means over the standardized habits."""
-    borrowers, measured = materialize_measured(
+    borrowers, measured = write_measured(
         loans.groupBy("student_id")
         .agg(
             F.expr("count(*) AS loans_count"),

@@ -13,7 +13,9 @@ def train(reviews: DataFrame, store: TableStore) -> None:
     """Learn which words go with which number of stars, and save that."""
     documents = reviews.select(words("text").alias("tokens"), F.expr("greatest(1, least(5, rating)) AS label"))
     mean = documents.agg(F.avg("label")).first()[0]
-    store.commit(replace={"rating_words": naive_bayes.fit(documents)}, marks={"mean_text_rating": mean or NEUTRAL_RATING})
+    store.commit(
+        replace={"rating_words": naive_bayes.fit(documents)}, marks={"mean_text_rating": mean or NEUTRAL_RATING}
+    )
 
 
 def score(reviews: DataFrame, store: TableStore) -> DataFrame:

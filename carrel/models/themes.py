@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from carrel.functions.numbers import unsigned_number
 from carrel.functions.text import words
-from carrel.sources.scratch import materialize_measured
+from carrel.operators.ordering import number_rows
+from carrel.scratch import write_measured
 
 # A word recurs if the reviews of this many books use it.
 MIN_BOOKS = 5
@@ -30,6 +31,7 @@ def review_themes(reviews: DataFrame, books: DataFrame, min_mentions: int = 2) -
     ``praise`` and ``complaints`` count those reviews by their leaning on the theme, ``sentiment`` is
     the mean leaning in stars from the average, and ``tone`` is ``praise``, ``complaint`` or ``mixed``.
     """
+    lexicon = _lexicon(reviews)
     mentions = (
         reviews.select(
             "review_id",
@@ -37,16 +39,16 @@ def review_themes(reviews: DataFrame, books: DataFrame, min_mentions: int = 2) -
             F.posexplode(F.split("text", _CLAUSE_BREAK)).alias("clause", "text"),
         )
         .select("review_id", "book_id", "clause", F.explode(words("text")).alias("word"))
-        .join(_lexicon(reviews), "word", "left")
+        .join(lexicon, "word", "left")
         .groupBy("review_id", "book_id", "clause")
-        .agg(F.expr("avg(leaning) AS leaning"), F.expr("min(rarity).word AS theme"))
+        .agg(F.expr("avg(leaning) AS leaning"), F.expr("min(rarity) AS rarity"))
         .dropna()
-        .groupBy("book_id", "theme", "review_id")
+        .groupBy("book_id", "rarity", "review_id")
         .agg(F.expr("avg(leaning) AS leaning"))
     )
-    tone = "CASE WHEN praise >= 2 * complaints THEN 'praise' WHEN complaints >= 2 * praise THEN 'complaint' ELSE 'mixed' END"
+    tone = "IF(praise >= 2 * complaints, 'praise', IF(complaints >= 2 * praise, 'complaint', 'mixed'))"
     return (
-        mentions.groupBy("book_id", "theme")
+        mentions.groupBy("book_id", "rarity")
         .agg(
             F.expr("count(*) AS mentions"),
             F.expr("count_if(leaning > 0) AS praise"),
@@ -54,17 +56,18 @@ def review_themes(reviews: DataFrame, books: DataFrame, min_mentions: int = 2) -
             F.expr("double(round(avg(leaning), 3)) AS sentiment"),
         )
         .where(f"mentions >= {min_mentions}")
+        .join(lexicon.selectExpr("rarity", "word AS theme"), "rarity")
         .join(books, "book_id")
         .selectExpr("book_id", "title", "theme", "mentions", "praise", "complaints", "sentiment", f"{tone} AS tone")
     )
 
 
 def _lexicon(reviews: DataFrame) -> DataFrame:
-    """The recurring words: opinions with their ``leaning`` in stars, and possible themes with their ``rarity``.
+    """The recurring words: opinions with their ``leaning`` in stars, and possible themes with their rank by ``rarity``.
 
     Every book counts once per word, so that one much reviewed book cannot make its subject an opinion.
     """
-    usage, overall = materialize_measured(
+    usage, overall = write_measured(
         reviews.select("book_id", "rating", F.explode(F.array_distinct(words("text"))).alias("word"))
         .where((F.length("word") > 2) & ~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
         .groupBy("word", "book_id")
@@ -78,8 +81,8 @@ def _lexicon(reviews: DataFrame) -> DataFrame:
     variance = max(overall["mean_square"] - overall["mean"] ** 2, 0)
     leaning = f"stars - {overall['mean']:.17e}"
     is_opinion = f"abs({leaning}) >= greatest({MIN_LEANING}, {MIN_STANDARD_ERRORS} * sqrt({variance:.17e} / books))"
-    return usage.selectExpr(
+    return number_rows(usage, ["books", "word"], "rarity").selectExpr(
         "word",
-        f"IF({is_opinion}, CAST({leaning} AS DECIMAL(14, 3)), NULL) AS leaning",
-        f"IF({is_opinion}, NULL, struct(books, word)) AS rarity",
+        f"IF({is_opinion}, TRY_CAST({leaning} AS DECIMAL(4, 3)), NULL) AS leaning",
+        f"IF({is_opinion}, NULL, rarity) AS rarity",
     )

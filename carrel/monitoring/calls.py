@@ -7,7 +7,7 @@ from carrel.functions.times import minute_start
 from carrel.operators.intervals import merge_intervals
 from carrel.operators.quantiles import exact_percentiles
 from carrel.operators.tables import delivered_once
-from carrel.sources.scratch import materialize
+from carrel.scratch import materialize
 
 # A call failed if it raised, even with an empty message. Its duration counts if it did not, and is plausible.
 FAILED = "error IS NOT NULL"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.joins import lookup
-from carrel.sources.scratch import materialize_measured, write_scratch
+from carrel.scratch import write_measured, write_scratch
 
 # Two communities merge if they share this many times the edges that chance would give them, and
 # if the excess is also this many standard deviations, with a margin for very small counts.
@@ -29,7 +29,7 @@ def bipartite_communities(edges: DataFrame, seeds: DataFrame, merges: int = 2) -
     with_degrees = edges
     for side in ("member", "item"):
         with_degrees = lookup(with_degrees, edges.groupBy(side).agg(F.expr(f"count(*) AS {side}_degree")), side)
-    edges, measured = materialize_measured(with_degrees, total=F.count("*"))
+    edges, measured = write_measured(with_degrees, total=F.count("*"))
     total = measured["total"]
 
     items = seeds
@@ -81,5 +81,7 @@ def _merge(labelled: DataFrame, items: DataFrame, total: int) -> DataFrame:
     moves = write_scratch(moves)
     # The target may be moving too, so the moves are followed twice.
     for _ in range(2):
-        items = items.join(moves, "item_community", "left").selectExpr("item", "coalesce(target, item_community) AS item_community")
+        items = items.join(moves, "item_community", "left").selectExpr(
+            "item", "coalesce(target, item_community) AS item_community"
+        )
     return items

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carrel.operators.joins import lookup, spread
 from carrel.operators.ordering import top_per_group
-from carrel.sources.scratch import materialize
+from carrel.scratch import materialize
 
 # The pairs that one member does produce are split into tiles of about this many of its items.
 ITEMS_PER_TILE = 256

@@ -1,23 +1,8 @@
-"""JSON as files of one object per line, and as request bodies in a string column."""
+"""Strict parsing of a column of JSON texts."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.sources.store import TableStore
-
-
-def export_json(spark: SparkSession, tables: Mapping[str, DataFrame], root: str | None = None) -> TableStore:
-    """Publish each table as a folder of JSON lines, nulls included, in place of its earlier export.
-
-    Sorted rows stay sorted within each file and from one file name to the next. The returned store
-    names the folders and reads them back with the schema that they were written in.
-    """
-    store = TableStore(spark, root, file_format="json")
-    store.commit(replace=tables)
-    return store
-
 
 def with_document(rows: DataFrame, body: str) -> DataFrame:
     """Add ``document``: the JSON text in column ``body`` as a VARIANT, or null unless it is exactly one value.

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.joins import lookup
-from carrel.operators.linear import SparseMatrix, solve
-from carrel.sources.scratch import materialize_measured
+from carrel.operators.linear import solve
+from carrel.scratch import LoopTable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,8 +15,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Beyond" (2014). They never add edges, and a chain of n nodes takes about log n passes.
     """
     one, other = edges.columns
-    edges = edges.where(f"{one} != {other}").selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low")
-    edges, measured = materialize_measured(edges, moved=F.count("*"))
+    edges = edges.where(f"{one} != {other}").selectExpr(
+        f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low"
+    )
+    table = LoopTable()
+    edges, measured = table.write(edges, moved=F.count("*"))
 
     def lowest_neighbours(current: DataFrame, node: str) -> DataFrame:
         return current.groupBy("high").agg(F.expr("min(low) AS lowest")).withColumnRenamed("high", node)
@@ -29,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
         )
         distinct = small.groupBy("high", "low").agg(F.expr("any(moved) AS moved"))
-        edges, measured = materialize_measured(distinct, moved=F.count_if("moved"))
+        edges, measured = table.write(distinct, moved=F.count_if("moved"))
     return edges.selectExpr("high AS node", "low AS component")
 
 
@@ -39,14 +42,15 @@ def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
     ``edges`` has two columns, one per side, and no repeated rows. Nodes that fall short are peeled
     off, one side after the other, until none does.
     """
-    edges, measured = materialize_measured(edges, size=F.count("*"))
+    table = LoopTable()
+    edges, measured = table.write(edges, size=F.count("*"))
     size_before = None
     while measured["size"] not in (0, size_before):
         size_before = measured["size"]
         for side in edges.columns:
             weak = edges.groupBy(side).count().where(f"count < {min_degree}").select(side)
             edges = lookup(edges, weak, side, "left_anti").select(*edges.columns)
-        edges, measured = materialize_measured(edges, size=F.count("*"))
+        edges, measured = table.write(edges, size=F.count("*"))
     return edges
 
 
@@ -61,5 +65,5 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, precisi
     totals = links.groupBy("source").agg(F.expr("sum(weight) AS total"))
     flow = lookup(links, totals, "source").withColumn("weight", F.expr("weight / total") * damping)
     tolerance = F.lit(precision / (2 + precision)).alias("tolerance")
-    solution = solve(nodes.select("node", F.expr("1 AS constant"), tolerance), [SparseMatrix(flow)])
+    solution = solve(nodes.select("node", F.expr("1 AS constant"), tolerance), [flow])
     return solution.select("node", (F.col("value") / solution.agg(F.sum("value")).scalar()).alias("score"))

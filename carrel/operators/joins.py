@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carrel.session import cluster_width
+
 # The most data that is broadcast on purpose, and then only after it has been measured.
 BROADCAST_BYTES = 64 << 20
 
@@ -33,11 +35,6 @@ def flag_matches(rows: DataFrame, keys: DataFrame, column: str, name: str) -> Da
     return flagged.selectExpr(*rows.columns, f"{name} IS NOT NULL AS {name}")
 
 
-def distinct_keys(rows: DataFrame, column: str) -> DataFrame:
-    """The distinct non-null values of a column, ready for a join with skewed rows (see ``lookup``)."""
-    return rows.select(column).where(f"{column} IS NOT NULL").distinct().hint("rebalance")
-
-
 def sized(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     """Mark a join side of measured size for broadcast if it is small, and for a splittable merge join if not.
 
@@ -47,14 +44,20 @@ def sized(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     return F.broadcast(rows) if size_in_bytes <= BROADCAST_BYTES else rows.hint("rebalance").hint("merge")
 
 
+def narrowed(rows: DataFrame, keys: DataFrame, size_in_bytes: int) -> DataFrame:
+    """Drop the rows that match none of ``keys`` if those are small enough to broadcast; otherwise keep all.
+
+    This only saves work ahead of a shuffle. The caller's result must not depend on it.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if size_in_bytes <= BROADCAST_BYTES else rows
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Repartition by ``keys`` over the whole cluster, ahead of work that is heavy for the size of its input.
 
     The partition count is explicit, so adaptive execution does not merge the partitions again.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(cluster_width(rows.sparkSession), *keys)
 
 
 def fan_out(rows: DataFrame, key: str, count: Column, name: str) -> DataFrame:

@@ -1,98 +1,104 @@
 """Solving large sparse systems ``x = c + A x`` in which ``A`` passes on less than it receives."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrel.concurrency import concurrently
 from carrel.operators.joins import sized, union_all
-from carrel.sources.scratch import materialize_measured
+from carrel.scratch import LoopTable, write_measured
 
-STEPS_PER_CYCLE = 6
-MAX_CYCLES = 100
+MAX_CYCLES = 200
 
-_BYTES_PER_VALUE = 32
 
+def solve(equations: DataFrame, factors: Sequence[DataFrame], steps: int = 6) -> DataFrame:
+    """The ``value`` of every integer ``node``, given its ``constant`` and the ``tolerance`` of its equation.
 
-class SparseMatrix:
-    """Rows of integer ``source`` and ``target`` and a ``weight``, written once to be applied many times.
+    ``A`` is the ``factors`` applied in turn, each a table of ``source``, ``target`` and ``weight``. The
+    weights are non-negative and sum to less than 1 per source. On return no equation is off by more
+    than its tolerance.
 
-    They are stored by target, so that a product is almost fully summed before it is shuffled.
+    A cycle multiplies the residual by ``A`` for several ``steps`` in one Spark query. Plain iteration
+    would add these products up; here they get the weights that leave the least residual (restarted
+    GMRES), which takes a fraction of the passes. Only a small matrix of sums is collected to find them.
     """
-
-    def __init__(self, entries: DataFrame):
-        by_target = entries.select("source", "target", "weight").hint("rebalance", "target").sortWithinPartitions("target")
-        self.entries, measured = materialize_measured(by_target, sources=F.approx_count_distinct("source"))
-        self.source_count: int = measured["sources"]
-
-    def apply(self, vector: DataFrame) -> DataFrame:
-        """Multiply a vector of ``node`` and ``value``. Nodes that receive nothing are left out."""
-        return (
-            self.entries.join(vector.toDF("source", "value"), "source")
-            .groupBy(F.expr("target AS node"))
-            .agg(F.expr("sum(weight * value) AS value"))
-        )
-
-
-def solve(equations: DataFrame, factors: Sequence[SparseMatrix]) -> DataFrame:
-    """The ``value`` of every ``node``, given its ``constant`` and the ``tolerance`` of its equation.
-
-    ``A`` is the ``factors`` applied in turn. Its weights are non-negative and sum to less than 1 per
-    source. On return no equation is off by more than its tolerance.
-
-    A cycle multiplies the residual by ``A`` several times in one Spark job. Plain iteration would
-    add these products up; here they get the weights that leave the least residual (restarted GMRES),
-    which takes a fraction of the passes. Only a small matrix of sums is collected to find the weights.
-    """
-    state, measured = materialize_measured(
+    state, start = write_measured(
         equations.selectExpr("node", "tolerance", "0D AS value", "double(constant) AS residual"),
         nodes=F.count("*"),
         worst=F.expr("coalesce(max(abs(residual) / tolerance), 0)"),
     )
-    vector_bytes = _BYTES_PER_VALUE * max(measured["nodes"], *(factor.source_count for factor in factors))
-    worst = measured["worst"]
-    for _ in range(MAX_CYCLES):
-        if worst <= 1:
-            return state.select("node", "value")
-        state, worst = _cycle(state, factors, vector_bytes)
-    raise RuntimeError(f"No convergence in {MAX_CYCLES} cycles: an equation is off by {worst:.3g} tolerances")
-
-
-def _cycle(state: DataFrame, factors: Sequence[SparseMatrix], vector_bytes: int) -> tuple[DataFrame, float]:
-    """The state after one cycle, and its largest residual in tolerances.
-
-    Column ``v<j>`` is the residual times ``A`` to the power j. Adding it to the solution lowers the
-    residual by the gain ``v<j> - v<j+1>``.
+    stored = concurrently(state.sparkSession, *(partial(_store_factor, factor, state) for factor in factors))
+    vector_rows = max(start["nodes"], *(measured["targets"] for _, measured in stored))
+    matrices = [entries.cache() for entries, _ in stored]
+    try:
+        table, worst = LoopTable(), start["worst"]
+        for _ in range(MAX_CYCLES):
+            if worst <= 1:
+                return state.select("node", "value")
+            state, worst = _best_combination(_products(state, matrices, steps, vector_rows), steps, table)
+        raise RuntimeError(f"No convergence in {MAX_CYCLES} cycles: an equation is off by {worst:.3g} tolerances")
+    finally:
+        for matrix in matrices:
+            matrix.unpersist()
+
+
+def _store_factor(factor: DataFrame, state: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Write a factor by target, so that a product is almost fully summed before it is shuffled.
+
+    Every node also gets an entry without weight to itself, along which it keeps its earlier products.
     """
-    steps = range(STEPS_PER_CYCLE)
-    products = [state.select("node", "residual")]
-    for _ in steps:
-        products.append(reduce(lambda vector, factor: factor.apply(sized(vector, vector_bytes)), factors, products[-1]))
-    columns = union_all([state.drop("residual"), *(rows.toDF("node", f"v{j}") for j, rows in enumerate(products))])
-    gains = [f"(v{j} - v{j + 1})" for j in steps]
-
+    entries = union_all(
+        [factor.select("source", "target", "weight"), state.selectExpr("node AS source", "node AS target")]
+    )
+    by_target = entries.hint("rebalance", "target").sortWithinPartitions("target")
+    return write_measured(by_target, targets=F.approx_count_distinct("target"))
+
+
+def _products(state: DataFrame, matrices: Sequence[DataFrame], steps: int, vector_rows: int) -> DataFrame:
+    """The state with columns ``v0`` to ``v<steps>``, where ``v<j>`` is the residual times ``A`` to the power j."""
+    vector_bytes = vector_rows * 8 * (steps + 4)
+    vector = state.selectExpr("node", "residual AS latest")
+    for step in range(steps):
+        vector = vector.selectExpr("*", f"latest AS v{step}")
+        kept = [F.expr(f"max(IF(weight IS NULL, v{j}, NULL)) AS v{j}") for j in range(step + 1)]
+        for matrix in matrices:
+            vector = (
+                matrix.join(sized(vector, vector_bytes), F.expr("source = node"))
+                .groupBy(F.expr("target AS node"))
+                .agg(F.expr("coalesce(sum(weight * latest), 0) AS latest"), *kept)
+            )
+    return vector.withColumnRenamed("latest", f"v{steps}").join(sized(state.drop("residual"), vector_bytes), "node")
+
+
+def _best_combination(products: DataFrame, steps: int, table: LoopTable) -> tuple[DataFrame, float]:
+    """The next state, and its largest residual in tolerances.
+
+    Adding ``v<j>`` to the solution lowers the residual by the gain ``v<j> - v<j+1>``.
+    """
+    gains = [f"(v{j} - v{j + 1})" for j in range(steps)]
     terms = [*gains, "v0"]
     cells = list(combinations_with_replacement(range(len(terms)), 2))
-    basis, sums = materialize_measured(
-        columns.groupBy("node").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in columns.columns[1:])),
+    products, sums = table.write(
+        products,
         **{f"dot_{i}_{j}": F.expr(f"sum({terms[i]} * {terms[j]} / (tolerance * tolerance))") for i, j in cells},
     )
     dots = np.empty((len(terms), len(terms)))
     for i, j in cells:
         dots[i, j] = dots[j, i] = sums[f"dot_{i}_{j}"]
-    best = np.linalg.lstsq(dots[:-1, :-1], dots[:-1, -1], rcond=None)[0]
+    least_squares = np.linalg.lstsq(dots[:-1, :-1], dots[:-1, -1], rcond=None)[0]
 
     def residual(weights: Sequence[float]) -> str:
         return "v0 - (" + " + ".join(f"{weight:.17e} * {gain}" for weight, gain in zip(weights, gains)) + ")"
 
     # Plain iteration always shrinks the total residual, so taking the better of the two cannot stall.
-    options = [best, np.ones(STEPS_PER_CYCLE)]
-    outcomes = basis.selectExpr(
+    options = [least_squares, np.ones(steps)]
+    outcomes = products.selectExpr(
         *(f"array(sum(abs({residual(weights)})), max(abs({residual(weights)}) / tolerance))" for weights in options)
     ).first()
     (_, worst), weights = min(zip(outcomes, options), key=lambda option: option[0])
-    value = "value + " + " + ".join(f"{weights[j]:.17e} * v{j}" for j in steps)
-    return basis.selectExpr("node", "tolerance", f"{value} AS value", f"{residual(weights)} AS residual"), worst
+    value = "value + " + " + ".join(f"{weight:.17e} * v{j}" for j, weight in enumerate(weights))
+    return products.selectExpr("node", "tolerance", f"{value} AS value", f"{residual(weights)} AS residual"), worst

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carrel.sources.scratch import materialize
+from carrel.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -29,7 +29,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
 
 
 def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
-    """The first ``limit`` rows with their ``position`` from 1, for a small limit. Each partition sends only its best."""
+    """The first ``limit`` rows with their ``position`` from 1. The limit must be small; they meet in one task."""
     return rows.orderBy(*order).limit(limit).withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 

@@ -18,5 +18,7 @@ def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, percent
     present = rows.where(f"{value} IS NOT NULL")
     sizes = present.groupBy(*group).agg(F.expr("count(*) AS _size"))
     reached = running_sums(present.groupBy(*group, value).count(), group, [value], _place=F.col("count"))
-    picks = (f"min(IF(100 * _place >= {percent} * _size, {value}, NULL)) AS {name}" for name, percent in percents.items())
+    picks = (
+        f"min(IF(100 * _place >= {percent} * _size, {value}, NULL)) AS {name}" for name, percent in percents.items()
+    )
     return lookup(reached, sizes, list(group)).groupBy(*group).agg(*map(F.expr, picks))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.joins import lookup, sized, spread
-from carrel.sources.scratch import materialize_measured
+from carrel.scratch import write_measured
 
 # Every text gets this many MinHash values, and each band is a different choice among them.
 MIN_HASHES = 80
@@ -17,7 +17,8 @@ MIN_HASHES = 80
 MIN_BAND_AGREEMENT = 0.1
 MAX_BAND_SIZE = 10
 
-_BYTES_PER_BUCKET = 32
+_BITMAP_WORDS = 2
+_BYTES_PER_BUCKET = 56
 
 
 def similar_texts(probes: DataFrame, texts: DataFrame, threshold: float, miss_rate: float = 0.005) -> DataFrame:
@@ -28,10 +29,19 @@ def similar_texts(probes: DataFrame, texts: DataFrame, threshold: float, miss_ra
     missed far less often. Texts shorter than a trigram match nothing.
     """
     bands = choose_bands(threshold, miss_rate)
-    probes, measured = materialize_measured(_keyed(probes, "probe"), count=F.count("*"))
+    probes, measured = write_measured(_keyed(probes, "probe"), count=F.count("*"))
     texts = _keyed(texts, "text")
     probe_buckets = sized(_buckets(probes, "probe", bands), measured["count"] * len(bands) * _BYTES_PER_BUCKET)
-    candidates = _buckets(texts, "text", bands).join(probe_buckets, "bucket").select("probe_key", "text_key").distinct()
+    # Each bit in which the bitmaps differ stands for a trigram that only one text has, and a pair may
+    # have only so many of those. That rules out most false candidates, and no true one, before the shuffle.
+    differing = " + ".join(f"bit_count(probe_bits_{word} ^ text_bits_{word})" for word in range(_BITMAP_WORDS))
+    candidates = (
+        _buckets(texts, "text", bands)
+        .join(probe_buckets, "bucket")
+        .where(F.expr(differing) <= F.ceil(F.expr("probe_size + text_size") * ((1 - threshold) / (1 + threshold))))
+        .select("probe_key", "text_key")
+        .distinct()
+    )
 
     grams = f"struct({_trigrams('probe')} AS probe_grams, {_trigrams('text')} AS text_grams)"
     return (
@@ -73,17 +83,24 @@ def _trigrams(column: str) -> str:
 
 
 def _buckets(rows: DataFrame, column: str, bands: list[list[int]]) -> DataFrame:
-    """One ``bucket`` per text and band. The texts are partitioned by key first, so the minima need no shuffle."""
+    """One ``bucket`` per text and band, with the text's number of trigrams and a bitmap of them.
+
+    The texts are partitioned by key first, so the minima need no shuffle.
+    """
     key = f"{column}_key"
     minima = ", ".join(f"min(xxhash64(gram + {number}))" for number in range(MIN_HASHES))
     choices = ", ".join(f"array({', '.join(map(str, band))})" for band in bands)
     chosen = ", ".join(f"minima[band[{place}]]" for place in range(len(bands[0])))
+    filters = {f"{column}_size": "count(*)"}
+    for word in range(_BITMAP_WORDS):
+        in_word = f"bigint(pmod(gram >> 6, {_BITMAP_WORDS}) = {word})"
+        filters[f"{column}_bits_{word}"] = f"bit_or({in_word} << int(gram & 63))"
     return (
         spread(rows, key)
         .selectExpr(key, f"explode({_trigrams(column)}) AS trigram")
         .selectExpr(key, "shiftright(xxhash64(trigram), 1) AS gram")
         .groupBy(key)
-        .agg(F.expr(f"array({minima}) AS minima"))
+        .agg(F.expr(f"array({minima}) AS minima"), *(F.expr(sql).alias(name) for name, sql in filters.items()))
         .selectExpr("*", f"explode(array({choices})) AS band")
-        .selectExpr(key, f"xxhash64({chosen}) AS bucket")
+        .selectExpr(key, *filters, f"xxhash64({chosen}) AS bucket")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.joins import sized, spread
-from carrel.sources.scratch import materialize_measured
+from carrel.scratch import write_measured
 
 # A pattern uses the longest of these gram widths that fits into one of its literal parts. A pattern
 # of wildcards only has width 0: its one "gram" is the least length that it asks of a text.
@@ -46,7 +46,7 @@ def substring_join(patterns: DataFrame, texts: DataFrame, on: Sequence[str] = ()
     of ``patterns`` must be distinct. Every text is expanded into its grams where it lies, so ``texts``
     should be spread over the cluster.
     """
-    probes, measured = materialize_measured(
+    probes, measured = write_measured(
         _with_width(patterns),
         widths=F.collect_set("_width"),
         pattern_bytes=F.expr("coalesce(sum(octet_length(pattern)), 0)"),
@@ -54,8 +54,8 @@ def substring_join(patterns: DataFrame, texts: DataFrame, on: Sequence[str] = ()
     )
     grams = spread(probes, "pattern").select(*patterns.columns, _pattern_grams(on))
     shared = grams.groupBy("_gram").count().where("count > 1")
-    # Ties go to the lowest key, so that a task that is run again picks the same anchors.
-    rarity = f"CAST(coalesce(count, 1) AS DECIMAL(17, 0)) * {2**64} + _gram"
+    # The key's leading bits break ties, so that a task that is run again picks the same anchors.
+    rarity = "shiftleft(least(coalesce(count, 1), 1000000), 43) + shiftrightunsigned(_gram, 21)"
     anchors = (
         grams.join(sized(shared, measured["pattern_bytes"] * _BYTES_PER_JOIN_ROW // 2), "_gram", "left")
         .groupBy(*patterns.columns)
@@ -78,14 +78,17 @@ def _gram_key(on: Sequence[str], value: str) -> str:
 def _with_width(patterns: DataFrame) -> DataFrame:
     longest_part = f"array_max(transform({_LITERAL_PARTS}, part -> length(part)))"
     widest_that_fits = " ".join(f"WHEN _longest >= {width} THEN {width}" for width in reversed(GRAM_WIDTHS))
-    return patterns.selectExpr("*", f"{longest_part} AS _longest", f"CASE {widest_that_fits} END AS _width").drop("_longest")
+    return patterns.selectExpr(
+        "*", f"{longest_part} AS _longest", f"CASE {widest_that_fits} END AS _width"
+    ).drop("_longest")
 
 
 def _pattern_grams(on: Sequence[str]) -> Column:
     """A generator of the keys of a pattern's distinct grams of its ``_width``."""
+    gram = _gram_key(on, "substr(part, at, _width)")
     grams = f"""array_distinct(flatten(transform(
         filter({_LITERAL_PARTS}, part -> length(part) >= _width),
-        part -> transform(sequence(1, length(part) - _width + 1), at -> {_gram_key(on, "substr(part, at, _width)")}))))"""
+        part -> transform(sequence(1, length(part) - _width + 1), at -> {gram}))))"""
     least_length = _gram_key(on, "length(replace(pattern, '%'))")
     return F.expr(f"explode(IF(_width = 0, array({least_length}), {grams})) AS _gram")
 

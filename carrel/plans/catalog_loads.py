@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.catalog import payloads
+from carrel.files import Folder
 from carrel.operators.tables import append_with_ids, evolve_schema, highest_id
-from carrel.sources.files import Folder
+from carrel.scratch import materialize
 from carrel.sources.schemas import COLUMNS
-from carrel.sources.scratch import materialize
 from carrel.sources.store import TableStore
 from carrel.sources.tables import empty_table, scan_table
 
@@ -33,10 +33,14 @@ def open_catalog(spark: SparkSession, data_dir: str, output_dir: str | None) ->
 
 def add_to_catalog(store: TableStore, submitted: DataFrame) -> None:
     """Judge the payloads that the store has not seen, and commit the new books and the refusals together."""
-    items = materialize(payloads.judge_items(payloads.judge_payloads(store.unseen(submitted, "payload_id", ADDED, REFUSED))))
+    items = materialize(
+        payloads.judge_items(payloads.judge_payloads(store.unseen(submitted, "payload_id", ADDED, REFUSED)))
+    )
     catalog = store.read(CATALOG)
     last_id = store.marks[LAST_ID] if LAST_ID in store.marks else highest_id(catalog, "book_id")
-    added = append_with_ids(catalog, payloads.accepted_books(items), "book_id", ["payload_id", "position"], last_id).changed
+    added = append_with_ids(
+        catalog, payloads.accepted_books(items), "book_id", ["payload_id", "position"], last_id
+    ).changed
     store.commit(
         append={
             CATALOG: added.select(*COLUMNS[CATALOG]),

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.catalog import demand, directory, search, titles
-from carrel.sources.json_text import export_json
+from carrel.sources.exports import export_json
 from carrel.sources.tables import scan_lookups, scan_table, scan_tables
 
 # The routes whose requests name a book, by id or by title.
 _BOOK_ROUTES = ("reviews", "average")
 
+# Searched for if no term is given. It shows that case and outer spaces do not matter, and uses a wildcard.
+EXAMPLE_TERM = " Tr_N "
+
 
 def _books(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "books")
@@ -21,8 +24,8 @@ def list_books(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return listing
 
 
-def search_books(spark: SparkSession, data_dir: str, term: str = " Tr_N ") -> DataFrame:
-    """List the books with ``term`` in their title or author. Case and outer spaces do not matter; _ and % are wildcards."""
+def search_books(spark: SparkSession, data_dir: str, term: str = EXAMPLE_TERM) -> DataFrame:
+    """List the books that have the term in their title or author. In the term, _ and % are wildcards."""
     return search.search_books(_books(spark, data_dir), term)
 
 
@@ -82,3 +85,8 @@ def author_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_book_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the catalog entries that are copies or editions of the same work."""
     return directory.duplicate_book_clusters(_books(spark, data_dir))
+
+
+def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stray spellings that split a category in every report."""
+    return directory.category_spellings(_books(spark, data_dir))

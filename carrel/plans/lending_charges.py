@@ -10,13 +10,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carrel.concurrency import concurrently
 from carrel.lending import changes, charges, desk, reports
-from carrel.operators.concurrency import concurrently
 from carrel.operators.joins import union_all
 from carrel.operators.tables import Change
-from carrel.plans.calendar import TODAY
+from carrel.plans.dates import TODAY
+from carrel.scratch import materialize
 from carrel.sources.schemas import LENDING_TABLES
-from carrel.sources.scratch import materialize
 from carrel.sources.tables import open_store, scan_table
 
 Charge = Callable[[DataFrame, DataFrame, date], Change]
@@ -24,7 +24,9 @@ Charge = Callable[[DataFrame, DataFrame, date], Change]
 _STAGE_COLUMNS = ("stage", "fine_id", "loan_id", "status", "amount", "borrowed_on", "due_on", "returned_on")
 
 
-def _charge_once(spark: SparkSession, data_dir: str, output_dir: str | None, today: date, run: str | None, charge: Charge) -> DataFrame:
+def _charge_once(
+    spark: SparkSession, data_dir: str, output_dir: str | None, today: date, run: str | None, charge: Charge
+) -> DataFrame:
     """Append the fines of ``charge(fines, loans, today)`` unless this run already has, and return them."""
     store = open_store(spark, data_dir, output_dir, "loans", "fines")
     mark = f"{charge.__name__} {run or today}"
@@ -98,7 +100,9 @@ def run_lending_script(
         fines, paid = changes.pay_fines(tables["fines"], next_fine)
         loans, closed = changes.return_loans(tables["loans"], today, next_loan)
         fines, fee = charges.charge_late_fee(fines, loans, today)
-        stages = union_all([next_fine, paid.drop("amount"), next_loan, closed, fee.selectExpr("'INSERTED FINE' AS stage", "*")])
+        stages = union_all(
+            [next_fine, paid.drop("amount"), next_loan, closed, fee.selectExpr("'INSERTED FINE' AS stage", "*")]
+        )
         store.commit(
             replace={**reports.desk_reports(tables), "loans": loans, "fines": fines},
             append={"script_stages": stages.select(*_STAGE_COLUMNS)},

@@ -9,13 +9,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carrel.concurrency import concurrently
 from carrel.lending import changes, desk
-from carrel.operators.concurrency import concurrently
 from carrel.operators.joins import flag_matches, union_all
 from carrel.operators.tables import highest_id
-from carrel.plans.calendar import TODAY
+from carrel.plans.dates import TODAY
+from carrel.scratch import materialize
 from carrel.sources.schemas import LENDING_TABLES
-from carrel.sources.scratch import materialize
 from carrel.sources.store import TableStore
 from carrel.sources.tables import open_store, scan_table
 
@@ -53,7 +53,9 @@ def _late_fees(store: TableStore, requests: DataFrame, today: date, returns: Dat
     return desk.with_new_ids(judged, highest_id(store.read("fines"), "fine_id"))
 
 
-def apply_desk_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY) -> DataFrame:
+def apply_desk_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
     """Apply the day's checkouts, returns, payments and late fees, as if one by one, and show each outcome."""
     store = open_store(spark, data_dir, output_dir, *LENDING_TABLES)
     requests, loans, fines = _pending(store, data_dir), store.read("loans"), store.read("fines")
@@ -76,7 +78,9 @@ def apply_desk_requests(spark: SparkSession, data_dir: str, output_dir: str | No
     return store.read(OUTCOMES).drop("book_id")
 
 
-def admit_checkouts(spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY) -> DataFrame:
+def admit_checkouts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
     """Lend the requested books, but none of them twice, and show each checkout's outcome."""
     store = open_store(spark, data_dir, output_dir, "loans", *_PARENTS)
     checkouts = _checkouts(store, _pending(store, data_dir), today)
@@ -84,7 +88,9 @@ def admit_checkouts(spark: SparkSession, data_dir: str, output_dir: str | None =
     return desk.of_kind(store.read(OUTCOMES), "checkout").selectExpr("seq", "book_id", "outcome", "new_id AS loan_id")
 
 
-def charge_late_fees(spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY) -> DataFrame:
+def charge_late_fees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
     """Charge the manual late fee once per request that names a loan which came back late."""
     store = open_store(spark, data_dir, output_dir, "loans", "fines")
     fees = _late_fees(store, _pending(store, data_dir), today)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from carrel.lending import demo, imports, integrity, rules
 from carrel.lending.charges import LATENESS_REASONS
 from carrel.operators.tables import append_with_ids
-from carrel.plans.calendar import TODAY
+from carrel.plans.dates import TODAY
+from carrel.scratch import materialize
 from carrel.sources.schemas import COLUMNS
-from carrel.sources.scratch import materialize
 from carrel.sources.store import TableStore
 from carrel.sources.tables import open_store, scan_table, scan_tables
 
@@ -48,7 +48,9 @@ def check_unique(spark: SparkSession, data_dir: str, today: date = TODAY) -> Dat
     return integrity.find_clashes(lines, scan_tables(spark, data_dir))
 
 
-def load_lending_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY) -> DataFrame:
+def load_lending_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
     """Replace the five lending tables by the export's valid lines, set the others aside, and show each verdict."""
     tables, verdicts = imports.judge_full_load(scan_table(spark, data_dir, "import_rows"), today)
     refused = verdicts.where(_REFUSED).drop("row_id")
@@ -56,14 +58,18 @@ def load_lending_tables(spark: SparkSession, data_dir: str, output_dir: str | No
     return verdicts.drop("record")
 
 
-def upsert_students(spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY) -> DataFrame:
+def upsert_students(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
     """Merge the export's student lines into the roster, and show every student with what this run changed.
 
     Lines that an earlier run has judged are skipped. Judging them again could give another result,
     since the merge frees the old emails of updated students.
     """
     store = open_store(spark, data_dir, output_dir, "students")
-    export = store.unseen(scan_table(spark, data_dir, "import_rows"), "line_id", "merged_roster_lines", "refused_roster_lines")
+    export = store.unseen(
+        scan_table(spark, data_dir, "import_rows"), "line_id", "merged_roster_lines", "refused_roster_lines"
+    )
     students = store.read("students")
     lines = materialize(imports.judge_roster(export, students, today))
     accepted = lines.where(f"NOT ({_REFUSED})")
@@ -78,7 +84,9 @@ def upsert_students(spark: SparkSession, data_dir: str, output_dir: str | None =
     return merged
 
 
-def adopt_branch_books(spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY) -> DataFrame:
+def adopt_branch_books(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
     """Append the export's valid books under new consecutive ids, and show which id each line got."""
     store = open_store(spark, data_dir, output_dir, "books")
     export = scan_table(spark, data_dir, "import_rows").where("table_name = 'books'")
@@ -94,7 +102,9 @@ def adopt_branch_books(spark: SparkSession, data_dir: str, output_dir: str | Non
     return store.read("adopted_books")
 
 
-def seed_demo_library(spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY) -> DataFrame:
+def seed_demo_library(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
     """Replace the five lending tables by a demonstration library as large as the real one, and show its loans."""
     real = scan_tables(spark, data_dir, "students", "books", "librarians")
     store = TableStore(spark, output_dir)

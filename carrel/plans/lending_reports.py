@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.lending import accounts, audits, circulation, integrity, reports
-from carrel.plans.calendar import TODAY
+from carrel.plans.dates import TODAY
+from carrel.reviews import scorecard
 from carrel.sources.tables import scan_table, scan_tables
 
 
@@ -49,6 +50,16 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.check_foreign_keys(scan_tables(spark, data_dir))
 
 
+def check_stored_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stored rows that lack a required value or hold an impossible one."""
+    return audits.check_stored_rules(scan_tables(spark, data_dir))
+
+
+def duplicate_student_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the students who have a second account under the same mailbox."""
+    return audits.duplicate_student_accounts(**scan_tables(spark, data_dir, "students", "loans"))
+
+
 def overlapping_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the loans of books that had not come back yet."""
     return audits.overlapping_loans(scan_table(spark, data_dir, "loans"))
@@ -96,4 +107,4 @@ def borrower_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather each book's loans, fines and reviews, to decide what to buy and what to weed."""
-    return circulation.book_scorecard(**scan_tables(spark, data_dir, "books", "loans", "fines", "reviews"))
+    return scorecard.book_scorecard(**scan_tables(spark, data_dir, "books", "loans", "fines", "reviews"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.functions.text import is_blank
-from carrel.lending.networks import valid_loans
 from carrel.models import (
     book_category,
     late_returns,
@@ -17,7 +16,7 @@ from carrel.models import (
     text_rating,
     themes,
 )
-from carrel.plans.calendar import TODAY, TRAINING_CUTOFF
+from carrel.plans.dates import TODAY, TRAINING_CUTOFF
 from carrel.sources.store import TableStore
 from carrel.sources.tables import scan_table, scan_tables
 
@@ -31,7 +30,11 @@ def _split(rows: DataFrame, column: str, cutoff: date) -> tuple[DataFrame, DataF
 
 
 def predict_late_returns(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    today: date = TODAY,
+    cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Learn from the loans that were due before the cutoff, and give each later loan its risk of running late."""
     earlier, later = _split(scan_table(spark, data_dir, "loans"), "borrowed_on", cutoff)
@@ -46,10 +49,10 @@ def recommend_books(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Publish ten unread books for each student, from the loans before the cutoff."""
-    tables = scan_tables(spark, data_dir, "loans", "students", "books")
-    earlier, _ = _split(valid_loans(**tables), "borrowed_on", cutoff)
+    earlier, _ = _split(scan_table(spark, data_dir, "loans"), "borrowed_on", cutoff)
+    advice = recommendations.recommend_books(earlier, **scan_tables(spark, data_dir, "students", "books"))
     store = TableStore(spark, output_dir)
-    store.commit(replace={"recommendations": recommendations.recommend_books(earlier, tables["books"])})
+    store.commit(replace={"recommendations": advice})
     return store.read("recommendations")
 
 
@@ -79,12 +82,16 @@ def rating_from_text(
 
 
 def fill_book_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Propose a category for each book without one, and for held-out books whose own category shows how well that works."""
-    books = scan_table(spark, data_dir, "books").withColumn("category", F.when(~is_blank("category"), F.col("category")))
+    """Propose a category for each book without one, and for held-out books, which show how well that works."""
+    books = scan_table(spark, data_dir, "books").withColumn(
+        "category", F.when(~is_blank("category"), F.col("category"))
+    )
     learned_from = f"category IS NOT NULL AND book_id % {HOLD_OUT_EVERY} != 0"
     store = TableStore(spark, output_dir)
     book_category.train(books.where(learned_from), store)
-    return book_category.score(books.where(f"NOT ({learned_from})"), store).select("book_id", "category", "predicted_category")
+    return book_category.score(
+        books.where(f"NOT ({learned_from})"), store
+    ).select("book_id", "category", "predicted_category")
 
 
 def borrower_segments(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -92,7 +99,9 @@ def borrower_segments(spark: SparkSession, data_dir: str, today: date = TODAY) -
     return segments.borrower_segments(**scan_tables(spark, data_dir, "loans", "students"), today=today)
 
 
-def forecast_loan_demand(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, days: int = 184) -> DataFrame:
+def forecast_loan_demand(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, days: int = 184
+) -> DataFrame:
     """Forecast each category's daily checkouts for the ``days`` from the cutoff, by default half a year."""
     tables = scan_tables(spark, data_dir, "loans", "books")
     return loan_demand.backtest_forecast(**tables, first_day=cutoff, last_day=cutoff + timedelta(days - 1))

@@ -35,9 +35,13 @@ def average_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.average_rating(**scan_tables(spark, data_dir, "reviews", "books"), requests=requests)
 
 
-def top_rated_books(spark: SparkSession, data_dir: str, limit: int = ratings.DEFAULT_TOP, min_reviews: int = 1) -> DataFrame:
+def top_rated_books(
+    spark: SparkSession, data_dir: str, limit: int = ratings.DEFAULT_TOP, min_reviews: int = 1
+) -> DataFrame:
     """Show the best-rated books with their titles."""
-    return ratings.top_rated_books(**scan_tables(spark, data_dir, "reviews", "books"), limit=limit, min_reviews=min_reviews)
+    return ratings.top_rated_books(
+        **scan_tables(spark, data_dir, "reviews", "books"), limit=limit, min_reviews=min_reviews
+    )
 
 
 def top_rated_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +57,9 @@ def top_rated_available_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the title of the book behind every review, or a placeholder."""
-    return titles.attach_titles(_reviews(spark, data_dir).select("review_id", "book_id"), scan_table(spark, data_dir, "books"))
+    return titles.attach_titles(
+        _reviews(spark, data_dir).select("review_id", "book_id"), scan_table(spark, data_dir, "books")
+    )
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

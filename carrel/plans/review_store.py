@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carrel.operators.concurrency import concurrently
+from carrel.concurrency import concurrently
 from carrel.operators.joins import union_all
 from carrel.reviews import submissions
 from carrel.reviews.listing import client_documents
-from carrel.sources.json_text import export_json
+from carrel.scratch import materialize
+from carrel.sources.exports import export_json
 from carrel.sources.schemas import COLUMNS
-from carrel.sources.scratch import materialize
 from carrel.sources.store import TableStore
 from carrel.sources.tables import open_store, scan_table
 
@@ -37,7 +37,9 @@ def ingest_reviews(spark: SparkSession, data_dir: str, output_dir: str | None =
 def delete_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Remove the reviews that delete requests name, and show what each request did in this run."""
     store = open_store(spark, data_dir, output_dir, "reviews")
-    reviews, outcomes = submissions.delete_reviews(store.read("reviews"), scan_table(spark, data_dir, "review_requests"))
+    reviews, outcomes = submissions.delete_reviews(
+        store.read("reviews"), scan_table(spark, data_dir, "review_requests")
+    )
     store.commit(replace={"reviews": reviews})
     return outcomes.select("request_id", "review_id", "error", "removed")
 
@@ -69,5 +71,7 @@ def refresh_review_store(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def export_reviews_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every review as the JSON document that clients receive, and show the export as read back."""
-    export = export_json(spark, {"review_documents": client_documents(scan_table(spark, data_dir, "reviews"))}, output_dir)
+    export = export_json(
+        spark, {"review_documents": client_documents(scan_table(spark, data_dir, "reviews"))}, output_dir
+    )
     return export.read("review_documents").withColumnRenamed("_id", "review_id")

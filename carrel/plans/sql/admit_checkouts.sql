@@ -8,6 +8,7 @@ WITH screened AS ({{screened_checkouts}}), judged AS (
     FROM screened c
 )
 SELECT *, CASE WHEN outcome = 'applied'
-               THEN (SELECT coalesce(max(loan_id), 0) FROM loans) + row_number() OVER (PARTITION BY outcome ORDER BY seq)
+               THEN (SELECT coalesce(max(loan_id), 0) FROM loans)
+                    + row_number() OVER (PARTITION BY outcome ORDER BY seq)
           END AS loan_id
 FROM judged

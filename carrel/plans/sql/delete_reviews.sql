@@ -1,5 +1,6 @@
 WITH named AS (
-    SELECT DISTINCT request_id, CASE WHEN regexp_full_match(review_id, '[[:xdigit:]]{24}') THEN lower(review_id) END AS id
+    SELECT DISTINCT request_id,
+           CASE WHEN regexp_full_match(review_id, '[[:xdigit:]]{24}') THEN lower(review_id) END AS id
     FROM review_requests
     WHERE kind = 'delete'
 )

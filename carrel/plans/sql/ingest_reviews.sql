@@ -5,7 +5,8 @@ WITH documents AS (
            [CASE WHEN regexp_full_match((document -> 'book_id')::VARCHAR, '-?[1-9][0-9]*(\.0)?')
                  THEN to_json(replace(document ->> 'book_id', '.0', '')) ELSE document -> 'book_id' END,
             document -> 'book_title', document -> 'reviewer', document -> 'text'] AS texts,
-           [regexp_replace(CASE json_type(m) WHEN 'VARCHAR' THEN m ->> '$' ELSE '' END, {{blanks}}) FOR m IN texts] AS clean
+           [regexp_replace(CASE json_type(m) WHEN 'VARCHAR' THEN m ->> '$' ELSE '' END, {{blanks}})
+            FOR m IN texts] AS clean
     FROM documents
 ), typed AS (
     SELECT request_id, received_at, clean[1] AS book_id, clean[2] AS title, clean[3] AS reviewer, clean[4] AS text,
@@ -28,7 +29,8 @@ WITH documents AS (
 )
 SELECT request_id, error FROM judged WHERE error IS NOT NULL
 UNION ALL BY NAME
-SELECT request_id, printf('%08x', epoch_us(received_at) // 1000000) || lpad(lower(hex(request_id)), 16, '0') AS review_id,
+SELECT request_id,
+       printf('%08x', epoch_us(received_at) // 1000000) || lpad(lower(hex(request_id)), 16, '0') AS review_id,
        book_id, reviewer, text, rating::INT AS rating, received_at AS created_at
 FROM judged
 WHERE error IS NULL

@@ -16,7 +16,8 @@ linked_loans AS (
 new_loans AS (FROM linked_loans QUALIFY line_id = min(line_id) OVER (PARTITION BY row_id)),
 free_loans AS (
     FROM new_loans this
-    WHERE NOT EXISTS (FROM new_loans e WHERE e.book_id = this.book_id AND e.line_id < this.line_id AND e.returned_on IS NULL)
+    WHERE NOT EXISTS (FROM new_loans e
+                      WHERE e.book_id = this.book_id AND e.line_id < this.line_id AND e.returned_on IS NULL)
 ),
 linked_fines AS (FROM valid WHERE table_name = 'fines' AND loan_id IN (SELECT row_id FROM free_loans)),
 new_fines AS (FROM linked_fines QUALIFY line_id = min(line_id) OVER (PARTITION BY row_id)),

@@ -15,5 +15,6 @@ SELECT payload_id, position,
        CASE json_type(item -> 'title') WHEN 'VARCHAR' THEN item ->> 'title' END AS title,
        CASE json_type(item -> 'author') WHEN 'VARCHAR' THEN item ->> 'author' END AS author,
        CASE json_type(item -> 'image_url') WHEN 'VARCHAR' THEN item ->> 'image_url' END AS image_url,
-       CASE json_type(item -> 'publication_year') WHEN 'VARCHAR' THEN item ->> 'publication_year' END AS publication_year
+       CASE json_type(item -> 'publication_year') WHEN 'VARCHAR' THEN item ->> 'publication_year' END
+           AS publication_year
 FROM items

@@ -5,7 +5,8 @@ WITH asked AS (
     FROM lookup_requests
     WHERE route = 'top'
 )
-SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY mean DESC, count DESC, book_id))::INT AS position,
+SELECT request_id,
+       (row_number() OVER (PARTITION BY request_id ORDER BY mean DESC, count DESC, book_id))::INT AS position,
        book_id, title, avg_rating, count
 FROM asked JOIN ({{titled_ratings}}) ON count >= TRY_CAST(minimum AS DOUBLE)
 WHERE regexp_full_match(length, '[+-]?[0-9]+') AND regexp_full_match(minimum, '[+-]?[0-9]+')

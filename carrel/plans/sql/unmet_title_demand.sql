@@ -1,5 +1,6 @@
 WITH unmet AS (
-    SELECT *, regexp_replace(lower(title), '[^a-z0-9]', '', 'g') AS title_key, count(*) OVER (PARTITION BY title) AS asked
+    SELECT *, regexp_replace(lower(title), '[^a-z0-9]', '', 'g') AS title_key,
+           count(*) OVER (PARTITION BY title) AS asked
     FROM ({{resolved_lookups}})
     WHERE book_id IS NULL
 )

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from carrel.lending import reports
 from carrel.operators.joins import union_all
-from carrel.operators.ordering import running_sums
-from carrel.sources import json_text
+from carrel.scratch import materialize, write_scratch
+from carrel.sources import exports
 from carrel.sources.schemas import LENDING_TABLES, key_of
-from carrel.sources.scratch import materialize
 from carrel.sources.store import TableStore
 from carrel.sources.tables import scan_table, scan_tables
 
@@ -37,7 +36,9 @@ def reload_tables(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def export_json(spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "books") -> DataFrame:
     """Export a table as JSON lines, and show it as read back."""
-    return json_text.export_json(spark, {f"{table}_json": scan_table(spark, data_dir, table)}, output_dir).read(f"{table}_json")
+    return exports.export_json(
+        spark, {f"{table}_json": scan_table(spark, data_dir, table)}, output_dir
+    ).read(f"{table}_json")
 
 
 def dump_lending_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,7 +48,7 @@ def dump_lending_tables(spark: SparkSession, data_dir: str, output_dir: str | No
     both as read back, so the listing can be used to check the dump.
     """
     in_order = {f"{name}_json": dump_table(spark, data_dir, name) for name in LENDING_TABLES}
-    dump = json_text.export_json(spark, in_order, output_dir)
+    dump = exports.export_json(spark, in_order, output_dir)
 
     def lines(name: str) -> DataFrame:
         rows = dump.read(f"{name}_json")
@@ -61,5 +62,14 @@ def dump_lending_tables(spark: SparkSession, data_dir: str, output_dir: str | No
         )
 
     read_back = materialize(union_all(map(lines, LENDING_TABLES)))
-    numbered = running_sums(read_back, ["table_name"], ["file_number", "block", "line"], position=F.lit(1))
-    return numbered.select("table_name", "row_id", "position", "null_fields")
+    block = ["table_name", "file_number", "block"]
+    shifts = (
+        read_back.groupBy(*block)
+        .agg(F.expr("count(*) AS lines"), F.expr("max(line) AS last_line"))
+        .selectExpr(
+            *block, "sum(lines) OVER (PARTITION BY table_name ORDER BY file_number, block) - last_line AS shift"
+        )
+    )
+    return read_back.join(write_scratch(shifts), block, "left").selectExpr(
+        "table_name", "row_id", "line + shift AS position", "null_fields"
+    )

@@ -79,7 +79,7 @@ def top_rated_per_request(reviews: DataFrame, requests: DataFrame, books: DataFr
             typed_integer("min_reviews", 1).alias("minimum"),
         )
         .dropna()
-        .selectExpr("request_id", f"int(least(greatest(length, 1), {MAX_TOP})) AS length", "greatest(minimum, 1) AS minimum")
+        .withColumn("minimum", F.expr("greatest(minimum, 1)"))
     )
 
     def leaders(rows: DataFrame, group: str) -> DataFrame:
@@ -90,8 +90,8 @@ def top_rated_per_request(reviews: DataFrame, requests: DataFrame, books: DataFr
     spans = asked.select("minimum").distinct().select("minimum", spans_above("minimum - 1"))
     lists = attach_titles(leaders(lookup(spans, per_span, "span", "inner"), "minimum"), books)
     return (
-        asked.selectExpr("request_id", "minimum", "explode(sequence(1, length)) AS position")
-        .join(lists.hint("shuffle_hash"), ["minimum", "position"])
+        lookup(asked, lists, "minimum", "inner")
+        .where("position <= greatest(length, 1)")
         .select("request_id", "position", "book_id", "title", _shown_rating(), F.expr("review_count AS count"))
     )
 

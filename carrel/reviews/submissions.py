@@ -7,11 +7,11 @@ from carrel.catalog.titles import resolve_titles
 from carrel.functions import json_values
 from carrel.functions.numbers import LARGEST_BIGINT, saturated_integer
 from carrel.functions.text import strip
+from carrel.operators.documents import with_document
 from carrel.operators.joins import union_all
 from carrel.operators.tables import Change, delivered_once
-from carrel.sources.json_text import with_document
+from carrel.scratch import materialize, write_scratch
 from carrel.sources.schemas import COLUMNS
-from carrel.sources.scratch import materialize
 
 # The messages that a sender gets back.
 BAD_TYPE = "bad type"
@@ -39,7 +39,9 @@ def ingest_reviews(requests: DataFrame, books: DataFrame) -> DataFrame:
         WHEN book_id IS NULL OR reviewer = '' OR NOT rated THEN '{FIELDS_MISSING}'
         WHEN rating IS NULL THEN '{RATING_NOT_INTEGER}'
         WHEN rating NOT BETWEEN 1 AND 5 THEN '{RATING_OUT_OF_RANGE}' END"""
-    review = dict(zip(COLUMNS["reviews"], (_NEW_REVIEW_ID, "book_id", "reviewer", "text", "int(rating)", "received_at")))
+    review = dict(
+        zip(COLUMNS["reviews"], (_NEW_REVIEW_ID, "book_id", "reviewer", "text", "int(rating)", "received_at"))
+    )
     return (
         resolve_titles(materialize(_read_submissions(additions)), books)
         .withColumn("error", F.expr(error))
@@ -59,7 +61,7 @@ def _read_submissions(additions: DataFrame) -> DataFrame:
     )
     numeric_id = F.nullifzero(json_values.as_whole_number(book_id, "decimal(38, 0)")).cast("string")
     textual = F.array(F.when(F.isnull(numeric_id), book_id), title, reviewer, text)
-    no_object = F.isnull("member") & ~json_values.is_empty(F.col("document"))
+    no_object = ~json_values.is_empty(F.expr("IF(member IS NULL, document, NULL)"))
 
     # Numbers are cut toward zero and booleans count as 1 and 0. A number beyond 64 bits is only too large.
     too_large = F.when(json_values.is_number(rating), LARGEST_BIGINT)
@@ -96,8 +98,10 @@ def delete_reviews(reviews: DataFrame, requests: DataFrame) -> Change:
         f"IF({valid}, NULL, review_id) AS body",
     )
     first_requests = named.groupBy("review_id").agg(F.expr("min(request_id) AS request_id"))
-    removals = materialize(first_requests.join(reviews.select("review_id", "book_id"), "review_id"))
-    outcomes = named.join(removals.drop("review_id"), "request_id", "left").selectExpr("*", "book_id IS NOT NULL AS removed")
+    removals = write_scratch(first_requests.join(reviews.select("review_id", "book_id"), "review_id"))
+    outcomes = named.join(
+        removals.drop("review_id"), "request_id", "left"
+    ).selectExpr("*", "book_id IS NOT NULL AS removed")
     return Change(reviews.join(removals, "review_id", "left_anti"), outcomes)
 
 

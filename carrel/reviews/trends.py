@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carrel.functions.times import month_start
 from carrel.operators.ordering import with_previous
-from carrel.sources.scratch import materialize
+from carrel.scratch import write_scratch
 
 RECENT_MONTHS = 3
 DOUBLE_SUBMISSION_SECONDS = 60
@@ -62,35 +62,35 @@ def repeat_review_impact(reviews: DataFrame) -> DataFrame:
     """For each book that someone reviewed more than once: its mean with and without the repeats.
 
     A double submission repeats the rating and text of the same person's previous review of the book
-    within a minute. Only the reviews of people who repeated themselves are put in order to find those.
+    within a minute. Only the reviews of people who repeated themselves are put in order; what they
+    supersede is then taken off the book's plain totals.
     """
     author = ["book_id", "reviewer"]
-    per_author = materialize(
-        reviews.groupBy(*author).agg(
-            F.expr("count(*) AS written"),
-            F.expr("sum(rating) AS stars"),
-            F.expr("max_by(rating, struct(created_at, review_id)) AS last_rating"),
+    repeaters = write_scratch(reviews.groupBy(*author).count().where("count > 1").select(*author))
+    soon_after = f"created_at <= previous.created_at + INTERVAL {DOUBLE_SUBMISSION_SECONDS} SECONDS"
+    repeats = (
+        with_previous(
+            reviews.join(repeaters, author, "left_semi"), author, ["created_at", "review_id"], "rating", "text"
         )
-    )
-    repeats = reviews.join(per_author.where("written > 1"), author, "left_semi")
-    doubles = (
-        with_previous(repeats, author, ["created_at", "review_id"], "rating", "text")
-        .where("rating = previous.rating AND text = previous.text")
-        .where(f"created_at <= previous.created_at + INTERVAL {DOUBLE_SUBMISSION_SECONDS} SECONDS")
         .groupBy("book_id")
-        .count()
-    )
-    return (
-        per_author.groupBy("book_id")
         .agg(
-            F.expr("sum(written) AS review_count"),
-            F.expr("count(*) AS reviewers"),
-            F.expr("sum(stars) / sum(written) AS mean_rating"),
-            F.expr("avg(last_rating) AS latest_mean"),
+            F.expr("count(previous) AS superseded"),
+            F.expr("sum(previous.rating) AS superseded_stars"),
+            F.expr(
+                f"count_if(rating = previous.rating AND text = previous.text AND {soon_after}) AS double_submissions"
+            ),
         )
-        .where("review_count > reviewers")
-        .join(doubles, "book_id", "left")
+    )
+    return (
+        reviews.groupBy("book_id")
+        .agg(F.expr("count(*) AS review_count"), F.expr("sum(rating) AS stars"))
+        .join(repeats, "book_id")
         .selectExpr(
-            "book_id", "review_count", "reviewers", "coalesce(count, 0) AS double_submissions", "mean_rating", "latest_mean"
+            "book_id",
+            "review_count",
+            "review_count - superseded AS reviewers",
+            "double_submissions",
+            "stars / review_count AS mean_rating",
+            "(stars - superseded_stars) / reviewers AS latest_mean",
         )
     )

@@ -6,6 +6,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from carrel.files import Folder
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -35,16 +37,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 def write_scratch(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table, and read them from there.
 
-    Loops use this instead of ``materialize``: a checkpoint inherits the size estimate of its plan,
-    which multiplies with every join, whereas a table's size is that of its files.
+    A checkpoint inherits the size estimate of its plan, which multiplies with every join, whereas a
+    table's size is that of its files. So this suits loops, and join sides that may turn out small.
     """
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_path(rows.sparkSession))
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def write_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``write_scratch``, with the named aggregates evaluated over the rows in the same pass."""
-    observation = Observation()
-    table = write_scratch(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return table, observation.get
+    return LoopTable().write(rows, **measures)
+
+
+class LoopTable:
+    """A scratch table that a loop keeps rewriting. Only its latest version takes up space."""
+
+    def __init__(self) -> None:
+        self._last_written: str | None = None
+
+    def write(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Write and measure the next version, then remove the folder that this object wrote before."""
+        observation, path = Observation(), scratch_path(rows.sparkSession)
+        table = _write(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), path)
+        if self._last_written:
+            Folder(rows.sparkSession, self._last_written).remove()
+        self._last_written = path
+        return table, observation.get
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

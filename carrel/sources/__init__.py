@@ -1 +1 @@
-"""Everything that touches files: declared schemas, readers, the table store and scratch space."""
+"""Reading and writing tables: declared schemas, the input folder, the table store and exports."""

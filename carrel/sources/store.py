@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carrel.operators.concurrency import concurrently
+from carrel.concurrency import concurrently
+from carrel.files import Folder
 from carrel.operators.joins import lookup
-from carrel.sources.files import Folder
-from carrel.sources.scratch import scratch_path
+from carrel.scratch import scratch_path
 
 # An upserted table is rewritten as one part when it has this many, which bounds the cost of reading it.
 MAX_UPSERT_PARTS = 16

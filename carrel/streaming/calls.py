@@ -1,29 +1,52 @@
 """Live monitoring of the web handlers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.monitoring.calls import FAILED, TIMED_US
-from carrel.sources.store import TableStore
+from carrel.scratch import materialize
+from carrel.sources.store import TableStore, Upsert
 from carrel.sources.tables import stream_table
-from carrel.streaming.runner import keep_aggregate
+from carrel.streaming.runner import drain
+
+WINDOW_LENGTH = "60 minutes"
+WINDOW_SLIDE = "15 minutes"
 
 
 def stream_call_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each handler's calls, errors and latency current, in hour-long windows that start every quarter hour."""
-    windows = (
-        stream_table(spark, data_dir, "handler_calls", files_per_batch)
-        .selectExpr("call_id", "function_name", "ended_at", f"{FAILED} AS failed", f"{TIMED_US} AS timed_us")
-        .dropDuplicates(["call_id"])
-        .groupBy("function_name", F.window("ended_at", "60 minutes", "15 minutes"))
-        .agg(
-            F.expr("count(*) AS calls"),
-            F.expr("count_if(failed) AS errors"),
-            F.expr("avg(timed_us) AS mean_us"),
-            F.expr("max(timed_us) AS max_us"),
+    """Keep each handler's calls, errors and latency current, in hour-long windows that start every quarter hour.
+
+    A call counts once however late it is repeated. The ids of all counted calls are therefore kept,
+    in a table rather than in streaming state, which would have to hold them all on the executors.
+    """
+    store, table, ledger = TableStore(spark, output_dir), "call_windows", "counted_calls"
+    key = ["function_name", "window_start"]
+
+    def add_calls(batch: DataFrame, _: int) -> None:
+        calls = batch.selectExpr(
+            "call_id", "function_name", "ended_at", f"int({FAILED}) AS errors", f"{TIMED_US} AS max_us"
+        )
+        new = materialize(store.unseen(calls, "call_id", ledger).distinct())
+        singles = new.selectExpr(
+            "*", "1 AS calls", "int(max_us IS NOT NULL) AS timed_calls", "double(max_us) AS total_us"
         )
-        .selectExpr("function_name", "window.start AS window_start", "calls", "errors", "mean_us", "max_us")
-    )
-    return keep_aggregate(windows, TableStore(spark, output_dir), "call_windows", ["function_name", "window_start"])
+        quarters = _totals(singles, F.window("ended_at", WINDOW_SLIDE)["start"])
+        windows = _totals(quarters, F.window("window_start", WINDOW_LENGTH, WINDOW_SLIDE)["start"])
+        if store.holds(table):
+            windows = _totals(
+                windows.unionByName(store.read_matching(table, windows.select(*key))), F.col("window_start")
+            )
+        store.commit(append={ledger: new.select("call_id")}, upsert={table: Upsert(windows, key)})
+
+    totals = drain(stream_table(spark, data_dir, "handler_calls", files_per_batch), store, table, add_calls)
+    return totals.selectExpr(*key, "calls", "errors", "try_divide(total_us, timed_calls) AS mean_us", "max_us")
+
+
+def _totals(parts: DataFrame, window_start: Column) -> DataFrame:
+    """Add up single calls, or earlier totals, per handler and window."""
+    sums = (F.sum(name).alias(name) for name in ("calls", "errors", "timed_calls", "total_us"))
+    return parts.groupBy(
+        "function_name", window_start.alias("window_start")
+    ).agg(*sums, F.max("max_us").alias("max_us"))

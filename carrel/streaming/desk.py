@@ -10,8 +10,8 @@ from carrel.lending.reports import fines_with_student
 from carrel.lending.rules import OPEN, UNPAID
 from carrel.operators.joins import union_all
 from carrel.operators.verdicts import STANDING
-from carrel.plans.calendar import TODAY
-from carrel.sources.scratch import materialize
+from carrel.plans.dates import TODAY
+from carrel.scratch import materialize
 from carrel.sources.store import TableStore, Upsert
 from carrel.sources.tables import scan_tables, stream_table
 from carrel.streaming.runner import drain
@@ -40,6 +40,7 @@ def stream_checkout_guard(
         holder = f"IF({desk.IS_APPLIED} AND {OPEN}, {{}}, NULL)"
         verdicts = (
             desk.admit_checkouts(checkouts, tables["loans"])
+            .hint("rebalance")
             .groupBy("book_id")
             .agg(
                 F.expr(f"count_if({desk.IS_APPLIED}) AS accepted"),
@@ -74,7 +75,9 @@ def stream_unpaid_balances(
     def settle(batch: DataFrame, _: int) -> None:
         named = store.unseen(desk.of_kind(batch, "pay").select("fine_id").distinct(), "fine_id", ledger)
         settled = materialize(store.read_matching(debts, named))
-        payments = settled.selectExpr("student_id", "1 AS fines_paid", "amount AS amount_paid", "-amount AS total_unpaid")
+        payments = settled.selectExpr(
+            "student_id", "1 AS fines_paid", "amount AS amount_paid", "-amount AS total_unpaid"
+        )
         before = store.read_matching(table, settled.select("student_id"))
         store.commit(append={ledger: settled}, upsert={table: balances(before, payments)})
 

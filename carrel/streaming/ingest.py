@@ -15,7 +15,9 @@ def stream_review_ingest(
     store = TableStore(spark, output_dir)
     books = scan_table(spark, data_dir, "books")
     requests = stream_table(spark, data_dir, "review_requests", files_per_batch)
-    return drain(requests, store, review_store.ACCEPTED, lambda batch, _: review_store.accept_submissions(store, batch, books))
+    return drain(
+        requests, store, review_store.ACCEPTED, lambda batch, _: review_store.accept_submissions(store, batch, books)
+    )
 
 
 def stream_catalog_ingest(

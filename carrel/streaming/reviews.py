@@ -9,7 +9,7 @@ from carrel.operators.ordering import top_per_group
 from carrel.reviews.listing import DEFAULT_LIMIT, newest_first
 from carrel.sources.store import TableStore, Upsert
 from carrel.sources.tables import stream_table
-from carrel.streaming.runner import drain, keep_aggregate
+from carrel.streaming.runner import drain
 
 SESSION_GAP_MINUTES = 30
 
@@ -28,7 +28,12 @@ def stream_book_ratings(
         )
         .withColumn("avg_rating", round_hundredths(F.col("avg_rating")))
     )
-    return keep_aggregate(ratings, TableStore(spark, output_dir), "book_ratings", ["book_id"])
+    store, table = TableStore(spark, output_dir), "book_ratings"
+
+    def upsert_changed(changed: DataFrame, _: int) -> None:
+        store.commit(upsert={table: Upsert(changed, ["book_id"])})
+
+    return drain(ratings, store, table, upsert_changed, output_mode="update")
 
 
 def stream_latest_reviews(

@@ -1,10 +1,12 @@
 """Running a stream into a table store."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from carrel.sources.store import TableStore, Upsert
+from carrel.session import SHUFFLE_PARTITIONS, cluster_width
+from carrel.sources.store import TableStore
 
 
 def drain(
@@ -20,7 +22,8 @@ def drain(
     recorded as done. ``apply_batch`` must therefore be safe to repeat.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/_streams/{table}")
-    query = writer.foreachBatch(apply_batch).trigger(availableNow=True).start()
+    with _state_sized_for_cluster(store.spark):
+        query = writer.foreachBatch(apply_batch).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -30,6 +33,17 @@ def drain(
     return store.read(table)
 
 
-def keep_aggregate(aggregate: DataFrame, store: TableStore, table: str, key: Sequence[str]) -> DataFrame:
-    """Upsert the groups of a streaming aggregation into ``table`` as they change, and return the table."""
-    return drain(aggregate, store, table, lambda changed, _: store.commit(upsert={table: Upsert(changed, key)}), "update")
+@contextmanager
+def _state_sized_for_cluster(spark: SparkSession) -> Iterator[None]:
+    """Give a query that starts in this block one state store per core, unless the session sets their number.
+
+    Adaptive execution never merges state stores, and each costs several files in every micro-batch.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, cluster_width(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)

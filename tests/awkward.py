@@ -24,21 +24,93 @@ TITLES = [
 TYPED = [
     *TITLES,
     *(None, " \t", "%", "_", "%_%__", "_" * 40, "d_ta", "a%d%a", "\\", "d-a-t-a", "c a tour", "ÉMILE", "мир", "🌍"),
-    *(f"{WIDE_SPACE}zebra data\x1c", "two_lines", "atlas _ of", "(2nd", "a.b", "long tail", "no such book", "No Such Book!"),
+    *(
+        f"{WIDE_SPACE}zebra data\x1c",
+        "two_lines",
+        "atlas _ of",
+        "(2nd",
+        "a.b",
+        "long tail",
+        "no such book",
+        "No Such Book!",
+    ),
     "The Lantern Keepers of the Northen Coast",
 ]
 COVERS = [None, "", " ", "https://covers.example/none.png", *(f"https://covers.example/{n}.png" for n in range(8))]
 BOOK_TEXTS = ["7", "7", "7", "7", "007", "1", "2", "3", "99", "abc", "", " 7", "7\n", "+7", "-3", "0", "9" * 25]
-LIMITS = [None, None, "0", "1", " 7 ", "+2", "-2", "-250", "500", "", "ten", "2.5", "9" * 30, "-" + "9" * 30, "-0", "40"]
+LIMITS = [
+    None,
+    None,
+    "0",
+    "1",
+    " 7 ",
+    "+2",
+    "-2",
+    "-250",
+    "500",
+    "",
+    "ten",
+    "2.5",
+    "9" * 30,
+    "-" + "9" * 30,
+    "-0",
+    "40",
+]
 DAYS = [date(2024, 2, 1) + timedelta(days) for days in (-800, -366, -365, -91, -90, -31, -30, -9, -2, -1, 0, 1, 20)]
 
 # The first lies in the hour that New York skips for daylight saving.
-MOMENTS = [datetime(2023, 3, 12, 2, 29), datetime(2023, 7, 31, 23, 59), datetime(2023, 12, 31, 23, 30), datetime(2024, 1, 30)]
+MOMENTS = [
+    datetime(2023, 3, 12, 2, 29),
+    datetime(2023, 7, 31, 23, 59),
+    datetime(2023, 12, 31, 23, 30),
+    datetime(2024, 1, 30),
+]
 PAUSES = [timedelta(seconds=seconds) for seconds in (0, 0, 0.5, 60, 60.000001, 300, 360, 1800, 1800.000001, 3600, 9000)]
 
 ODD_VALUES = [None, False, True, 0, 2015, 1.5, "", "  ", [], {}, ["x"], {"x": 1}]
-ODD_BODIES = [None, "", "{", '{"title": "cut', "null", "false", "0", '""', "[]", "{}", "7", '"text"', "true", "[[1]]", "{} x"]
-RATINGS = [1, 2, 3, 4, 5, 5, 4, 3, 0, 6, -1, 4.7, 5.9, 0.5, "4", " +03 ", "4.7", "", "five", True, False, None, [4], 10**30]
+ODD_BODIES = [
+    None,
+    "",
+    "{",
+    '{"title": "cut',
+    "null",
+    "false",
+    "0",
+    '""',
+    "[]",
+    "{}",
+    "7",
+    '"text"',
+    "true",
+    "[[1]]",
+    "{} x",
+]
+RATINGS = [
+    1,
+    2,
+    3,
+    4,
+    5,
+    5,
+    4,
+    3,
+    0,
+    6,
+    -1,
+    4.7,
+    5.9,
+    0.5,
+    "4",
+    " +03 ",
+    "4.7",
+    "",
+    "five",
+    True,
+    False,
+    None,
+    [4],
+    10**30,
+]
 
 
 class Dice(random.Random):
@@ -78,11 +150,7 @@ def awkward_tables(seed=1):
     feeds = {
         "book_payloads": _book_payloads(dice),
         "review_requests": _review_requests(dice),
-        "lookup_requests": [
-            (key, *dice.row(["search", "reviews", "average", "top"], TYPED, [None] * 30 + BOOK_TEXTS, TYPED, LIMITS, LIMITS))
-            + (dice.moment(),)
-            for key in range(400)
-        ],
+        "lookup_requests": _lookup_requests(dice),
         "desk_requests": _desk_requests(dice),
         "import_rows": _import_rows(dice),
         "handler_calls": [
@@ -93,7 +161,9 @@ def awkward_tables(seed=1):
     }
     texts = ["", NO_BREAK_SPACE, "Superb index!", "dull, DULL prose", 'a "quote"\\\n🌍']
     reviews = [
-        (f"{key:024x}", *dice.row(BOOK_TEXTS, NAMES[:4], texts, [1, 2, 3, 4, 5, 5]), dice.moment()) for key in range(1000)
+        (
+            f"{key:024x}", *dice.row(BOOK_TEXTS, NAMES[:4], texts, [1, 2, 3, 4, 5, 5]), dice.moment()
+        ) for key in range(1000)
     ]
     return {**_lending_tables(dice), "reviews": reviews, **{name: dice.delivered(feed) for name, feed in feeds.items()}}
 
@@ -137,14 +207,30 @@ def _review_requests(dice):
     stored = [f"{key:024x}" for key in (10, 11, 250, 5000)]
     ids = [*stored, stored[0].upper(), None, "", "xyz", stored[1] + "\n", " " + stored[2]]
     additions = [(key, "add", dice.body(review()), None, dice.moment()) for key in range(-5, 300)]
-    return additions + [(key, dice.choice(["delete"] * 9 + ["edit"]), None, dice.choice(ids), dice.moment()) for key in range(300, 340)]
+    return additions + [
+        (key, dice.choice(["delete"] * 9 + ["edit"]), None, dice.choice(ids), dice.moment()) for key in range(300, 340)
+    ]
+
+
+def _lookup_requests(dice):
+    routes, book_ids = ["search", "reviews", "average", "top"], [None] * 30 + BOOK_TEXTS
+    return [(key, *dice.row(routes, TYPED, book_ids, TYPED, LIMITS, LIMITS), dice.moment()) for key in range(400)]
 
 
 def _desk_requests(dice):
     kinds = ["checkout", "return", "pay", "late_fee"] * 40
     kinds += ["delete_student", "delete_book", "delete_loan", "delete_librarian", "enquiry"]
     ids, loans = [None, 999, *IDS], [None, *range(-3, 152)]
-    pools = (kinds, ids, ids, [None, *range(5)], loans, [None, 1, *range(0, 200, 2)], [None, None, *DAYS[:9]], [None, *DAYS[8:] * 3])
+    pools = (
+        kinds,
+        ids,
+        ids,
+        [None, *range(5)],
+        loans,
+        [None, 1, *range(0, 200, 2)],
+        [None, None, *DAYS[:9]],
+        [None, *DAYS[8:] * 3],
+    )
     return [(seq, *dice.row(*pools, [None, *DAYS[:2]]), dice.moment()) for seq in range(-5, 700)]
 
 

@@ -11,7 +11,9 @@ from carrel.session import build_session
 from tests.awkward import awkward_tables
 from tests.helpers import write_tables
 
-settings.register_profile("spark", max_examples=3, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", max_examples=3, deadline=None, database=None, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 
@@ -23,6 +25,8 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",
             "spark.sql.session.timeZone": "America/New_York",

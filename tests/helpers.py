@@ -37,7 +37,9 @@ def arrow_table(columns, rows):
 def frame(spark, shape, rows):
     """A DataFrame in the shape of a declared table, or of a column list such as ``"id int, name string"``."""
     columns = COLUMNS.get(shape) or dict(column.split() for column in shape.split(", "))
-    return spark.createDataFrame(arrow_table(columns, rows), ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    return spark.createDataFrame(
+        arrow_table(columns, rows), ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    )
 
 
 def add_file(folder, table, rows):
@@ -101,10 +103,10 @@ def started(function, names):
         return {name: pool.submit(function, name) for name in names}
 
 
-def selected(request, parameter="name"):
-    """The values of a parameter among the tests that this run collected and that use the requesting fixture."""
-    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
-    return list(dict.fromkeys(item.callspec.params[parameter] for item in users))
+def selected(request):
+    """The ``name`` of each test of this module that uses the requesting fixture and was selected for this run."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    return [item.callspec.params["name"] for item in tests if request.fixturename in item.fixturenames]
 
 
 @cache

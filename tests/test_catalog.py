@@ -28,7 +28,14 @@ def books(spark):
 
 @pytest.mark.parametrize(
     ("term", "found"),
-    [(" ", [6, 2, 3, 4, 1, 5]), ("\tDAT\t", [2, 3, 4, 1]), ("d_ta", [2, 3, 1]), ("c%tour", [4]), ("\\", [6]), ("Émile", [])],
+    [
+        (" ", [6, 2, 3, 4, 1, 5]),
+        ("\tDAT\t", [2, 3, 4, 1]),
+        ("d_ta", [2, 3, 1]),
+        ("c%tour", [4]),
+        ("\\", [6]),
+        ("Émile", []),
+    ],
 )
 def test_search_finds_books_in_title_order(books, term, found):
     assert rows(search.search_books(books, term), "position", "book_id") == list(enumerate(found, 1))
@@ -51,7 +58,9 @@ def test_the_first_matching_tier_wins(spark, books):
 
 def test_unknown_books_get_a_placeholder_title(spark, books):
     ids = frame(spark, "book_id string", [("004",), ("99",), ("abc",)])
-    assert rows(titles.attach_titles(ids, books).orderBy("book_id"), "title") == [("C++: A Tour",), ("Book 99",), ("Book abc",)]
+    assert rows(
+        titles.attach_titles(ids, books).orderBy("book_id"), "title"
+    ) == [("C++: A Tour",), ("Book 99",), ("Book abc",)]
 
 
 def test_a_list_skips_incomplete_books_but_is_lost_with_a_mistyped_one(spark, tmp_path):
@@ -59,7 +68,9 @@ def test_a_list_skips_incomplete_books_but_is_lost_with_a_mistyped_one(spark, tm
         (1, "bulk", json.dumps([COMPLETE | {"author": " "}, COMPLETE])),
         (2, "bulk", json.dumps([COMPLETE, COMPLETE | {"publication_year": 2015}])),
     ]
-    receipts = catalog_loads.bulk_load_books(spark, write_tables(tmp_path / "in", book_payloads=payloads), str(tmp_path / "out"))
+    receipts = catalog_loads.bulk_load_books(
+        spark, write_tables(tmp_path / "in", book_payloads=payloads), str(tmp_path / "out")
+    )
     store = TableStore(spark, str(tmp_path / "out"))
     assert sorted(rows(receipts)) == [(1, None, 2, 1), (2, "bad type", 2, 0)]
     assert rows(store.read("bulk_books")) == [(1, 2, "Tides", None, "Ng", "u")]
@@ -71,7 +82,9 @@ def test_a_list_skips_incomplete_books_but_is_lost_with_a_mistyped_one(spark, tm
 
 def test_the_id_of_a_deleted_book_is_not_given_out_again(spark, tmp_path):
     output = str(tmp_path / "out")
-    folder = write_tables(tmp_path / "in", books=[(5, "Old", None, "Law", 1999)], book_payloads=[(1, "strict", json.dumps(COMPLETE))])
+    folder = write_tables(
+        tmp_path / "in", books=[(5, "Old", None, "Law", 1999)], book_payloads=[(1, "strict", json.dumps(COMPLETE))]
+    )
     assert rows(catalog_loads.load_catalog(spark, folder, output), "book_id") == [(6,)]
 
     store = TableStore(spark, output)
@@ -79,12 +92,18 @@ def test_the_id_of_a_deleted_book_is_not_given_out_again(spark, tmp_path):
     add_file(folder, "book_payloads", [(2, "lenient", '{"title": "New"}')])
     catalog_loads.load_catalog(spark, folder, output)
     catalog = TableStore(spark, output).read("catalog")
-    assert sorted(rows(catalog, "book_id", "title", "publication_year", "category")) == [(5, "Old", "1999", "Law"), (7, "New", None, None)]
+    assert sorted(
+        rows(catalog, "book_id", "title", "publication_year", "category")
+    ) == [(5, "Old", "1999", "Law"), (7, "New", None, None)]
 
 
 def test_migration_merges_layouts_and_then_changes_nothing(spark, tmp_path):
-    frame(spark, "book_id bigint, title string, shelf string", [(1, "Old", "")]).write.parquet(f"{tmp_path}/catalog.parquet/a")
-    frame(spark, "book_id bigint, title string, author string", [(2, "New", "Ng")]).write.parquet(f"{tmp_path}/catalog.parquet/b")
+    frame(
+        spark, "book_id bigint, title string, shelf string", [(1, "Old", "")]
+    ).write.parquet(f"{tmp_path}/catalog.parquet/a")
+    frame(
+        spark, "book_id bigint, title string, author string", [(2, "New", "Ng")]
+    ).write.parquet(f"{tmp_path}/catalog.parquet/b")
     for _ in range(2):
         catalog = catalog_loads.migrate_catalog(spark, str(tmp_path), str(tmp_path / "out"))
         assert catalog.columns == [*COLUMNS["catalog"], "shelf"]
@@ -96,5 +115,7 @@ def test_migration_creates_an_empty_catalog_or_completes_a_stored_one(spark, tmp
     created = catalog_loads.migrate_catalog(spark, str(tmp_path))
     assert created.dtypes == list(COLUMNS["catalog"].items()) and rows(created) == []
 
-    TableStore(spark, str(tmp_path)).commit(replace={"catalog": frame(spark, "book_id bigint, title string", [(1, "Old")])})
+    TableStore(spark, str(tmp_path)).commit(
+        replace={"catalog": frame(spark, "book_id bigint, title string", [(1, "Old")])}
+    )
     assert rows(catalog_loads.migrate_catalog(spark, str(tmp_path), str(tmp_path))) == [(1, "Old", None, None, None)]

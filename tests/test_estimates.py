@@ -19,12 +19,24 @@ CATEGORIES = {1: "Law", 2: "law", 3: "", 4: None}
 def tables():
     dice = random.Random(10)
     days = [date(2022, 12, 31), date(2023, 1, 1), date(2023, 2, 1)]
-    loans = [(key, dice.randrange(90_000), dice.choice([1, 1, 1, 2, 2, 4, 99]), None, dice.choice(days)) for key in range(200_000)]
+    loans = [
+        (key, dice.randrange(90_000), dice.choice([1, 1, 1, 2, 2, 4, 99]), None, dice.choice(days))
+        for key in range(200_000)
+    ]
     calls = [
-        (key, dice.choice("aab"), int(dice.lognormvariate(8, 2)) - 50, dice.choice([None] * 9 + [""]), datetime(2024, 1, 1, key % 3))
+        (
+            key,
+            dice.choice("aab"),
+            int(dice.lognormvariate(8, 2)) - 50,
+            dice.choice([None] * 9 + [""]),
+            datetime(2024, 1, 1, key % 3),
+        )
+        for key in range(120_000)
+    ]
+    terms = [
+        dice.choice([None, " ", " Tides", "TIDES", str(int(dice.paretovariate(0.7))), f"rare {key}"])
         for key in range(120_000)
     ]
-    terms = [dice.choice([None, " ", " Tides", "TIDES", str(int(dice.paretovariate(0.7))), f"rare {key}"]) for key in range(120_000)]
     searches = [(key, "search", term) for key, term in enumerate(terms)]
     return {
         "books": [(key, "Title", None, category) for key, category in CATEGORIES.items()],
@@ -44,7 +56,9 @@ def test_distinct_borrowers(spark, tables, folder):
     for _, student, book, _, day in tables["loans"]:
         for period in (str(day)[:7], str(day.year), "all"):
             students[CATEGORIES.get(book), period].append(student)
-    estimates = {(category, period): rest for category, period, *rest in rows(JOBS["approx_distinct_borrowers"](spark, folder))}
+    estimates = {
+        (category, period): rest for category, period, *rest in rows(JOBS["approx_distinct_borrowers"](spark, folder))
+    }
     assert estimates == {key: [len(ids), pytest.approx(len(set(ids)), rel=0.05)] for key, ids in students.items()}
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from carrel.functions import json_values, numbers, text, times
-from carrel.sources.json_text import with_document
+from carrel.operators.documents import with_document
 from tests.helpers import frame, rows
 
 ASCII_FOLDING = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -38,7 +38,12 @@ def test_cleaning_matches_python(spark, values):
         return F.array(text.fold(value), text.normalize(value), text.search_term(value), text.non_blank(value))
 
     assert evaluate(spark, "string", values, cleaned) == [
-        [value.translate(ASCII_FOLDING), re.sub("[^a-z0-9]", "", value.lower()), value.strip().lower(), value.strip() or None]
+        [
+            value.translate(ASCII_FOLDING),
+            re.sub("[^a-z0-9]", "", value.lower()),
+            value.strip().lower(),
+            value.strip() or None,
+        ]
         for value in values
     ]
 
@@ -86,10 +91,34 @@ def test_a_repeated_member_has_its_last_value(spark):
 def test_values_convert_only_from_their_own_json_type(spark):
     bodies = ["4", "4.0", "4e1", "4.5", '"4"', "true", "4000000000", '"2024-02-29"', '"2023-02-29"', "null"]
     assert documents(spark, bodies, lambda value: json_values.as_whole_number(value, "int")) == [4, 4, 40] + [None] * 7
-    assert documents(spark, bodies, json_values.as_text) == [*[None] * 4, "4", None, None, "2024-02-29", "2023-02-29", None]
+    assert documents(spark, bodies, json_values.as_text) == [
+        *[None] * 4,
+        "4",
+        None,
+        None,
+        "2024-02-29",
+        "2023-02-29",
+        None,
+    ]
     assert documents(spark, bodies, json_values.as_date) == [*[None] * 7, date(2024, 2, 29), None, None]
 
 
 def test_empty_values_are_those_that_python_finds_false(spark):
-    bodies = ["null", "false", "0", "-0.0", "0e3", '""', "[ ]", "{}", '"0"', '"false"', '"[]"', '" "', "[0]", "0.1", "true"]
+    bodies = [
+        "null",
+        "false",
+        "0",
+        "-0.0",
+        "0e3",
+        '""',
+        "[ ]",
+        "{}",
+        '"0"',
+        '"false"',
+        '"[]"',
+        '" "',
+        "[0]",
+        "0.1",
+        "true",
+    ]
     assert documents(spark, bodies, json_values.is_empty) == [not json.loads(body) for body in bodies]

@@ -45,7 +45,9 @@ def test_page_rank_is_within_a_thousandth_of_its_limit(spark, join_strategy):
     transitions[:, transitions.sum(axis=0) == 0] = 1
     limit = np.linalg.solve(np.eye(size) - 0.85 * transitions / transitions.sum(axis=0), np.full(size, 0.15 / size))
 
-    links = frame(spark, "source bigint, target bigint, weight bigint", [(*link, weight) for link, weight in weights.items()])
+    links = frame(
+        spark, "source bigint, target bigint, weight bigint", [(*link, weight) for link, weight in weights.items()]
+    )
     scores = dict(rows(page_rank(spark.range(size).toDF("node"), links)))
     assert [scores[node] for node in range(size)] == pytest.approx(limit, rel=1e-3)
     assert sum(scores.values()) == pytest.approx(1)

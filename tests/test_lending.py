@@ -78,11 +78,20 @@ def test_changes_without_ids_pick_one_row(library):
 
 def test_deleting_a_student_takes_their_loans_and_fines(spark, library):
     _, removed = changes.cascade_delete(library, {"students": frame(spark, "student_id bigint", [(1,)])})
-    assert sorted(rows(removed, "table_name", "row_id")) == [("fines", 1), ("fines", 6), ("loans", 1), ("loans", 11), ("students", 1)]
+    assert sorted(rows(removed, "table_name", "row_id")) == [
+        ("fines", 1),
+        ("fines", 6),
+        ("loans", 1),
+        ("loans", 11),
+        ("students", 1),
+    ]
 
 
 def test_a_new_run_of_an_assessment_charges_again(spark, demo_dir, tmp_path):
-    runs = [lending_charges.assess_fines(spark, demo_dir, str(tmp_path), run=run) for run in ("morning", "evening", "morning")]
+    runs = [
+        lending_charges.assess_fines(spark, demo_dir, str(tmp_path), run=run)
+        for run in ("morning", "evening", "morning")
+    ]
     assert [min(rows(fines, "fine_id")) for fines in runs] == [(13,), (25,), (13,)]
     assert TableStore(spark, str(tmp_path)).read("fines").count() == 36
 
@@ -90,7 +99,11 @@ def test_a_new_run_of_an_assessment_charges_again(spark, demo_dir, tmp_path):
 def test_topping_up_cycles_through_the_loans(library):
     fines, loans = library["fines"].where("fine_id <= 7"), library["loans"].where("loan_id IN (3, 9)")
     added = charges.top_up_fines(fines, loans, TODAY).changed
-    assert sorted(rows(added, "fine_id", "loan_id", "reason")) == [(8, 3, "Seed fine 1"), (9, 9, "Seed fine 2"), (10, 3, "Seed fine 3")]
+    assert sorted(rows(added, "fine_id", "loan_id", "reason")) == [
+        (8, 3, "Seed fine 1"),
+        (9, 9, "Seed fine 2"),
+        (10, 3, "Seed fine 3"),
+    ]
     with pytest.raises(ValueError, match="no loans"):
         charges.top_up_fines(fines, loans.limit(0), TODAY)
 

@@ -129,7 +129,9 @@ def test_read_next_rank_is_the_page_rank_of_consecutive_loans(on_edge_cases, awk
     ranks = on_edge_cases("read_next_rank")
     place = {book: index for index, book in enumerate(ranks.book_id)}
     previous = "lag(book_id) OVER (PARTITION BY student_id ORDER BY borrowed_on, loan_id)"
-    _, links = query(awkward_dir, f"SELECT {previous} AS a, book_id FROM ({specification('valid_loans')}) QUALIFY a <> book_id")
+    _, links = query(
+        awkward_dir, f"SELECT {previous} AS a, book_id FROM ({specification('valid_loans')}) QUALIFY a <> book_id"
+    )
     flow = np.zeros((len(place), len(place)))
     for source, target in links:
         flow[place[target], place[source]] += 1
@@ -147,7 +149,13 @@ def test_read_next_rank_is_the_page_rank_of_consecutive_loans(on_edge_cases, awk
         ("rating_from_text", "implied_rating", 1, 5, f"reviews WHERE NOT created_at {BEFORE_CUTOFF} AND len(text) > 1"),
         ("bias_adjusted_ratings", "adjusted_rating", 1, 5, "(SELECT DISTINCT book_id FROM reviews)"),
         ("borrower_segments", "segment", 0, 4, "students SEMI JOIN loans USING (student_id)"),
-        ("forecast_loan_demand", "forecast", 0, 100, "range(184), (SELECT DISTINCT category FROM books WHERE category >= '')"),
+        (
+            "forecast_loan_demand",
+            "forecast",
+            0,
+            100,
+            "range(184), (SELECT DISTINCT category FROM books WHERE category >= '')",
+        ),
     ],
 )
 def test_every_row_gets_a_prediction_in_range(on_edge_cases, awkward_dir, name, column, lowest, highest, scored_rows):
@@ -181,7 +189,10 @@ def test_effects_equal_the_least_squares_solution_even_if_one_pair_dominates(spa
 def made_up_reviews(*texts_with_stars, books=20):
     """The same invented reviews for each of several books."""
     flat = [(str(book), *review) for book in range(books) for review in texts_with_stars]
-    return [(f"{key:024x}", book, "reader", text, stars, datetime(2023, 1, 1)) for key, (book, text, stars) in enumerate(flat)]
+    return [
+        (f"{key:024x}", book, "reader", text, stars, datetime(2023, 1, 1))
+        for key, (book, text, stars) in enumerate(flat)
+    ]
 
 
 def test_a_saved_text_model_scores_by_words_alone(spark, tmp_path):
@@ -189,9 +200,13 @@ def test_a_saved_text_model_scores_by_words_alone(spark, tmp_path):
     text_rating.train(frame(spark, "reviews", training), TableStore(spark, str(tmp_path)))
     texts = ["Superb!", "SUPERB", "dull", "unheard of", "filler " * 5000 + "dull"]
     scored = text_rating.score(
-        frame(spark, "reviews", made_up_reviews(*((text, 3) for text in texts), books=1)), TableStore(spark, str(tmp_path))
+        frame(
+            spark, "reviews", made_up_reviews(*((text, 3) for text in texts), books=1)
+        ), TableStore(spark, str(tmp_path))
+    )
+    praised, shouted, panned, unknown, long = (
+        stars for (stars,) in rows(scored.orderBy("review_id"), "implied_rating")
     )
-    praised, shouted, panned, unknown, long = (stars for (stars,) in rows(scored.orderBy("review_id"), "implied_rating"))
     assert praised == shouted > 4 and unknown == 3 and max(panned, long) < 2
 
 

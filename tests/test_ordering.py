@@ -20,7 +20,9 @@ from tests.helpers import bag, frame, rows
 def events():
     """Rows of group, id and value. One group has most of the rows, and one is null."""
     dice = random.Random(1)
-    return [(dice.choice(["hot"] * 7 + ["a", "z", None]), key, dice.choice([None, *range(-5, 50)])) for key in range(400)]
+    return [
+        (dice.choice(["hot"] * 7 + ["a", "z", None]), key, dice.choice([None, *range(-5, 50)])) for key in range(400)
+    ]
 
 
 def by_group(events):
@@ -49,7 +51,9 @@ def test_running_sums_carry_over_from_slice_to_slice(scattered_spark, events):
 def test_previous_row_is_found_across_slices(scattered_spark, events):
     table = frame(scattered_spark, "name string, id int, value int", events)
     expected = [
-        (event[1], *before[1:]) for members in by_group(events) for event, before in zip(members, [(None,) * 3, *members])
+        (event[1], *before[1:]) for members in by_group(events) for event, before in zip(
+            members, [(None,) * 3, *members]
+        )
     ]
     found = ordering.with_previous(table, ["name"], ["id"], "value").selectExpr("id AS own", "previous.*")
     assert bag(rows(found)) == bag(expected)
@@ -69,13 +73,17 @@ def test_percentiles_are_exact(scattered_spark, events):
     for members in by_group(named):
         values = sorted(value for _, _, value in members if value is not None)
         expected.append((members[0][0], *(values[ceil(len(values) * percent / 100) - 1] for percent in (1, 50, 100))))
-    assert bag(rows(exact_percentiles(table, ["name"], "value", {"low": 1, "median": 50, "high": 100}))) == bag(expected)
+    assert bag(
+        rows(exact_percentiles(table, ["name"], "value", {"low": 1, "median": 50, "high": 100}))
+    ) == bag(expected)
 
 
 def test_fan_out_numbers_every_copy_once(spark):
     counts = {1: 0, 2: 1, 3: joins.FAN_OUT_BLOCK, 4: 2 * joins.FAN_OUT_BLOCK + 1, 5: None}
     copies = joins.fan_out(frame(spark, "id int, n int", counts.items()), "id", F.col("n"), "copy")
-    assert sorted(rows(copies, "id", "copy")) == [(key, copy + 1) for key, n in counts.items() for copy in range(n or 0)]
+    assert sorted(rows(copies, "id", "copy")) == [
+        (key, copy + 1) for key, n in counts.items() for copy in range(n or 0)
+    ]
 
 
 def test_spans_meet_once_exactly_if_the_value_exceeds_the_bound(spark):
@@ -98,9 +106,13 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(("stored", "high_water", "first"), [([], None, 1), ([(7, "x")], None, 8), ([(7, "x")], 20, 21)])
+@pytest.mark.parametrize(
+    ("stored", "high_water", "first"), [([], None, 1), ([(7, "x")], None, 8), ([(7, "x")], 20, 21)]
+)
 def test_appended_rows_continue_the_keys(spark, stored, high_water, first):
-    table, new = frame(spark, "id bigint, name string", stored), frame(spark, "name string, turn int", [("b", 2), ("a", 1)])
+    table, new = frame(spark, "id bigint, name string", stored), frame(
+        spark, "name string, turn int", [("b", 2), ("a", 1)]
+    )
     change = append_with_ids(table, new, "id", ["turn"], high_water)
     assert sorted(rows(change.table)) == [*stored, (first, "a"), (first + 1, "b")]
 

@@ -4,8 +4,8 @@ import inspect
 
 import pytest
 
+from carrel.files import Folder
 from carrel.jobs import JOBS
-from carrel.sources.files import Folder
 from tests.helpers import selected, started, stored_tables
 
 # These only replace their tables by a function of the input, so an earlier run cannot affect them.
@@ -17,7 +17,9 @@ REPLACING_JOBS = {
 CHANGING_JOBS = [
     name
     for name, job in JOBS.items()
-    if "output_dir" in inspect.signature(job).parameters and name not in REPLACING_JOBS and not name.startswith("stream_")
+    if "output_dir" in inspect.signature(job).parameters and name not in REPLACING_JOBS and not name.startswith(
+        "stream_"
+    )
 ]
 
 

@@ -15,7 +15,9 @@ NOON = datetime(2024, 1, 15, 12)
 
 def reviews_with(**stars_by_book):
     flat = [(book, stars) for book, all_stars in stars_by_book.items() for stars in all_stars]
-    return [(f"{n:024x}", book, "reader", "", stars, NOON + timedelta(minutes=n)) for n, (book, stars) in enumerate(flat)]
+    return [
+        (f"{n:024x}", book, "reader", "", stars, NOON + timedelta(minutes=n)) for n, (book, stars) in enumerate(flat)
+    ]
 
 
 def addition(key, **members):

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
+from carrel.scratch import scratch_path
 from carrel.sources import store as store_module
-from carrel.sources.json_text import export_json
-from carrel.sources.scratch import scratch_path
+from carrel.sources.exports import export_json
 from carrel.sources.store import TableStore, Upsert
 from carrel.sources.tables import scan_table
 from tests.helpers import bag, frame, rows, stored_tables

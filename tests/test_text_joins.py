@@ -40,7 +40,9 @@ def test_substring_join_compares_only_rows_of_the_same_kind(spark):
 
 
 def test_many_wildcards_do_not_make_a_match_explode(spark):
-    pair = frame(spark, "text string, pattern string", [("a" * 5000, "a%" * 200 + "b"), ("a" * 5000 + "b", "a%" * 200 + "b")])
+    pair = frame(
+        spark, "text string, pattern string", [("a" * 5000, "a%" * 200 + "b"), ("a" * 5000 + "b", "a%" * 200 + "b")]
+    )
     assert rows(pair.select(contains_pattern(F.col("text"), F.col("pattern")))) == [(False,), (True,)]
 
 
