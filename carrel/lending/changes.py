@@ -49,7 +49,7 @@ def delete_librarians(librarians: DataFrame, loans: DataFrame, ids: DataFrame) -
     """
     named = ids.select("librarian_id").distinct()
     removed = librarians.join(named, "librarian_id", "left_semi")
-    flagged = flag_matches(loans, removed.select("librarian_id").hint("rebalance"), "checked_out_by", "_cleared")
+    flagged = flag_matches(loans, write_scratch(removed.select("librarian_id")), "checked_out_by", "_cleared")
     kept_loans = flagged.withColumn("checked_out_by", F.expr("IF(_cleared, NULL, checked_out_by)")).drop("_cleared")
     return (
         Change(librarians.join(named, "librarian_id", "left_anti"), removed),

@@ -9,7 +9,7 @@ detection in bipartite networks", 2007), which takes joins and aggregations only
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.joins import lookup
+from carrel.operators.joins import ROW_BYTES, lookup
 from carrel.scratch import write_measured, write_scratch
 
 # Two communities merge if they share this many times the edges that chance would give them, and
@@ -32,9 +32,9 @@ def bipartite_communities(edges: DataFrame, seeds: DataFrame, merges: int = 2) -
     edges, measured = write_measured(with_degrees, total=F.count("*"))
     total = measured["total"]
 
-    items = seeds
+    items = write_scratch(seeds)
     for sweep in range(merges + 1):
-        towards_items = lookup(edges, items, "item")
+        towards_items = edges.join(items, "item", "left")
         if sweep == merges:
             towards_items = towards_items.withColumn("item_community", F.coalesce("item_community", "item"))
         towards_members = edges.join(_choose(towards_items, "member", "item", total), "member")
@@ -54,7 +54,8 @@ def _choose(edges: DataFrame, side: str, other: str, total: int) -> DataFrame:
     )
     volumes = votes.groupBy("community").agg(F.expr("sum(count) AS volume"))
     best = f"max(struct(count - volume / {total} * degree, community)).community AS {side}_community"
-    return write_scratch(lookup(votes, volumes, "community").groupBy(side).agg(F.expr(best)))
+    weighed = lookup(votes, volumes, "community", max_bytes=total * ROW_BYTES)
+    return write_scratch(weighed.groupBy(side).agg(F.expr(best)))
 
 
 def _merge(labelled: DataFrame, items: DataFrame, total: int) -> DataFrame:

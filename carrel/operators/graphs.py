@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.joins import lookup
+from carrel.operators.joins import ROW_BYTES, lookup
 from carrel.operators.linear import solve
 from carrel.scratch import LoopTable
 
@@ -14,21 +14,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). They never add edges, and a chain of n nodes takes about log n passes.
     """
-    one, other = edges.columns
-    edges = edges.where(f"{one} != {other}").selectExpr(
-        f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low"
-    )
+    ends = ", ".join(edges.columns)
+    edges = edges.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low").where("high != low")
     table = LoopTable()
     edges, measured = table.write(edges, moved=F.count("*"))
+    max_bytes = measured["moved"] * ROW_BYTES
 
-    def lowest_neighbours(current: DataFrame, node: str) -> DataFrame:
-        return current.groupBy("high").agg(F.expr("min(low) AS lowest")).withColumnRenamed("high", node)
+    def with_lowest_neighbour(current: DataFrame, end: str) -> DataFrame:
+        lowest = current.groupBy("high").agg(F.expr("min(low) AS lowest")).withColumnRenamed("high", end)
+        return lookup(current, lowest, end, max_bytes=max_bytes)
 
     while measured["moved"]:
-        large = lookup(edges, lowest_neighbours(edges, "low"), "low").selectExpr(
+        large = with_lowest_neighbour(edges, "low").selectExpr(
             "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
         )
-        small = lookup(large, lowest_neighbours(large, "high"), "high").selectExpr(
+        small = with_lowest_neighbour(large, "high").selectExpr(
             "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
         )
         distinct = small.groupBy("high", "low").agg(F.expr("any(moved) AS moved"))
@@ -49,7 +49,7 @@ def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
         size_before = measured["size"]
         for side in edges.columns:
             weak = edges.groupBy(side).count().where(f"count < {min_degree}").select(side)
-            edges = lookup(edges, weak, side, "left_anti").select(*edges.columns)
+            edges = lookup(edges, weak, side, "left_anti", size_before * ROW_BYTES).select(*edges.columns)
         edges, measured = table.write(edges, size=F.count("*"))
     return edges
 

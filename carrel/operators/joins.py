@@ -11,6 +11,9 @@ from carrel.session import cluster_width
 # The most data that is broadcast on purpose, and then only after it has been measured.
 BROADCAST_BYTES = 64 << 20
 
+# What a broadcast row of a few numbers takes up.
+ROW_BYTES = 32
+
 # ``fan_out`` produces at most this many rows of one input row in one place.
 FAN_OUT_BLOCK = 4096
 
@@ -20,13 +23,27 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
-def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left", max_bytes: int | None = None
+) -> DataFrame:
     """Join rows that may crowd on one key to a summary that was aggregated by that key.
 
-    Adaptive execution splits a skewed join only if both sides are shuffled for it, and an aggregate
-    by the join key is not shuffled again. Rebalancing the summary, the small side, restores that.
+    If ``max_bytes``, a measured bound on the summary's size, is small, the summary is broadcast.
+    Otherwise Spark picks the join at run time, and is able to split it where it is skewed.
+    """
+    if max_bytes is not None and max_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(summary), on, how)
+    return rows.join(reshuffled(summary, *([on] if isinstance(on, str) else on)), on, how)
+
+
+def reshuffled(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows in a partitioning that no join or aggregation can reuse.
+
+    Adaptive execution splits a skewed join only if both sides are shuffled for it and nothing relies
+    on how its result is partitioned. Unlike a round-robin shuffle, this one sends every row to the
+    same place when a lost task is run again.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return rows.repartition(F.xxhash64(*keys))
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, column: str, name: str) -> DataFrame:
@@ -36,12 +53,12 @@ def flag_matches(rows: DataFrame, keys: DataFrame, column: str, name: str) -> Da
 
 
 def sized(rows: DataFrame, size_in_bytes: int) -> DataFrame:
-    """Mark a join side of measured size for broadcast if it is small, and for a splittable merge join if not.
+    """Mark a join side of measured size for broadcast if it is small, and for a sort-merge join if not.
 
     Use it where the other side is exploded: Spark does not expect an explode to add rows, and might
     broadcast that side instead.
     """
-    return F.broadcast(rows) if size_in_bytes <= BROADCAST_BYTES else rows.hint("rebalance").hint("merge")
+    return F.broadcast(rows) if size_in_bytes <= BROADCAST_BYTES else rows.hint("merge")
 
 
 def narrowed(rows: DataFrame, keys: DataFrame, size_in_bytes: int) -> DataFrame:

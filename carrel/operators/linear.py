@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.concurrency import concurrently
-from carrel.operators.joins import sized, union_all
+from carrel.operators.joins import lookup, union_all
 from carrel.scratch import LoopTable, write_measured
 
 MAX_CYCLES = 200
@@ -33,7 +33,7 @@ def solve(equations: DataFrame, factors: Sequence[DataFrame], steps: int = 6) ->
     )
     stored = concurrently(state.sparkSession, *(partial(_store_factor, factor, state) for factor in factors))
     vector_rows = max(start["nodes"], *(measured["targets"] for _, measured in stored))
-    matrices = [entries.cache() for entries, _ in stored]
+    matrices = [entries.withColumnRenamed("source", "node").cache() for entries, _ in stored]
     try:
         table, worst = LoopTable(), start["worst"]
         for _ in range(MAX_CYCLES):
@@ -67,11 +67,11 @@ def _products(state: DataFrame, matrices: Sequence[DataFrame], steps: int, vecto
         kept = [F.expr(f"max(IF(weight IS NULL, v{j}, NULL)) AS v{j}") for j in range(step + 1)]
         for matrix in matrices:
             vector = (
-                matrix.join(sized(vector, vector_bytes), F.expr("source = node"))
+                lookup(matrix, vector, "node", "inner", vector_bytes)
                 .groupBy(F.expr("target AS node"))
                 .agg(F.expr("coalesce(sum(weight * latest), 0) AS latest"), *kept)
             )
-    return vector.withColumnRenamed("latest", f"v{steps}").join(sized(state.drop("residual"), vector_bytes), "node")
+    return vector.withColumnRenamed("latest", f"v{steps}").join(state.drop("residual"), "node")
 
 
 def _best_combination(products: DataFrame, steps: int, table: LoopTable) -> tuple[DataFrame, float]:

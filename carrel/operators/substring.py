@@ -15,14 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.joins import sized, spread
+from carrel.operators.joins import ROW_BYTES, lookup, sized, spread
 from carrel.scratch import write_measured
 
 # A pattern uses the longest of these gram widths that fits into one of its literal parts. A pattern
 # of wildcards only has width 0: its one "gram" is the least length that it asks of a text.
 GRAM_WIDTHS = (0, 1, 2, 4, 8, 16)
 
-_BYTES_PER_JOIN_ROW = 32
 _LITERAL_PARTS = "CAST(split(pattern, '[%_]+') AS ARRAY<BINARY>)"
 
 
@@ -50,14 +49,14 @@ def substring_join(patterns: DataFrame, texts: DataFrame, on: Sequence[str] = ()
         _with_width(patterns),
         widths=F.collect_set("_width"),
         pattern_bytes=F.expr("coalesce(sum(octet_length(pattern)), 0)"),
-        row_bytes=F.expr(f"coalesce(sum(octet_length(string(struct(*))) + {_BYTES_PER_JOIN_ROW}), 0)"),
+        row_bytes=F.expr(f"coalesce(sum(octet_length(string(struct(*))) + {ROW_BYTES}), 0)"),
     )
     grams = spread(probes, "pattern").select(*patterns.columns, _pattern_grams(on))
     shared = grams.groupBy("_gram").count().where("count > 1")
     # The key's leading bits break ties, so that a task that is run again picks the same anchors.
     rarity = "shiftleft(least(coalesce(count, 1), 1000000), 43) + shiftrightunsigned(_gram, 21)"
     anchors = (
-        grams.join(sized(shared, measured["pattern_bytes"] * _BYTES_PER_JOIN_ROW // 2), "_gram", "left")
+        lookup(grams, shared, "_gram", max_bytes=measured["pattern_bytes"] // 2 * ROW_BYTES)
         .groupBy(*patterns.columns)
         .agg(F.expr(f"min_by(_gram, {rarity}) AS _gram"))
     )
@@ -75,12 +74,15 @@ def _gram_key(on: Sequence[str], value: str) -> str:
     return f"xxhash64({', '.join([*on, value])})"
 
 
+def _length_key(on: Sequence[str], length: str) -> str:
+    return _gram_key([*on, "'length'"], length)
+
+
 def _with_width(patterns: DataFrame) -> DataFrame:
     longest_part = f"array_max(transform({_LITERAL_PARTS}, part -> length(part)))"
     widest_that_fits = " ".join(f"WHEN _longest >= {width} THEN {width}" for width in reversed(GRAM_WIDTHS))
-    return patterns.selectExpr(
-        "*", f"{longest_part} AS _longest", f"CASE {widest_that_fits} END AS _width"
-    ).drop("_longest")
+    measured = patterns.selectExpr("*", f"{longest_part} AS _longest")
+    return measured.selectExpr(*patterns.columns, f"CASE {widest_that_fits} END AS _width")
 
 
 def _pattern_grams(on: Sequence[str]) -> Column:
@@ -89,13 +91,13 @@ def _pattern_grams(on: Sequence[str]) -> Column:
     grams = f"""array_distinct(flatten(transform(
         filter({_LITERAL_PARTS}, part -> length(part) >= _width),
         part -> transform(sequence(1, length(part) - _width + 1), at -> {gram}))))"""
-    least_length = _gram_key(on, "length(replace(pattern, '%'))")
+    least_length = _length_key(on, "length(replace(pattern, '%'))")
     return F.expr(f"explode(IF(_width = 0, array({least_length}), {grams})) AS _gram")
 
 
 def _postings(texts: DataFrame, on: Sequence[str], widths: Sequence[int]) -> DataFrame:
     """One row per text, width and byte position ``_at``, with the key of the gram that starts there."""
-    gram = f"IF(_width = 0, {_gram_key(on, '_at - 1')}, {_gram_key(on, 'substr(_bytes, _at, _width)')})"
+    gram = f"IF(_width = 0, {_length_key(on, '_at - 1')}, {_gram_key(on, 'substr(_bytes, _at, _width)')})"
     return (
         texts.selectExpr("*", "CAST(text AS BINARY) AS _bytes")
         .selectExpr("*", f"explode(CAST(array({', '.join(map(str, widths))}) AS ARRAY<INT>)) AS _width")

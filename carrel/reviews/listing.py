@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carrel.catalog.titles import resolve_titles
 from carrel.functions.numbers import LARGEST_BIGINT, typed_integer
 from carrel.functions.times import http_date
-from carrel.operators.joins import fan_out, narrowed, union_all
+from carrel.operators.joins import ROW_BYTES, fan_out, narrowed, union_all
 from carrel.operators.ordering import number_rows, running_sums, top_per_group, top_rows
 from carrel.scratch import materialize, write_measured
 
@@ -68,7 +68,7 @@ def latest_reviews_per_book(
         .selectExpr("list", "least(length, count) AS depth"),
         overall=F.expr(f"coalesce(max(IF(list = '{_ALL_BOOKS}', depth, 0)), 0)"),
         of_one_book=F.expr(f"coalesce(max(IF(list = '{_ALL_BOOKS}', 0, depth)), 0)"),
-        bytes=F.expr("coalesce(sum(octet_length(list) + 32), 0)"),
+        bytes=F.expr(f"coalesce(sum(octet_length(list) + {ROW_BYTES}), 0)"),
     )
 
     requested = narrowed(listed, depths.select("list"), measured["bytes"])

@@ -34,6 +34,12 @@ class Upsert(NamedTuple):
     key: Sequence[str]
 
 
+class _TableChange(NamedTuple):
+    kept_parts: list[str]
+    new_parts: list[DataFrame]
+    key: Sequence[str] = ()
+
+
 class TableStore:
     """The latest committed version of the tables under ``root``, or a new store in scratch space.
 
@@ -55,7 +61,7 @@ class TableStore:
         self._initial = dict(initial or {})
         self._commits = Folder(spark, f"{self.root}/_commits")
         self.version = self._latest_version()
-        state = self._commit(self.version) if self.version else {}
+        state = self._state_at(self.version) if self.version else {}
         self._tables: dict[str, dict[str, Any]] = state.get("tables", {})
         self.marks: dict[str, Any] = state.get("marks", {})
 
@@ -89,7 +95,7 @@ class TableStore:
 
     def read_written(self, name: str, version: int) -> DataFrame:
         """The rows that one commit appended to the table, whatever has become of them since."""
-        last_part = self._commit(version)["tables"][name]["parts"][-1]
+        last_part = self._state_at(version)["tables"][name]["parts"][-1]
         return self._load(name, [f"{self.root}/{name}/{last_part}"])
 
     def unseen(self, rows: DataFrame, key: str, *ledgers: str) -> DataFrame:
@@ -144,19 +150,21 @@ class TableStore:
 
     def _current_rows(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """Of an upserted table, only each key's newest part counts. Part names start with their version."""
-        table, stored = self._tables[name], self._load(name, self.folders(name))
-        rows = stored.withColumn("_part", F.expr("split_part(_metadata.file_path, '/', -2)"))
+        table, rows = self._tables[name], self._load(name, self.folders(name))
+        columns, layered = rows.columns, bool(table["key"]) and len(table["parts"]) > 1
+        if layered:
+            rows = rows.withColumn("_part", F.expr("split_part(_metadata.file_path, '/', -2)"))
         if keys is not None:
             rows = lookup(rows, keys.distinct(), keys.columns, "left_semi")
-        if table["key"] and len(table["parts"]) > 1:
+        if layered:
             newest_first = Window.partitionBy(*table["key"]).orderBy(F.desc("_part"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.select(*stored.columns)
+        return rows.select(*columns)
 
-    def _commit(self, version: int) -> dict[str, Any]:
+    def _state_at(self, version: int) -> dict[str, Any]:
         return json.loads(self._commits.read_text(_commit_name(version)))
 
-    def _appending(self, name: str, rows: DataFrame) -> "_TableChange":
+    def _appending(self, name: str, rows: DataFrame) -> _TableChange:
         if self.holds(name):
             table = self._tables[name]
             return _TableChange(table["parts"], [_fitted(rows, StructType.fromJson(table["schema"]))], table["key"])
@@ -164,7 +172,7 @@ class TableStore:
             return _TableChange([], [self._initial[name], _fitted(rows, self._initial[name].schema)])
         return _TableChange([], [rows])
 
-    def _upserting(self, name: str, change: Upsert) -> "_TableChange":
+    def _upserting(self, name: str, change: Upsert) -> _TableChange:
         parts = self._tables[name]["parts"] if self.holds(name) else []
         if len(parts) >= MAX_UPSERT_PARTS or (not parts and name in self._initial):
             untouched = self.read(name).join(change.rows, list(change.key), "left_anti")
@@ -188,12 +196,6 @@ class TableStore:
         return present
 
 
-class _TableChange(NamedTuple):
-    kept_parts: list[str]
-    new_parts: list[DataFrame]
-    key: Sequence[str] = ()
-
-
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carrel.lending import desk
 from carrel.lending.reports import fines_with_student
 from carrel.lending.rules import OPEN, UNPAID
-from carrel.operators.joins import union_all
+from carrel.operators.joins import reshuffled, union_all
 from carrel.operators.verdicts import STANDING
 from carrel.plans.dates import TODAY
 from carrel.scratch import materialize
@@ -39,8 +39,7 @@ def stream_checkout_guard(
             checkouts = arrived.unionByName(store.read_matching(ledger, arrived.select("book_id")))
         holder = f"IF({desk.IS_APPLIED} AND {OPEN}, {{}}, NULL)"
         verdicts = (
-            desk.admit_checkouts(checkouts, tables["loans"])
-            .hint("rebalance")
+            reshuffled(desk.admit_checkouts(checkouts, tables["loans"]), "seq")
             .groupBy("book_id")
             .agg(
                 F.expr(f"count_if({desk.IS_APPLIED}) AS accepted"),
