@@ -10,9 +10,12 @@ from carrel.scratch import write_measured
 # addition, and equal documents get exactly equal scores.
 LOG_UNITS = 1_000_000
 
+# Added to every count. A whole 1 would drown small labels in a vocabulary of mostly one-off names.
+SMOOTHING = 0.2
+
 
 def fit(documents: DataFrame) -> DataFrame:
-    """Learn from rows of ``tokens`` and ``label``, with add-one smoothing. A token counts once per document.
+    """Learn from rows of ``tokens`` and ``label``. A token counts once per document.
 
     The model has one row per token and label that occur together, with the ``evidence`` that the
     token gives for the label. Each row also carries the label's ``prior`` and its ``cost`` per token.
@@ -24,12 +27,13 @@ def fit(documents: DataFrame) -> DataFrame:
         ).groupBy("token", "label").count(),
         vocabulary=F.approx_count_distinct("token"),
     )
+    smoothed = SMOOTHING * (measured["vocabulary"] + 1)
     labels = counts.groupBy("label").agg(
         F.expr(f"bigint({LOG_UNITS} * ln(max(IF(token IS NULL, count, 0)))) AS prior"),
-        F.expr(f"bigint({LOG_UNITS} * ln(sum(IF(token IS NULL, 0, count)) + {measured['vocabulary']} + 1)) AS cost"),
+        F.expr(f"bigint({LOG_UNITS} * ln(sum(IF(token IS NULL, 0, count)) + {smoothed})) AS cost"),
     )
     return lookup(counts.where("token IS NOT NULL"), labels, "label").selectExpr(
-        "token", "label", f"bigint({LOG_UNITS} * log1p(count)) AS evidence", "prior", "cost"
+        "token", "label", f"bigint({LOG_UNITS} * log1p(count / {SMOOTHING})) AS evidence", "prior", "cost"
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.scratch import materialize
+from carrel.session import cluster_width
 
 Order = Sequence[Column | str]
 
@@ -94,7 +95,8 @@ def _running(
 
     inside = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     return (
-        sliced.select("*", piece, *(aggregate(term).over(inside).alias(name) for name, term in terms.items()))
+        sliced.repartitionById(cluster_width(rows.sparkSession), "_slice")
+        .select("*", piece, *(aggregate(term).over(inside).alias(name) for name, term in terms.items()))
         .join(F.broadcast(carried), "_piece", "left")
         .select(*rows.columns, *(combine(F.col(name), F.col(f"_carried.{name}")).alias(name) for name in terms))
     )

@@ -1,8 +1,7 @@
 """A join of texts by the share of trigrams that they have in common (Jaccard similarity)."""
 
 import random
-from itertools import count
-from math import comb
+from math import ceil, comb, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +9,10 @@ from pyspark.sql import functions as F
 from carrel.operators.joins import lookup, sized, spread
 from carrel.scratch import write_measured
 
-# Every text gets this many MinHash values, and each band is a different choice among them.
-MIN_HASHES = 80
+# MinHash values are computed in blocks, and each band is a different choice among one block's values.
+# Sharing them saves most of the hashing; blocks keep the generated code small enough to be compiled.
+BLOCK_SIZE = 20
+BANDS_PER_BLOCK = 12
 
 # A band is as large as it can be while a pair at the threshold still agrees in it this often.
 MIN_BAND_AGREEMENT = 0.1
@@ -28,15 +29,16 @@ def similar_texts(probes: DataFrame, texts: DataFrame, threshold: float, miss_ra
     are enough bands to miss a pair at the threshold with probability ``miss_rate``; closer pairs are
     missed far less often. Texts shorter than a trigram match nothing.
     """
-    bands = choose_bands(threshold, miss_rate)
+    bands, blocks = choose_bands(threshold, miss_rate)
     probes, measured = write_measured(_keyed(probes, "probe"), count=F.count("*"))
     texts = _keyed(texts, "text")
-    probe_buckets = sized(_buckets(probes, "probe", bands), measured["count"] * len(bands) * _BYTES_PER_BUCKET)
+    bucket_bytes = measured["count"] * blocks * len(bands) * _BYTES_PER_BUCKET
+    probe_buckets = sized(_buckets(probes, "probe", bands, blocks), bucket_bytes)
     # Each bit in which the bitmaps differ stands for a trigram that only one text has, and a pair may
     # have only so many of those. That rules out most false candidates, and no true one, before the shuffle.
     differing = " + ".join(f"bit_count(probe_bits_{word} ^ text_bits_{word})" for word in range(_BITMAP_WORDS))
     candidates = (
-        _buckets(texts, "text", bands)
+        _buckets(texts, "text", bands, blocks)
         .join(probe_buckets, "bucket")
         .where(F.expr(differing) <= F.ceil(F.expr("probe_size + text_size") * ((1 - threshold) / (1 + threshold))))
         .select("probe_key", "text_key")
@@ -53,25 +55,22 @@ def similar_texts(probes: DataFrame, texts: DataFrame, threshold: float, miss_ra
     )
 
 
-def choose_bands(threshold: float, miss_rate: float) -> list[list[int]]:
-    """The fewest bands, as lists of MinHash numbers, that miss a pair at the threshold no more often than asked."""
-    if not MIN_BAND_AGREEMENT <= threshold <= 1 or miss_rate < 0.001:
-        raise ValueError(f"Need a threshold from {MIN_BAND_AGREEMENT} to 1 and a miss rate of at least 0.001")
+def choose_bands(threshold: float, miss_rate: float) -> tuple[list[list[int]], int]:
+    """The bands of one block, as lists of MinHash numbers, and how many blocks keep to the miss rate."""
+    if not MIN_BAND_AGREEMENT <= threshold <= 1:
+        raise ValueError(f"The threshold must be from {MIN_BAND_AGREEMENT} to 1, not {threshold}")
     size = max(size for size in range(1, MAX_BAND_SIZE + 1) if threshold**size >= MIN_BAND_AGREEMENT)
-
-    def missed(bands: int) -> float:
-        """Summed over the number of values that agree: the chance that no band lies wholly among them."""
-        return sum(
-            comb(MIN_HASHES, agreeing)
-            * threshold**agreeing
-            * (1 - threshold) ** (MIN_HASHES - agreeing)
-            * (1 - comb(agreeing, size) / comb(MIN_HASHES, size)) ** bands
-            for agreeing in range(MIN_HASHES + 1)
-        )
-
+    # Summed over the number of values in which a pair agrees: the chance that no band lies wholly among them.
+    block_misses = sum(
+        comb(BLOCK_SIZE, agreeing)
+        * threshold**agreeing
+        * (1 - threshold) ** (BLOCK_SIZE - agreeing)
+        * (1 - comb(agreeing, size) / comb(BLOCK_SIZE, size)) ** BANDS_PER_BLOCK
+        for agreeing in range(BLOCK_SIZE + 1)
+    )
     draw = random.Random(0)
-    needed = next(bands for bands in count(1) if missed(bands) <= miss_rate)
-    return [draw.sample(range(MIN_HASHES), size) for _ in range(needed)]
+    bands = [draw.sample(range(BLOCK_SIZE), size) for _ in range(BANDS_PER_BLOCK)]
+    return bands, ceil(log(miss_rate, block_misses)) if block_misses else 1
 
 
 def _keyed(rows: DataFrame, column: str) -> DataFrame:
@@ -82,13 +81,13 @@ def _trigrams(column: str) -> str:
     return f"array_distinct(regexp_extract_all({column}, '(?s)(?=(...))'))"
 
 
-def _buckets(rows: DataFrame, column: str, bands: list[list[int]]) -> DataFrame:
+def _buckets(rows: DataFrame, column: str, bands: list[list[int]], blocks: int) -> DataFrame:
     """One ``bucket`` per text and band, with the text's number of trigrams and a bitmap of them.
 
     The texts are partitioned by key first, so the minima need no shuffle.
     """
     key = f"{column}_key"
-    minima = ", ".join(f"min(xxhash64(gram + {number}))" for number in range(MIN_HASHES))
+    minima = ", ".join(f"min(xxhash64(salted ^ {number}))" for number in range(BLOCK_SIZE))
     choices = ", ".join(f"array({', '.join(map(str, band))})" for band in bands)
     chosen = ", ".join(f"minima[band[{place}]]" for place in range(len(bands[0])))
     filters = {f"{column}_size": "count(*)"}
@@ -98,8 +97,10 @@ def _buckets(rows: DataFrame, column: str, bands: list[list[int]]) -> DataFrame:
     return (
         spread(rows, key)
         .selectExpr(key, f"explode({_trigrams(column)}) AS trigram")
-        .selectExpr(key, "shiftright(xxhash64(trigram), 1) AS gram")
-        .groupBy(key)
+        .selectExpr(key, "xxhash64(trigram) AS gram")
+        .selectExpr("*", f"explode(sequence(1, {blocks})) AS block")
+        .selectExpr("*", "xxhash64(gram, block) AS salted")
+        .groupBy(key, "block")
         .agg(F.expr(f"array({minima}) AS minima"), *(F.expr(sql).alias(name) for name, sql in filters.items()))
         .selectExpr("*", f"explode(array({choices})) AS band")
         .selectExpr(key, *filters, f"xxhash64({chosen}) AS bucket")

@@ -51,7 +51,7 @@ def substring_join(patterns: DataFrame, texts: DataFrame, on: Sequence[str] = ()
         pattern_bytes=F.expr("coalesce(sum(octet_length(pattern)), 0)"),
         row_bytes=F.expr(f"coalesce(sum(octet_length(string(struct(*))) + {ROW_BYTES}), 0)"),
     )
-    grams = spread(probes, "pattern").select(*patterns.columns, _pattern_grams(on))
+    grams = _anchor_choices(spread(probes, "pattern"), on)
     shared = grams.groupBy("_gram").count().where("count > 1")
     # The key's leading bits break ties, so that a task that is run again picks the same anchors.
     rarity = "shiftleft(least(coalesce(count, 1), 1000000), 43) + shiftrightunsigned(_gram, 21)"
@@ -66,18 +66,10 @@ def substring_join(patterns: DataFrame, texts: DataFrame, on: Sequence[str] = ()
         _postings(texts, on, sorted(measured["widths"]))
         .join(sized(anchors.drop(*on), measured["row_bytes"]), "_gram")
         .where(F.when(contains_pattern(F.col("text"), F.col("pattern")), F.expr(first_occurrence)))
-        .drop("_bytes", "_width", "_at", "_gram")
+        .drop("_bytes", "_width", "_last", "_at", "_gram")
     )
 
 
-def _gram_key(on: Sequence[str], value: str) -> str:
-    return f"xxhash64({', '.join([*on, value])})"
-
-
-def _length_key(on: Sequence[str], length: str) -> str:
-    return _gram_key([*on, "'length'"], length)
-
-
 def _with_width(patterns: DataFrame) -> DataFrame:
     longest_part = f"array_max(transform({_LITERAL_PARTS}, part -> length(part)))"
     widest_that_fits = " ".join(f"WHEN _longest >= {width} THEN {width}" for width in reversed(GRAM_WIDTHS))
@@ -85,23 +77,31 @@ def _with_width(patterns: DataFrame) -> DataFrame:
     return measured.selectExpr(*patterns.columns, f"CASE {widest_that_fits} END AS _width")
 
 
-def _pattern_grams(on: Sequence[str]) -> Column:
-    """A generator of the keys of a pattern's distinct grams of its ``_width``."""
-    gram = _gram_key(on, "substr(part, at, _width)")
-    grams = f"""array_distinct(flatten(transform(
-        filter({_LITERAL_PARTS}, part -> length(part) >= _width),
-        part -> transform(sequence(1, length(part) - _width + 1), at -> {gram}))))"""
-    least_length = _length_key(on, "length(replace(pattern, '%'))")
-    return F.expr(f"explode(IF(_width = 0, array({least_length}), {grams})) AS _gram")
+def _anchor_choices(probes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The grams of each pattern's ``_width`` that start every quarter of a width, and at the end of a literal part."""
+    starts = "array_union(sequence(1, _last, greatest(_width >> 2, 1)), array(_last))"
+    least_length = "length(replace(pattern, '%'))"
+    parts = probes.selectExpr("*", f"explode({_LITERAL_PARTS}) AS _bytes")
+    return _with_grams(parts, on, starts, least_length)
 
 
 def _postings(texts: DataFrame, on: Sequence[str], widths: Sequence[int]) -> DataFrame:
-    """One row per text, width and byte position ``_at``, with the key of the gram that starts there."""
-    gram = f"IF(_width = 0, {_length_key(on, '_at - 1')}, {_gram_key(on, 'substr(_bytes, _at, _width)')})"
+    """Every gram of every text, in all the given widths."""
+    all_widths = f"explode(CAST(array({', '.join(map(str, widths))}) AS ARRAY<INT>)) AS _width"
+    rows = texts.selectExpr("*", "CAST(text AS BINARY) AS _bytes").selectExpr("*", all_widths)
+    return _with_grams(rows, on, "sequence(1, _last)", "_at - 1")
+
+
+def _with_grams(rows: DataFrame, on: Sequence[str], starts: str, length: str) -> DataFrame:
+    """One row per position ``_at`` in ``starts``, with the key of the ``_gram`` of ``_bytes`` that begins there.
+
+    ``starts`` may use ``_last``, the last position at which a gram fits. For width 0 the key stands for ``length``.
+    """
+    scope = "".join(f"{column}, " for column in on)
+    key = f"IF(_width = 0, xxhash64({scope}'length', {length}), xxhash64({scope}substr(_bytes, _at, _width)))"
     return (
-        texts.selectExpr("*", "CAST(text AS BINARY) AS _bytes")
-        .selectExpr("*", f"explode(CAST(array({', '.join(map(str, widths))}) AS ARRAY<INT>)) AS _width")
-        .where("length(_bytes) >= _width")
-        .selectExpr("*", "explode(sequence(1, length(_bytes) - _width + 1)) AS _at")
-        .selectExpr("*", f"{gram} AS _gram")
+        rows.selectExpr("*", "length(_bytes) - _width + 1 AS _last")
+        .where("_last >= 1")
+        .selectExpr("*", f"explode({starts}) AS _at")
+        .selectExpr("*", f"{key} AS _gram")
     )
