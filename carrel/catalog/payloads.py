@@ -27,7 +27,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """
     item = F.col("item")
     return (
-        with_document(delivered_once(payloads, "payload_id", "body"), "body")
+        with_document(delivered_once(payloads, "payload_id", "body"), "payload_id", "body")
         .withColumn("items", read_as(F.col("document"), "array<variant>"))
         .selectExpr("payload_id", "IF(size(items) > 0, NULL, document) AS whole", "posexplode_outer(items)")
         .selectExpr("payload_id", "coalesce(pos + 1, 0) AS position", "coalesce(col, whole) AS item")
@@ -69,7 +69,7 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
         .when(F.exists("items", mistyped), BAD_TYPE)
     )
     return (
-        with_document(delivered_once(payloads, "payload_id", "route", "body"), "body")
+        with_document(delivered_once(payloads, "payload_id", "route", "body"), "payload_id", "body")
         .withColumn("document", F.when(is_empty(document), nothing).otherwise(document))
         .withColumn("items", items)
         .select("payload_id", "route", "body", error.alias("error"), F.transform("items", cleaned).alias("items"))

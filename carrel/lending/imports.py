@@ -29,6 +29,7 @@ def read_import_rows(export: DataFrame, today: date) -> DataFrame:
     table's members is null or of the column's type. The values of other lines are null. Omitted
     members take their defaults, and ``defaulted`` names those that did. The raw ``record`` is kept.
     """
+
     def is_misfit(member: Column) -> Column:
         value, column_type = member["value"], F.try_element_at(F.expr(per_table(_column_types)), member["key"])
         misfit = F.when(F.is_variant_null(value), False)
@@ -38,7 +39,7 @@ def read_import_rows(export: DataFrame, today: date) -> DataFrame:
 
     is_object_of_known_table = F.expr(f"table_name IN {LENDING_TABLES} AND members IS NOT NULL")
     lines = (
-        with_document(delivered_once(export, "line_id", "table_name", "record"), "record")
+        with_document(delivered_once(export, "line_id", "table_name", "record"), "line_id", "record")
         .withColumn("members", json_values.read_as(F.col("document"), "map<string, variant>"))
         # The explode keeps Catalyst from copying the checks into a later filter on ``readable``.
         .withColumn(

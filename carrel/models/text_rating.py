@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from carrel.functions.text import words
 from carrel.models import naive_bayes
 from carrel.models.rating_bias import NEUTRAL_RATING
+from carrel.operators.joins import spread_few_files
 from carrel.sources.store import TableStore
 
 
 def train(reviews: DataFrame, store: TableStore) -> None:
     """Learn which words go with which number of stars, and save that."""
+    reviews = spread_few_files(reviews, "review_id")
     documents = reviews.select(words("text").alias("tokens"), F.expr("greatest(1, least(5, rating)) AS label"))
     mean = documents.agg(F.avg("label")).first()[0]
     store.commit(
@@ -20,7 +22,7 @@ def train(reviews: DataFrame, store: TableStore) -> None:
 
 def score(reviews: DataFrame, store: TableStore) -> DataFrame:
     """Add ``implied_rating``: the stars weighted by their probability given the words, or the mean if none is known."""
-    documents = reviews.select("review_id", words("text").alias("tokens"))
+    documents = spread_few_files(reviews, "review_id").select("review_id", words("text").alias("tokens"))
     odds = f"exp((each.score - scores[0].score) / {naive_bayes.LOG_UNITS})"
     expected = (
         naive_bayes.log_scores(documents, store.read("rating_words"), "review_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carrel.functions.numbers import unsigned_number
 from carrel.functions.text import words
+from carrel.operators.joins import spread_few_files
 from carrel.operators.ordering import number_rows
 from carrel.scratch import write_measured
 
@@ -31,6 +32,7 @@ def review_themes(reviews: DataFrame, books: DataFrame, min_mentions: int = 2) -
     ``praise`` and ``complaints`` count those reviews by their leaning on the theme, ``sentiment`` is
     the mean leaning in stars from the average, and ``tone`` is ``praise``, ``complaint`` or ``mixed``.
     """
+    reviews = spread_few_files(reviews.where("text != ''"), "review_id")
     lexicon = _lexicon(reviews)
     mentions = (
         reviews.select(

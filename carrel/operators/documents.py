@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrel.operators.joins import spread_few_files
 
-def with_document(rows: DataFrame, body: str) -> DataFrame:
+
+def with_document(rows: DataFrame, key: str, body: str) -> DataFrame:
     """Add ``document``: the JSON text in column ``body`` as a VARIANT, or null unless it is exactly one value.
 
+    Parsing is heavy, so a small input is first spread over the cluster by its ``key``.
+
     A member that is named twice has its last value, as in most JSON readers. Spark offers that
     only as a session setting, so this function turns ``spark.sql.variant.allowDuplicateKeys`` on.
     """
@@ -17,4 +21,4 @@ def with_document(rows: DataFrame, body: str) -> DataFrame:
     pair = f"explode(array(try_parse_json(concat('[', {body}, ',', xxhash64({body}), ']')))) AS _pair"
     complete = f"try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({body})"
     document = F.expr(f"IF({complete}, variant_get(_pair, '$[0]'), NULL)")
-    return rows.selectExpr("*", pair).withColumn("document", document).drop("_pair")
+    return spread_few_files(rows, key).selectExpr("*", pair).withColumn("document", document).drop("_pair")

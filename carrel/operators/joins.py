@@ -77,6 +77,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cluster_width(rows.sparkSession), *keys)
 
 
+def spread_few_files(rows: DataFrame, key: str) -> DataFrame:
+    """``spread``, but only for rows from too few files to keep the cluster busy. Large inputs are not shuffled."""
+    return spread(rows, key) if len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 def fan_out(rows: DataFrame, key: str, count: Column, name: str) -> DataFrame:
     """Repeat each row ``count`` times and number the copies from 1 in column ``name``.
 

@@ -69,7 +69,7 @@ def _read_submissions(additions: DataFrame) -> DataFrame:
         F.coalesce(json_values.read_as(rating, "bigint"), too_large)
     )
     return (
-        with_document(additions, "body")
+        with_document(additions, "request_id", "body")
         .withColumn("member", json_values.read_as(F.col("document"), _SHAPE))
         .select(
             *additions.columns,

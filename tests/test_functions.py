@@ -23,7 +23,7 @@ def evaluate(spark, kind, values, function):
 
 
 def documents(spark, bodies, function):
-    parsed = with_document(frame(spark, "body string", [(body,) for body in bodies]), "body")
+    parsed = with_document(frame(spark, "id int, body string", enumerate(bodies)), "id", "body").orderBy("id")
     return [result for (result,) in rows(parsed.select(function(F.col("document"))))]
 
 
