@@ -41,9 +41,8 @@ def suggest_titles(requests: DataFrame, books: DataFrame, threshold: float = 0.7
     typed = materialize(unresolved_titles(requests, books).selectExpr("title", "title_key AS probe").distinct())
     shelved = books.select("book_id", normalize("title").alias("text"))
     alike = similar_texts(typed.select("probe"), shelved.select("text"), threshold)
-    return lookup(
-        shelved, lookup(typed, alike, "probe", "inner"), "text", "inner"
-    ).select("title", "book_id", "similarity")
+    matched = lookup(typed, alike, "probe", "inner")
+    return lookup(shelved, matched, "text", "inner").select("title", "book_id", "similarity")
 
 
 def popular_searches(requests: DataFrame, min_share: float = 0.0075) -> DataFrame:

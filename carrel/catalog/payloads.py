@@ -60,9 +60,7 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
 
     document, is_bulk = F.col("document"), F.expr("route = 'bulk'")
     nothing = F.expr("IF(route = 'bulk', parse_json('[]'), parse_json('{}'))")
-    items = F.when(
-        is_bulk, read_as(document, f"array<{_BOOK_SHAPE}>")
-    ).otherwise(F.array(read_as(document, _BOOK_SHAPE)))
+    listed, single = read_as(document, f"array<{_BOOK_SHAPE}>"), F.array(read_as(document, _BOOK_SHAPE))
     error = (
         F.when(F.expr("route NOT IN ('strict', 'lenient', 'bulk')"), UNKNOWN_ROUTE)
         .when(F.isnull("items"), NOT_A_LIST)
@@ -71,7 +69,7 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
     return (
         with_document(delivered_once(payloads, "payload_id", "route", "body"), "payload_id", "body")
         .withColumn("document", F.when(is_empty(document), nothing).otherwise(document))
-        .withColumn("items", items)
+        .withColumn("items", F.when(is_bulk, listed).otherwise(single))
         .select("payload_id", "route", "body", error.alias("error"), F.transform("items", cleaned).alias("items"))
     )
 

@@ -89,8 +89,7 @@ def cascade_delete(
 
     remaining = {name: tables[name].join(gone, key_of(name), "left_anti") for name, gone in removed.items()}
     listing = union_all(
-        gone.selectExpr(
-            f"'{name}' AS table_name", f"{key_of(name)} AS row_id", "cause"
-        ) for name, gone in removed.items()
+        gone.selectExpr(f"'{name}' AS table_name", f"{key_of(name)} AS row_id", "cause")
+        for name, gone in removed.items()
     )
     return remaining, listing

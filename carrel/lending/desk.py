@@ -61,7 +61,8 @@ def _with_return_seq(loans: DataFrame, returns: DataFrame | None) -> DataFrame:
 def judge_late_fees(requests: DataFrame, loans: DataFrame, today: date, returns: DataFrame | None = None) -> DataFrame:
     """A fee is ``applied``, each time it is asked for, if the loan has by then come back late."""
     fees = of_kind(requests, "late_fee").distinct()
-    known = _with_return_seq(loans.selectExpr("loan_id", "due_on AS _due", "returned_on AS _returned"), returns)
+    named = loans.join(fees.select("loan_id").distinct(), "loan_id")
+    known = _with_return_seq(named.selectExpr("loan_id", "due_on AS _due", "returned_on AS _returned"), returns)
     returned_by_then = f"IF(_return_seq < seq, DATE '{today}', _returned)"
     judged = refuse(lookup(fees, known, "loan_id"), "_due IS NULL", "not_found")
     judged = refuse(judged, f"NOT coalesce({returned_by_then} > _due, false)", "unchanged")

@@ -99,7 +99,7 @@ def judge_full_load(export: DataFrame, today: date) -> tuple[dict[str, DataFrame
 
     def with_parents(table: str, parents: DataFrame) -> DataFrame:
         children = level(f"table_name = '{table}'", table)
-        for column, parent in rules.REFERENCES[table]:
+        for column, parent in rules.FOREIGN_KEYS[table]:
             children = refuse_orphans(children, column, _loaded(parents, parent).select("row_id"), "missing_parent")
         return materialize(children)
 

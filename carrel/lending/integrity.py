@@ -84,15 +84,14 @@ def find_clashes(lines: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per stored loan or fine and reference of it that names no stored row."""
+    """One row per stored loan or fine and foreign key of it that names no stored row."""
 
-    def orphans(child: str, reference: rules.Reference) -> DataFrame:
-        referring = tables[child].selectExpr(f"{key_of(child)} AS row_id", f"{reference.column} AS missing_id")
-        parents = tables[reference.parent].selectExpr(f"{key_of(reference.parent)} AS missing_id")
+    def orphans(child: str, column: str, parent: str) -> DataFrame:
+        referring = tables[child].selectExpr(f"{key_of(child)} AS row_id", f"{column} AS missing_id")
         return (
             referring.where("missing_id IS NOT NULL")
-            .join(parents, "missing_id", "left_anti")
-            .selectExpr(f"'{child}' AS table_name", "row_id", f"'{reference.column}' AS column_name", "missing_id")
+            .join(tables[parent].selectExpr(f"{key_of(parent)} AS missing_id"), "missing_id", "left_anti")
+            .selectExpr(f"'{child}' AS table_name", "row_id", f"'{column}' AS column_name", "missing_id")
         )
 
-    return union_all(orphans(child, reference) for child, held in rules.REFERENCES.items() for reference in held)
+    return union_all(orphans(child, *key) for child, keys in rules.FOREIGN_KEYS.items() for key in keys)

@@ -43,18 +43,18 @@ CHECKS = {
 TABLES_WITH_UNIQUE_EMAIL = ("students", "librarians")
 
 
-class Reference(NamedTuple):
+class ForeignKey(NamedTuple):
     """A column that, unless it is null, must hold the key of a row in the parent table."""
 
     column: str
     parent: str
 
 
-REFERENCES = {
+FOREIGN_KEYS = {
     "loans": (
-        Reference("student_id", "students"),
-        Reference("book_id", "books"),
-        Reference("checked_out_by", "librarians"),
+        ForeignKey("student_id", "students"),
+        ForeignKey("book_id", "books"),
+        ForeignKey("checked_out_by", "librarians"),
     ),
-    "fines": (Reference("loan_id", "loans"),),
+    "fines": (ForeignKey("loan_id", "loans"),),
 }

@@ -4,6 +4,8 @@ The borrower, the book and the length of the loan each have a track record, expr
 it moves the odds of lateness from the overall odds. A logistic regression weighs the three.
 """
 
+from collections.abc import Mapping
+from functools import partial
 from math import log
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,8 +13,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.joins import lookup
-from carrel.scratch import materialize
+from carrel.concurrency import concurrently
+from carrel.scratch import materialize, write_scratch
 from carrel.sources.store import TableStore
 
 RAN_LATE = "(returned_on IS NULL OR returned_on > due_on)"
@@ -37,32 +39,37 @@ def train(loans: DataFrame, store: TableStore) -> None:
     history = _with_loan_days(loans).selectExpr(*FACTORS, f"int({RAN_LATE}) AS label")
     total, late = history.selectExpr("count(*)", "count_if(label = 1)").first()
     base_rate = (late + 1) / (total + 2)
-    records = {
-        factor: history.groupBy(factor).agg(
-            F.expr(f"sum(label) AS {factor}_late"), F.expr(f"count(*) AS {factor}_loans")
-        )
-        for factor in FACTORS
-    }
 
+    def track_record(factor: str) -> DataFrame:
+        counts = (F.expr(f"sum(label) AS {factor}_late"), F.expr(f"count(*) AS {factor}_loans"))
+        return write_scratch(history.groupBy(factor).agg(*counts))
+
+    records = dict(zip(FACTORS, concurrently(store.spark, *(partial(track_record, factor) for factor in FACTORS))))
     intercept, weights = log(base_rate / (1 - base_rate)), [0.0] * len(FACTORS)
     if 0 < late < total:
-        examples = history
-        for factor in FACTORS:
-            examples = lookup(examples, records[factor], factor)
-        # A loan's own outcome is taken out of its track records, as it will be unknown at checkout.
-        shifts = [_log_odds_shift(f"({name}_late - label)", f"({name}_loans - 1)", base_rate) for name in FACTORS]
-        examples = materialize(examples.select("label", F.array(*shifts).alias("shifts")))
-        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(
-            examples.withColumn("features", array_to_vector("shifts"))
-        )
+        regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
+        model = regression.fit(_examples(history, records, base_rate))
         intercept, weights = model.intercept, model.coefficients.toArray().tolist()
 
+    parameters = {"base_rate": base_rate, "intercept": intercept, "weights": dict(zip(FACTORS, weights))}
     store.commit(
         replace={f"lateness_by_{factor}": record for factor, record in records.items()},
-        marks={
-            "lateness_model": {"base_rate": base_rate, "intercept": intercept, "weights": dict(zip(FACTORS, weights))}
-        },
+        marks={"lateness_model": parameters},
+    )
+
+
+def _examples(history: DataFrame, records: Mapping[str, DataFrame], base_rate: float) -> DataFrame:
+    """The loans as weighted points on a grid, so that the regression's passes do not grow with the history.
+
+    A loan's own outcome is taken out of its track records, as it will be unknown at checkout.
+    """
+    for factor, record in records.items():
+        history = history.join(record, factor)
+    shifts = (
+        F.round(_log_odds_shift(f"({name}_late - label)", f"({name}_loans - 1)", base_rate), 1) for name in FACTORS
     )
+    points = history.groupBy("label", F.array(*shifts).alias("shifts")).count()
+    return materialize(points.withColumn("features", array_to_vector("shifts")))
 
 
 def score(loans: DataFrame, store: TableStore) -> DataFrame:

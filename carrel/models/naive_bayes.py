@@ -21,11 +21,9 @@ def fit(documents: DataFrame) -> DataFrame:
     token gives for the label. Each row also carries the label's ``prior`` and its ``cost`` per token.
     """
     # The null token occurs once in every document, so its count is the label's number of documents.
+    occurrences = documents.selectExpr("label", "explode(array_union(tokens, array(NULL))) AS token")
     counts, measured = write_measured(
-        documents.selectExpr(
-            "label", "explode(array_union(tokens, array(NULL))) AS token"
-        ).groupBy("token", "label").count(),
-        vocabulary=F.approx_count_distinct("token"),
+        occurrences.groupBy("token", "label").count(), vocabulary=F.approx_count_distinct("token")
     )
     smoothed = SMOOTHING * (measured["vocabulary"] + 1)
     labels = counts.groupBy("label").agg(

@@ -29,22 +29,10 @@ def fit_effects(reviews: DataFrame, penalty: float = 5.0, precision: float = 2e-
     leaves one linear equation per book. Its unknown is the book's effect times its ``mass``, the
     number of reviews plus the penalty. The tolerances keep every effect within ``precision`` stars.
     """
-
-    def totals(key: str, side: str) -> tuple[DataFrame, dict[str, float]]:
-        """Each book or reviewer with an integer in place of its text, which makes every later pass cheaper."""
-        counted = reviews.groupBy(key).agg(F.expr("count(*) AS review_count"), F.expr("sum(rating) AS stars"))
-        return write_measured(
-            counted.withColumn(f"{side}_node", F.monotonically_increasing_id()),
-            mean=F.expr(f"coalesce(sum(stars) / sum(review_count), {NEUTRAL_RATING})"),
-        )
-
-    (books, overall), (reviewers, _) = concurrently(
-        reviews.sparkSession, lambda: totals("book_id", "book"), lambda: totals("reviewer", "reviewer")
-    )
-    mean, mass = overall["mean"], F.col("review_count") + float(penalty)
-    books = books.withColumn("book_mass", mass)
-    reviewers = reviewers.withColumns(
-        {"reviewer_mass": mass, "reviewer_excess": F.col("stars") - F.col("review_count") * mean}
+    (books, mean), (reviewers, _) = concurrently(
+        reviews.sparkSession,
+        lambda: _totals(reviews, "book_id", "book", penalty),
+        lambda: _totals(reviews, "reviewer", "reviewer", penalty),
     )
     links = materialize(
         reviews.join(reviewers, "reviewer")
@@ -63,15 +51,29 @@ def fit_effects(reviews: DataFrame, penalty: float = 5.0, precision: float = 2e-
     book_effects = books.join(solution, "book_node").selectExpr(
         "book_id", "review_count", "value / book_mass AS book_effect"
     )
-    explained = links.join(solution, "book_node").groupBy("reviewer_node").agg(
-        F.expr("sum(value / book_mass) AS by_books")
-    )
+    by_books = F.expr("sum(value / book_mass) AS by_books")
+    explained = links.join(solution, "book_node").groupBy("reviewer_node").agg(by_books)
     reviewer_effects = reviewers.join(explained, "reviewer_node").selectExpr(
         "reviewer", "(reviewer_excess - by_books) / reviewer_mass AS reviewer_effect"
     )
     return Effects(mean, book_effects, reviewer_effects)
 
 
+def _totals(reviews: DataFrame, key: str, side: str, penalty: float) -> tuple[DataFrame, float]:
+    """Each book or reviewer with its ``mass`` and its ``excess`` of stars over the mean rating, and that mean.
+
+    An integer ``node`` stands in for its text, which makes every later pass cheaper.
+    """
+    counted = reviews.groupBy(key).agg(F.expr("count(*) AS review_count"), F.expr("sum(rating) AS stars"))
+    totals, overall = write_measured(
+        counted.withColumn(f"{side}_node", F.monotonically_increasing_id()),
+        mean=F.expr(f"coalesce(sum(stars) / sum(review_count), {NEUTRAL_RATING})"),
+    )
+    count, mean = F.col("review_count"), overall["mean"]
+    derived = {f"{side}_mass": count + float(penalty), f"{side}_excess": F.col("stars") - count * mean}
+    return totals.withColumns(derived), mean
+
+
 def bias_adjusted_ratings(reviews: DataFrame) -> DataFrame:
     """Each book's rating once harsh and generous reviewers, and a small number of reviews, are corrected for."""
     effects = fit_effects(reviews)

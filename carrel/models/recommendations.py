@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.lending.networks import valid_loans
-from carrel.operators.joins import fan_out, union_all
+from carrel.operators.joins import fan_out, lookup, union_all
 from carrel.operators.ordering import number_rows, running_sums, top_per_group
 from carrel.scratch import materialize, write_scratch
 
@@ -31,7 +31,7 @@ def recommend_books(loans: DataFrame, students: DataFrame, books: DataFrame, cou
     shelf = books.select("book_id").join(readers, "book_id", "left")
     popularity = write_scratch(number_rows(shelf, [F.desc_nulls_last("readers"), "book_id"], "place"))
 
-    by_rule = history.join(_rules(history, popularity), "book_id").selectExpr(
+    by_rule = lookup(history, _rules(history, popularity), "book_id", "inner").selectExpr(
         "student_id", "suggested AS book_id", "confidence AS score"
     )
     # A student who has read n books finds enough unread ones among the n + count most read.

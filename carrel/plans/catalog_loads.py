@@ -33,14 +33,11 @@ def open_catalog(spark: SparkSession, data_dir: str, output_dir: str | None) ->
 
 def add_to_catalog(store: TableStore, submitted: DataFrame) -> None:
     """Judge the payloads that the store has not seen, and commit the new books and the refusals together."""
-    items = materialize(
-        payloads.judge_items(payloads.judge_payloads(store.unseen(submitted, "payload_id", ADDED, REFUSED)))
-    )
-    catalog = store.read(CATALOG)
+    pending = store.unseen(submitted, "payload_id", ADDED, REFUSED)
+    items = materialize(payloads.judge_items(payloads.judge_payloads(pending)))
+    catalog, accepted = store.read(CATALOG), payloads.accepted_books(items)
     last_id = store.marks[LAST_ID] if LAST_ID in store.marks else highest_id(catalog, "book_id")
-    added = append_with_ids(
-        catalog, payloads.accepted_books(items), "book_id", ["payload_id", "position"], last_id
-    ).changed
+    added = append_with_ids(catalog, accepted, "book_id", ["payload_id", "position"], last_id).changed
     store.commit(
         append={
             CATALOG: added.select(*COLUMNS[CATALOG]),

@@ -14,7 +14,7 @@ from carrel.lending import changes, desk
 from carrel.operators.joins import flag_matches, union_all
 from carrel.operators.tables import highest_id
 from carrel.plans.dates import TODAY
-from carrel.scratch import materialize
+from carrel.scratch import write_scratch
 from carrel.sources.schemas import LENDING_TABLES
 from carrel.sources.store import TableStore
 from carrel.sources.tables import open_store, scan_table
@@ -59,12 +59,12 @@ def apply_desk_requests(
     """Apply the day's checkouts, returns, payments and late fees, as if one by one, and show each outcome."""
     store = open_store(spark, data_dir, output_dir, *LENDING_TABLES)
     requests, loans, fines = _pending(store, data_dir), store.read("loans"), store.read("fines")
-    returns = materialize(desk.judge_returns(requests, loans))
+    returns = write_scratch(desk.judge_returns(requests, loans))
     checkouts, fees, payments = concurrently(
         spark,
         lambda: _checkouts(store, requests, today, returns),
         lambda: _late_fees(store, requests, today, returns),
-        lambda: materialize(desk.judge_payments(requests, fines)),
+        lambda: write_scratch(desk.judge_payments(requests, fines)),
     )
     loans = changes.return_loans(loans, today, returns.where(desk.IS_APPLIED)).table
     fines = changes.pay_fines(fines, payments.where(desk.IS_APPLIED)).table

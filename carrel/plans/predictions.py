@@ -89,9 +89,8 @@ def fill_book_categories(spark: SparkSession, data_dir: str, output_dir: str | N
     learned_from = f"category IS NOT NULL AND book_id % {HOLD_OUT_EVERY} != 0"
     store = TableStore(spark, output_dir)
     book_category.train(books.where(learned_from), store)
-    return book_category.score(
-        books.where(f"NOT ({learned_from})"), store
-    ).select("book_id", "category", "predicted_category")
+    scored = book_category.score(books.where(f"NOT ({learned_from})"), store)
+    return scored.select("book_id", "category", "predicted_category")
 
 
 def borrower_segments(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

@@ -47,7 +47,7 @@ def delete_reviews(spark: SparkSession, data_dir: str, output_dir: str | None =
 def refresh_review_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all pending additions and deletions to the reviews in one step.
 
-    The result compares, per book, the input's reviews with those in the store afterwards.
+    The result shows each book's reviews before the store's first refresh and now, and its mean rating.
     """
     applied, refused = "applied_review_requests", "refused_review_requests"
     store = open_store(spark, data_dir, output_dir, "reviews")
@@ -66,7 +66,7 @@ def refresh_review_store(spark: SparkSession, data_dir: str, output_dir: str | N
         },
     )
     effective = store.read(applied).where("book_id IS NOT NULL")
-    return submissions.store_movements(scan_table(spark, data_dir, "reviews"), store.read("reviews"), effective)
+    return submissions.store_movements(store.read("reviews"), effective)
 
 
 def export_reviews_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -36,9 +36,8 @@ def reload_tables(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def export_json(spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "books") -> DataFrame:
     """Export a table as JSON lines, and show it as read back."""
-    return exports.export_json(
-        spark, {f"{table}_json": scan_table(spark, data_dir, table)}, output_dir
-    ).read(f"{table}_json")
+    name = f"{table}_json"
+    return exports.export_json(spark, {name: scan_table(spark, data_dir, table)}, output_dir).read(name)
 
 
 def dump_lending_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

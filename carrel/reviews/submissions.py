@@ -99,28 +99,22 @@ def delete_reviews(reviews: DataFrame, requests: DataFrame) -> Change:
     )
     first_requests = named.groupBy("review_id").agg(F.expr("min(request_id) AS request_id"))
     removals = write_scratch(first_requests.join(reviews.select("review_id", "book_id"), "review_id"))
-    outcomes = named.join(
-        removals.drop("review_id"), "request_id", "left"
-    ).selectExpr("*", "book_id IS NOT NULL AS removed")
+    with_book = named.join(removals.drop("review_id"), "request_id", "left")
+    outcomes = with_book.withColumn("removed", F.isnotnull("book_id"))
     return Change(reviews.join(removals, "review_id", "left_anti"), outcomes)
 
 
-def store_movements(before: DataFrame, after: DataFrame, applied: DataFrame) -> DataFrame:
-    """Per book: its reviews before and after the ``applied`` requests (``kind``, ``book_id``), and its new mean."""
+def store_movements(reviews: DataFrame, applied: DataFrame) -> DataFrame:
+    """Per book: its ``reviews`` and their mean, and how the ``applied`` requests (``kind``, ``book_id``) led there."""
     return (
-        union_all(
-            [
-                before.selectExpr("book_id", "'before' AS kind"),
-                applied.select("book_id", "kind"),
-                after.select("book_id", "rating"),
-            ]
-        )
+        union_all([reviews.select("book_id", "rating"), applied.select("book_id", "kind")])
         .groupBy("book_id")
         .agg(
-            F.expr("count_if(kind = 'before') AS count_before"),
             F.expr("count_if(kind = 'add') AS added"),
             F.expr("count_if(kind = 'delete') AS deleted"),
             F.expr("count(rating) AS count_after"),
             F.expr("avg(rating) AS mean_rating"),
         )
+        .withColumn("count_before", F.expr("count_after - added + deleted"))
+        .select("book_id", "count_before", "added", "deleted", "count_after", "mean_rating")
     )

@@ -1,4 +1,7 @@
-"""Readers for an input folder, which holds one Parquet file or folder ``<name>.parquet`` per table."""
+"""Readers for an input folder, which holds one Parquet file or folder ``<name>.parquet`` per table.
+
+The output folder of an earlier job can serve as the input of a batch job too.
+"""
 
 from collections.abc import Sequence
 
@@ -15,6 +18,9 @@ def scan_table(spark: SparkSession, folder: str, name: str, schema: str | None =
 
     A table that has no declared schema, and is given none, is read with the schema of its files.
     """
+    store = TableStore(spark, folder)
+    if store.holds(name):
+        return store.read(name)
     schema = schema or (ddl(name) if name in COLUMNS else None)
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(f"{folder}/{name}.parquet")

@@ -25,28 +25,35 @@ def stream_call_windows(
     key = ["function_name", "window_start"]
 
     def add_calls(batch: DataFrame, _: int) -> None:
-        calls = batch.selectExpr(
-            "call_id", "function_name", "ended_at", f"int({FAILED}) AS errors", f"{TIMED_US} AS max_us"
-        )
+        calls = batch.selectExpr("call_id", "function_name", "ended_at", f"{FAILED} AS failed", f"{TIMED_US} AS us")
         new = materialize(store.unseen(calls, "call_id", ledger).distinct())
-        singles = new.selectExpr(
-            "*", "1 AS calls", "int(max_us IS NOT NULL) AS timed_calls", "double(max_us) AS total_us"
-        )
-        quarters = _totals(singles, F.window("ended_at", WINDOW_SLIDE)["start"])
-        windows = _totals(quarters, F.window("window_start", WINDOW_LENGTH, WINDOW_SLIDE)["start"])
+        windows = _sliding_totals(new)
         if store.holds(table):
-            windows = _totals(
-                windows.unionByName(store.read_matching(table, windows.select(*key))), F.col("window_start")
-            )
+            stored = store.read_matching(table, windows.select(*key))
+            windows = _totals(windows.unionByName(stored), F.col("window_start"))
         store.commit(append={ledger: new.select("call_id")}, upsert={table: Upsert(windows, key)})
 
     totals = drain(stream_table(spark, data_dir, "handler_calls", files_per_batch), store, table, add_calls)
     return totals.selectExpr(*key, "calls", "errors", "try_divide(total_us, timed_calls) AS mean_us", "max_us")
 
 
+def _sliding_totals(calls: DataFrame) -> DataFrame:
+    """The calls are added up per slide first, so only those totals are copied into the overlapping windows."""
+    singles = calls.selectExpr(
+        "function_name",
+        "ended_at",
+        "1 AS calls",
+        "int(failed) AS errors",
+        "int(us IS NOT NULL) AS timed_calls",
+        "double(us) AS total_us",
+        "us AS max_us",
+    )
+    slides = _totals(singles, F.window("ended_at", WINDOW_SLIDE)["start"])
+    return _totals(slides, F.window("window_start", WINDOW_LENGTH, WINDOW_SLIDE)["start"])
+
+
 def _totals(parts: DataFrame, window_start: Column) -> DataFrame:
     """Add up single calls, or earlier totals, per handler and window."""
     sums = (F.sum(name).alias(name) for name in ("calls", "errors", "timed_calls", "total_us"))
-    return parts.groupBy(
-        "function_name", window_start.alias("window_start")
-    ).agg(*sums, F.max("max_us").alias("max_us"))
+    per_window = parts.groupBy("function_name", window_start.alias("window_start"))
+    return per_window.agg(*sums, F.max("max_us").alias("max_us"))

@@ -37,15 +37,15 @@ def stream_checkout_guard(
         arrived = checkouts = materialize(screened.select("seq", "book_id", "student_id", "returned_on"))
         if store.holds(ledger):
             checkouts = arrived.unionByName(store.read_matching(ledger, arrived.select("book_id")))
-        holder = f"IF({desk.IS_APPLIED} AND {OPEN}, {{}}, NULL)"
+        holds_book = f"{desk.IS_APPLIED} AND {OPEN}"
         verdicts = (
             reshuffled(desk.admit_checkouts(checkouts, tables["loans"]), "seq")
             .groupBy("book_id")
             .agg(
                 F.expr(f"count_if({desk.IS_APPLIED}) AS accepted"),
                 F.expr(f"count_if(NOT {desk.IS_APPLIED}) AS refused"),
-                F.expr(f"min({holder.format('seq')}) AS holder_seq"),
-                F.expr(f"min({holder.format('student_id')}) AS holder_student_id"),
+                F.expr(f"min(seq) FILTER (WHERE {holds_book}) AS holder_seq"),
+                F.expr(f"min(student_id) FILTER (WHERE {holds_book}) AS holder_student_id"),
             )
         )
         store.commit(append={ledger: arrived}, upsert={table: Upsert(verdicts, ["book_id"])})

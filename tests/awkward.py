@@ -161,9 +161,8 @@ def awkward_tables(seed=1):
     }
     texts = ["", NO_BREAK_SPACE, "Superb index!", "dull, DULL prose", 'a "quote"\\\n🌍']
     reviews = [
-        (
-            f"{key:024x}", *dice.row(BOOK_TEXTS, NAMES[:4], texts, [1, 2, 3, 4, 5, 5]), dice.moment()
-        ) for key in range(1000)
+        (f"{key:024x}", *dice.row(BOOK_TEXTS, NAMES[:4], texts, [1, 2, 3, 4, 5, 5]), dice.moment())
+        for key in range(1000)
     ]
     return {**_lending_tables(dice), "reviews": reviews, **{name: dice.delivered(feed) for name, feed in feeds.items()}}
 

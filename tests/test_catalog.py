@@ -58,9 +58,8 @@ def test_the_first_matching_tier_wins(spark, books):
 
 def test_unknown_books_get_a_placeholder_title(spark, books):
     ids = frame(spark, "book_id string", [("004",), ("99",), ("abc",)])
-    assert rows(
-        titles.attach_titles(ids, books).orderBy("book_id"), "title"
-    ) == [("C++: A Tour",), ("Book 99",), ("Book abc",)]
+    titled = titles.attach_titles(ids, books).orderBy("book_id")
+    assert rows(titled, "title") == [("C++: A Tour",), ("Book 99",), ("Book abc",)]
 
 
 def test_a_list_skips_incomplete_books_but_is_lost_with_a_mistyped_one(spark, tmp_path):
@@ -91,19 +90,14 @@ def test_the_id_of_a_deleted_book_is_not_given_out_again(spark, tmp_path):
     store.commit(replace={"catalog": store.read("catalog").where("book_id != 6")})
     add_file(folder, "book_payloads", [(2, "lenient", '{"title": "New"}')])
     catalog_loads.load_catalog(spark, folder, output)
-    catalog = TableStore(spark, output).read("catalog")
-    assert sorted(
-        rows(catalog, "book_id", "title", "publication_year", "category")
-    ) == [(5, "Old", "1999", "Law"), (7, "New", None, None)]
+    catalog = rows(TableStore(spark, output).read("catalog"), "book_id", "title", "publication_year", "category")
+    assert sorted(catalog) == [(5, "Old", "1999", "Law"), (7, "New", None, None)]
 
 
 def test_migration_merges_layouts_and_then_changes_nothing(spark, tmp_path):
-    frame(
-        spark, "book_id bigint, title string, shelf string", [(1, "Old", "")]
-    ).write.parquet(f"{tmp_path}/catalog.parquet/a")
-    frame(
-        spark, "book_id bigint, title string, author string", [(2, "New", "Ng")]
-    ).write.parquet(f"{tmp_path}/catalog.parquet/b")
+    for column, book in {"shelf": (1, "Old", ""), "author": (2, "New", "Ng")}.items():
+        layout = frame(spark, f"book_id bigint, title string, {column} string", [book])
+        layout.write.parquet(f"{tmp_path}/catalog.parquet/with-{column}")
     for _ in range(2):
         catalog = catalog_loads.migrate_catalog(spark, str(tmp_path), str(tmp_path / "out"))
         assert catalog.columns == [*COLUMNS["catalog"], "shelf"]

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from carrel.lending.integrity import check_foreign_keys
-from carrel.plans import lending_desk
+from carrel.plans import lending_desk, lending_reports, table_files
 from carrel.sources.schemas import COLUMNS, LENDING_TABLES
 from carrel.sources.tables import open_store, scan_tables
 from tests.awkward import awkward_tables
@@ -91,6 +91,13 @@ def test_jobs_for_single_kinds_build_on_each_other_in_one_store(spark, awkward_d
     assert (written["loans"], written["fines"]) == (clerk.contents("loans"), clerk.contents("fines"))
 
 
+def test_reports_can_read_the_changed_tables(spark, awkward_dir, tmp_path):
+    table_files.reload_tables(spark, awkward_dir, str(tmp_path))
+    returned = set(rows(lending_desk.return_loans(spark, awkward_dir, str(tmp_path)), "loan_id"))
+    before = set(rows(lending_reports.active_loans(spark, awkward_dir), "loan_id"))
+    assert set(rows(lending_reports.active_loans(spark, str(tmp_path)), "loan_id")) == before - returned != before
+
+
 def test_deletes_remove_only_the_listed_rows_and_make_no_new_orphans(spark, awkward_dir, tmp_path):
     removed = set(rows(lending_desk.cascade_delete(spark, awkward_dir, str(tmp_path)), "table_name", "row_id"))
     tables = awkward_tables()

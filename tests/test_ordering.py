@@ -73,9 +73,8 @@ def test_percentiles_are_exact(scattered_spark, events):
     for members in by_group(named):
         values = sorted(value for _, _, value in members if value is not None)
         expected.append((members[0][0], *(values[ceil(len(values) * percent / 100) - 1] for percent in (1, 50, 100))))
-    assert bag(
-        rows(exact_percentiles(table, ["name"], "value", {"low": 1, "median": 50, "high": 100}))
-    ) == bag(expected)
+    found = exact_percentiles(table, ["name"], "value", {"low": 1, "median": 50, "high": 100})
+    assert bag(rows(found)) == bag(expected)
 
 
 def test_fan_out_numbers_every_copy_once(spark):
