@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.functions.text import fold, search_term
-from carrel.operators.joins import lookup, spread
-from carrel.operators.ordering import number_rows
+from carrel.operators.joins import lookup
+from carrel.operators.ordering import number_rows, with_sort_key
 from carrel.operators.substring import contains_pattern, substring_join
 
 
@@ -39,13 +39,13 @@ def answer_searches(requests: DataFrame, books: DataFrame) -> DataFrame:
     entries = books.groupBy(fold("title").alias("title"), fold("author").alias("author")).agg(
         F.expr("min(book_id) AS book_id"), F.expr("count(*) AS copies")
     )
-    fields = spread(entries, "book_id").selectExpr(
-        "title", "book_id", "copies", "stack(2, true, title, false, author) AS (in_title, text)"
+    fields = with_sort_key(entries, ["title", "book_id"], "place").selectExpr(
+        "title", "book_id", "place", "copies", "stack(2, true, title, false, author) AS (in_title, text)"
     )
     answers = (
         substring_join(asked.selectExpr("term AS pattern").distinct(), fields)
         .where(F.col("in_title") | ~contains_pattern(F.col("title"), F.col("pattern")))
         .groupBy(F.expr("pattern AS term"))
-        .agg(F.expr("sum(copies) AS hits"), F.expr("min(struct(title, book_id)).book_id AS first_book_id"))
+        .agg(F.expr("sum(copies) AS hits"), F.expr("min_by(book_id, place) AS first_book_id"))
     )
     return lookup(asked, answers, "term").selectExpr(*asked.columns, "coalesce(hits, 0) AS hits", "first_book_id")

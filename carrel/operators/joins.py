@@ -14,10 +14,17 @@ BROADCAST_BYTES = 64 << 20
 # What a broadcast row of a few numbers takes up.
 ROW_BYTES = 32
 
+BLOOM_FILTER_WORDS = BROADCAST_BYTES // ROW_BYTES
+
 # ``fan_out`` produces at most this many rows of one input row in one place.
 FAN_OUT_BLOCK = 4096
 
 
+def can_broadcast(size_in_bytes: int) -> bool:
+    """Whether data of this measured size may be sent to every executor."""
+    return size_in_bytes <= BROADCAST_BYTES
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name. Columns that a part lacks are null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
@@ -31,7 +38,7 @@ def lookup(
     If ``max_bytes``, a measured bound on the summary's size, is small, the summary is broadcast.
     Otherwise Spark picks the join at run time, and is able to split it where it is skewed.
     """
-    if max_bytes is not None and max_bytes <= BROADCAST_BYTES:
+    if max_bytes is not None and can_broadcast(max_bytes):
         return rows.join(F.broadcast(summary), on, how)
     return rows.join(reshuffled(summary, *([on] if isinstance(on, str) else on)), on, how)
 
@@ -52,21 +59,29 @@ def flag_matches(rows: DataFrame, keys: DataFrame, column: str, name: str) -> Da
     return flagged.selectExpr(*rows.columns, f"{name} IS NOT NULL AS {name}")
 
 
-def sized(rows: DataFrame, size_in_bytes: int) -> DataFrame:
-    """Mark a join side of measured size for broadcast if it is small, and for a sort-merge join if not.
+def selective_join(rows: DataFrame, other: DataFrame, key: str, other_bytes: int) -> DataFrame:
+    """An inner join for exploded ``rows`` of which few find a partner in ``other``, whose size was measured.
 
-    Use it where the other side is exploded: Spark does not expect an explode to add rows, and might
-    broadcast that side instead.
+    A small ``other`` is broadcast. Otherwise only the rows that may have a partner are shuffled. The
+    strategy is spelt out because Spark does not expect an explode to add rows, and might broadcast those.
     """
-    return F.broadcast(rows) if size_in_bytes <= BROADCAST_BYTES else rows.hint("merge")
+    if can_broadcast(other_bytes):
+        return rows.join(F.broadcast(other), key)
+    return likely_matches(rows, other, key).join(other.hint("merge"), key)
 
 
-def narrowed(rows: DataFrame, keys: DataFrame, size_in_bytes: int) -> DataFrame:
-    """Drop the rows that match none of ``keys`` if those are small enough to broadcast; otherwise keep all.
+def likely_matches(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` occurs in ``other``, and some others. This only saves work ahead of a shuffle.
 
-    This only saves work ahead of a shuffle. The caller's result must not depend on it.
+    The keys are broadcast as a Bloom filter: a table of 64-bit words, in one of which each key sets
+    three bits. The table has a fixed greatest size, and only lets more rows through as it fills up.
     """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if size_in_bytes <= BROADCAST_BYTES else rows
+    hashed = f"xxhash64({key})"
+    word = F.expr(f"pmod({hashed} >> 18, {BLOOM_FILTER_WORDS}) AS _word")
+    mask = " | ".join(f"shiftleft(1L, int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12))
+    words = other.groupBy(word).agg(F.expr(f"bit_or({mask}) AS _bits"))
+    passed = rows.select("*", word).join(F.broadcast(words), "_word").where(f"(({mask}) & ~_bits) = 0")
+    return passed.drop("_word", "_bits")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

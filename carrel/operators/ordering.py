@@ -29,6 +29,15 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     return placed.withColumn(name, F.expr(f"{offset} + ({name} & {(1 << _ROW_BITS) - 1})"))
 
 
+def with_sort_key(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add an integer that rises, with gaps, in the given order, and spread the rows over the cluster.
+
+    Spark can take the minimum of an integer in a hash table, but has to sort its input to take that of a text.
+    """
+    ranged = rows.repartitionByRange(cluster_width(rows.sparkSession), *order).sortWithinPartitions(*order)
+    return materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
+
+
 def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows with their ``position`` from 1. The limit must be small; they meet in one task."""
     return rows.orderBy(*order).limit(limit).withColumn("position", F.row_number().over(Window.orderBy(*order)))

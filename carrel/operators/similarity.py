@@ -6,7 +6,7 @@ from math import ceil, comb, log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.joins import lookup, sized, spread
+from carrel.operators.joins import lookup, selective_join, spread
 from carrel.scratch import write_measured
 
 # MinHash values are computed in blocks, and each band is a different choice among one block's values.
@@ -33,13 +33,12 @@ def similar_texts(probes: DataFrame, texts: DataFrame, threshold: float, miss_ra
     probes, measured = write_measured(_keyed(probes, "probe"), count=F.count("*"))
     texts = _keyed(texts, "text")
     bucket_bytes = measured["count"] * blocks * len(bands) * _BYTES_PER_BUCKET
-    probe_buckets = sized(_buckets(probes, "probe", bands, blocks), bucket_bytes)
+    probe_buckets, text_buckets = _buckets(probes, "probe", bands, blocks), _buckets(texts, "text", bands, blocks)
     # Each bit in which the bitmaps differ stands for a trigram that only one text has, and a pair may
     # have only so many of those. That rules out most false candidates, and no true one, before the shuffle.
     differing = " + ".join(f"bit_count(probe_bits_{word} ^ text_bits_{word})" for word in range(_BITMAP_WORDS))
     candidates = (
-        _buckets(texts, "text", bands, blocks)
-        .join(probe_buckets, "bucket")
+        selective_join(text_buckets, probe_buckets, "bucket", bucket_bytes)
         .where(F.expr(differing) <= F.ceil(F.expr("probe_size + text_size") * ((1 - threshold) / (1 + threshold))))
         .select("probe_key", "text_key")
         .distinct()

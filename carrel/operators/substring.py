@@ -11,11 +11,12 @@ number of candidates in proportion to the length of the texts, not to patterns t
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.joins import ROW_BYTES, lookup, sized, spread
+from carrel.operators.joins import ROW_BYTES, can_broadcast, lookup, selective_join, spread, union_all
 from carrel.scratch import write_measured
 
 # A pattern uses the longest of these gram widths that fits into one of its literal parts. A pattern
@@ -45,28 +46,43 @@ def substring_join(patterns: DataFrame, texts: DataFrame, on: Sequence[str] = ()
     of ``patterns`` must be distinct. Every text is expanded into its grams where it lies, so ``texts``
     should be spread over the cluster.
     """
+    row_bytes = f"octet_length(string(struct(*))) + {ROW_BYTES}"
     probes, measured = write_measured(
         _with_width(patterns),
-        widths=F.collect_set("_width"),
-        pattern_bytes=F.expr("coalesce(sum(octet_length(pattern)), 0)"),
-        row_bytes=F.expr(f"coalesce(sum(octet_length(string(struct(*))) + {ROW_BYTES}), 0)"),
+        **{f"width_{width}": F.expr(f"sum(IF(_width = {width}, {row_bytes}, 0))") for width in GRAM_WIDTHS},
     )
+    sizes = {width: measured[f"width_{width}"] for width in GRAM_WIDTHS if measured[f"width_{width}"]}
+    anchors = _anchors(probes, on, sum(sizes.values()))
+
+    def candidates(widths: Sequence[int]) -> DataFrame:
+        own = anchors.where(F.col("_width").isin(widths)).drop(*on, "_width")
+        return selective_join(_postings(texts, on, widths), own, "_gram", sum(sizes[width] for width in widths))
+
+    # Narrow anchors match so many grams that shuffling those would be costly, so they are the first
+    # to be broadcast. Wide anchors can be far more numerous, but let only a few grams through.
+    narrow = [width for width, total in zip(sizes, accumulate(sizes.values())) if can_broadcast(total)]
+    wide = [width for width in sizes if width not in narrow]
+    groups = [narrow, wide] if narrow and wide else [narrow + wide]
+
+    earlier_occurrence = "contains(substr(binary(text), 1, _at + _width - 2), substr(binary(text), _at, _width))"
+    is_first_occurrence = F.expr(f"_width = 0 OR NOT {earlier_occurrence}")
+    return (
+        union_all(map(candidates, groups))
+        .where(F.when(contains_pattern(F.col("text"), F.col("pattern")), is_first_occurrence))
+        .drop("_bytes", "_width", "_last", "_at", "_gram")
+    )
+
+
+def _anchors(probes: DataFrame, on: Sequence[str], probe_bytes: int) -> DataFrame:
+    """Each pattern with the ``_gram`` that it shares with the fewest others."""
     grams = _anchor_choices(spread(probes, "pattern"), on)
     shared = grams.groupBy("_gram").count().where("count > 1")
     # The key's leading bits break ties, so that a task that is run again picks the same anchors.
     rarity = "shiftleft(least(coalesce(count, 1), 1000000), 43) + shiftrightunsigned(_gram, 21)"
-    anchors = (
-        lookup(grams, shared, "_gram", max_bytes=measured["pattern_bytes"] // 2 * ROW_BYTES)
-        .groupBy(*patterns.columns)
-        .agg(F.expr(f"min_by(_gram, {rarity}) AS _gram"))
-    )
-
-    first_occurrence = "_width = 0 OR NOT contains(substr(_bytes, 1, _at + _width - 2), substr(_bytes, _at, _width))"
     return (
-        _postings(texts, on, sorted(measured["widths"]))
-        .join(sized(anchors.drop(*on), measured["row_bytes"]), "_gram")
-        .where(F.when(contains_pattern(F.col("text"), F.col("pattern")), F.expr(first_occurrence)))
-        .drop("_bytes", "_width", "_last", "_at", "_gram")
+        lookup(grams, shared, "_gram", max_bytes=probe_bytes // 2 * ROW_BYTES)
+        .groupBy(*probes.columns)
+        .agg(F.expr(f"min_by(_gram, {rarity}) AS _gram"))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carrel.catalog.titles import resolve_titles
 from carrel.functions.numbers import LARGEST_BIGINT, typed_integer
 from carrel.functions.times import http_date
-from carrel.operators.joins import ROW_BYTES, fan_out, narrowed, union_all
+from carrel.operators.joins import fan_out, likely_matches, union_all
 from carrel.operators.ordering import number_rows, running_sums, top_per_group, top_rows
 from carrel.scratch import materialize, write_measured
 
@@ -61,24 +61,23 @@ def latest_reviews_per_book(
 
     listed = reviews.selectExpr("*", f"nullif(book_id, '{_ALL_BOOKS}') AS list")
     sizes = listed.selectExpr(f"explode(array(list, '{_ALL_BOOKS}')) AS list").groupBy("list").count()
-    depths, measured = write_measured(
+    depths, deepest = write_measured(
         wanted.groupBy("list")
         .agg(F.expr("max(length) AS length"))
         .join(sizes, "list")
         .selectExpr("list", "least(length, count) AS depth"),
         overall=F.expr(f"coalesce(max(IF(list = '{_ALL_BOOKS}', depth, 0)), 0)"),
         of_one_book=F.expr(f"coalesce(max(IF(list = '{_ALL_BOOKS}', 0, depth)), 0)"),
-        bytes=F.expr(f"coalesce(sum(octet_length(list) + {ROW_BYTES}), 0)"),
     )
 
-    requested = narrowed(listed, depths.select("list"), measured["bytes"])
+    requested = likely_matches(listed, depths, "list")
     rankings = [top_per_group(requested, ["list"], newest_first(), MAX_LIMIT)]
-    if measured["of_one_book"] > MAX_LIMIT:
+    if deepest["of_one_book"] > MAX_LIMIT:
         long = listed.join(depths.where(f"depth > {MAX_LIMIT}"), "list")
         beyond_limit = f"position > {MAX_LIMIT} AND position <= depth"
         rankings.append(running_sums(long, ["list"], newest_first(), position=F.lit(1)).where(beyond_limit))
-    if measured["overall"]:
-        rankings.append(_newest(reviews, measured["overall"]).withColumn("list", F.lit(_ALL_BOOKS)))
+    if deepest["overall"]:
+        rankings.append(_newest(reviews, deepest["overall"]).withColumn("list", F.lit(_ALL_BOOKS)))
 
     slots = fan_out(wanted.join(depths, "list"), "request_id", F.expr("least(length, depth)"), "position")
     return (

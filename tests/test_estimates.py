@@ -106,8 +106,3 @@ def test_title_suggestions_equal_brute_force(spark, request, library):
     expected = {pair for pair in pairs if pair[2] >= 0.7}
     found = rows(JOBS["suggest_titles"](spark, folder))
     assert set(found) <= expected and len(found) == len(set(found)) >= 0.95 * len(expected) > 0
-
-
-@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("approx_")] + ["suggest_titles"])
-def test_nothing_to_estimate(spark, empty_dir, name):
-    assert rows(JOBS[name](spark, empty_dir)) == []

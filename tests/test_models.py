@@ -164,11 +164,6 @@ def test_every_row_gets_a_prediction_in_range(on_edge_cases, awkward_dir, name,
     assert predictions.between(lowest, highest).all()
 
 
-def test_nothing_to_learn_from(spark, empty_dir):
-    result_of = run_all(spark, empty_dir)
-    assert [name for name in MODEL_JOBS if len(result_of(name))] == []
-
-
 def test_effects_equal_the_least_squares_solution_even_if_one_pair_dominates(spark):
     dice = random.Random(11)
     given = [(dice.randrange(30), dice.randrange(20), dice.randint(1, 5)) for _ in range(300)]

@@ -94,6 +94,13 @@ def test_spans_meet_once_exactly_if_the_value_exceeds_the_bound(spark):
     assert sorted(met) == [(value, bound) for value in numbers for bound in numbers if value > bound]
 
 
+def test_likely_matches_keep_every_match_even_if_the_filter_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BLOOM_FILTER_WORDS", 100)
+    wanted = spark.range(0, 10_000, 10)
+    passed = rows(joins.likely_matches(spark.range(10_000), wanted.union(wanted), "id"))
+    assert set(rows(wanted)) < set(passed) and len(set(passed)) == len(passed) < 2_500
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -1,4 +1,4 @@
-"""No plan of any job, intermediate ones included, has a step that only works on small data."""
+"""Every job copes with empty tables, and none of its plans has a step that only works on small data."""
 
 import re
 
@@ -6,31 +6,51 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from carrel.jobs import JOBS
-from tests.helpers import started
+from carrel.plans.specifications import specified_jobs
+from tests.helpers import assert_as_specified, rows, started
 
 
-def physical_plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+def physical_plan(table):
+    return table._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.fixture(scope="module")
-def plans(spark, empty_dir):
-    """The plans of everything that the jobs checkpoint, write or return."""
+def empty_runs(spark, empty_dir):
+    """Each job's columns and rows, and the plans of everything that the jobs checkpoint, write or return."""
     seen = []
 
+    def run(name):
+        result = JOBS[name](spark, empty_dir)
+        seen.append(physical_plan(result))
+        return result.columns, rows(result)
+
     def recording(action):
-        def record(rows):
-            seen.append(physical_plan(rows))
-            return action(rows)
+        def record(table):
+            seen.append(physical_plan(table))
+            return action(table)
 
         return record
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint))
         patch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
-        results = started(lambda name: physical_plan(JOBS[name](spark, empty_dir)), JOBS)
-    assert len(seen) > len(JOBS)
-    return seen + [result.result() for result in results.values()]
+        results = started(run, JOBS)
+    assert len(seen) > 2 * len(JOBS)
+    return results, seen
+
+
+@pytest.fixture
+def plans(empty_runs):
+    return empty_runs[1]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables(name, empty_runs, empty_dir):
+    columns, actual = empty_runs[0][name].result()
+    if name in specified_jobs():
+        assert_as_specified(name, empty_dir, columns, actual)
+    else:
+        assert actual == []
 
 
 @pytest.mark.parametrize("step", ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow"])

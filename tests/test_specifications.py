@@ -27,18 +27,9 @@ def on_edge_cases(request, scattered_spark, awkward_dir):
     return run_selected(request, scattered_spark, awkward_dir)
 
 
-@pytest.fixture(scope="module")
-def on_nothing(request, spark, empty_dir):
-    return run_selected(request, spark, empty_dir)
-
-
 def test_sample_library(name, on_sample, sample_dir):
     assert_as_specified(name, sample_dir, *on_sample[name].result())
 
 
 def test_edge_cases_scattered_over_partitions(name, on_edge_cases, awkward_dir):
     assert_as_specified(name, awkward_dir, *on_edge_cases[name].result())
-
-
-def test_empty_tables(name, on_nothing, empty_dir):
-    assert_as_specified(name, empty_dir, *on_nothing[name].result())

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from carrel.operators import joins
 from carrel.operators.similarity import choose_bands, similar_texts
 from carrel.operators.substring import contains_pattern, substring_join
 from tests.helpers import bag, frame, rows, trigram_similarity
@@ -15,7 +16,9 @@ def contains(text, pattern):
     return re.search("".join({"%": ".*", "_": "."}.get(char, re.escape(char)) for char in pattern), text, re.DOTALL)
 
 
-def test_substring_join_equals_brute_force(spark, join_strategy):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 5000, -1], ids=["broadcast", "mixed", "shuffle"])
+def test_substring_join_equals_brute_force(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     dice = random.Random(2)
     texts = ["", "a" * 300] + ["".join(dice.choices("aaab é🌍%_\\.\n", k=dice.randrange(40))) for _ in range(150)]
     patterns = {"", "%", "_", "__%_", "_" * 301, "a" * 20, "zzz"}
