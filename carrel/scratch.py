@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from carrel.files import Folder
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -25,7 +30,22 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the checkpoint folder."""
-    return f"{checkpoint_folder(spark)}/carrel-{uuid.uuid4().hex}"
+    return f"{_temporary_folder.get() or checkpoint_folder(spark)}/carrel-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Put the block's scratch tables into a new folder, and remove that folder when the block ends.
+
+    Yields ``keep``, which works like ``write_scratch`` for a result that is needed after the block.
+    """
+    folder, kept = scratch_path(spark), scratch_path(spark)
+    outer = _temporary_folder.set(folder)
+    try:
+        yield lambda rows: _write(rows, f"{kept}/{uuid.uuid4().hex}")
+    finally:
+        _temporary_folder.reset(outer)
+        Folder(spark, folder).remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
