@@ -11,38 +11,55 @@ All tiers work on distinct folded titles, on both sides, so repeated titles cost
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.functions.numbers import unsigned_number
 from carrel.functions.text import fold, non_blank, normalize
-from carrel.operators.joins import lookup, spread, union_all
+from carrel.operators.joins import lookup, union_all
+from carrel.operators.ordering import with_sort_key
 from carrel.operators.substring import substring_join
+from carrel.scratch import write_scratch
 
 GIVEN_ID, EXACT, PARTIAL, NORMALIZED = range(4)
 
-# What decides between the matches of one tier.
-_PLACE_IN_TIER = f"IF(tier = {PARTIAL}, text, ''), book_id"
 
+class Shelf(NamedTuple):
+    """Each distinct ``folded`` title with its lowest ``book_id``, its ``copies`` and its ``place`` in title order."""
 
-def resolve_titles(requests: DataFrame, books: DataFrame) -> DataFrame:
+    titles: DataFrame
+
+
+def shelve(books: DataFrame | Shelf) -> Shelf:
+    """Prepare the books for matching. Whoever resolves many batches against the same books does so once."""
+    if isinstance(books, Shelf):
+        return books
+    titles = books.groupBy(fold("title").alias("folded"))
+    titles = titles.agg(F.expr("min(book_id) AS book_id"), F.expr("count(*) AS copies"))
+    return Shelf(with_sort_key(titles, ["folded"], "place"))
+
+
+def resolve_titles(requests: DataFrame, books: DataFrame | Shelf) -> DataFrame:
     """Find the book that each request means, from its typed ``book_id`` or else its typed ``title``.
 
     ``book_id`` becomes the stripped id, unchecked, or the id of the matching book as text; ``match_tier``
-    tells which. Both are null if nothing matches. ``title`` is stripped, and null if blank.
+    tells which. Both are null if nothing matches. ``title`` is stripped, and null if blank. Each tier
+    sees only the titles that the tiers before it left unmatched.
     """
     typed = requests.withColumns({"book_id": non_blank("book_id"), "title": non_blank("title")})
     by_title = "book_id IS NULL AND title IS NOT NULL"
     searching = typed.where(by_title).drop("book_id").withColumn("folded", fold("title"))
 
-    tier = f"IF(tier = {PARTIAL} AND text = folded, {EXACT}, tier)"
-    picks = (
-        # An equal title also contains the typed one, so one pass over the catalog serves all three tiers.
-        _substring_matches(searching.select("folded").distinct(), books, (PARTIAL, NORMALIZED))
-        .groupBy("folded")
-        .agg(F.expr(f"min(struct({tier} AS tier, {_PLACE_IN_TIER})) AS best"))
-        .selectExpr("folded", "string(best.book_id) AS book_id", "best.tier AS match_tier")
+    shelf = shelve(books)
+    equal = shelf.titles.selectExpr("folded", f"{EXACT} AS tier", "book_id")
+    exact = write_scratch(searching.select("folded").distinct().join(equal, "folded", "left"))
+    unmatched = exact.where("tier IS NULL").select("folded")
+    partial = write_scratch(_matches_of_tier(unmatched, shelf, PARTIAL))
+    normalized = _matches_of_tier(unmatched.join(partial, "folded", "left_anti"), shelf, NORMALIZED)
+    picks = union_all([exact.where("tier IS NOT NULL"), partial, normalized]).selectExpr(
+        "folded", "string(book_id) AS book_id", "tier AS match_tier"
     )
 
     given = typed.where(f"NOT ({by_title})").selectExpr("*", f"IF(book_id IS NULL, NULL, {GIVEN_ID}) AS match_tier")
@@ -73,39 +90,25 @@ def title_match_candidates(
 ) -> DataFrame:
     """For each distinct typed title and each tier on its own: how many books match, and which it would pick."""
     typed = requests.select(non_blank("title").alias("title")).dropna().distinct().withColumn("folded", fold("title"))
-    matches = []
-    if EXACT in tiers:
-        matches.append(_shelf(books).selectExpr("folded", f"{EXACT} AS tier", "copies AS candidates", "book_id"))
-    if loose_tiers := [tier for tier in tiers if tier != EXACT]:
-        matches.append(
-            _substring_matches(typed.select("folded").distinct(), books, loose_tiers)
-            .groupBy("folded", "tier")
-            .agg(F.expr("sum(copies) AS candidates"), F.expr(f"min(struct({_PLACE_IN_TIER})).book_id AS book_id"))
-        )
+    shelf, folded = shelve(books), typed.select("folded").distinct()
     return (
         typed.withColumn("tier", F.explode(F.lit(list(tiers))))
-        .join(union_all(matches), ["folded", "tier"], "left")
+        .join(union_all(_matches_of_tier(folded, shelf, tier) for tier in tiers), ["folded", "tier"], "left")
         .selectExpr("title", "tier", "coalesce(candidates, 0) AS candidates", "book_id")
     )
 
 
-def _shelf(books: DataFrame) -> DataFrame:
-    """Each distinct ``folded`` title with its lowest ``book_id`` and its number of ``copies``."""
-    titles = books.groupBy(fold("title").alias("folded"))
-    return titles.agg(F.expr("min(book_id) AS book_id"), F.expr("count(*) AS copies"))
-
-
-def _compared_forms(tiers: Sequence[int], name: str) -> Column:
-    """A generator of each ``tier`` and the form of the ``folded`` title that it compares."""
-    forms = {PARTIAL: F.col("folded"), NORMALIZED: normalize("folded")}
-    return F.inline(F.array(*(F.struct(F.lit(tier).alias("tier"), forms[tier].alias(name)) for tier in tiers)))
-
-
-def _substring_matches(typed: DataFrame, books: DataFrame, tiers: Sequence[int]) -> DataFrame:
-    """One row per distinct ``folded`` title, substring ``tier`` and shelf entry whose ``text`` matches in it."""
-    patterns = typed.select("folded", _compared_forms(tiers, "pattern")).where("pattern != ''")
-    texts = spread(_shelf(books), "book_id").select("book_id", "copies", _compared_forms(tiers, "text"))
-    return substring_join(patterns, texts, on=["tier"])
+def _matches_of_tier(typed: DataFrame, shelf: Shelf, tier: int) -> DataFrame:
+    """Each distinct ``folded`` title that the ``tier`` matches, with its ``candidates`` and the picked ``book_id``."""
+    if tier == EXACT:
+        matches = typed.join(shelf.titles, "folded")
+    else:
+        compared = F.col("folded") if tier == PARTIAL else normalize("folded")
+        patterns = typed.select("folded", compared.alias("pattern")).where("pattern != ''")
+        matches = substring_join(patterns, shelf.titles.withColumn("text", compared).drop("folded"))
+    pick = "min_by(book_id, place)" if tier == PARTIAL else "min(book_id)"
+    found = matches.groupBy("folded").agg(F.expr("sum(copies) AS candidates"), F.expr(f"{pick} AS book_id"))
+    return found.withColumn("tier", F.lit(tier))
 
 
 def attach_titles(rows: DataFrame, books: DataFrame) -> DataFrame:
