@@ -1,9 +1,15 @@
 """Strict parsing of a column of JSON texts."""
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.joins import spread_few_files
+from carrel.scratch import materialize
+from carrel.session import DUPLICATE_JSON_KEYS
+
+_changing_settings = threading.Lock()
 
 
 def with_document(rows: DataFrame, key: str, body: str) -> DataFrame:
@@ -12,9 +18,21 @@ def with_document(rows: DataFrame, key: str, body: str) -> DataFrame:
     Parsing is heavy, so a small input is first spread over the cluster by its ``key``.
 
     A member that is named twice has its last value, as in most JSON readers. Spark offers that
-    only as a session setting, so this function turns ``spark.sql.variant.allowDuplicateKeys`` on.
+    only as a session setting, which ``build_session`` turns on. In a session that has it off, it is on
+    just while the rows are parsed into a checkpoint.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    settings = rows.sparkSession.conf
+    with _changing_settings:
+        if settings.get(DUPLICATE_JSON_KEYS) == "true":
+            return _parsed(rows, key, body)
+        settings.set(DUPLICATE_JSON_KEYS, "true")
+        try:
+            return materialize(_parsed(rows, key, body))
+        finally:
+            settings.set(DUPLICATE_JSON_KEYS, "false")
+
+
+def _parsed(rows: DataFrame, key: str, body: str) -> DataFrame:
     # Spark's parser ignores whatever follows the first value. So the body is parsed as the first item
     # of a list whose second item must be the body's own hash, which trailing text cannot imitate.
     # The explode keeps Catalyst from copying the parse into every expression that uses it.

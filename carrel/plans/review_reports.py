@@ -14,7 +14,8 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_reviews(spark: SparkSession, data_dir: str, limit: int = listing.DEFAULT_LIMIT) -> DataFrame:
     """Show the newest reviews, whichever book they are about."""
     newest = listing.latest_reviews(_reviews(spark, data_dir), limit)
-    return newest.select("review_id", "position", "book_id", "reviewer", "text", "rating", "created_at")
+    shown = ("book_id", "reviewer", "text", "rating", "created_at")
+    return newest.selectExpr("review_id", "int(position) AS position", *shown)
 
 
 def latest_reviews_per_book(spark: SparkSession, data_dir: str, on_unresolved: str = "none") -> DataFrame:

@@ -1,5 +1,6 @@
 """Newest-first lists of reviews, and the form in which clients receive a review."""
 
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -32,9 +33,37 @@ def latest_reviews(reviews: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
 
 
 def _newest(reviews: DataFrame, length: int) -> DataFrame:
+    """``position`` is a bigint for every length. A long list sorts only the days that it reaches back to."""
     if length <= MAX_LIMIT:
-        return top_rows(reviews, newest_first(), length)
-    return number_rows(reviews, newest_first(), "position").where(f"position <= {length}")
+        return top_rows(reviews, newest_first(), length).withColumn("position", F.col("position").cast("bigint"))
+    wanted = reviews.select("created_at", F.lit(_ALL_BOOKS).alias("list"), F.lit(length).alias("depth"))
+    (since,) = _first_days(wanted).agg(F.min("since")).first()
+    return number_rows(_written_since(reviews, since), newest_first(), "position").where(f"position <= {length}")
+
+
+def _deep_lists(listed: DataFrame, depths: DataFrame) -> DataFrame:
+    """The reviews of each ``list`` down to its ``depth``, with their ``position``. Older days are not sorted."""
+    first_days, measured = write_measured(
+        _first_days(listed.select("list", "created_at").join(depths, "list")), since=F.min("since").cast("string")
+    )
+    recent = _written_since(listed, measured["since"]).join(first_days, "list").where("date(created_at) >= since")
+    return running_sums(recent, ["list"], newest_first(), position=F.lit(1)).where("position <= depth")
+
+
+def _first_days(reviews: DataFrame) -> DataFrame:
+    """For each ``list``, the day ``since`` which it has ``depth`` reviews. Only its daily counts meet in one task."""
+    on_later_days = "sum(count) OVER (PARTITION BY list ORDER BY day DESC) - count"
+    return (
+        reviews.groupBy("list", "depth", F.expr("date(created_at) AS day"))
+        .count()
+        .withColumn("needed", F.expr(f"{on_later_days} < depth"))
+        .groupBy("list", "depth")
+        .agg(F.expr("min(day) FILTER (WHERE needed) AS since"))
+    )
+
+
+def _written_since(reviews: DataFrame, day: date | str | None) -> DataFrame:
+    return reviews.where(F.col("created_at") >= F.lit(day).cast("timestamp_ntz"))
 
 
 def latest_reviews_per_book(
@@ -47,6 +76,12 @@ def latest_reviews_per_book(
 
     A request that leads to no book gets no reviews, or with ``on_unresolved="all"`` the newest over
     all books. One whose limit is no integer gets none.
+    """
+    return review_lists(reviews, resolve_titles(requests, books), on_unresolved).drop("requested_book")
+
+
+def review_lists(reviews: DataFrame, requests: DataFrame, on_unresolved: Literal["none", "all"]) -> DataFrame:
+    """``latest_reviews_per_book`` for requests whose titles are already resolved. Adds the ``requested_book``.
 
     Each list is ranked once, as deep as its longest request needs. Every request is then expanded
     into the positions that it wants and looks each one up, so the work is that of the output and
@@ -56,7 +91,7 @@ def latest_reviews_per_book(
         raise ValueError(f"on_unresolved must be 'none' or 'all', not {on_unresolved!r}")
     length = F.expr(f"IF(asked = 0, {LARGEST_BIGINT}, abs(least(asked, {MAX_LIMIT})))")
     readable = requests.withColumn("asked", typed_integer("row_limit", DEFAULT_LIMIT)).where("asked IS NOT NULL")
-    resolved = resolve_titles(readable, books).select("request_id", F.expr("book_id AS list"), length.alias("length"))
+    resolved = readable.select("request_id", F.expr("book_id AS list"), length.alias("length"))
     wanted = materialize(resolved.fillna({"list": _ALL_BOOKS}) if on_unresolved == "all" else resolved.dropna())
 
     listed = reviews.selectExpr("*", f"nullif(book_id, '{_ALL_BOOKS}') AS list")
@@ -73,9 +108,7 @@ def latest_reviews_per_book(
     requested = likely_matches(listed, depths, "list")
     rankings = [top_per_group(requested, ["list"], newest_first(), MAX_LIMIT)]
     if deepest["of_one_book"] > MAX_LIMIT:
-        long = listed.join(depths.where(f"depth > {MAX_LIMIT}"), "list")
-        beyond_limit = f"position > {MAX_LIMIT} AND position <= depth"
-        rankings.append(running_sums(long, ["list"], newest_first(), position=F.lit(1)).where(beyond_limit))
+        rankings.append(_deep_lists(listed, depths.where(f"depth > {MAX_LIMIT}")).where(f"position > {MAX_LIMIT}"))
     if deepest["overall"]:
         rankings.append(_newest(reviews, deepest["overall"]).withColumn("list", F.lit(_ALL_BOOKS)))
 
@@ -83,7 +116,7 @@ def latest_reviews_per_book(
     return (
         slots.select("request_id", "list", "position")
         .join(union_all(rankings), ["list", "position"], "left")
-        .select("request_id", "position", *reviews.columns)
+        .selectExpr("request_id", "position", *reviews.columns, f"nullif(list, '{_ALL_BOOKS}') AS requested_book")
     )
 
 

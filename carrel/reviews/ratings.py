@@ -43,7 +43,12 @@ def average_rating(reviews: DataFrame, requests: DataFrame, books: DataFrame) ->
 
     A book without reviews has count 0 and no average. A request that leads to no book gets an error.
     """
-    return lookup(resolve_titles(requests, books), book_ratings(reviews), "book_id").select(
+    return ratings_of_books(reviews, resolve_titles(requests, books))
+
+
+def ratings_of_books(reviews: DataFrame, resolved: DataFrame) -> DataFrame:
+    """``average_rating`` for requests whose titles are already resolved."""
+    return lookup(resolved, book_ratings(reviews), "book_id").select(
         "request_id",
         "book_id",
         _shown_rating(),

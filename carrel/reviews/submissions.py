@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.catalog.titles import resolve_titles
+from carrel.catalog.titles import Shelf, resolve_titles
 from carrel.functions import json_values
 from carrel.functions.numbers import LARGEST_BIGINT, saturated_integer
 from carrel.functions.text import strip
@@ -27,7 +27,7 @@ _SECOND = "bigint(CAST(received_at - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS INTE
 _NEW_REVIEW_ID = f"format_string('%08x%016x', {_SECOND}, request_id)"
 
 
-def ingest_reviews(requests: DataFrame, books: DataFrame) -> DataFrame:
+def ingest_reviews(requests: DataFrame, books: DataFrame | Shelf) -> DataFrame:
     """One row per request to add a review: ``request_id`` and either the new review or an ``error``.
 
     A review names its book by ``book_id``, which is not checked, or by a ``book_title`` that must
@@ -59,7 +59,12 @@ def _read_submissions(additions: DataFrame) -> DataFrame:
     book_id, title, reviewer, text, rating = (
         F.col(f"member.{name}") for name in ("book_id", "book_title", "reviewer", "text", "rating")
     )
-    numeric_id = F.nullifzero(json_values.as_whole_number(book_id, "decimal(38, 0)")).cast("string")
+    # A number of more than 38 digits is parsed as a double, so its digits are taken from the body itself.
+    as_written = F.expr(r"nullif(regexp_extract(from_json(body, 'book_id string').book_id, r'^-?[1-9]\d*$', 0), '')")
+    numeric_id = F.coalesce(
+        F.nullifzero(json_values.as_whole_number(book_id, "decimal(38, 0)")).cast("string"),
+        F.when(json_values.is_number(book_id), as_written),
+    )
     textual = F.array(F.when(F.isnull(numeric_id), book_id), title, reviewer, text)
     no_object = ~json_values.is_empty(F.expr("IF(member IS NULL, document, NULL)"))
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+DUPLICATE_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 # No result depends on these settings; they only make the jobs faster and tidier.
 RECOMMENDED_SETTINGS = {
@@ -15,6 +16,7 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    DUPLICATE_JSON_KEYS: "true",
     # Streams keep late rows, so their state only grows. RocksDB holds it on disk instead of in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,8 +6,10 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from carrel.operators.documents import with_document
 from carrel.plans import review_store
 from carrel.reviews import listing, ratings, submissions
+from carrel.session import DUPLICATE_JSON_KEYS
 from tests.helpers import frame, rows, stored_tables, write_tables
 
 NOON = datetime(2024, 1, 15, 12)
@@ -48,6 +50,24 @@ def test_the_ranking_uses_the_unrounded_mean_and_shows_the_rounded_one(spark):
 def test_list_limits(spark, limit, length):
     newest = listing.latest_reviews(frame(spark, "reviews", reviews_with(book=[3] * 300)), limit)
     assert rows(newest, "position", "review_id") == [(n, f"{300 - n:024x}") for n in range(1, length + 1)]
+    assert dict(newest.dtypes)["position"] == "bigint"
+
+
+def test_a_numeric_book_id_of_any_length_becomes_text(spark):
+    typed = [7, 10**38 + 1, -(10**400) - 1, 1.5]
+    requests = frame(spark, "review_requests", [addition(key, book_id=book) for key, book in enumerate(typed)])
+    judged = submissions.ingest_reviews(requests, frame(spark, "books", [])).orderBy("request_id")
+    assert rows(judged, "book_id", "error") == [
+        *((str(book), None) for book in typed[:3]), (None, submissions.BAD_TYPE)
+    ]
+
+
+def test_parsing_leaves_the_session_as_it_was(spark):
+    session = spark.newSession()
+    session.conf.set(DUPLICATE_JSON_KEYS, "false")
+    parsed = with_document(frame(session, "key int, body string", [(1, '{"a": 1, "a": 2}')]), "key", "body")
+    assert rows(parsed.selectExpr("string(document)")) == [('{"a":2}',)]
+    assert session.conf.get(DUPLICATE_JSON_KEYS) == "false"
 
 
 def test_a_refresh_writes_the_merged_store_and_sets_refusals_aside(spark, tmp_path):
