@@ -16,6 +16,9 @@ ROW_BYTES = 32
 
 BLOOM_FILTER_WORDS = BROADCAST_BYTES // ROW_BYTES
 
+# ``matching`` hands at most this many keys to the reader of a table.
+PUSHED_KEYS = 1000
+
 # ``fan_out`` produces at most this many rows of one input row in one place.
 FAN_OUT_BLOCK = 4096
 
@@ -43,6 +46,21 @@ def lookup(
     return rows.join(reshuffled(summary, *([on] if isinstance(on, str) else on)), on, how)
 
 
+def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that match a row of ``keys``, whose first column is an integer or a text.
+
+    If that column has few values, they also go to the reader, which then skips the pages that hold none.
+    """
+    first = keys.columns[0]
+    values = [value for (value,) in keys.select(first).dropna().distinct().take(PUSHED_KEYS + 1)]
+    if len(values) <= PUSHED_KEYS:
+        literals = (f"{value}L" if isinstance(value, int) else f"string(X'{value.encode().hex()}')" for value in values)
+        table = table.where(f"{first} IN ({', '.join(literals)})" if values else "false")
+        if len(keys.columns) == 1:
+            return table
+    return lookup(table, keys.distinct(), keys.columns, "left_semi")
+
+
 def reshuffled(rows: DataFrame, *keys: str) -> DataFrame:
     """The rows in a partitioning that no join or aggregation can reuse.
 

@@ -18,26 +18,33 @@ from pyspark.sql.types import StructType
 
 from carrel.concurrency import concurrently
 from carrel.files import Folder
-from carrel.operators.joins import lookup
+from carrel.operators.joins import matching
 from carrel.scratch import scratch_path
 
-# An upserted table is rewritten as one part when it has this many, which bounds the cost of reading it.
-MAX_UPSERT_PARTS = 16
+# This many parts of one generation are merged into one of the next. So both a table's number of parts and
+# the number of times that a row is rewritten grow only with the logarithm of the number of commits.
+MERGE_PARTS = 6
+
+# Parquet skips pages by their least and greatest key, so this is about what one key costs in one part.
+PAGE_ROWS = 2000
 
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false", "mode": "FAILFAST"}}
+_REMOVED = "_removed"
 
 
 class Upsert(NamedTuple):
-    """Rows that take the place of all stored rows with the same ``key``."""
+    """Rows that take the place of all stored rows with the same ``key``, and keys whose rows are ``removed``."""
 
     rows: DataFrame
     key: Sequence[str]
+    removed: DataFrame | None = None
 
 
 class _TableChange(NamedTuple):
     kept_parts: list[str]
     new_parts: list[DataFrame]
     key: Sequence[str] = ()
+    generations: Sequence[int] = ()
 
 
 class TableStore:
@@ -58,7 +65,7 @@ class TableStore:
         self.spark = spark
         self._file_format = file_format
         self.root = root or scratch_path(spark)
-        self._initial = dict(initial or {})
+        self.initial = dict(initial or {})
         self._commits = Folder(spark, f"{self.root}/_commits")
         self.version = self._latest_version()
         state = self._state_at(self.version) if self.version else {}
@@ -80,18 +87,19 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """The table as of this version. Later commits do not change the returned DataFrame."""
         if self.holds(name):
-            return self._current_rows(name)
-        if name in self._initial:
-            return self._initial[name]
+            return self.read_matching(name, None)
+        if name in self.initial:
+            return self.initial[name]
         raise KeyError(f"{self.root} holds no table {name!r}")
 
     def read_all(self, *names: str) -> dict[str, DataFrame]:
         """The named tables by name, all as of this version."""
         return {name: self.read(name) for name in names}
 
-    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
+    def read_matching(self, name: str, keys: DataFrame | None) -> DataFrame:
         """The rows of a committed table that match a row of ``keys``: for an upserted table, columns of its key."""
-        return self._current_rows(name, keys)
+        rows = self._newest_rows(name, self.folders(name), keys)
+        return rows.where(F.isnull(_REMOVED)).drop(_REMOVED) if _REMOVED in rows.columns else rows
 
     def read_written(self, name: str, version: int) -> DataFrame:
         """The rows that one commit appended to the table, whatever has become of them since."""
@@ -130,15 +138,17 @@ class TableStore:
         tables, writes = dict(self._tables), []
         for name, change in changes.items():
             file_format = self._tables[name]["format"] if change.kept_parts else self._file_format
-            parts = {f"{self.version + 1:010d}-{uuid.uuid4().hex}": rows for rows in change.new_parts}
+            parts = {f"{self.version + 1:010d}-{n}{uuid.uuid4().hex}": rows for n, rows in enumerate(change.new_parts)}
             for part, rows in parts.items():
                 writer = rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format])
+                writer.option("parquet.page.row.count.limit", PAGE_ROWS)
                 writes.append(partial(writer.save, f"{self.root}/{name}/{part}"))
             tables[name] = {
                 "format": file_format,
                 "schema": change.new_parts[0].schema.toNullable().jsonValue(),
                 "parts": [*change.kept_parts, *parts],
                 "key": list(change.key),
+                "generations": list(change.generations),
             }
         concurrently(self.spark, *writes)
         self._publish(tables, {**self.marks, **(marks or {})})
@@ -148,14 +158,14 @@ class TableStore:
         reader = self.spark.read.format(table["format"]).options(**_FORMAT_OPTIONS[table["format"]])
         return reader.schema(StructType.fromJson(table["schema"])).load(folders)
 
-    def _current_rows(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+    def _newest_rows(self, name: str, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
         """Of an upserted table, only each key's newest part counts. Part names start with their version."""
-        table, rows = self._tables[name], self._load(name, self.folders(name))
-        columns, layered = rows.columns, bool(table["key"]) and len(table["parts"]) > 1
+        table, rows = self._tables[name], self._load(name, folders)
+        columns, layered = rows.columns, bool(table["key"]) and len(folders) > 1
         if layered:
             rows = rows.withColumn("_part", F.expr("split_part(_metadata.file_path, '/', -2)"))
         if keys is not None:
-            rows = lookup(rows, keys.distinct(), keys.columns, "left_semi")
+            rows = matching(rows, keys)
         if layered:
             newest_first = Window.partitionBy(*table["key"]).orderBy(F.desc("_part"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
@@ -166,18 +176,35 @@ class TableStore:
 
     def _appending(self, name: str, rows: DataFrame) -> _TableChange:
         if self.holds(name):
-            table = self._tables[name]
-            return _TableChange(table["parts"], [_fitted(rows, StructType.fromJson(table["schema"]))], table["key"])
-        if name in self._initial:
-            return _TableChange([], [self._initial[name], _fitted(rows, self._initial[name].schema)])
-        return _TableChange([], [rows])
+            return self._stacking(name, _fitted(rows, StructType.fromJson(self._tables[name]["schema"])))
+        if name in self.initial:
+            return _TableChange([], [self.initial[name], _fitted(rows, self.initial[name].schema)])
+        return _TableChange([], [rows], generations=[0])
 
     def _upserting(self, name: str, change: Upsert) -> _TableChange:
-        parts = self._tables[name]["parts"] if self.holds(name) else []
-        if len(parts) >= MAX_UPSERT_PARTS or (not parts and name in self._initial):
-            untouched = self.read(name).join(change.rows, list(change.key), "left_anti")
-            return _TableChange([], [change.rows.unionByName(untouched)], change.key)
-        return _TableChange(parts, [change.rows], change.key)
+        rows, key = change.rows, list(change.key)
+        if change.removed is not None:
+            gone = change.removed.join(rows, key, "left_anti").select(*key, F.lit(True).alias(_REMOVED))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        if self.holds(name):
+            return self._stacking(name, rows.sortWithinPartitions(*key), key)
+        if name in self.initial:
+            rows = rows.unionByName(self.initial[name].join(rows, key, "left_anti"), allowMissingColumns=True)
+        return _TableChange([], [rows.sortWithinPartitions(*key)], key, [0])
+
+    def _stacking(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> _TableChange:
+        """Add a part, after merging the newest ones if they fill a generation. A table's base has no generation."""
+        table = self._tables[name]
+        key, generations = key or table["key"], table.get("generations", [])
+        older, newest = generations[:-MERGE_PARTS], generations[-MERGE_PARTS:]
+        if len(newest) < MERGE_PARTS or newest[0] != newest[-1]:
+            return _TableChange(table["parts"], [rows], key, [*generations, 0])
+        generation = newest[0] + 1
+        while older[1 - MERGE_PARTS :] == [generation] * (MERGE_PARTS - 1):
+            older, generation = older[: 1 - MERGE_PARTS], generation + 1
+        kept = len(older) - len(generations)
+        merged = self._newest_rows(name, self.folders(name)[kept:]).orderBy(*key or rows.columns[:1])
+        return _TableChange(table["parts"][:kept], [merged, rows], key, [*older, generation, 0])
 
     def _publish(self, tables: dict[str, dict[str, Any]], marks: dict[str, Any]) -> None:
         draft = f"draft-{uuid.uuid4().hex}"

@@ -5,17 +5,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrel.functions.numbers import LARGEST_BIGINT
 from carrel.lending import desk
 from carrel.lending.reports import fines_with_student
 from carrel.lending.rules import OPEN, UNPAID
-from carrel.operators.joins import reshuffled, union_all
+from carrel.operators.joins import matching, union_all
 from carrel.operators.verdicts import STANDING
 from carrel.plans.dates import TODAY
-from carrel.scratch import materialize
+from carrel.scratch import materialize, write_measured
+from carrel.sources.schemas import key_of
 from carrel.sources.store import TableStore, Upsert
 from carrel.sources.tables import scan_tables, stream_table
 from carrel.streaming.runner import drain
 
+_VERDICTS = "book_id bigint, accepted bigint, refused bigint, holder_seq bigint, holder_student_id bigint"
+
 
 def stream_checkout_guard(
     spark: SparkSession,
@@ -26,33 +30,66 @@ def stream_checkout_guard(
 ) -> DataFrame:
     """Keep, per book, how many checkouts are accepted and refused, and who holds the book.
 
-    ``seq`` decides and not arrival, so a late request can take a book from its holder. The valid
-    requests are therefore kept, and the books that a micro-batch touches are judged again.
+    ``seq`` decides and not arrival, so a late request can take a book from its holder. A micro-batch reads
+    only the rows that it names. It looks at a book's earlier requests only if it gives the book a new
+    holder, and then only at those that come after that holder.
     """
     tables = scan_tables(spark, data_dir, "students", "books", "librarians", "loans")
     store, table, ledger = TableStore(spark, output_dir), "book_verdicts", "valid_checkouts"
 
     def judge_books(batch: DataFrame, _: int) -> None:
-        screened = desk.screen_checkouts(store.unseen(batch, "seq", ledger), tables, today).where(STANDING)
-        arrived = checkouts = materialize(screened.select("seq", "book_id", "student_id", "returned_on"))
-        if store.holds(ledger):
-            checkouts = arrived.unionByName(store.read_matching(ledger, arrived.select("book_id")))
-        holds_book = f"{desk.IS_APPLIED} AND {OPEN}"
-        verdicts = (
-            reshuffled(desk.admit_checkouts(checkouts, tables["loans"]), "seq")
-            .groupBy("book_id")
-            .agg(
-                F.expr(f"count_if({desk.IS_APPLIED}) AS accepted"),
-                F.expr(f"count_if(NOT {desk.IS_APPLIED}) AS refused"),
-                F.expr(f"min(seq) FILTER (WHERE {holds_book}) AS holder_seq"),
-                F.expr(f"min(student_id) FILTER (WHERE {holds_book}) AS holder_student_id"),
+        new = materialize(desk.of_kind(store.unseen(batch, "seq", ledger), "checkout"))
+        parents = {name: matching(tables[name], new.select(key_of(name))) for name in tables.keys() - {"loans"}}
+        valid = desk.screen_checkouts(new, parents, today).where(STANDING)
+        lent = matching(tables["loans"].where(OPEN), new.select("book_id"))
+        arrived = materialize(desk.refuse_lent_books(valid, lent))
+        if store.holds(table):
+            verdicts = _book_verdicts(
+                arrived, store.read_matching(table, arrived.select("book_id")), store.read(ledger)
             )
-        )
-        store.commit(append={ledger: arrived}, upsert={table: Upsert(verdicts, ["book_id"])})
+        else:
+            verdicts = _book_verdicts(arrived, spark.createDataFrame([], _VERDICTS), arrived.limit(0))
+        store.commit(append={ledger: arrived.select("seq", "book_id")}, upsert={table: Upsert(verdicts, ["book_id"])})
 
     return drain(stream_table(spark, data_dir, "desk_requests", files_per_batch), store, table, judge_books)
 
 
+def _book_verdicts(arrived: DataFrame, before: DataFrame, earlier_requests: DataFrame) -> DataFrame:
+    """The verdicts of the books that checkouts ``arrived`` for. A book accepts them up to the first that stays open."""
+    claims = arrived.where(f"{STANDING} AND {OPEN}").selectExpr("book_id", "seq AS claim", "student_id AS claimant")
+    held = before.selectExpr("*", "holder_seq AS claim", "holder_student_id AS claimant")
+    books, measured = write_measured(
+        union_all([arrived.select("book_id"), claims, held])
+        .groupBy("book_id")
+        .agg(
+            F.expr("coalesce(sum(accepted), 0) AS accepted_before"),
+            F.expr("coalesce(sum(accepted + refused), 0) AS judged_before"),
+            F.expr(f"coalesce(min(holder_seq), {LARGEST_BIGINT}) AS former_seq"),
+            F.expr("min(claim) AS holder_seq"),
+            F.expr("min_by(claimant, claim) AS holder_student_id"),
+        ),
+        first_change=F.expr(f"coalesce(min(IF(holder_seq < former_seq, holder_seq, NULL)), {LARGEST_BIGINT})"),
+    )
+    overtaken = (
+        earlier_requests.where(F.col("seq") > measured["first_change"])
+        .join(books, "book_id")
+        .where("seq > holder_seq AND seq <= former_seq")
+        .selectExpr("seq", "book_id", "0 AS judged", "-1 AS accepted")
+    )
+    is_accepted = f"{STANDING} AND seq <= coalesce(holder_seq, seq)"
+    judged = arrived.join(books, "book_id").selectExpr(
+        "seq", "book_id", "1 AS judged", f"int({is_accepted}) AS accepted"
+    )
+    changes = judged.unionByName(overtaken).groupBy("book_id").sum("judged", "accepted")
+    return books.join(changes.toDF("book_id", "judged", "gained"), "book_id").selectExpr(
+        "book_id",
+        "accepted_before + gained AS accepted",
+        "judged_before + judged - accepted AS refused",
+        "holder_seq",
+        "holder_student_id",
+    )
+
+
 def stream_unpaid_balances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -69,11 +106,14 @@ def stream_unpaid_balances(
         owed = fines_with_student(tables["fines"].where(UNPAID), tables["loans"])
         owed = materialize(owed.join(tables["students"], "student_id").select("fine_id", "student_id", "amount"))
         opening = owed.selectExpr("student_id", "0 AS fines_paid", "0 AS amount_paid", "amount AS total_unpaid")
-        store.commit(replace={debts: owed}, upsert={table: balances(opening)})
+        store.commit(replace={debts: owed.orderBy("fine_id")}, upsert={table: balances(opening)})
 
     def settle(batch: DataFrame, _: int) -> None:
-        named = store.unseen(desk.of_kind(batch, "pay").select("fine_id").distinct(), "fine_id", ledger)
-        settled = materialize(store.read_matching(debts, named))
+        named = desk.of_kind(batch, "pay").select("fine_id")
+        settled = store.read_matching(debts, named)
+        if store.holds(ledger):
+            settled = settled.join(store.read_matching(ledger, named), "fine_id", "left_anti")
+        settled = materialize(settled)
         payments = settled.selectExpr(
             "student_id", "1 AS fines_paid", "amount AS amount_paid", "-amount AS total_unpaid"
         )

@@ -7,6 +7,7 @@ from carrel.functions.numbers import round_hundredths
 from carrel.operators.intervals import merge_intervals
 from carrel.operators.ordering import top_per_group
 from carrel.reviews.listing import DEFAULT_LIMIT, newest_first
+from carrel.scratch import materialize, write_measured
 from carrel.sources.store import TableStore, Upsert
 from carrel.sources.tables import stream_table
 from carrel.streaming.runner import drain
@@ -62,10 +63,10 @@ def stream_reviewer_sessions(
     """Group each person's reviews into sittings with pauses of 30 minutes at most, to spot rapid-fire posting.
 
     Spark's session windows need a watermark, and so would drop late reviews. Here the reviews of a
-    micro-batch are summed per half hour and merged with that person's stored sessions instead.
+    micro-batch are summed per half hour and merged with that person's stored sessions around their time instead.
     """
     store, table = TableStore(spark, output_dir), "reviewer_sessions"
-    mark = f"last batch of {table}"
+    mark, key = f"last batch of {table}", ["reviewer", "first_at", "last_at"]
 
     def merge_sessions(batch: DataFrame, batch_id: int) -> None:
         if store.marks.get(mark) == batch_id:
@@ -77,10 +78,29 @@ def stream_reviewer_sessions(
             F.expr("sum(rating) AS stars"),
         )
         spans = spans.drop("window")
-        if store.holds(table):
-            spans = spans.unionByName(store.read_matching(table, batch.select("reviewer")))
-        sessions = merge_intervals(spans, "reviewer", "first_at", "last_at", SESSION_GAP_MINUTES)
-        store.commit(upsert={table: Upsert(sessions, ["reviewer"])}, marks={mark: batch_id})
+        nearby = materialize(_sessions_near(store, table, spans)) if store.holds(table) else spans.limit(0)
+        sessions = merge_intervals(spans.unionByName(nearby), *key, SESSION_GAP_MINUTES)
+        store.commit(upsert={table: Upsert(sessions, key, removed=nearby)}, marks={mark: batch_id})
 
     sessions = drain(stream_table(spark, data_dir, "reviews", files_per_batch), store, table, merge_sessions)
     return sessions.selectExpr("reviewer", "first_at", "last_at", "review_count", "stars / review_count AS mean_rating")
+
+
+def _sessions_near(store: TableStore, table: str, spans: DataFrame) -> DataFrame:
+    """The stored sessions that each reviewer's new spans could join. Sessions of other times are not even read."""
+    gap = f"INTERVAL {SESSION_GAP_MINUTES} MINUTES"
+    reach, overall = write_measured(
+        spans.groupBy("reviewer").agg(
+            F.expr(f"min(first_at) - {gap} AS since"), F.expr(f"max(last_at) + {gap} AS until")
+        ),
+        since=F.expr("string(min(since))"),
+        until=F.expr("string(max(until))"),
+    )
+    since, until = (F.lit(overall[end]).cast("timestamp_ntz") for end in ("since", "until"))
+    return (
+        store.read_matching(table, reach.select("reviewer"))
+        .where((F.col("last_at") >= since) & (F.col("first_at") <= until))
+        .join(reach, "reviewer")
+        .where("last_at >= since AND first_at <= until")
+        .drop("since", "until")
+    )

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carrel.scratch import temporary_tables
 from carrel.session import SHUFFLE_PARTITIONS, cluster_width
 from carrel.sources.store import TableStore
 
@@ -19,11 +20,16 @@ def drain(
     """Pass everything that has arrived to ``apply_batch``, which keeps ``table`` current, and return that table.
 
     Spark repeats the last micro-batch, under the same number, if a run stopped before it was
-    recorded as done. ``apply_batch`` must therefore be safe to repeat.
+    recorded as done. ``apply_batch`` must therefore be safe to repeat. Its scratch tables last for one batch.
     """
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(store.spark):
+            apply_batch(batch, batch_id)
+
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/_streams/{table}")
     with _state_sized_for_cluster(store.spark):
-        query = writer.foreachBatch(apply_batch).trigger(availableNow=True).start()
+        query = writer.foreachBatch(apply_and_tidy).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

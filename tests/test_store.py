@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from carrel.scratch import scratch_path
+from carrel.operators import joins
+from carrel.scratch import scratch_path, temporary_tables, write_scratch
 from carrel.sources import store as store_module
 from carrel.sources.exports import export_json
 from carrel.sources.store import TableStore, Upsert
@@ -72,15 +73,33 @@ def test_appending_an_unknown_column_is_an_error(store, pairs):
 
 
 def test_upserts_replace_whole_groups_and_are_compacted(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_PARTS", 3)
+    monkeypatch.setattr(store_module, "MERGE_PARTS", 2)
     expected = {}
     for turn in range(6):
         groups = {key: [(key, f"{turn}.{n}") for n in range(1 + turn % 2)] for key in (turn % 4, 9 - turn)}
-        store.commit(upsert={"table": Upsert(pairs(*sum(groups.values(), [])), ["key"])})
-        expected |= groups
+        change = Upsert(pairs(*sum(groups.values(), [])), ["key"], removed=pairs((11 - turn,), (turn % 4,)))
+        store.commit(upsert={"table": change}, append={"log": pairs((turn, "x"))})
+        expected |= {11 - turn: []} | groups
         assert bag(rows(store.read("table"))) == bag(sum(expected.values(), []))
         assert bag(rows(store.read_matching("table", pairs((0,), (0,)).select("key")))) == bag(expected[0])
-        assert len(store.folders("table")) <= 3
+        assert len(store.folders("table")) == len(store.folders("log")) <= 3
+        assert store.read("log").count() == turn + 1 and rows(store.read_written("log", turn + 1)) == [(turn, "x")]
+
+
+@pytest.mark.parametrize("pushed_keys", [0, 1000])
+def test_rows_are_matched_by_any_text(pairs, monkeypatch, pushed_keys):
+    monkeypatch.setattr(joins, "PUSHED_KEYS", pushed_keys)
+    texts = ["", "it's", "\\", "${x}", "é\n", None, "other"]
+    keys = pairs(*enumerate(texts[:-1])).select("value")
+    assert sorted(rows(joins.matching(pairs(*enumerate(texts)), keys), "key")) == [(0,), (1,), (2,), (3,), (4,)]
+
+
+def test_temporary_tables_go_and_kept_ones_stay(spark, pairs):
+    with temporary_tables(spark) as keep:
+        temporary = write_scratch(pairs((1, "a")))
+        kept = keep(temporary)
+    assert rows(kept) == [(1, "a")]
+    assert not any(Path(file.removeprefix("file://")).exists() for file in temporary.inputFiles())
 
 
 def test_reading_an_unknown_table_is_an_error(spark, store, empty_dir):
