@@ -10,10 +10,6 @@ from carrel.operators.joins import lookup
 from carrel.operators.ordering import with_previous
 from carrel.scratch import materialize
 
-# Books start in one community if they share this many borrowers, and this part of all their borrowers.
-SEED_SHARED = 3
-SEED_SIMILARITY = 0.1
-
 
 def valid_loans(loans: DataFrame, students: DataFrame, books: DataFrame) -> DataFrame:
     """The loans whose student and book both exist."""
@@ -25,14 +21,14 @@ def readerships(loans: DataFrame, students: DataFrame, books: DataFrame) -> Data
     return valid_loans(loans.select("student_id", "book_id").distinct(), students, books)
 
 
-def _memberships(loans: DataFrame, students: DataFrame, books: DataFrame) -> DataFrame:
+def memberships(loans: DataFrame, students: DataFrame, books: DataFrame) -> DataFrame:
+    """The ``readerships`` as the edges of a graph, from a ``member`` to an ``item``."""
     return materialize(readerships(loans, students, books).selectExpr("student_id AS member", "book_id AS item"))
 
 
 def co_borrowed_books(loans: DataFrame, students: DataFrame, books: DataFrame, min_shared: int = 3) -> DataFrame:
     """The pairs of books with at least ``min_shared`` common borrowers, and the share of borrowers that is common."""
-    memberships = _memberships(loans, students, books)
-    return overlapping_items(memberships, min_shared).selectExpr(
+    return overlapping_items(memberships(loans, students, books), min_shared).selectExpr(
         "item_a AS book_a", "item_b AS book_b", "shared", "similarity"
     )
 
@@ -65,22 +61,13 @@ def borrowing_core(loans: DataFrame, students: DataFrame, books: DataFrame, min_
 
 
 def reading_communities(loans: DataFrame, students: DataFrame, books: DataFrame) -> DataFrame:
-    """Put every student and book with a loan into a community, grown from books that are often borrowed together.
+    """Put every student and book with a loan into a community of books and the students who read them.
 
-    ``community_id`` is the id of the book that the community grew from. ``partners`` counts a member's
+    ``community_id`` is the id of the student that the community grew from. ``partners`` counts a member's
     distinct books or borrowers, and ``loyalty`` is the share of them in its own community.
     """
-    edges = _memberships(loans, students, books)
-    most_read = "greatest(struct(size_a AS size, item_a AS id), struct(size_b AS size, item_b AS id))"
-    seeds = (
-        overlapping_items(edges, SEED_SHARED)
-        .where(f"similarity >= {SEED_SIMILARITY}")
-        .selectExpr(f"{most_read} AS leader", "explode(array(item_a, item_b)) AS item")
-        .groupBy("item")
-        .agg(F.expr("max(leader).id AS item_community"))
-    )
     members = materialize(
-        bipartite_communities(edges, seeds)
+        bipartite_communities(memberships(loans, students, books))
         .selectExpr(
             "member_community = item_community AS inside",
             "stack(2, 'student', member, member_community, 'book', item, item_community)"

@@ -1,7 +1,8 @@
 """The probability, known at checkout, that a loan will run late.
 
-The borrower, the book and the length of the loan each have a track record, expressed as how far
-it moves the odds of lateness from the overall odds. A logistic regression weighs the three.
+The borrower, the book and the length of the loan each have a track record, expressed as how far it moves
+the odds of lateness from the overall odds. So have the borrower's major and year and the book's category,
+which is all that is known about a new student or book. A logistic regression weighs them.
 """
 
 from collections.abc import Mapping
@@ -14,18 +15,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.concurrency import concurrently
-from carrel.scratch import materialize, write_scratch
+from carrel.functions.text import strip
+from carrel.scratch import write_scratch
 from carrel.sources.store import TableStore
 
 RAN_LATE = "(returned_on IS NULL OR returned_on > due_on)"
-FACTORS = ("student_id", "book_id", "loan_days")
+FACTORS = ("student_id", "book_id", "loan_days", "major", "year_of_study", "category")
 
 # A track record starts from this many imagined loans at the overall rate, so short ones count for little.
 PRIOR_LOANS = 5
 
 
-def _with_loan_days(loans: DataFrame) -> DataFrame:
-    return loans.withColumn("loan_days", F.datediff("due_on", "borrowed_on"))
+def _with_factors(loans: DataFrame, students: DataFrame, books: DataFrame) -> DataFrame:
+    """An unknown major, year or category is a value of its own."""
+    return (
+        loans.join(students.select("student_id", "major", "year_of_study"), "student_id", "left")
+        .join(books.select("book_id", "category"), "book_id", "left")
+        .withColumns({name: F.lower(strip(name)) for name in ("major", "category")})
+        .fillna({"major": "", "year_of_study": 0, "category": ""})
+        .withColumn("loan_days", F.datediff("due_on", "borrowed_on"))
+    )
 
 
 def _log_odds_shift(late: str, loans: str, base_rate: float) -> Column:
@@ -34,9 +43,9 @@ def _log_odds_shift(late: str, loans: str, base_rate: float) -> Column:
     return F.expr(f"coalesce(ln({odds}) - {log(base_rate / (1 - base_rate)):e}, 0)")
 
 
-def train(loans: DataFrame, store: TableStore) -> None:
+def train(loans: DataFrame, students: DataFrame, books: DataFrame, store: TableStore) -> None:
     """Learn from loans whose outcome is known, and save the track records and their weights."""
-    history = _with_loan_days(loans).selectExpr(*FACTORS, f"int({RAN_LATE}) AS label")
+    history = write_scratch(_with_factors(loans, students, books).selectExpr(*FACTORS, f"int({RAN_LATE}) AS label"))
     total, late = history.selectExpr("count(*)", "count_if(label = 1)").first()
     base_rate = (late + 1) / (total + 2)
 
@@ -47,7 +56,7 @@ def train(loans: DataFrame, store: TableStore) -> None:
     records = dict(zip(FACTORS, concurrently(store.spark, *(partial(track_record, factor) for factor in FACTORS))))
     intercept, weights = log(base_rate / (1 - base_rate)), [0.0] * len(FACTORS)
     if 0 < late < total:
-        regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
+        regression = LogisticRegression(regParam=1e-3, tol=1e-4)
         model = regression.fit(_examples(history, records, base_rate))
         intercept, weights = model.intercept, model.coefficients.toArray().tolist()
 
@@ -59,23 +68,18 @@ def train(loans: DataFrame, store: TableStore) -> None:
 
 
 def _examples(history: DataFrame, records: Mapping[str, DataFrame], base_rate: float) -> DataFrame:
-    """The loans as weighted points on a grid, so that the regression's passes do not grow with the history.
-
-    A loan's own outcome is taken out of its track records, as it will be unknown at checkout.
-    """
+    """Every loan's features. Its own outcome is taken out of its track records, as it will be unknown at checkout."""
     for factor, record in records.items():
         history = history.join(record, factor)
-    shifts = (
-        F.round(_log_odds_shift(f"({name}_late - label)", f"({name}_loans - 1)", base_rate), 1) for name in FACTORS
-    )
-    points = history.groupBy("label", F.array(*shifts).alias("shifts")).count()
-    return materialize(points.withColumn("features", array_to_vector("shifts")))
+    shifts = (_log_odds_shift(f"({name}_late - label)", f"({name}_loans - 1)", base_rate) for name in FACTORS)
+    points = write_scratch(history.select("label", F.array(*shifts).alias("shifts")))
+    return points.withColumn("features", array_to_vector("shifts"))
 
 
-def score(loans: DataFrame, store: TableStore) -> DataFrame:
+def score(loans: DataFrame, students: DataFrame, books: DataFrame, store: TableStore) -> DataFrame:
     """Add ``late_probability``. It does not depend on the loan's ``returned_on``."""
     model = store.marks["lateness_model"]
-    rows, log_odds = _with_loan_days(loans), F.lit(model["intercept"])
+    rows, log_odds = _with_factors(loans, students, books), F.lit(model["intercept"])
     for factor, weight in model["weights"].items():
         rows = rows.join(store.read(f"lateness_by_{factor}"), factor, "left")
         log_odds += _log_odds_shift(f"{factor}_late", f"{factor}_loans", model["base_rate"]) * weight

@@ -1,68 +1,59 @@
-"""Books to recommend, from rules of the form "who borrowed this borrowed that around the same time"."""
+"""Books to recommend, from the communities of books that the same students borrow.
+
+Every loan counts, and no two books are ever paired: the work is in proportion to the loans.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.lending.networks import valid_loans
+from carrel.lending.networks import memberships
+from carrel.operators.communities import bipartite_communities
 from carrel.operators.joins import fan_out, lookup, union_all
 from carrel.operators.ordering import number_rows, running_sums, top_per_group
-from carrel.scratch import materialize, write_scratch
-
-# Two books are borrowed together if they are at most this many places apart in a student's history.
-NEARBY_PLACES = 6
+from carrel.scratch import write_scratch
 
-# A rule's confidence is the share of a book's readers who borrowed the other book nearby, counting a
-# few imagined readers who did not. Rules below the minimum are noise. As a reader supports at most
-# 2 * NEARBY_PLACES rules of a book, that also bounds the rules per book, however popular it is.
-PRIOR_READERS = 5
-MIN_CONFIDENCE = 0.02
-MIN_SUPPORT = 2
+# A community's shares are taken of this many more loans than it has, so that tiny ones count for little.
+PRIOR_LOANS = 10
 
 
 def recommend_books(loans: DataFrame, students: DataFrame, books: DataFrame, count: int = 10) -> DataFrame:
     """For each stored student with loans of stored books, the ``count`` best books that they have not borrowed.
 
-    A book's ``score`` is the summed confidence of the rules that lead to it from the student's books.
-    The most read books fill the list up, with a score below that of any rule.
+    A book's ``score`` is its share of the loans within its community, times the number of that community's
+    books that the student has read. The most read books fill the list up, with a negative score.
     """
-    first_loans = loans.groupBy("student_id", "book_id").agg(F.expr("min(borrowed_on) AS first_borrowed"))
-    history = materialize(valid_loans(first_loans, students, books))
+    history = bipartite_communities(memberships(loans, students, books)).selectExpr(
+        "member AS student_id", "item AS book_id", "item_community AS community", "member_community = community AS own"
+    )
     readers = history.groupBy("book_id").agg(F.expr("count(*) AS readers"))
     shelf = books.select("book_id").join(readers, "book_id", "left")
     popularity = write_scratch(number_rows(shelf, [F.desc_nulls_last("readers"), "book_id"], "place"))
 
-    by_rule = lookup(history, _rules(history, popularity), "book_id", "inner").selectExpr(
-        "student_id", "suggested AS book_id", "confidence AS score"
-    )
-    # A student who has read n books finds enough unread ones among the n + count most read.
-    needed = F.least(F.col("count") + count, F.lit(books.count()))
-    places = fan_out(history.groupBy("student_id").count(), "student_id", needed, "place")
-    by_popularity = places.join(popularity, "place", "left").selectExpr(
-        "student_id", "book_id", f"{MIN_CONFIDENCE:e} / (place + 1) AS score"
-    )
+    # A student who has read n books of a ranking finds enough unread ones among its first n + count.
+    def first_places(*ranking: str) -> DataFrame:
+        return fan_out(history.groupBy("student_id", *ranking).count(), "student_id", F.col("count") + count, "place")
+
+    by_community = first_places("community").join(_favourites(history), ["community", "place"])
+    by_popularity = first_places().join(popularity, "place")
     unread = (
-        union_all([by_rule, by_popularity, history.selectExpr("student_id", "book_id", "true AS read")])
+        union_all(
+            [
+                by_community.selectExpr("student_id", "book_id", "count * share AS score"),
+                by_popularity.selectExpr("student_id", "book_id", "-double(place) AS score"),
+                history.selectExpr("student_id", "book_id", "true AS read"),
+            ]
+        )
         .groupBy("student_id", "book_id")
-        # Scores are added as integers, so that ties do not depend on the order of addition.
-        .agg(F.expr("sum(bigint(score * 1e10)) / 1e10 AS score"), F.expr("any(read) AS read"))
+        .agg(F.expr("max(score) AS score"), F.expr("any(read) AS read"))
         .where("read IS NULL")
     )
     best = top_per_group(unread, ["student_id"], [F.desc("score"), "book_id"], count)
     return best.select("student_id", "position", "book_id", "score")
 
 
-def _rules(history: DataFrame, popularity: DataFrame) -> DataFrame:
-    """``book_id``, a ``suggested`` book and the rule's ``confidence``. The work is linear in the history."""
-    turns = materialize(running_sums(history, ["student_id"], ["first_borrowed", "book_id"], turn=F.lit(1)))
-    later = turns.selectExpr("student_id", "turn", "book_id AS other")
-    return (
-        turns.selectExpr("student_id", "book_id", f"explode(sequence(turn + 1, turn + {NEARBY_PLACES})) AS turn")
-        .join(later.hint("shuffle_hash"), ["student_id", "turn"])
-        .groupBy(F.expr("least(book_id, other) AS one"), F.expr("greatest(book_id, other) AS other"))
-        .agg(F.expr("count(*) AS support"))
-        .where(f"support >= {MIN_SUPPORT}")
-        .selectExpr("support", "stack(2, one, other, other, one) AS (book_id, suggested)")
-        .join(popularity, "book_id")
-        .selectExpr("book_id", "suggested", f"support / (readers + {PRIOR_READERS}) AS confidence")
-        .where(f"confidence >= {MIN_CONFIDENCE}")
-    )
+def _favourites(history: DataFrame) -> DataFrame:
+    """Each book's ``share`` of what the members of its ``community`` borrow there, and its ``place`` by that."""
+    inside = write_scratch(history.where("own").groupBy("community", "book_id").agg(F.expr("count(*) AS readers")))
+    totals = inside.groupBy("community").agg(F.expr(f"sum(readers) + {PRIOR_LOANS} AS total"))
+    shares = lookup(inside, totals, "community").selectExpr("community", "book_id", "readers / total AS share")
+    return write_scratch(running_sums(shares, ["community"], [F.desc("share"), "book_id"], place=F.lit(1)))

@@ -1,8 +1,9 @@
 """What reviews praise and complain about, learned from the reviews themselves.
 
-Words whose reviews are rated clearly above or below the rest are *opinions*. In a clause that holds
-an opinion, the rarest of the other recurring words is the most specific one, and is taken for what
-the opinion is about: its *theme*. No list of sentiments or topics is needed.
+Words whose reviews are rated clearly above or below the rest are *opinions*. The other recurring words are
+either part of a turn of phrase, and then nearly always have the same neighbour, or they are *subjects*,
+which turn up in many surroundings. Every subject in a clause with an opinion is a *theme* of that review.
+No list of sentiments or topics is needed.
 """
 
 from pyspark.ml.feature import StopWordsRemover
@@ -12,8 +13,7 @@ from pyspark.sql import functions as F
 from carrel.functions.numbers import unsigned_number
 from carrel.functions.text import words
 from carrel.operators.joins import spread_few_files
-from carrel.operators.ordering import number_rows
-from carrel.scratch import write_measured
+from carrel.scratch import write_measured, write_scratch
 
 # A word recurs if the reviews of this many books use it.
 MIN_BOOKS = 5
@@ -22,6 +22,9 @@ MIN_BOOKS = 5
 MIN_LEANING = 0.3
 MIN_STANDARD_ERRORS = 3
 
+# A word is part of a turn of phrase if this share of its uses has one and the same word, or any opinion, on one side.
+MAX_FIXED_SHARE = 0.9
+
 # Clauses end at punctuation, line breaks and markup.
 _CLAUSE_BREAK = r"[.,;:!?\r\n]+|</?\w+>"
 
@@ -32,25 +35,25 @@ def review_themes(reviews: DataFrame, books: DataFrame, min_mentions: int = 2) -
     ``praise`` and ``complaints`` count those reviews by their leaning on the theme, ``sentiment`` is
     the mean leaning in stars from the average, and ``tone`` is ``praise``, ``complaint`` or ``mixed``.
     """
-    reviews = spread_few_files(reviews.where("text != ''"), "review_id")
-    lexicon = _lexicon(reviews)
+    clauses = write_scratch(
+        spread_few_files(reviews.where("text != ''"), "review_id")
+        .select("review_id", "book_id", "rating", F.posexplode(F.split("text", _CLAUSE_BREAK)).alias("clause", "text"))
+        .select("review_id", "book_id", "rating", "clause", words("text").alias("words"))
+    )
+    lexicon = _lexicon(clauses)
     mentions = (
-        reviews.select(
-            "review_id",
-            unsigned_number(F.col("book_id")).alias("book_id"),
-            F.posexplode(F.split("text", _CLAUSE_BREAK)).alias("clause", "text"),
-        )
-        .select("review_id", "book_id", "clause", F.explode(words("text")).alias("word"))
-        .join(lexicon, "word", "left")
+        clauses.select("review_id", "book_id", "clause", F.explode("words").alias("word"))
+        .join(lexicon, "word")
         .groupBy("review_id", "book_id", "clause")
-        .agg(F.expr("avg(leaning) AS leaning"), F.expr("min(rarity) AS rarity"))
-        .dropna()
-        .groupBy("book_id", "rarity", "review_id")
+        .agg(F.expr("avg(leaning) AS leaning"), F.expr("collect_set(word) FILTER (WHERE leaning IS NULL) AS subjects"))
+        .where("leaning IS NOT NULL")
+        .withColumn("theme", F.explode("subjects"))
+        .groupBy(unsigned_number(F.col("book_id")).alias("book_id"), "theme", "review_id")
         .agg(F.expr("avg(leaning) AS leaning"))
     )
     tone = "IF(praise >= 2 * complaints, 'praise', IF(complaints >= 2 * praise, 'complaint', 'mixed'))"
     return (
-        mentions.groupBy("book_id", "rarity")
+        mentions.groupBy("book_id", "theme")
         .agg(
             F.expr("count(*) AS mentions"),
             F.expr("count_if(leaning > 0) AS praise"),
@@ -58,20 +61,19 @@ def review_themes(reviews: DataFrame, books: DataFrame, min_mentions: int = 2) -
             F.expr("double(round(avg(leaning), 3)) AS sentiment"),
         )
         .where(f"mentions >= {min_mentions}")
-        .join(lexicon.selectExpr("rarity", "word AS theme"), "rarity")
         .join(books, "book_id")
         .selectExpr("book_id", "title", "theme", "mentions", "praise", "complaints", "sentiment", f"{tone} AS tone")
     )
 
 
-def _lexicon(reviews: DataFrame) -> DataFrame:
-    """The recurring words: opinions with their ``leaning`` in stars, and possible themes with their rank by ``rarity``.
+def _lexicon(clauses: DataFrame) -> DataFrame:
+    """Each ``word`` that is an opinion, with its ``leaning`` in stars, or a subject, with none.
 
     Every book counts once per word, so that one much reviewed book cannot make its subject an opinion.
     """
     usage, overall = write_measured(
-        reviews.select("book_id", "rating", F.explode(F.array_distinct(words("text"))).alias("word"))
-        .where((F.length("word") > 2) & ~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        clauses.select("book_id", "rating", F.explode(F.array_distinct("words")).alias("word"))
+        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
         .groupBy("word", "book_id")
         .agg(F.expr("avg(rating) AS stars"))
         .groupBy("word")
@@ -83,8 +85,23 @@ def _lexicon(reviews: DataFrame) -> DataFrame:
     variance = max(overall["mean_square"] - overall["mean"] ** 2, 0)
     leaning = f"stars - {overall['mean']:.17e}"
     is_opinion = f"abs({leaning}) >= greatest({MIN_LEANING}, {MIN_STANDARD_ERRORS} * sqrt({variance:.17e} / books))"
-    return number_rows(usage, ["books", "word"], "rarity").selectExpr(
-        "word",
-        f"IF({is_opinion}, TRY_CAST({leaning} AS DECIMAL(4, 3)), NULL) AS leaning",
-        f"IF({is_opinion}, NULL, rarity) AS rarity",
+    recurring = usage.selectExpr("word", f"IF({is_opinion}, TRY_CAST({leaning} AS DECIMAL(4, 3)), NULL) AS leaning")
+    opinions = recurring.where("leaning IS NOT NULL")
+    subjects = recurring.where("leaning IS NULL").join(_phrase_words(clauses, opinions), "word", "left_anti")
+    return write_scratch(opinions.unionByName(subjects))
+
+
+def _phrase_words(clauses: DataFrame, opinions: DataFrame) -> DataFrame:
+    """The words that nearly always have the same neighbour on one side. The end of a clause is no neighbour."""
+    sides = "array((word, -1 AS side, get(words, at - 1) AS next_to), (word, 1 AS side, get(words, at + 1) AS next_to))"
+    return (
+        clauses.selectExpr(f"inline(flatten(transform(words, (word, at) -> {sides})))")
+        .groupBy("word", "side", "next_to")
+        .count()
+        .join(opinions.withColumnRenamed("word", "next_to"), "next_to", "left")
+        .groupBy("word", "side", F.expr("IF(leaning IS NULL, next_to, '') AS next_to"))
+        .agg(F.expr("sum(count) AS uses"))
+        .groupBy("word", "side")
+        .agg(F.expr("max(uses) FILTER (WHERE next_to IS NOT NULL) / sum(uses) AS fixed_share"))
+        .where(f"fixed_share >= {MAX_FIXED_SHARE}")
     )

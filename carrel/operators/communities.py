@@ -3,46 +3,62 @@
 Modularity compares the edges inside communities with what chance would give nodes of the same
 degrees, so a hub with edges to everyone pulls nobody towards itself. With one side's communities
 fixed, all nodes of the other side can choose their best at once (Barber, "Modularity and community
-detection in bipartite networks", 2007), which takes joins and aggregations only.
+detection in bipartite networks", 2007). That takes joins and aggregations only, none of which
+yields more than a few rows per edge.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.joins import ROW_BYTES, lookup
-from carrel.scratch import write_measured, write_scratch
+from carrel.scratch import temporary_tables, write_measured, write_scratch
 
 # Two communities merge if they share this many times the edges that chance would give them, and
 # if the excess is also this many standard deviations, with a margin for very small counts.
 MERGE_LIFT = 3
 MERGE_DEVIATIONS = 3
-MERGE_MARGIN = 2
+MERGE_MARGIN = 1
 
 
-def bipartite_communities(edges: DataFrame, seeds: DataFrame, merges: int = 2) -> DataFrame:
-    """Grow communities over distinct (``member``, ``item``) edges from ``seeds`` (``item``, ``item_community``).
+def bipartite_communities(edges: DataFrame, seeds: DataFrame | None = None, tolerance: float = 1e-3) -> DataFrame:
+    """The distinct (``member``, ``item``) edges with the ``member_community`` and ``item_community`` of their ends.
 
-    Both sides choose in turn, and between such sweeps communities that belong together are merged.
-    Items that no seed has reached by the last sweep start communities of their own. Returns the edges
-    with the ``member_community`` and ``item_community`` of their ends.
+    Communities grow from ``seeds`` (``item``, ``item_community``). By default, items start together if their
+    members have the same min-hash, which is as likely as these sets are similar. Items that no seed reaches
+    start communities of their own. Both sides choose in turn, and communities that belong together are
+    merged, until a sweep raises the modularity by less than ``tolerance``. The best sweep is returned.
     """
-    with_degrees = edges
-    for side in ("member", "item"):
-        with_degrees = lookup(with_degrees, edges.groupBy(side).agg(F.expr(f"count(*) AS {side}_degree")), side)
-    edges, measured = write_measured(with_degrees, total=F.count("*"))
-    total = measured["total"]
-
-    items = write_scratch(seeds)
-    for sweep in range(merges + 1):
-        towards_items = edges.join(items, "item", "left")
-        if sweep == merges:
-            towards_items = towards_items.withColumn("item_community", F.coalesce("item_community", "item"))
-        towards_members = edges.join(_choose(towards_items, "member", "item", total), "member")
-        items = _choose(towards_members, "item", "member", total)
-        labelled = towards_members.join(items, "item")
-        if sweep < merges:
-            items = _merge(labelled, items, total)
-    return labelled.select("member", "item", "member_community", "item_community")
+    with temporary_tables(edges.sparkSession) as keep:
+        with_degrees = edges
+        for side in ("member", "item"):
+            with_degrees = lookup(with_degrees, edges.groupBy(side).agg(F.expr(f"count(*) AS {side}_degree")), side)
+        edges, measured = write_measured(with_degrees, total=F.count("*"))
+        total = max(measured["total"], 1)
+
+        def labelled(*sides: DataFrame) -> DataFrame:
+            rows = edges
+            for nodes in sides:
+                rows = lookup(rows, nodes, nodes.columns[0], max_bytes=total * ROW_BYTES)
+            return rows
+
+        if seeds is None:
+            items = edges.groupBy("item").agg(F.expr("min_by(member, xxhash64(member)) AS item_community"))
+        else:
+            reached = _choose(labelled(_choose(labelled(seeds), "member", "item", total)), "item", "member", total)
+            items = labelled(reached).selectExpr("item", "coalesce(item_community, item) AS item_community").distinct()
+
+        best, best_modularity = None, -1.0
+        while True:
+            members = _choose(labelled(items), "member", "item", total)
+            items = _choose(labelled(members), "item", "member", total)
+            flows = write_scratch(labelled(members, items).groupBy("member_community", "item_community").count())
+            volumes, modularity = _volumes(flows, total)
+            gain = modularity - best_modularity
+            if gain > 0:
+                best, best_modularity = labelled(members, items), modularity
+            if gain < tolerance:
+                return keep(best.select("member", "item", "member_community", "item_community"))
+            items = _merge(flows, volumes, items, total)
 
 
 def _choose(edges: DataFrame, side: str, other: str, total: int) -> DataFrame:
@@ -58,31 +74,41 @@ def _choose(edges: DataFrame, side: str, other: str, total: int) -> DataFrame:
     return write_scratch(weighed.groupBy(side).agg(F.expr(best)))
 
 
-def _merge(labelled: DataFrame, items: DataFrame, total: int) -> DataFrame:
-    """Move the items of each community to the larger community, if any, that it is most tied to."""
-    flows = write_scratch(labelled.groupBy("member_community", "item_community").count().toDF("one", "two", "count"))
-    volumes = (
-        flows.selectExpr("stack(2, one, count, 0L, two, 0L, count) AS (community, of_members, of_items)")
+def _volumes(flows: DataFrame, total: int) -> tuple[DataFrame, float]:
+    """How many edges end in each community's members and in its items; and the modularity."""
+    ends = "stack(2, member_community, count, 0L, item_community, 0L, count) AS (community, of_members, of_items)"
+    volumes, measured = write_measured(
+        flows.selectExpr(ends, "IF(member_community = item_community, count / 2, 0) AS inside")
         .groupBy("community")
-        .agg(F.expr("struct(double(sum(of_members)) AS members, double(sum(of_items)) AS items)"))
+        .agg(
+            F.expr("struct(double(sum(of_members)) AS members, double(sum(of_items)) AS items) AS volume"),
+            F.expr("sum(inside) AS inside"),
+        ),
+        excess=F.expr(f"coalesce(sum(inside) - sum(volume.members * volume.items) / {total}, 0)"),
     )
-    ties = (
-        flows.selectExpr("count", "stack(2, one, two, two, one) AS (small, large)")
-        .groupBy("small", "large")
-        .agg(F.expr("sum(count) AS shared"))
-    )
-    moves = (
-        lookup(lookup(ties, volumes.toDF("small", "s"), "small"), volumes.toDF("large", "l"), "large")
-        .where("struct(s.members + s.items AS size, small AS id) < struct(l.members + l.items AS size, large AS id)")
+    return volumes.drop("inside"), measured["excess"] / total
+
+
+def _merge(flows: DataFrame, volumes: DataFrame, items: DataFrame, total: int) -> DataFrame:
+    """Move the items of each community to the larger community, if any, that it is most tied to."""
+    ends = "stack(2, member_community, item_community, item_community, member_community) AS (small, large)"
+    ties, max_bytes = flows.selectExpr("count", ends), total * ROW_BYTES
+    ties = ties.groupBy("small", "large").agg(F.expr("sum(count) AS shared"))
+    for end, name in (("small", "s"), ("large", "l")):
+        ties = lookup(ties, volumes.toDF(end, name), end, max_bytes=2 * max_bytes)
+    moves, measured = write_measured(
+        ties.where("(s.members + s.items, small) < (l.members + l.items, large)")
         .selectExpr("*", f"(s.members * l.items + l.members * s.items) / {total} AS chance")
         .where(f"shared > greatest({MERGE_LIFT} * chance, chance + {MERGE_DEVIATIONS} * sqrt(chance) + {MERGE_MARGIN})")
         .groupBy(F.expr("small AS item_community"))
-        .agg(F.expr("max(struct((shared - chance) / sqrt(chance), large)).large AS target"))
+        .agg(F.expr("max(struct((shared - chance) / sqrt(chance), large)).large AS target")),
+        moving=F.count("*"),
     )
-    moves = write_scratch(moves)
-    # The target may be moving too, so the moves are followed twice.
-    for _ in range(2):
-        items = items.join(moves, "item_community", "left").selectExpr(
-            "item", "coalesce(target, item_community) AS item_community"
-        )
-    return items
+    # A target may be moving too. Each pass doubles how far the moves are followed, until all have arrived.
+    while measured["moving"]:
+        onward = moves.selectExpr("item_community AS target", "target AS onward")
+        followed = lookup(moves, onward, "target", max_bytes=max_bytes)
+        moves, measured = write_measured(followed, moving=F.count("onward"))
+        moves = moves.selectExpr("item_community", "coalesce(onward, target) AS target")
+    moved = lookup(items, moves, "item_community", max_bytes=max_bytes)
+    return moved.selectExpr("item", "coalesce(target, item_community) AS item_community")

@@ -38,9 +38,10 @@ def predict_late_returns(
 ) -> DataFrame:
     """Learn from the loans that were due before the cutoff, and give each later loan its risk of running late."""
     earlier, later = _split(scan_table(spark, data_dir, "loans"), "borrowed_on", cutoff)
+    students, books = scan_tables(spark, data_dir, "students", "books").values()
     store = TableStore(spark, output_dir)
-    late_returns.train(earlier.where(f"due_on < DATE '{cutoff}'"), store)
-    return late_returns.score(later, store).selectExpr(
+    late_returns.train(earlier.where(f"due_on < DATE '{cutoff}'"), students, books, store)
+    return late_returns.score(later, students, books, store).selectExpr(
         "loan_id", "late_probability", f"IF(due_on < DATE '{today}', {late_returns.RAN_LATE}, NULL) AS ran_late"
     )
 

@@ -210,9 +210,16 @@ def test_themes_pair_opinions_with_their_subjects(spark):
     without_opinion = [("The index.", 1), ("The index.", 1), ("The ending.", 5), ("The ending.", 5), ("", 3)]
     # As in real reviews, a turn of phrase is used about more books than any one subject is.
     phrases = [(f"p{key}", str(key), "reader", "I found it.", 3) for key in range(40)]
-    reviews = frame(spark, "reviews", made_up_reviews(*said, *without_opinion) + phrases)
+    about_both = [("The index and the ending were dull.", 1)]
+    reviews = frame(spark, "reviews", made_up_reviews(*said, *about_both, *without_opinion) + phrases)
     found = themes.review_themes(reviews, frame(spark, "books", [(3, "Tides")]))
     assert sorted(rows(found, "title", "theme", "praise", "complaints", "tone")) == [
-        ("Tides", "ending", 0, 2, "complaint"),
-        ("Tides", "index", 2, 0, "praise"),
+        ("Tides", "ending", 0, 3, "complaint"),
+        ("Tides", "index", 2, 1, "praise"),
     ]
+
+
+def test_filler_words_are_no_themes(on_sample):
+    found = set(on_sample("review_themes").theme)
+    assert {"index", "pacing", "ending"} <= found
+    assert not found & {"overall", "word", "très", "found", "felt", "rather", "called", "part"}
