@@ -18,6 +18,7 @@ from carrel.plans import (
     review_reports,
     review_store,
     table_files,
+    web_service,
 )
 from carrel.streaming import calls, desk, ingest, reviews
 
@@ -33,6 +34,7 @@ _MODULES = (
     catalog_lookups,
     review_store,
     review_reports,
+    web_service,
     monitoring,
     readership,
     predictions,

@@ -7,6 +7,22 @@ from pyspark.sql import functions as F
 
 from carrel.lending.rules import OPEN, UNPAID
 from carrel.operators.joins import union_all
+from carrel.operators.ordering import number_in_order
+from carrel.operators.tables import evolve_schema
+
+_REPORT_LAYOUT = {
+    "report": "string",
+    "position": "bigint",
+    "row_id": "bigint",
+    "label": "string",
+    "quantity": "bigint",
+    "total_unpaid": "decimal(22,2)",
+    "book": "string",
+    "borrowed_on": "date",
+    "due_on": "date",
+    "librarian": "string",
+    "shift": "string",
+}
 
 
 def active_loans(loans: DataFrame, students: DataFrame, books: DataFrame, librarians: DataFrame) -> DataFrame:
@@ -75,6 +91,17 @@ def desk_reports(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def report_rows(name: str, report: DataFrame) -> DataFrame:
+    """One of the ``desk_reports``, still in its order, with each ``position`` and in the layout that they share."""
+    shared_names = {
+        "row_id": ("loan_id", "student_id", "librarian_id"),
+        "label": ("student", "category", "name"),
+        "quantity": ("num_books", "loans_count", "loans_processed"),
+    }
+    renamed = report.withColumnsRenamed({own: shared for shared, owns in shared_names.items() for own in owns})
+    return evolve_schema(number_in_order(renamed, "position").withColumn("report", F.lit(name)), _REPORT_LAYOUT)
+
+
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The name and the number of rows of each table."""
     return union_all(

@@ -21,7 +21,12 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     The rows are sorted into ranges and numbered within each. Only the size of each range is
     collected, to give every range its offset.
     """
-    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    return number_in_order(rows.orderBy(*order), name, start)
+
+
+def number_in_order(ordered: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """``number_rows`` for rows whose plan ends in their sort."""
+    placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = f"CAST(shiftright({name}, {_ROW_BITS}) AS INT)"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)

@@ -7,50 +7,42 @@ from pyspark.sql import functions as F
 
 from carrel.catalog import payloads
 from carrel.files import Folder
-from carrel.operators.tables import append_with_ids, evolve_schema, highest_id
+from carrel.operators.tables import append_with_ids, evolve_schema
 from carrel.scratch import materialize
 from carrel.sources.schemas import COLUMNS
 from carrel.sources.store import TableStore
-from carrel.sources.tables import empty_table, scan_table
+from carrel.sources.tables import empty_table, last_given_id, last_id_mark, open_store, scan_table
 
+# A store has one table of books, which every search and report reads. Loads give it the catalog's layout.
+BOOKS = "books"
 CATALOG = "catalog"
 ADDED = "added_books"
 REFUSED = "refused_books"
 
-# The highest id ever given out. It outlives the book that has it, so no id is used twice.
-LAST_ID = "last_catalog_id"
-
 
 def as_catalog(books: DataFrame) -> DataFrame:
     """Books in the catalog's layout, where the year is whatever text was submitted."""
     return evolve_schema(books.withColumn("publication_year", F.expr("string(publication_year)")), COLUMNS[CATALOG])
 
 
-def open_catalog(spark: SparkSession, data_dir: str, output_dir: str | None) -> TableStore:
-    """The store in ``output_dir``. If it has no catalog yet, that starts from the input's books."""
-    return TableStore(spark, output_dir, {CATALOG: as_catalog(scan_table(spark, data_dir, "books"))})
-
-
 def add_to_catalog(store: TableStore, submitted: DataFrame) -> None:
     """Judge the payloads that the store has not seen, and commit the new books and the refusals together."""
     pending = store.unseen(submitted, "payload_id", ADDED, REFUSED)
     items = materialize(payloads.judge_items(payloads.judge_payloads(pending)))
-    catalog, accepted = store.read(CATALOG), payloads.accepted_books(items)
-    last_id = store.marks[LAST_ID] if LAST_ID in store.marks else highest_id(catalog, "book_id")
-    added = append_with_ids(catalog, accepted, "book_id", ["payload_id", "position"], last_id).changed
-    store.commit(
-        append={
-            CATALOG: added.select(*COLUMNS[CATALOG]),
-            ADDED: added.select("payload_id", "position", *COLUMNS[CATALOG]),
-            REFUSED: payloads.refused_books(items),
-        },
-        marks={LAST_ID: last_id + added.count()},
-    )
+    catalog, accepted = as_catalog(store.read(BOOKS)), payloads.accepted_books(items)
+    last_id = last_given_id(store, BOOKS)
+    enlarged, added = append_with_ids(catalog, accepted, "book_id", ["payload_id", "position"], last_id)
+    records = {ADDED: added.select("payload_id", "position", *COLUMNS[CATALOG]), REFUSED: payloads.refused_books(items)}
+    marks = {last_id_mark(BOOKS): last_id + added.count()}
+    if store.holds(BOOKS) and store.read(BOOKS).dtypes == catalog.dtypes:
+        store.commit(append={BOOKS: added.select(*COLUMNS[CATALOG]), **records}, marks=marks)
+    else:
+        store.commit(replace={BOOKS: enlarged}, append=records, marks=marks)
 
 
 def load_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the valid books of all three routes to the catalog under new ids, and show where each came from."""
-    store = open_catalog(spark, data_dir, output_dir)
+    store = open_store(spark, data_dir, output_dir, BOOKS)
     add_to_catalog(store, scan_table(spark, data_dir, "book_payloads"))
     return store.read(ADDED)
 
@@ -98,12 +90,12 @@ def migrate_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     under the input's ``catalog.parquet``, whichever layouts they have, or is empty if there are none.
     """
     store = TableStore(spark, output_dir)
-    if store.holds(CATALOG):
-        found = store.read(CATALOG)
+    if store.holds(BOOKS):
+        found = store.read(BOOKS)
     elif Folder(spark, data_dir).exists(f"{CATALOG}.parquet"):
         found = spark.read.parquet(f"{data_dir}/{CATALOG}.parquet", mergeSchema=True, recursiveFileLookup=True)
     else:
         found = empty_table(spark, CATALOG)
-    if not store.holds(CATALOG) or set(COLUMNS[CATALOG]) - set(found.columns):
-        store.commit(replace={CATALOG: evolve_schema(found, COLUMNS[CATALOG])})
-    return store.read(CATALOG)
+    if not store.holds(BOOKS) or set(COLUMNS[CATALOG]) - set(found.columns):
+        store.commit(replace={BOOKS: evolve_schema(found, COLUMNS[CATALOG])})
+    return store.read(BOOKS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carrel.catalog import demand, directory, search, titles
 from carrel.sources.exports import export_json
-from carrel.sources.tables import scan_lookups, scan_table, scan_tables
+from carrel.sources.tables import scan_as_stored, scan_lookups, scan_table, scan_tables
 
 # The routes whose requests name a book, by id or by title.
 _BOOK_ROUTES = ("reviews", "average")
@@ -14,7 +14,7 @@ EXAMPLE_TERM = " Tr_N "
 
 
 def _books(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_table(spark, data_dir, "books")
+    return scan_as_stored(spark, data_dir, "books")
 
 
 def list_books(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -71,16 +71,23 @@ def charge_late_fee(
 
 
 def top_up_fines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY, minimum: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY, minimum: int = 10
 ) -> DataFrame:
-    """Add seed fines until there are ``minimum``, by default two per loan, and show the ones that this run added."""
+    """Add made-up seed fines until there are ``minimum`` fines, and show the ones that this run added."""
     store = open_store(spark, data_dir, output_dir, "loans", "fines")
-    loans = store.read("loans")
-    added = charges.top_up_fines(store.read("fines"), loans, today, 2 * loans.count() if minimum is None else minimum)
+    added = charges.top_up_fines(store.read("fines"), store.read("loans"), today, minimum)
     store.commit(append={"fines": added.changed})
     return store.read_written("fines", store.version)
 
 
+def top_up_fines_per_loan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY, per_loan: int = 2
+) -> DataFrame:
+    """Fill a library for load tests: top the fines up to ``per_loan`` times the number of loans."""
+    loans = open_store(spark, data_dir, output_dir, "loans").read("loans")
+    return top_up_fines(spark, data_dir, output_dir, today, per_loan * loans.count())
+
+
 def run_lending_script(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY, run: str | None = None
 ) -> DataFrame:

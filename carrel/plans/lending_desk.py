@@ -6,18 +6,19 @@ the input folder for tables that none has changed yet. Requests that create rows
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carrel.concurrency import concurrently
-from carrel.lending import changes, desk
+from carrel.lending import changes, closing, desk, reports
 from carrel.operators.joins import flag_matches, union_all
-from carrel.operators.tables import highest_id
 from carrel.plans.dates import TODAY
-from carrel.scratch import write_scratch
+from carrel.scratch import write_measured, write_scratch
 from carrel.sources.schemas import LENDING_TABLES
 from carrel.sources.store import TableStore
-from carrel.sources.tables import open_store, scan_table
+from carrel.sources.tables import last_given_id, last_id_mark, open_store, scan_table
 
 OUTCOMES = "desk_outcomes"
 REFUSED = "refused_desk_requests"
@@ -45,12 +46,47 @@ def _records(judged: DataFrame) -> dict[str, DataFrame]:
 def _checkouts(store: TableStore, requests: DataFrame, today: date, returns: DataFrame | None = None) -> DataFrame:
     loans = store.read("loans")
     screened = desk.screen_checkouts(requests, store.read_all(*_PARENTS), today)
-    return desk.with_new_ids(desk.admit_checkouts(screened, loans, returns), highest_id(loans, "loan_id"))
+    return desk.with_new_ids(desk.admit_checkouts(screened, loans, returns), last_given_id(store, "loans"))
 
 
 def _late_fees(store: TableStore, requests: DataFrame, today: date, returns: DataFrame | None = None) -> DataFrame:
     judged = desk.judge_late_fees(requests, store.read("loans"), today, returns)
-    return desk.with_new_ids(judged, highest_id(store.read("fines"), "fine_id"))
+    return desk.with_new_ids(judged, last_given_id(store, "fines"))
+
+
+def _last_ids(store: TableStore) -> dict[str, int]:
+    """The highest id so far of each table whose rows get their ids from a job."""
+    names = ("books", "loans", "fines")
+    return dict(zip(names, concurrently(store.spark, *(partial(last_given_id, store, name) for name in names))))
+
+
+def _id_marks(last_ids: dict[str, int]) -> dict[str, int]:
+    return {last_id_mark(name): last_id for name, last_id in last_ids.items()}
+
+
+def close_lending_day(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
+    """Apply the desk's whole queue, deletions included, then publish the five desk reports and show their rows."""
+    store = open_store(spark, data_dir, output_dir, *LENDING_TABLES)
+    last_ids = _last_ids(store)
+    tables, judged = closing.apply_queue(
+        _pending(store, data_dir), store.read_all(*LENDING_TABLES), today, last_ids["loans"], last_ids["fines"]
+    )
+    judged, given = write_measured(
+        judged,
+        loans=F.expr(f"greatest(max(IF(kind = 'checkout', new_id, NULL)), {last_ids['loans']})"),
+        fines=F.expr(f"greatest(max(IF(kind = 'late_fee', new_id, NULL)), {last_ids['fines']})"),
+    )
+    store.commit(replace=tables, append=_records(judged), marks=_id_marks(last_ids | given))
+
+    published = reports.desk_reports(store.read_all(*LENDING_TABLES))
+    _, *shown = concurrently(
+        spark,
+        partial(store.commit, replace=published),
+        *(partial(reports.report_rows, name, report) for name, report in published.items()),
+    )
+    return union_all(shown)
 
 
 def apply_desk_requests(
@@ -120,10 +156,9 @@ def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Delete the requested students, books and loans with all that depends on them, and list what went."""
     names = ("students", "books", "loans", "fines")
     store = open_store(spark, data_dir, output_dir, *names)
-    kinds = {"students": "delete_student", "books": "delete_book", "loans": "delete_loan"}
-    ids = {name: _requests(spark, data_dir, kind) for name, kind in kinds.items()}
+    ids = {name: _requests(spark, data_dir, kind) for name, kind in closing.DELETIONS.items()}
     remaining, removed = changes.cascade_delete(store.read_all(*names), ids)
-    store.commit(replace=remaining)
+    store.commit(replace=remaining, marks=_id_marks(_last_ids(store)))
     return removed
 
 

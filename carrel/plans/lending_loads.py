@@ -1,18 +1,23 @@
-"""Jobs that fill the lending tables from a branch's export or from scratch, and that check an export first."""
+"""Jobs that fill the lending tables from a branch's export or from scratch, and that check an export first.
+
+Line ids are unique only within an export. So jobs that merge exports know each by its name, ``export``,
+which by default is a digest of its lines: a retry adds nothing, and any other export is merged too.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrel.lending import demo, imports, integrity, rules
+from carrel.lending import demo, imports, integrity, merges, reports, rules
 from carrel.lending.charges import LATENESS_REASONS
-from carrel.operators.tables import append_with_ids
+from carrel.operators.joins import flag_matches
+from carrel.operators.ordering import number_rows
 from carrel.plans.dates import TODAY
-from carrel.scratch import materialize
-from carrel.sources.schemas import COLUMNS
+from carrel.scratch import materialize, write_scratch
+from carrel.sources.schemas import COLUMNS, LENDING_TABLES
 from carrel.sources.store import TableStore
-from carrel.sources.tables import open_store, scan_table, scan_tables
+from carrel.sources.tables import last_given_id, open_store, scan_table, scan_tables
 
 _REFUSED = f"verdict != '{imports.LOADED}'"
 
@@ -59,47 +64,97 @@ def load_lending_tables(
 
 
 def upsert_students(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY, export: str | None = None
 ) -> DataFrame:
     """Merge the export's student lines into the roster, and show every student with what this run changed.
 
-    Lines that an earlier run has judged are skipped. Judging them again could give another result,
-    since the merge frees the old emails of updated students.
+    Lines of this ``export`` that an earlier run has judged are skipped. Judging them again could give
+    another result, since the merge frees the old emails of updated students.
     """
     store = open_store(spark, data_dir, output_dir, "students")
-    export = store.unseen(
-        scan_table(spark, data_dir, "import_rows"), "line_id", "merged_roster_lines", "refused_roster_lines"
-    )
+    name, pending = _unjudged_lines(store, data_dir, export, "merged_roster_lines", "refused_roster_lines")
     students = store.read("students")
-    lines = materialize(imports.judge_roster(export, students, today))
+    lines = materialize(imports.judge_roster(pending, students, today)).withColumn("export", F.lit(name))
     accepted = lines.where(f"NOT ({_REFUSED})")
     merged = imports.merge_students(students, accepted)
     store.commit(
         replace={"students": merged.drop("change")},
         append={
-            "merged_roster_lines": accepted.select("line_id", "student_id"),
-            "refused_roster_lines": lines.where(_REFUSED).select("line_id", "verdict", "record"),
+            "merged_roster_lines": accepted.select("line_id", "export", "student_id"),
+            "refused_roster_lines": lines.where(_REFUSED).select("line_id", "export", "verdict", "record"),
         },
     )
     return merged
 
 
 def adopt_branch_books(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY, export: str | None = None
 ) -> DataFrame:
-    """Append the export's valid books under new consecutive ids, and show which id each line got."""
+    """Append the export's valid books under new ids, set the other book lines aside, and show the ids given out."""
     store = open_store(spark, data_dir, output_dir, "books")
-    export = scan_table(spark, data_dir, "import_rows").where("table_name = 'books'")
-    lines = imports.screen_lines(store.unseen(export, "line_id", "adopted_books"), today).where("verdict IS NULL")
-    rows = lines.select("line_id", *COLUMNS["books"]).withColumnRenamed("book_id", "branch_book_id")
-    added = append_with_ids(store.read("books"), rows, "book_id", ["line_id"]).changed
+    name, pending = _unjudged_lines(store, data_dir, export, "adopted_books", "refused_book_lines")
+    lines = imports.screen_lines(pending.where("table_name = 'books'"), today).withColumn("export", F.lit(name))
+    valid = lines.where("verdict IS NULL").select("line_id", "export", *COLUMNS["books"])
+    first_id = last_given_id(store, "books") + 1
+    added = number_rows(valid.withColumnRenamed("book_id", "branch_book_id"), ["line_id"], "book_id", first_id)
     store.commit(
         append={
             "books": added.select(*COLUMNS["books"]),
-            "adopted_books": added.select("line_id", "branch_book_id", "book_id", "title"),
+            "adopted_books": added.select("line_id", "export", "branch_book_id", "book_id", "title"),
+            "refused_book_lines": lines.where("verdict IS NOT NULL").select("line_id", "export", "verdict", "record"),
         }
     )
-    return store.read("adopted_books")
+    return store.read("adopted_books").where(F.col("export") == name).drop("export")
+
+
+def merge_branch_library(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY, export: str | None = None
+) -> DataFrame:
+    """Add to the five lending tables what is new and allowed in a branch's export, and show each line's outcome."""
+    store = open_store(spark, data_dir, output_dir, *LENDING_TABLES)
+    lines = scan_table(spark, data_dir, "import_rows")
+    name = export or _digest(lines)
+    mark = f"merge_branch_library {name}"
+    if mark not in store.marks:
+        added, outcomes = merges.merge_branch(lines, store.read_all(*LENDING_TABLES), today)
+        outcomes = write_scratch(outcomes).withColumn("export", F.lit(name))
+        refused = outcomes.where(f"NOT {merges.IS_MERGED}").select(
+            "line_id", "export", "table_name", "outcome", "record"
+        )
+        store.commit(
+            append={**added, "branch_outcomes": outcomes.drop("record"), "refused_branch_lines": refused},
+            marks={mark: store.version + 1},
+        )
+    return store.read_written("branch_outcomes", store.marks[mark]).drop("export")
+
+
+def merge_student_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fold accounts whose emails differ only in case into the oldest, move their loans, and show every account."""
+    store = open_store(spark, data_dir, output_dir, "students", "loans", "fines")
+    students, loans = store.read("students"), store.read("loans")
+    accounts = write_scratch(merges.accounts_to_keep(students))
+    store.commit(replace=merges.merge_accounts(students, loans, accounts))
+
+    shown = flag_matches(accounts, store.read("students").select("student_id"), "student_id", "kept")
+    for name, table in {"loans_before": loans, "loans_after": store.read("loans")}.items():
+        counts = table.groupBy("student_id").agg(F.count("*").alias(name))
+        shown = shown.join(counts, "student_id", "left").fillna({name: 0})
+    return reports.with_total_unpaid(shown, store.read("loans"), store.read("fines"))
+
+
+def _unjudged_lines(store: TableStore, data_dir: str, export: str | None, *ledgers: str) -> tuple[str, DataFrame]:
+    """The export's name, and those of its lines that none of the ledgers has under that name."""
+    lines = scan_table(store.spark, data_dir, "import_rows")
+    name = export or _digest(lines)
+    for ledger in filter(store.holds, ledgers):
+        lines = lines.join(store.read(ledger).where(F.col("export") == name), "line_id", "left_anti")
+    return name, lines
+
+
+def _digest(lines: DataFrame) -> str:
+    """A name for an export that depends on its lines, but not on their order or on how often each was delivered."""
+    (digest,) = lines.selectExpr("hex(coalesce(bit_xor(DISTINCT xxhash64(line_id, table_name, record)), 0))").first()
+    return digest
 
 
 def seed_demo_library(

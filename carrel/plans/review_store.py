@@ -1,72 +1,100 @@
-"""Jobs that add, delete and export reviews."""
+"""Jobs that add, delete and export reviews.
+
+They all change the store's one ``reviews`` table, and record each request in the same commit as its effect.
+So no request is applied twice, whichever of them comes across it again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carrel.catalog.titles import Shelf
 from carrel.concurrency import concurrently
 from carrel.operators.joins import union_all
+from carrel.operators.tables import evolve_schema
 from carrel.reviews import submissions
 from carrel.reviews.listing import client_documents
 from carrel.scratch import materialize
 from carrel.sources.exports import export_json
 from carrel.sources.schemas import COLUMNS
 from carrel.sources.store import TableStore
-from carrel.sources.tables import open_store, scan_table
+from carrel.sources.tables import empty_table, has_table, open_store, scan_table
+
+APPLIED = "applied_review_requests"
+REFUSED = "refused_review_requests"
+
 
-ACCEPTED = "accepted_reviews"
-REFUSED = "refused_reviews"
+def open_reviews(spark: SparkSession, data_dir: str, output_dir: str | None) -> TableStore:
+    """The store with its books and reviews. A library that has no reviews yet starts with none."""
+    store = open_store(spark, data_dir, output_dir, "books", *["reviews"] * has_table(spark, data_dir, "reviews"))
+    store.initial.setdefault("reviews", empty_table(spark, "reviews"))
+    return store
 
 
-def accept_submissions(store: TableStore, requests: DataFrame, books: DataFrame) -> None:
+def accept_submissions(store: TableStore, requests: DataFrame, books: DataFrame | Shelf) -> None:
     """Judge the submissions that the store has not seen, and commit the new reviews and the refusals together."""
-    judged = materialize(submissions.ingest_reviews(store.unseen(requests, "request_id", ACCEPTED, REFUSED), books))
-    store.commit(
-        append={
-            ACCEPTED: judged.where("error IS NULL").drop("error", "body"),
-            REFUSED: judged.where("error IS NOT NULL").select("request_id", "error", "body"),
-        }
+    additions = materialize(submissions.ingest_reviews(_pending(store, requests), books))
+    store.commit(append={"reviews": _new_reviews(additions), **_records(add=additions)})
+
+
+def apply_review_requests(store: TableStore, requests: DataFrame, books: DataFrame | Shelf) -> None:
+    """Commit all additions and deletions that the store has not seen. Deletions reach only earlier reviews."""
+    pending = _pending(store, requests)
+    additions, (kept, deletions) = concurrently(
+        store.spark,
+        lambda: materialize(submissions.ingest_reviews(pending, books)),
+        lambda: submissions.delete_reviews(store.read("reviews"), pending),
     )
+    reviews = kept.unionByName(_new_reviews(additions))
+    store.commit(replace={"reviews": reviews}, append=_records(add=additions, delete=deletions))
+
+
+def accepted_reviews(store: TableStore) -> DataFrame:
+    """Every review that a request has added, with its ``request_id``, whatever has become of it since."""
+    return store.read(APPLIED).where("kind = 'add'").drop("kind")
+
+
+def _pending(store: TableStore, requests: DataFrame) -> DataFrame:
+    return store.unseen(requests, "request_id", APPLIED, REFUSED)
+
+
+def _new_reviews(additions: DataFrame) -> DataFrame:
+    return additions.where("error IS NULL").select(*COLUMNS["reviews"])
+
+
+def _records(**judged: DataFrame) -> dict[str, DataFrame]:
+    """What to append for the judged requests of each kind."""
+    requests = union_all(rows.selectExpr("*", f"'{kind}' AS kind") for kind, rows in judged.items())
+    applied = evolve_schema(requests.where("error IS NULL"), COLUMNS["reviews"])
+    return {
+        APPLIED: applied.select("request_id", "kind", *COLUMNS["reviews"]),
+        REFUSED: requests.where("error IS NOT NULL").select("request_id", "kind", "error", "body"),
+    }
 
 
 def ingest_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the valid review submissions, set the others aside, and show what became of each."""
-    store = TableStore(spark, output_dir)
-    accept_submissions(store, scan_table(spark, data_dir, "review_requests"), scan_table(spark, data_dir, "books"))
-    return union_all([store.read(REFUSED).drop("body"), store.read(ACCEPTED)])
+    """Add the valid submissions to the reviews, set the others aside, and show what became of each."""
+    store = open_reviews(spark, data_dir, output_dir)
+    accept_submissions(store, scan_table(spark, data_dir, "review_requests"), store.read("books"))
+    return union_all([store.read(REFUSED).where("kind = 'add'").select("request_id", "error"), accepted_reviews(store)])
 
 
 def delete_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Remove the reviews that delete requests name, and show what each request did in this run."""
+    """Remove the reviews that delete requests name, and show what became of each request."""
     store = open_store(spark, data_dir, output_dir, "reviews")
-    reviews, outcomes = submissions.delete_reviews(
-        store.read("reviews"), scan_table(spark, data_dir, "review_requests")
-    )
-    store.commit(replace={"reviews": reviews})
-    return outcomes.select("request_id", "review_id", "error", "removed")
+    pending = _pending(store, scan_table(spark, data_dir, "review_requests"))
+    reviews, deletions = submissions.delete_reviews(store.read("reviews"), pending)
+    store.commit(replace={"reviews": reviews}, append=_records(delete=deletions))
+    requests = union_all([store.read(APPLIED), store.read(REFUSED)]).where("kind = 'delete'")
+    return requests.selectExpr("request_id", "review_id", "error", "book_id IS NOT NULL AS removed")
 
 
 def refresh_review_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all pending additions and deletions to the reviews in one step.
 
-    The result shows each book's reviews before the store's first refresh and now, and its mean rating.
+    The result shows each book's reviews before the store's first change and now, and its mean rating.
     """
-    applied, refused = "applied_review_requests", "refused_review_requests"
-    store = open_store(spark, data_dir, output_dir, "reviews")
-    pending = store.unseen(scan_table(spark, data_dir, "review_requests"), "request_id", applied, refused)
-    additions, (kept, deletions) = concurrently(
-        spark,
-        lambda: materialize(submissions.ingest_reviews(pending, scan_table(spark, data_dir, "books"))),
-        lambda: submissions.delete_reviews(store.read("reviews"), pending),
-    )
-    requests = union_all([additions.selectExpr("*", "'add' AS kind"), deletions.selectExpr("*", "'delete' AS kind")])
-    store.commit(
-        replace={"reviews": kept.unionByName(additions.where("error IS NULL").select(*COLUMNS["reviews"]))},
-        append={
-            applied: requests.where("error IS NULL").select("request_id", "kind", "review_id", "book_id"),
-            refused: requests.where("error IS NOT NULL").select("request_id", "kind", "error", "body"),
-        },
-    )
-    effective = store.read(applied).where("book_id IS NOT NULL")
-    return submissions.store_movements(store.read("reviews"), effective)
+    store = open_reviews(spark, data_dir, output_dir)
+    apply_review_requests(store, scan_table(spark, data_dir, "review_requests"), store.read("books"))
+    return submissions.store_movements(store.read("reviews"), store.read(APPLIED).where("book_id IS NOT NULL"))
 
 
 def export_reviews_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

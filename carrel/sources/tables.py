@@ -1,6 +1,8 @@
 """Readers for an input folder, which holds one Parquet file or folder ``<name>.parquet`` per table.
 
-The output folder of an earlier job can serve as the input of a batch job too.
+The output folder of an earlier job can serve as the input of a batch job too. Tables that it does not hold
+are then read from the input that it was last written from. Several folders may also be given, separated by
+commas; each table comes from the first of them that has it.
 """
 
 from collections.abc import Sequence
@@ -8,22 +10,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrel.operators.tables import delivered_once
-from carrel.sources.schemas import COLUMNS, LENDING_TABLES, ddl
+from carrel.files import Folder
+from carrel.operators.tables import delivered_once, highest_id
+from carrel.sources.schemas import COLUMNS, LENDING_TABLES, ddl, key_of
 from carrel.sources.store import TableStore
 
+_INPUT_MARK = "input folders"
+
 
 def scan_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
     """Every row of a table, with its declared types. A missing table raises.
 
-    A table that has no declared schema, and is given none, is read with the schema of its files.
+    A table that has no declared schema, and is given none, is read with the schema of its files. A value
+    that a job has stored in a wider type, such as a year submitted as free text, is null if it does not fit.
     """
-    store = TableStore(spark, folder)
-    if store.holds(name):
-        return store.read(name)
+    rows, declared = scan_as_stored(spark, folder, name, schema), {} if schema else COLUMNS.get(name, {})
+    wider = [column for column, kind in rows.dtypes if declared.get(column, kind) != kind]
+    return rows.withColumns({column: F.col(column).try_cast(declared[column]) for column in wider}) if wider else rows
+
+
+def scan_as_stored(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """``scan_table``, but a table of an output folder keeps the types that it was written with."""
+    source = _source_of(spark, folder, name)
+    if source.holds(name):
+        return source.read(name)
     schema = schema or (ddl(name) if name in COLUMNS else None)
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{folder}/{name}.parquet")
+    return reader.parquet(f"{source.root}/{name}.parquet")
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``scan_table`` would find the table."""
+    return _has(_source_of(spark, folder, name), name)
+
+
+def _source_of(spark: SparkSession, folder: str, name: str) -> TableStore:
+    """The first of the folders, and then of their inputs, that has the table; the last one if none does."""
+    roots = folder.split(",")
+    for root in roots:
+        source = TableStore(spark, root)
+        roots += [earlier for earlier in source.marks.get(_INPUT_MARK, []) if earlier not in roots]
+        if root == roots[-1] or _has(source, name):
+            break
+    return source
+
+
+def _has(source: TableStore, name: str) -> bool:
+    return source.holds(name) or Folder(source.spark, source.root).exists(f"{name}.parquet")
 
 
 def scan_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
@@ -39,7 +72,22 @@ def scan_lookups(spark: SparkSession, folder: str, routes: Sequence[str], *colum
 
 def open_store(spark: SparkSession, folder: str, root: str | None, *names: str) -> TableStore:
     """The store under ``root``, in which the named tables start from those of the input folder."""
-    return TableStore(spark, root, scan_tables(spark, folder, *names))
+    store = TableStore(spark, root)
+    store.initial = {name: scan_as_stored(spark, folder, name) for name in names if not store.holds(name)}
+    if inputs := [one for one in folder.split(",") if one != store.root]:
+        store.marks[_INPUT_MARK] = inputs
+    return store
+
+
+def last_id_mark(name: str) -> str:
+    """The mark under which a store keeps a table's highest id, so that it outlives the row that has it."""
+    return f"last id of {name}"
+
+
+def last_given_id(store: TableStore, name: str) -> int:
+    """The id after which a table's new rows are numbered, so that no id is used twice."""
+    highest = highest_id(store.read(name), key_of(name))
+    return max(highest, store.marks.get(last_id_mark(name), highest))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

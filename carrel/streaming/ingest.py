@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carrel.catalog.titles import shelve
 from carrel.plans import catalog_loads, review_store
-from carrel.sources.store import TableStore
-from carrel.sources.tables import scan_table, stream_table
+from carrel.sources.tables import open_store, stream_table
 from carrel.streaming.runner import drain
 
 
@@ -12,18 +12,17 @@ def stream_review_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Judge review submissions as they arrive, and store each valid one once."""
-    store = TableStore(spark, output_dir)
-    books = scan_table(spark, data_dir, "books")
+    store = review_store.open_reviews(spark, data_dir, output_dir)
+    shelf = shelve(store.read("books"))
     requests = stream_table(spark, data_dir, "review_requests", files_per_batch)
-    return drain(
-        requests, store, review_store.ACCEPTED, lambda batch, _: review_store.accept_submissions(store, batch, books)
-    )
+    drain(requests, store, review_store.APPLIED, lambda batch, _: review_store.accept_submissions(store, batch, shelf))
+    return review_store.accepted_reviews(store)
 
 
 def stream_catalog_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Add submitted books to the catalog as they arrive, each once and under the next free id."""
-    store = catalog_loads.open_catalog(spark, data_dir, output_dir)
+    store = open_store(spark, data_dir, output_dir, "books")
     payloads = stream_table(spark, data_dir, "book_payloads", files_per_batch)
     return drain(payloads, store, catalog_loads.ADDED, lambda batch, _: catalog_loads.add_to_catalog(store, batch))

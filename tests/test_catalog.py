@@ -87,10 +87,10 @@ def test_the_id_of_a_deleted_book_is_not_given_out_again(spark, tmp_path):
     assert rows(catalog_loads.load_catalog(spark, folder, output), "book_id") == [(6,)]
 
     store = TableStore(spark, output)
-    store.commit(replace={"catalog": store.read("catalog").where("book_id != 6")})
+    store.commit(replace={"books": store.read("books").where("book_id != 6")})
     add_file(folder, "book_payloads", [(2, "lenient", '{"title": "New"}')])
     catalog_loads.load_catalog(spark, folder, output)
-    catalog = rows(TableStore(spark, output).read("catalog"), "book_id", "title", "publication_year", "category")
+    catalog = rows(TableStore(spark, output).read("books"), "book_id", "title", "publication_year", "category")
     assert sorted(catalog) == [(5, "Old", "1999", "Law"), (7, "New", None, None)]
 
 
@@ -110,6 +110,6 @@ def test_migration_creates_an_empty_catalog_or_completes_a_stored_one(spark, tmp
     assert created.dtypes == list(COLUMNS["catalog"].items()) and rows(created) == []
 
     TableStore(spark, str(tmp_path)).commit(
-        replace={"catalog": frame(spark, "book_id bigint, title string", [(1, "Old")])}
+        replace={"books": frame(spark, "book_id bigint, title string", [(1, "Old")])}
     )
     assert rows(catalog_loads.migrate_catalog(spark, str(tmp_path), str(tmp_path))) == [(1, "Old", None, None, None)]

@@ -1,12 +1,15 @@
 """The desk jobs write the tables that handling the requests one at a time would leave."""
 
+import random
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
+from carrel.lending.closing import DELETIONS
 from carrel.lending.integrity import check_foreign_keys
 from carrel.plans import lending_desk, lending_reports, table_files
-from carrel.sources.schemas import COLUMNS, LENDING_TABLES
+from carrel.sources.schemas import COLUMNS, LENDING_TABLES, key_of
 from carrel.sources.tables import open_store, scan_tables
 from tests.awkward import awkward_tables
 from tests.helpers import TODAY, bag, rows, stored_tables, write_tables
@@ -18,9 +21,11 @@ class OneAtATime:
     def __init__(self, tables):
         self.tables = {name: {row[0]: dict(zip(COLUMNS[name], row)) for row in tables[name]} for name in tables}
         self.stored_loans, self.stored_fines = dict(self.tables["loans"]), dict(self.tables["fines"])
+        self.last_ids = {table: max(self.tables[table], default=0) for table in ("loans", "fines")}
 
     def handle(self, *kinds):
         handlers = {"checkout": self.checkout, "return": self.give_back, "pay": self.pay, "late_fee": self.late_fee}
+        handlers |= {kind: partial(self.delete, table) for table, kind in DELETIONS.items()}
         queue = [asked for _, asked in sorted(self.tables["desk_requests"].items()) if asked["kind"] in kinds]
         return [(asked["seq"], asked["kind"], *handlers[asked["kind"]](**asked)) for asked in queue]
 
@@ -28,7 +33,7 @@ class OneAtATime:
         return bag(row.values() for row in self.tables[table].values())
 
     def insert(self, table, *values):
-        key = max(self.tables[table], default=0) + 1
+        key = self.last_ids[table] = self.last_ids[table] + 1
         self.tables[table][key] = dict(zip(COLUMNS[table], (key, *values)))
         return "applied", key
 
@@ -54,6 +59,24 @@ class OneAtATime:
             return self.insert("fines", loan_id, Decimal("7.50"), TODAY, "Manual late fee", "unpaid")
         return "unchanged" if loan else "not_found", None
 
+    def delete(self, table, **asked):
+        column = key_of(table)
+        key = asked[column]
+        if key not in (self.stored_loans if table == "loans" else self.tables[table]):
+            return "not_found", None
+        for loan in list(self.tables["loans"].values()):
+            if table == "librarians":
+                self.settle(loan, "checked_out_by", key, None)
+            elif loan[column] == key:
+                self.remove_loan(loan["loan_id"])
+        self.tables[table].pop(key, None)
+        return "applied", None
+
+    def remove_loan(self, loan_id):
+        for table in (self.tables["loans"], self.stored_loans, self.tables["fines"], self.stored_fines):
+            for key in [key for key, row in table.items() if row["loan_id"] == loan_id]:
+                del table[key]
+
     @staticmethod
     def settle(row, column, outstanding, settled):
         if row and row[column] == outstanding:
@@ -76,6 +99,25 @@ def test_the_queue_is_applied_as_if_in_order(spark, tmp_path, seed):
     assert sorted(refused) == [(seq, outcome) for seq, _, outcome, _ in outcomes if outcome != "applied"]
 
 
+@pytest.mark.parametrize("keep_loans", [150, 10])
+def test_closing_the_day_applies_deletions_in_their_turn(spark, tmp_path, keep_loans):
+    tables, dice = awkward_tables(4), random.Random(4)
+    tables["loans"] = tables["loans"][:keep_loans]
+    more_deletions = ["delete_student"] * 14 + ["delete_loan"] * 20 + ["delete_book"] * 3 + ["delete_librarian"] * 2
+    kinds = dict(zip(dice.sample(range(700), len(more_deletions)), more_deletions))
+    tables["desk_requests"] = [(seq, kinds.get(seq, kind), *rest) for seq, kind, *rest in tables["desk_requests"]]
+    clerk = OneAtATime(tables)
+    outcomes = clerk.handle("checkout", "return", "pay", "late_fee", *DELETIONS.values())
+
+    result = lending_desk.close_lending_day(spark, write_tables(tmp_path / "in", **tables), str(tmp_path / "out"))
+    written = stored_tables(spark, tmp_path / "out")
+    assert sorted((seq, kind, *rest) for seq, kind, _, *rest in written[lending_desk.OUTCOMES].elements()) == outcomes
+    assert all(written[table] == clerk.contents(table) for table in LENDING_TABLES)
+    shown = rows(result.where("report = 'librarian_productivity'"), "position", "row_id", "label", "shift", "quantity")
+    by_workload = sorted(written["librarian_productivity"], key=lambda row: (-row[3], row[1], row[0]))
+    assert sorted(shown) == [(position, *row) for position, row in enumerate(by_workload, 1)]
+
+
 def test_jobs_for_single_kinds_build_on_each_other_in_one_store(spark, awkward_dir, tmp_path):
     clerk = OneAtATime(awkward_tables())
     steps = {

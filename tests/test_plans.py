@@ -46,6 +46,9 @@ def plans(empty_runs):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables(name, empty_runs, empty_dir):
+    if name == "top_up_fines":
+        assert "no loans to charge" in str(empty_runs[0][name].exception())
+        return
     columns, actual = empty_runs[0][name].result()
     if name in specified_jobs():
         assert_as_specified(name, empty_dir, columns, actual)
