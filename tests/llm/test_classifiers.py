@@ -30,7 +30,9 @@ def test_languages(spark):
     cases = [(passage(5, -number, language), language) for number in range(1, 20) for language in SYLLABLES]
     cases += [(passage(9, 1, "cc").upper(), "cc"), (f"{passage(500, 1)} {passage(200_000, 2, 'bb')}", "bb")]
     cases += [(None, "und"), ("", "und"), ("12 + 3́ \U0001f600", "und")]
-    found = in_order(identify_languages(with_clash(documents(spark, [text for text, _ in cases])), profiles), "lang_pred", "score")
+    found = in_order(
+        identify_languages(with_clash(documents(spark, [text for text, _ in cases])), profiles), "lang_pred", "score"
+    )
     assert [language for language, _ in found] == [language for _, language in cases]
     assert all(score == 0 if language == "und" else 0 < score <= 1 for language, score in found)
 
@@ -49,7 +51,7 @@ def test_no_languages_and_too_many(spark):
 
 
 def remark(number):
-    """A made-up remark. Every fourth is toxic, through an invented insult or through two harmless words close together."""
+    """A made-up remark. Every fourth is toxic, by an invented insult or by two harmless words close together."""
     chance, text = random.Random(number), words(30, number)
     text[chance.randrange(5)], text[chance.randrange(25, 30)] = "pond", "jump"
     if number % 8 == 0:
@@ -72,12 +74,18 @@ def test_toxicity_is_learned_from_stems_and_skip_grams(spark):
 
 def test_quality_is_the_share_of_good_lines(spark):
     training = [junk(4, number) if number % 3 == 0 else prose(4, number) for number in range(300)]
-    model = train_quality(documents(spark, training), labels(spark, [(number, int(number % 3 > 0)) for number in range(300)]))
+    model = train_quality(
+        documents(spark, training), labels(spark, [(number, int(number % 3 > 0)) for number in range(300)])
+    )
     assert model.coupling > 0
 
     good, bad = prose(6, "good"), junk(6, "bad")
-    texts = [f"{good}\n\n{bad}", None, " \n", prose(5000, 1), *(make(3, -n) for n in range(1, 30) for make in (junk, prose))]
-    (mixed, lines), *others = in_order(score_quality(with_clash(documents(spark, texts)), model), "score", "line_scores")
+    texts = [
+        f"{good}\n\n{bad}", None, " \n", prose(5000, 1), *(make(3, -n) for n in range(1, 30) for make in (junk, prose))
+    ]
+    (mixed, lines), *others = in_order(
+        score_quality(with_clash(documents(spark, texts)), model), "score", "line_scores"
+    )
     assert len(lines) == 12 and min(lines[:5]) > 0.9 and max(lines[7:]) < 0.1
     assert mixed == pytest.approx(np.average(lines, weights=[len(line) for line in texts[0].split("\n") if line]))
     assert others[:2] == [(0, []), (0, [])]

@@ -48,7 +48,9 @@ def test_parts_of_items_of_every_length(scattered_spark, join_strategy):
 
     def part():
         item = chance.choice(items)
-        return chance.choice([item, item * 3, item[chance.randint(0, 3) :][: chance.randint(8, 12)], words(9, chance.random())])
+        return chance.choice(
+            [item, item * 3, item[chance.randint(0, 3) :][: chance.randint(8, 12)], words(9, chance.random())]
+        )
 
     texts = [chance.choice([" ", ", ", "_\n"]).join(part() + part() + part()) for _ in range(200)]
     docs = [(number, chance.choice([text, text.upper()])) for number, text in enumerate(texts)]
@@ -68,7 +70,9 @@ def test_spans_and_clashing_columns(spark):
     docs = documents(spark, [f"x {item} y z {item}", "clean"]).withColumns({"row": F.lit(1), "n_hit": F.lit("mine")})
     items = benchmark(spark, [(1, item)]).withColumn("doc_id", F.lit(0))
     spans = [{"first": 2, "last": 13}, {"first": 16, "last": 27}]
-    assert sorted(rows(mark_contamination(docs, items), "doc_id", "row", "n_hit", "spans")) == [(0, 1, 24, spans), (1, 1, 0, [])]
+    assert sorted(
+        rows(mark_contamination(docs, items), "doc_id", "row", "n_hit", "spans")
+    ) == [(0, 1, 24, spans), (1, 1, 0, [])]
     assert rows(drop_contaminated(docs, items), "doc_id", "n_hit") == [(1, "mine")]
 
 

@@ -12,8 +12,9 @@ from tests.llm.corpora import passage, prose
 
 LAYOUTS = {
     "semantic": "<head><title>{title}</title><script>a='</p><p>x'</script></head><header><h1>The site</h1></header>"
-    "<nav>{menu}</nav><main><article><header><h1>{title}</h1></header>{body}<div class='share-bar'>{noise}</div></article>"
-    "<section id=comments>{comments}</section></main><aside>{noise}</aside><footer>{noise}</footer>",
+    "<nav>{menu}</nav><main><article><header><h1>{title}</h1></header>{body}"
+    "<div class='share-bar'>{noise}</div></article><section id=comments>{comments}</section></main>"
+    "<aside>{noise}</aside><footer>{noise}</footer>",
     "named": "<div id='cookieNotice'>{noise}</div><div class='page has-sidebar'><div class='post post-{number}'>"
     "<h1>{title}</h1><div class='entry'>{body}<div class='ad'>{noise}</div></div></div>"
     "<div class='sidebar'><p>{noise}</p></div></div><form><p>{noise}</p></form>",
@@ -67,7 +68,8 @@ def test_odd_pages(spark):
         ("", ""),
         ("plain 1 < 2", "plain 1 < 2"),
         ("<nav>only a menu</nav><!-- <p>not closed", ""),
-        ("<p title='a>b'>x&amp;lt; &#x1F600;&eacute;\t<i>y</i>z<p hidden>no<p><a href=#>a</a> link", "x&lt; \U0001f600é yz\na link"),
+        ("<p title='a>b'>x&amp;lt; &#x1F600;&eacute;\t<i>y</i>z", "x&lt; \U0001f600é yz"),
+        ("<p hidden>no<p><a href=#>a</a> link", "a link"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<article>" + "".join(f"<p>{line}" for line in long.split("\n")), long),
         (page("semantic", 1)[0][2], page("semantic", 1)[1]),

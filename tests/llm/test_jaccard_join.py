@@ -67,12 +67,18 @@ def test_groups_follow_chains_of_links(scattered_spark, tiny_blocks, join_strate
 
 def test_odd_rows_and_the_exact_threshold(spark):
     twenty, long = [f"w{number}" for number in range(23)], words(150_000, 1)
-    docs = [(1, " ".join(twenty)), (2, " ".join(twenty[:20]).upper()), (3, " ".join(twenty[4:])), (None, " ".join(twenty))]
+    docs = [
+        (1, " ".join(twenty)), (2, " ".join(twenty[:20]).upper()), (3, " ".join(twenty[4:])), (None, " ".join(twenty))
+    ]
     docs += [(4, None), (5, None), (6, " "), (7, "É a"), (8, "é a"), (9, "É\tA"), (9, "É\tA")]
     docs += [(10, " ".join(long)), (11, " ".join(long[50:]))]
     found = near_duplicate_groups(documents(spark, docs).withColumn("component_id", F.lit("x")), 4, 0.85)
-    expected = [(1, 1), (2, 1), (3, 3), (None, None), (4, 4), (5, 5), (6, 6), (7, 7), (8, 8), (9, 7), (9, 7), (10, 10), (11, 10)]
-    assert bag(rows(found)) == bag((doc_id, len(shingles(text, 4)), group) for (doc_id, text), (_, group) in zip(docs, expected))
+    expected = [
+        (1, 1), (2, 1), (3, 3), (None, None), (4, 4), (5, 5), (6, 6), (7, 7), (8, 8), (9, 7), (9, 7), (10, 10), (11, 10)
+    ]
+    assert bag(rows(found)) == bag(
+        (doc_id, len(shingles(text, 4)), group) for (doc_id, text), (_, group) in zip(docs, expected)
+    )
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -85,7 +91,9 @@ def test_one_row_of_each_group_stays(spark):
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
     shipped, per_tile = [], jaccard_join._per_tile
-    monkeypatch.setattr(jaccard_join, "_per_tile", lambda tiles, *rest: shipped.append(tiles.count()) or per_tile(tiles, *rest))
+    monkeypatch.setattr(
+        jaccard_join, "_per_tile", lambda tiles, *rest: shipped.append(tiles.count()) or per_tile(tiles, *rest)
+    )
     base = words(150, 1)
     texts = [" ".join(base), *(" ".join([*base[: n % 150], f"edit{n}", *base[n % 150 + 1 :]]) for n in range(900))]
     assert set(rows(near_duplicate_groups(documents(spark, texts)), "component_id")) == {(0,)}

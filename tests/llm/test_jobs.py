@@ -26,12 +26,15 @@ EXPECTATIONS = {
             SELECT abs(sum(taken) - max(target)) <= max(size) / 2 AS near, max(target) AS target, sum(size) AS words
             FROM result GROUP BY source)""",
     "language_model_scores": "SELECT sum(score - base_score) / sum(n_tokens) > 0.2 FROM result WHERE held_out",
-    "page_texts": """
-        SELECT bool_and(text LIKE replace(replace(trim(regexp_extract(html, '<h1>([^<&\\s]*)', 1)), '%', '_'), '\\', '_') || '%'
+    "page_texts": r"""
+        SELECT bool_and(starts_with(text, regexp_extract(html, '<h1>([^<&\s]*)', 1))
             AND NOT contains(text, '©') AND NOT contains(text, 'track(')) FROM result JOIN pages USING (page_id)""",
-    "document_languages": "SELECT avg((lang_pred = lang)::INT) > 0.97 FROM result JOIN documents USING (doc_id) WHERE held_out",
-    "toxicity_scores": "SELECT avg((predicted = toxic)::INT) > 0.93 FROM result JOIN labels USING (doc_id) WHERE held_out",
-    "quality_scores": "SELECT avg((predicted = quality)::INT) > 0.95 FROM result JOIN labels USING (doc_id) WHERE held_out",
+    "document_languages": """
+        SELECT avg((lang_pred = lang)::INT) > 0.97 FROM result JOIN documents USING (doc_id) WHERE held_out""",
+    "toxicity_scores": """
+        SELECT avg((predicted = toxic)::INT) > 0.93 FROM result JOIN labels USING (doc_id) WHERE held_out""",
+    "quality_scores": """
+        SELECT avg((predicted = quality)::INT) > 0.95 FROM result JOIN labels USING (doc_id) WHERE held_out""",
 }
 
 
@@ -94,7 +97,9 @@ def planted_dir(spark, tmp_path_factory):
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted_dir, monkeypatch):
     outputs = [spark.read.parquet(f"{planted_dir}/documents.parquet")]
-    monkeypatch.setattr(corpus_pipeline, "write_scratch", lambda table: outputs.append(write_scratch(table)) or outputs[-1])
+    monkeypatch.setattr(
+        corpus_pipeline, "write_scratch", lambda table: outputs.append(write_scratch(table)) or outputs[-1]
+    )
     mixed = corpus_pipeline.run(spark, planted_dir)
 
     ids = [Counter(doc_id for (doc_id,) in rows(output, "doc_id")) for output in outputs[:5]]

@@ -69,7 +69,9 @@ def test_the_markov_recursions_equal_the_sum_over_all_paths():
     likelihoods, counts = [], HiddenMarkov(*map(np.zeros_like, model))
     for sequence in sequences:
         paths = {
-            path: model.start[path[0]] * model.transition[path[:-1], path[1:]].prod() * model.emission[path, sequence].prod()
+            path: model.start[path[0]] * model.transition[
+                path[:-1], path[1:]
+            ].prod() * model.emission[path, sequence].prod()
             for path in itertools.product(range(3), repeat=len(sequence))
         }
         likelihoods.append(sum(paths.values()))

@@ -27,7 +27,9 @@ def test_base_scores_are_exact_however_few_counts_are_broadcast(spark, cached_to
     assert model.train_tokens == counts.total() and len(model.vocabulary.tokens) <= cached_tokens + 1
 
     docs = [(None, None), (1, "Ka é É"), (1, "Ka é É"), (2, passage(9, 5)), (3, training[0]), (4, passage(40_000, 6))]
-    found = sorted(rows(score_documents(documents(spark, docs).withColumn("row", F.lit(0)), model)), key=lambda row: row[1])
+    found = sorted(
+        rows(score_documents(documents(spark, docs).withColumn("row", F.lit(0)), model)), key=lambda row: row[1]
+    )
     total = counts.total() + 0.5 * (len(counts) + 1)
     for (doc_id, text), row in zip(docs, found, strict=True):
         seen = [counts[token] for token in tokens(text)]

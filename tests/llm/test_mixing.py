@@ -48,7 +48,9 @@ def test_a_deep_tree_ends_within_half_a_document_and_favours_no_size(spark, scat
 
 
 def test_odd_rows_are_copied_as_planned(spark):
-    docs = [(1, "a b", None, "x"), (1, "a b", None, "x"), (None, "c", None, "x"), (2, None, None, "x"), (3, "", None, "x")]
+    docs = [
+        (1, "a b", None, "x"), (1, "a b", None, "x"), (None, "c", None, "x"), (2, None, None, "x"), (3, "", None, "x")
+    ]
     docs = documents(spark, [*docs, (4, "w " * 200_000, None, "unweighted")]).withColumn("size", F.lit("mine"))
     by_source = weights(spark, {"x": 1, "absent": 5})
     expected = [(1, 2, 3), (1, 2, 3), (None, 1, 3), (2, 0, 0), (3, 0, 0), (4, 200_000, 0)]
