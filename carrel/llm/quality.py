@@ -26,7 +26,7 @@ from carrel.llm.labelled import sample_features
 _BYTE_KIND = re.compile(rb"""([a-z\x80-\xff])|([A-Z])|(\d)|(\s)|([.?])|([,;:'"()-])|(.)""")
 _BYTE_KINDS = bytes(_BYTE_KIND.match(bytes([value])).lastindex - 1 for value in range(256))
 _KINDS = max(_BYTE_KINDS) + 1
-_SHAPE_WIDTH = 2 * _KINDS + 12
+_SHAPE_WIDTH = 2 * _KINDS + 10
 
 _CHAIN_LINES = 64
 
@@ -50,7 +50,7 @@ class Lines(NamedTuple):
 
 
 def train_quality(
-    docs: DataFrame, labels: DataFrame, l2: float = 0.3, max_rows: int = 10_000, max_lines: int = 100_000
+    docs: DataFrame, labels: DataFrame, l2: float = 0.01, max_rows: int = 10_000, max_lines: int = 100_000
 ) -> QualityModel:
     """Fit on at most ``max_rows`` documents with a ``label`` (1: good), and at most ``max_lines`` lines.
 
@@ -137,8 +137,6 @@ def describe_lines(texts: list[bytes]) -> Lines:
         np.sqrt(stutter),
         repeats(hashes),
         repeated_pairs,
-        kinds[starts] == _BYTE_KINDS[ord("A")],
-        kinds[ends - 1] == _BYTE_KINDS[ord(".")],
     ]
     return Lines(np.column_stack(shapes).astype(np.float32), lengths, np.searchsorted(by_line, words.offsets))
 
