@@ -114,6 +114,7 @@ class _Site:
         self.pages = pages
         self.uses: Counter[Term] = Counter()
         self.fillings: dict[Term, list[Term]] = defaultdict(list)
+        self.headlines: set[Term] = set()
         self.named_boilerplate: dict[str, bool] = {}
         for page in pages:
             self._count(page)
@@ -121,7 +122,7 @@ class _Site:
             slot
             for slot, texts in self.fillings.items()
             if 2 * sum(text.linked_chars for text in texts) > sum(len(text.text) for text in texts)
-        }
+        } - self.headlines
         self.prose: Counter[Term] = Counter()
         seen: set[tuple[Term, str]] = set()
         for page in pages:
@@ -136,7 +137,7 @@ class _Site:
             slot
             for slot, count in filled.items()
             if count >= _TEMPLATE_ARTICLES and len({text.text for text in self.fillings[slot]}) == 1
-        }
+        } - self.headlines
         return ["\n".join(text.text for text in article if text.in_wrapper() not in template) for article in articles]
 
     def _count(self, element: Term) -> None:
@@ -144,6 +145,8 @@ class _Site:
         for child in element.children:
             if child.key == TEXT:
                 self.fillings[child.in_wrapper()].append(child)
+                if _tag(element) == "h1":
+                    self.headlines.add(child.in_wrapper())
             else:
                 self._count(child)
 
@@ -184,7 +187,7 @@ class _Site:
     def _texts(self, element: Term, kept: list[Term]) -> Iterator[Term]:
         for child in element.children:
             if child.key == TEXT:
-                if child.in_wrapper() not in self.links or _tag(element) == "h1":
+                if child.in_wrapper() not in self.links:
                     yield child
             elif child in kept or not self._is_boilerplate(child):
                 yield from self._texts(child, kept)
