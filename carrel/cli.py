@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import get_args
 
@@ -13,9 +13,9 @@ from carrel.sources.store import TableStore
 _LOCATE = "locate"
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name, then save or show its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     command = options.pop("command")
     spark = build_session()
     if command == _LOCATE:
@@ -25,18 +25,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     save, show = options.pop("save"), options.pop("show")
-    result = JOBS[command](spark, **options)
+    result = jobs[command](spark, **options)
     if save:
         result.write.parquet(save)
     else:
         result.show(show, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """The parser for all jobs, built from their signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="carrel", description="Lending, catalog and review jobs for libraries.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)

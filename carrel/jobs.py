@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -52,9 +53,14 @@ def _is_job(name: str, function: Callable[..., object]) -> bool:
     return not name.startswith("_") and takes_folder and signature.return_annotation is DataFrame
 
 
-JOBS: dict[str, Job] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and _is_job(name, function)
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs of the modules by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and _is_job(name, function)
+    }
+
+
+JOBS = jobs_in(*_MODULES)
