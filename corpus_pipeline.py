@@ -4,6 +4,9 @@ Each stage takes the documents that the one before kept, and the input folder fo
 benchmark. Stages keep all columns of their input, also further ones. An empty table gives an empty table.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,8 @@ from carrel.llm.jobs import MIN_QUALITY, quality_model, rotating_weights
 from carrel.llm.mixing import mix_sources
 from carrel.llm.quality import drop_low_quality
 from carrel.llm.substring_dedup import drop_repeated_passages
-from carrel.scratch import write_scratch
+from carrel.scratch import LoopTable
+from carrel.session import build_session
 from carrel.sources.tables import scan_table
 
 
@@ -53,8 +57,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again."""
-    docs = scan_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = write_scratch(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet, and replaces the one before."""
+    docs, table = scan_table(spark, sf_dir, "documents"), LoopTable()
+    for name, stage in STAGES:
+        docs, measured = table.write(stage(spark, docs, sf_dir), rows=F.count("*"))
+        logging.getLogger(__name__).info("%s left %d rows", name, measured["rows"])
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="the folder with documents, labels and benchmark")
+    parser.add_argument("result", help="the new folder that the mix is written to")
+    folders = parser.parse_args()
+    run(build_session(), folders.input).write.parquet(folders.result)

@@ -96,19 +96,21 @@ def planted_dir(spark, tmp_path_factory):
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted_dir, monkeypatch):
-    outputs = [spark.read.parquet(f"{planted_dir}/documents.parquet")]
-    monkeypatch.setattr(
-        corpus_pipeline, "write_scratch", lambda table: outputs.append(write_scratch(table)) or outputs[-1]
-    )
+    inputs = []
+
+    def watched(stage):
+        return lambda session, docs, folder: inputs.append(docs.toArrow()) or stage(session, docs, folder)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     mixed = corpus_pipeline.run(spark, planted_dir)
 
-    ids = [Counter(doc_id for (doc_id,) in rows(output, "doc_id")) for output in outputs[:5]]
+    ids = [Counter(table["doc_id"].to_pylist()) for table in inputs]
     gone = [sorted(before - after) for before, after in zip(ids, ids[1:])]
     assert gone == [[*range(60, 90), 106, 107], [2, 100, 101], [104], [105]]
-    assert all(output.dtypes == outputs[0].dtypes for output in outputs[:5])
-    kept = {doc_id: text for doc_id, text, *_ in CLEAN + PLANTED if doc_id in ids[4]} | {103: prose(5, 103)}
-    expected = [(doc_id, text, len(text), "a", "b") for doc_id, text in kept.items()]
-    assert bag(rows(outputs[4], "doc_id", "text", "n_chars", "score", "n_words")) == bag(expected)
+    assert all(table.schema == inputs[0].schema for table in inputs)
+    kept = {doc_id: text for doc_id, text, *_ in CLEAN + PLANTED if doc_id in ids[-1]} | {103: prose(5, 103)}
+    cleaned = inputs[-1].select(["doc_id", "text", "n_chars", "score", "n_words"]).to_pylist()
+    assert bag(row.values() for row in cleaned) == bag((key, text, len(text), "a", "b") for key, text in kept.items())
     assert set(rows(mixed, "doc_id", "text")) <= set(kept.items()) and set(rows(mixed, "copy")) == {(1,), (2,), (3,)}
 
 
