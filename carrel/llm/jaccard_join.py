@@ -5,7 +5,7 @@
 2. Similar sets must share several of their first tokens (Wang et al., "Can we beat the prefix
    filtering?", 2012). Only these prefixes are shuffled, and most sets turn out to have no partner.
 3. The others are gathered into families of likely partners, and families are cut into blocks of
-   bounded size. Two blocks meet in a task if their families share enough prefix tokens.
+   bounded size. The sets of two blocks that share enough prefix tokens meet in a task.
 4. That task stores one block in a prefix tree and takes the sets of the other down it together.
 
 Shingles are compared by hashes of at least 52 bits, and whole sets by digests of 128 bits.
@@ -30,14 +30,14 @@ from carrel.llm.kernels.batches import from_lists, stack_lists
 from carrel.llm.kernels.prefix_tree import lowest_connected, similar_sets
 from carrel.llm.kernels.words import split_words
 from carrel.operators.graphs import connected_components
-from carrel.operators.joins import ROW_BYTES, lookup, reshuffled, selective_join, spread, union_all
+from carrel.operators.joins import ROW_BYTES, flag_matches, lookup, selective_join, spread, union_all
 from carrel.scratch import temporary_tables, write_measured, write_scratch
 
 # A family is cut into blocks of about this many sets or shingles, whichever makes them smaller.
 BLOCK_SETS, BLOCK_SHINGLES = 256, 1 << 18
 
 # A prefix is lengthened by one token, and must share one more, for every so many shingles.
-_SHINGLES_PER_EXTRA_TOKEN = 32
+_SHINGLES_PER_EXTRA_TOKEN = 12
 
 
 class SimilarityJoin(NamedTuple):
@@ -76,7 +76,7 @@ def similarity_join(docs: DataFrame, shingle_words: int = 5, threshold: float =
 
     with temporary_tables(docs.sparkSession) as keep:
         members, sets, shared = _find_candidates(docs, shingle_words, exact)
-        tiles = _tiles(sets.withColumn("connected", F.lit(False)), shared)
+        tiles = _tiles(sets, sets.select("doc_id").limit(0), shared, exact)
         pairs = _per_tile(tiles, pairs_of, "left_id bigint, right_id bigint, similarity double")
         return SimilarityJoin(keep(pairs.where("left_id < right_id")), keep(members))
 
@@ -99,8 +99,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     with temporary_tables(docs.sparkSession) as keep:
         members, sets, shared = _find_candidates(docs, shingle_words, exact)
         anchored = write_scratch(_connect_to_anchors(sets, exact))
-        connected = anchored.select("doc_id", F.lit(True).alias("connected")).distinct()
-        tiles = _tiles(sets.join(connected, "doc_id", "left").fillna({"connected": False}), shared)
+        tiles = _tiles(sets, anchored.select("doc_id").distinct(), shared, exact)
         copies = members.select("doc_id", F.col("class_id").alias("linked_to"))
         forests = _per_tile(tiles, forest_of, "doc_id bigint, linked_to bigint")
         components = connected_components(union_all([copies, anchored, forests])).withColumnRenamed("node", "doc_id")
@@ -150,8 +149,8 @@ def _find_candidates(docs: DataFrame, shingle_words: int, threshold: Fraction) -
     )
 
     postings = classified.where("doc_id = class_id").select("doc_id", "must_share", F.explode("prefix").alias("token"))
-    popular, measured = write_measured(postings.groupBy("token").count().where("count > 1"), size=F.count("*"))
-    shared = write_scratch(selective_join(postings, popular, "token", ROW_BYTES * measured["size"]))
+    popular = write_scratch(postings.groupBy("token").count().where("count > 1"))
+    shared = write_scratch(postings.join(popular.hint("shuffle_hash"), "token"))
 
     suspects, measured = write_measured(_suspects(shared), size=F.count("*"))
     whole = text_function(partial(_whole_sets, order=order), "n_shingles bigint, tokens array<bigint>")
@@ -206,39 +205,32 @@ def _connect_to_anchors(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return _per_tile(tiles, around_anchor, "doc_id bigint, linked_to bigint")
 
 
-def _tiles(sets: DataFrame, shared: DataFrame) -> DataFrame:
+def _tiles(sets: DataFrame, connected: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set once for every ``tile``, a pair of blocks, that it takes part in, as a stored set or as a ``probe``.
 
-    The ``connected`` sets of a family count as a family of their own, which does not meet itself.
+    A set goes to meet a family only if it shares enough prefix tokens with sets of a fitting size there.
+    The ``connected`` ids of a family count as a family of their own, which does not meet itself.
     """
-    sets = sets.withColumn("family", F.struct("family", "connected"))
-    families = write_scratch(sets.groupBy("family").agg(_block_count()))
-    tokens = write_scratch(
-        shared.join(sets.select("doc_id", "family"), "doc_id")
-        .groupBy("token", "family")
-        .agg(F.min("must_share").alias("must_share"), F.count("*").alias("holders"))
+    members = flag_matches(sets.select("doc_id", "family", "n_shingles"), connected, "doc_id", "connected")
+    members = members.selectExpr("doc_id", "n_shingles", "struct(family, connected) AS family")
+    placed = write_scratch(lookup(members, members.groupBy("family").agg(_block_count()), "family", "inner"))
+    holders = write_scratch(shared.drop("count").join(placed, "doc_id"))
+    hosts = holders.groupBy("token", F.expr("family AS other"), F.expr("blocks AS other_blocks")).agg(
+        F.expr("min(n_shingles) AS smallest"), F.expr("max(n_shingles) AS largest"), F.expr("count(*) AS holders")
     )
-    can_link = "a.family < b.family OR a.family = b.family AND a.holders > 1 AND NOT a.family.connected"
-    meetings = (
-        tokens.alias("a")
-        .join(tokens.alias("b"), F.expr(f"a.token = b.token AND ({can_link})"))
-        .groupBy(F.col("a.family").alias("stored"), F.col("b.family").alias("probing"))
-        .agg(F.expr("count(*) >= min(greatest(a.must_share, b.must_share)) AS enough"))
+    above, below = threshold.numerator, threshold.denominator
+    visits = (
+        lookup(holders, hosts, "token", "inner")
+        .where("other != family OR holders > 1 AND NOT family.connected")
+        .where(f"{below} * n_shingles >= {above} * smallest AND {below} * largest >= {above} * n_shingles")
+        .groupBy("doc_id", "family", "blocks", "other", "other_blocks")
+        .agg(F.expr("count(*) >= min(must_share) AS enough"))
         .where("enough")
+        .select("*", _own_block().alias("block"), F.expr("explode(sequence(0, other_blocks - 1)) AS met"))
+        .selectExpr("doc_id", "struct(family, block) AS own", "struct(other AS family, met AS block) AS met")
     )
-    roles = "array(struct(stored, probing, false), struct(probing AS stored, stored AS probing, true))"
-    visits = meetings.selectExpr(f"inline({roles}) AS (family, other, probe)").join(
-        families.toDF("other", "other_blocks"), "other"
-    )
-    placed = (
-        reshuffled(sets.join(families, "family"), "doc_id")
-        .join(visits, "family")
-        .select("*", _own_block().alias("block"), F.explode(F.expr("sequence(0, other_blocks - 1)")).alias("met"))
-        .where("family != other OR IF(probe, met < block, block <= met)")
-    )
-    own, other = F.struct("family", "block"), F.struct(F.col("other").alias("family"), F.col("met").alias("block"))
-    tile = F.struct(F.least(own, other).alias("stored"), F.greatest(own, other).alias("probing"))
-    return placed.select(tile.alias("tile"), (own == other).alias("alone"), "probe", "doc_id", "tokens")
+    roles = ("array(least(own, met), greatest(own, met)) AS tile", "own = met AS alone", "own > met AS probe")
+    return sets.select("doc_id", "tokens").join(visits, "doc_id").selectExpr(*roles, "doc_id", "tokens")
 
 
 def _block_count() -> Column:
