@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carrel.functions.numbers import unsigned_number
 from carrel.functions.text import words
-from carrel.operators.joins import spread_few_files
+from carrel.operators.joins import lookup, spread_few_files
 from carrel.scratch import write_measured, write_scratch
 
 # A word recurs if the reviews of this many books use it.
@@ -87,21 +87,32 @@ def _lexicon(clauses: DataFrame) -> DataFrame:
     is_opinion = f"abs({leaning}) >= greatest({MIN_LEANING}, {MIN_STANDARD_ERRORS} * sqrt({variance:.17e} / books))"
     recurring = usage.selectExpr("word", f"IF({is_opinion}, TRY_CAST({leaning} AS DECIMAL(4, 3)), NULL) AS leaning")
     opinions = recurring.where("leaning IS NOT NULL")
-    subjects = recurring.where("leaning IS NULL").join(_phrase_words(clauses, opinions), "word", "left_anti")
+    subjects = recurring.where("leaning IS NULL").join(_fillers(clauses, opinions), "word", "left_anti")
     return write_scratch(opinions.unionByName(subjects))
 
 
-def _phrase_words(clauses: DataFrame, opinions: DataFrame) -> DataFrame:
-    """The words that nearly always have the same neighbour on one side. The end of a clause is no neighbour."""
-    sides = "array((word, -1 AS side, get(words, at - 1) AS next_to), (word, 1 AS side, get(words, at + 1) AS next_to))"
-    return (
-        clauses.selectExpr(f"inline(flatten(transform(words, (word, at) -> {sides})))")
+def _fillers(clauses: DataFrame, opinions: DataFrame) -> DataFrame:
+    """The words that stand where opinions do, like a lukewarm "decent", or that nearly always have one neighbour."""
+    sides = ", ".join(f"(word, {side} AS side, ifnull(get(words, at + {side}), '') AS next_to)" for side in (-1, 1))
+    neighbours = write_scratch(
+        clauses.selectExpr(f"inline(flatten(transform(words, (word, at) -> array({sides}))))")
         .groupBy("word", "side", "next_to")
         .count()
-        .join(opinions.withColumnRenamed("word", "next_to"), "next_to", "left")
-        .groupBy("word", "side", F.expr("IF(leaning IS NULL, next_to, '') AS next_to"))
+        .join(opinions, "word", "left")
+    )
+    slots = neighbours.groupBy("side", "next_to").agg(F.expr("sum(nvl2(leaning, count, 0)) / sum(count) AS share"))
+    verdicts = write_scratch(
+        lookup(neighbours, slots, ["side", "next_to"])
+        .groupBy("word")
+        .agg(F.expr("count(leaning) > 0 OR 2 * sum(share * count) > sum(count) AS is_verdict"))
+        .where("is_verdict")
+    )
+    in_phrases = (
+        neighbours.join(verdicts.withColumnRenamed("word", "next_to"), "next_to", "left")
+        .groupBy("word", "side", F.expr("IF(is_verdict, 'any verdict', next_to) AS next_to"))
         .agg(F.expr("sum(count) AS uses"))
         .groupBy("word", "side")
-        .agg(F.expr("max(uses) FILTER (WHERE next_to IS NOT NULL) / sum(uses) AS fixed_share"))
+        .agg(F.expr("max(uses) FILTER (WHERE next_to != '') / sum(uses) AS fixed_share"))
         .where(f"fixed_share >= {MAX_FIXED_SHARE}")
     )
+    return verdicts.select("word").union(in_phrases.select("word"))

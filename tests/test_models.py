@@ -222,4 +222,4 @@ def test_themes_pair_opinions_with_their_subjects(spark):
 def test_filler_words_are_no_themes(on_sample):
     found = set(on_sample("review_themes").theme)
     assert {"index", "pacing", "ending"} <= found
-    assert not found & {"overall", "word", "très", "found", "felt", "rather", "called", "part"}
+    assert not found & {"overall", "word", "très", "found", "felt", "rather", "called", "part", "decent"}
