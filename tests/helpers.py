@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.classic.dataframe import DataFrame
 
 from carrel.plans.specifications import specification
 from carrel.sources.schemas import COLUMNS
@@ -105,7 +106,7 @@ def started(function, names):
 
 def selected(request):
     """The ``name`` of each test of this module that uses the requesting fixture and was selected for this run."""
-    tests = (item for item in request.session.items if item.module is request.module)
+    tests = (item for item in request.session.items if item.module is request.module and "name" in item.fixturenames)
     return [item.callspec.params["name"] for item in tests if request.fixturename in item.fixturenames]
 
 
@@ -120,6 +121,30 @@ def trigram_similarity(one, other):
     return len(_trigrams(one) & _trigrams(other)) / (len(_trigrams(one) | _trigrams(other)) or 1)
 
 
+def physical_plan(table):
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def on_computing(patch, function):
+    """While the patch lasts, call the function with every DataFrame that is checkpointed or written."""
+
+    def watched(action):
+        def act(table):
+            function(table)
+            return action(table)
+
+        return act
+
+    patch.setattr(DataFrame, "checkpoint", watched(DataFrame.checkpoint))
+    patch.setattr(DataFrame, "write", property(watched(DataFrame.write.fget)))
+
+
+def gathered_steps(plans):
+    """The steps whose whole output goes to one task, other than totals."""
+    inputs = [step for plan in plans for step in re.findall(r"Exchange SinglePartition.*\n[ :+-]*(.*)", plan)]
+    return [step for step in inputs if not re.match(r"\w+Aggregate\(keys?=\[\]", step)]
+
+
 def stored_tables(spark, root):
     """The contents of all tables in an output folder."""
     store = TableStore(spark, str(root))

@@ -1,21 +1,14 @@
 """Every job copes with empty tables, and none of its plans has a step that only works on small data."""
 
-import re
-
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
 from carrel.jobs import JOBS
 from carrel.plans.specifications import specified_jobs
-from tests.helpers import assert_as_specified, rows, started
-
-
-def physical_plan(table):
-    return table._jdf.queryExecution().executedPlan().toString()
+from tests.helpers import assert_as_specified, gathered_steps, on_computing, physical_plan, rows, selected, started
 
 
 @pytest.fixture(scope="module")
-def empty_runs(spark, empty_dir):
+def empty_runs(request, spark, empty_dir):
     """Each job's columns and rows, and the plans of everything that the jobs checkpoint, write or return."""
     seen = []
 
@@ -24,18 +17,10 @@ def empty_runs(spark, empty_dir):
         seen.append(physical_plan(result))
         return result.columns, rows(result)
 
-    def recording(action):
-        def record(table):
-            seen.append(physical_plan(table))
-            return action(table)
-
-        return record
-
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint))
-        patch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
-        results = started(run, JOBS)
-    assert len(seen) > 2 * len(JOBS)
+        on_computing(patch, lambda table: seen.append(physical_plan(table)))
+        results = started(run, selected(request) or JOBS)
+    assert len(seen) > 2 * len(results)
     return results, seen
 
 
@@ -62,8 +47,7 @@ def test_no_plan_pairs_all_rows_or_runs_python(plans, step):
 
 
 def test_only_totals_are_gathered_in_one_task(plans):
-    inputs = [step for plan in plans for step in re.findall(r"Exchange SinglePartition.*\n[ :+-]*(.*)", plan)]
-    assert inputs and [step for step in inputs if not re.match(r"\w+Aggregate\(keys?=\[\]", step)] == []
+    assert any("Exchange SinglePartition" in plan for plan in plans) and gathered_steps(plans) == []
 
 
 def test_filters_and_columns_reach_the_scan(spark, empty_dir):

@@ -2,10 +2,10 @@
 
 import re
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
 from carrel.catalog import titles
 from carrel.jobs import JOBS
@@ -13,24 +13,16 @@ from carrel.operators import joins
 from carrel.scratch import checkpoint_folder
 from carrel.sources import store as store_module
 from carrel.sources.store import TableStore
-from tests.helpers import add_file, frame, rows, write_tables
+from tests.helpers import add_file, frame, on_computing, physical_plan, rows, write_tables
 
 START = datetime(2023, 1, 1)
 
 
 @pytest.fixture
 def computed(monkeypatch):
-    """Calls a function with every DataFrame that is checkpointed or written."""
-
-    def watch(function):
-        def watched(action):
-            return lambda table: function(table) or action(table)
-
-        monkeypatch.setattr(DataFrame, "checkpoint", watched(DataFrame.checkpoint))
-        monkeypatch.setattr(DataFrame, "write", property(watched(DataFrame.write.fget)))
-
+    """Turns measured broadcasts off, and takes a function to call with all that is checkpointed or written."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    return watch
+    return partial(on_computing, monkeypatch)
 
 
 def rows_by_step(table):
@@ -52,7 +44,7 @@ def test_deep_lists_read_only_the_days_that_they_reach(scattered_spark, computed
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plans = []
-    computed(lambda table: plans.append(table._jdf.queryExecution().executedPlan().toString()))
+    computed(lambda table: plans.append(physical_plan(table)))
     reviews = [(f"{n:024x}", "78"[n % 2], "reader", "text", 3, START + timedelta(n // 10)) for n in range(3000)]
     requests = [(1, "reviews", None, None, "no such title", "-201"), (2, "reviews", None, None, "t-i-d", "-201")]
     folder = write_tables(tmp_path, books=[(7, "Tides")], reviews=reviews, lookup_requests=requests)
@@ -69,7 +61,7 @@ def test_deep_lists_read_only_the_days_that_they_reach(scattered_spark, computed
 
 def test_each_tier_sees_only_the_titles_that_are_left(scattered_spark, computed, monkeypatch):
     plans, patterns, join = [], [], titles.substring_join
-    computed(lambda table: plans.append(table._jdf.queryExecution().executedPlan().toString()))
+    computed(lambda table: plans.append(physical_plan(table)))
     monkeypatch.setattr(titles, "substring_join", lambda left, right: patterns.append(left) or join(left, right))
     requests = frame(
         scattered_spark, "book_id string, title string", [(None, typed) for typed in ("TIDES", "ide", "t-i", "z")]

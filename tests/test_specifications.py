@@ -1,35 +1,56 @@
 """Every job that has a SQL statement returns exactly that statement's rows."""
 
+import re
+
 import pytest
 
 from carrel.jobs import JOBS
+from carrel.operators import joins
 from carrel.plans.specifications import specified_jobs
-from tests.helpers import assert_as_specified, rows, selected, started
+from tests.helpers import assert_as_specified, gathered_steps, on_computing, physical_plan, rows, selected, started
 
-pytestmark = pytest.mark.parametrize("name", specified_jobs())
+every_job = pytest.mark.parametrize("name", specified_jobs())
 
 
-def run_selected(request, session, folder):
+def run_selected(request, session, folder, plans):
     def run(name):
         result = JOBS[name](session, folder)
+        plans.append(physical_plan(result))
         return result.columns, rows(result)
 
-    return started(run, selected(request))
+    with pytest.MonkeyPatch.context() as patch:
+        on_computing(patch, lambda table: plans.append(physical_plan(table)))
+        return started(run, selected(request))
+
+
+@pytest.fixture(scope="module")
+def plans():
+    """The plans of everything that the jobs of this module have checkpointed, written or returned."""
+    return []
 
 
 @pytest.fixture(scope="module")
-def on_sample(request, spark, sample_dir):
-    return run_selected(request, spark, sample_dir)
+def on_sample(request, spark, sample_dir, plans):
+    return run_selected(request, spark, sample_dir, plans)
 
 
 @pytest.fixture(scope="module")
-def on_edge_cases(request, scattered_spark, awkward_dir):
-    return run_selected(request, scattered_spark, awkward_dir)
+def on_edge_cases(request, scattered_spark, awkward_dir, plans):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "BROADCAST_BYTES", -1)
+        return run_selected(request, scattered_spark, awkward_dir, plans)
 
 
+@every_job
 def test_sample_library(name, on_sample, sample_dir):
     assert_as_specified(name, sample_dir, *on_sample[name].result())
 
 
+@every_job
 def test_edge_cases_scattered_over_partitions(name, on_edge_cases, awkward_dir):
     assert_as_specified(name, awkward_dir, *on_edge_cases[name].result())
+
+
+def test_none_of_those_plans_pairs_all_rows_or_gathers_them_in_one_task(plans):
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", "".join(plans))
+    assert gathered_steps(plans) == []
