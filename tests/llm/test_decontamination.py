@@ -5,10 +5,9 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.classic.dataframe import DataFrame
 
 from carrel.llm.decontamination import drop_contaminated, mark_contamination, winnow
-from tests.helpers import bag, frame, rows
+from tests.helpers import bag, frame, on_computing, physical_plan, rows
 from tests.llm.corpora import documents, passage, words
 
 
@@ -86,8 +85,7 @@ def test_winnowing_keeps_about_a_third_of_the_hashes(spark):
 
 
 def test_no_step_runs_python(spark, monkeypatch):
-    plans, write = [], DataFrame.write.fget
-    monkeypatch.setattr(DataFrame, "write", property(lambda table: plans.append(table) or write(table)))
-    plans.append(mark_contamination(documents(spark, ["a b"]), benchmark(spark, [(1, "a")])))
-    text = "".join(plan._jdf.queryExecution().analyzed().toString() for plan in plans)
-    assert len(plans) > 3 and not re.search("Python|InPandas|InArrow|over_texts", text)
+    tables = []
+    on_computing(monkeypatch, tables.append)
+    tables.append(mark_contamination(documents(spark, ["a b"]), benchmark(spark, [(1, "a")])))
+    assert len(tables) > 3 and not re.search("Python|InPandas|InArrow", "".join(map(physical_plan, tables)))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from carrel.llm import jobs
 from carrel.llm.specifications import specification
-from carrel.scratch import write_scratch
 from tests.helpers import bag, frame, rows, selected, started
 from tests.llm.corpora import documents, junk, passage, prose
 
