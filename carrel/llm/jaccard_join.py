@@ -30,15 +30,17 @@ from carrel.llm.kernels.batches import from_lists, stack_lists
 from carrel.llm.kernels.prefix_tree import lowest_connected, similar_sets
 from carrel.llm.kernels.words import split_words
 from carrel.operators.graphs import connected_components
-from carrel.operators.joins import ROW_BYTES, flag_matches, lookup, selective_join, spread, union_all
+from carrel.operators.joins import ROW_BYTES, lookup, selective_join, spread, union_all
 from carrel.scratch import temporary_tables, write_measured, write_scratch
 
 # A family is cut into blocks of about this many sets or shingles, whichever makes them smaller.
-BLOCK_SETS, BLOCK_SHINGLES = 256, 1 << 18
+BLOCK_SETS, BLOCK_SHINGLES = 64, 1 << 18
 
 # A prefix is lengthened by one token, and must share one more, for every so many shingles.
 _SHINGLES_PER_EXTRA_TOKEN = 12
 
+_NARROW_BYTES = 3 * ROW_BYTES
+
 
 class SimilarityJoin(NamedTuple):
     """``pairs``: ``left_id`` < ``right_id`` of two classes, and their ``similarity``.
@@ -51,11 +53,11 @@ class SimilarityJoin(NamedTuple):
 
 
 class _Candidates(NamedTuple):
-    """Every row's class, the whole ``sets`` that may have a partner, and the ``shared`` tokens of their prefixes."""
+    """Every row's class, the ``sets`` that may have a partner, and the bytes of one narrow row per such set or copy."""
 
     members: DataFrame
     sets: DataFrame
-    shared: DataFrame
+    max_bytes: int
 
 
 def similarity_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> SimilarityJoin:
@@ -75,8 +77,8 @@ def similarity_join(docs: DataFrame, shingle_words: int = 5, threshold: float =
         return pa.table({"left_id": left, "right_id": right, "similarity": similarity})
 
     with temporary_tables(docs.sparkSession) as keep:
-        members, sets, shared = _find_candidates(docs, shingle_words, exact)
-        tiles = _tiles(sets, sets.select("doc_id").limit(0), shared, exact)
+        members, sets, max_bytes = _find_candidates(docs, shingle_words, exact)
+        tiles = _tiles(sets.withColumn("connected", F.lit(False)), max_bytes, exact)
         pairs = _per_tile(tiles, pairs_of, "left_id bigint, right_id bigint, similarity double")
         return SimilarityJoin(keep(pairs.where("left_id < right_id")), keep(members))
 
@@ -97,17 +99,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
         return pa.table(list(lowest_connected(*_links(tile, exact)[:2])), ["doc_id", "linked_to"])
 
     with temporary_tables(docs.sparkSession) as keep:
-        members, sets, shared = _find_candidates(docs, shingle_words, exact)
-        anchored = write_scratch(_connect_to_anchors(sets, exact))
-        tiles = _tiles(sets, anchored.select("doc_id").distinct(), shared, exact)
+        members, sets, max_bytes = _find_candidates(docs, shingle_words, exact)
+        anchored = write_scratch(_connect_to_anchors(sets, max_bytes, exact))
+        sets = lookup(sets, anchored, "doc_id", max_bytes=max_bytes).withColumn("connected", F.isnotnull("linked_to"))
+        forests = _per_tile(_tiles(sets, max_bytes, exact), forest_of, "doc_id bigint, linked_to bigint")
         copies = members.select("doc_id", F.col("class_id").alias("linked_to"))
-        forests = _per_tile(tiles, forest_of, "doc_id bigint, linked_to bigint")
         components = connected_components(union_all([copies, anchored, forests])).withColumnRenamed("node", "doc_id")
-        return keep(
-            members.join(components, "doc_id", "left").select(
-                "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
-            )
-        )
+        grouped = lookup(members, components, "doc_id", max_bytes=max_bytes)
+        return keep(grouped.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -143,78 +142,78 @@ def _find_candidates(docs: DataFrame, shingle_words: int, threshold: Fraction) -
     signed = write_scratch(with_fields(texts, sign("text")).drop("text"))
     linkable = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
     classes = signed.where(linkable).groupBy("digest").agg(F.expr("min(doc_id) AS class_id"), F.expr("count(*) AS n"))
-    classes, measured = write_measured(classes.where("n > 1"), size=F.count("*"))
-    classified = lookup(signed, classes, "digest", max_bytes=2 * ROW_BYTES * measured["size"]).withColumn(
+    classes, repeated = write_measured(classes.where("n > 1"), sets=F.count("*"), docs=F.expr("coalesce(sum(n), 0)"))
+    classified = lookup(signed, classes, "digest", max_bytes=_NARROW_BYTES * repeated["sets"]).withColumn(
         "class_id", F.when(linkable, F.coalesce("class_id", "doc_id")).otherwise(F.col("doc_id"))
     )
 
-    postings = classified.where("doc_id = class_id").select("doc_id", "must_share", F.explode("prefix").alias("token"))
-    popular = write_scratch(postings.groupBy("token").count().where("count > 1"))
-    shared = write_scratch(postings.join(popular.hint("shuffle_hash"), "token"))
-
-    suspects, measured = write_measured(_suspects(shared), size=F.count("*"))
+    suspects, measured = write_measured(_suspects(classified.where("doc_id = class_id")), sets=F.count("*"))
+    max_bytes = _NARROW_BYTES * (measured["sets"] + repeated["docs"])
+    fetched = selective_join(texts, suspects.select("doc_id"), "doc_id", max_bytes).repartition("doc_id").distinct()
     whole = text_function(partial(_whole_sets, order=order), "n_shingles bigint, tokens array<bigint>")
-    fetched = selective_join(texts, suspects, "doc_id", 2 * ROW_BYTES * measured["size"]).distinct()
-    sets = write_scratch(with_fields(fetched, whole("text")).drop("text"))
-    return _Candidates(classified.select("doc_id", "n_shingles", "class_id"), sets, shared)
-
+    sets = write_scratch(with_fields(fetched.join(_with_family(suspects), "doc_id"), whole("text")).drop("text"))
+    return _Candidates(classified.select("doc_id", "n_shingles", "class_id"), sets, max_bytes)
 
-def _suspects(shared: DataFrame) -> DataFrame:
-    """``doc_id``, ``family``, ``typicality`` and ``must_share`` of the sets whose prefixes share enough tokens.
 
-    A set is the more typical the more widely its prefix is shared. It joins the family of the most typical
-    holder of its most widely shared token, so near copies end up together even if some lack that token.
-    """
-    # The count and part of the token in one number, whose maximum Spark finds without sorting.
+def _suspects(signed: DataFrame) -> DataFrame:
+    """The sets with enough prefix tokens ``shared`` by others. The more widely shared, the more typical a set is."""
+    postings = signed.select("doc_id", "must_share", F.explode("prefix").alias("token"))
+    popular = postings.groupBy("token").count().where("count > 1").hint("shuffle_hash")
+    # The count and part of the token in one number, so that ties are settled in the same way everywhere.
     popularity = F.expr("shiftleft(count, 24) | pmod(token, 1 << 24)")
-    profiles = write_scratch(
-        shared.groupBy("doc_id")
+    return (
+        lookup(postings, popular, "token", "inner")
+        .groupBy("doc_id")
         .agg(
-            F.max_by("token", popularity).alias("token"),
+            F.collect_set("token").alias("shared"),
+            F.max_by("token", popularity).alias("commonest"),
             F.sum("count").alias("typicality"),
             F.min("must_share").alias("must_share"),
-            F.count("*").alias("n_shared"),
         )
-        .where("n_shared >= must_share")
+        .where("size(shared) >= must_share")
     )
-    holders = shared.select("doc_id", "token").join(profiles.select("doc_id", "typicality"), "doc_id")
-    families = holders.groupBy("token").agg(_most_typical().alias("family"))
-    return lookup(profiles, families, "token", "inner").select("doc_id", "family", "typicality", "must_share")
+
+
+def _with_family(suspects: DataFrame) -> DataFrame:
+    """Add ``family``: the most typical holder of the set's commonest token. It gathers near copies in one place."""
+    holders = suspects.select("doc_id", "typicality", F.explode("shared").alias("commonest"))
+    families = holders.groupBy("commonest").agg(_most_typical().alias("family"))
+    return lookup(suspects, families, "commonest", "inner").drop("commonest")
 
 
 def _most_typical() -> Column:
     return F.max_by("doc_id", F.struct("typicality", F.bitwise_not("doc_id")))
 
 
-def _connect_to_anchors(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _connect_to_anchors(sets: DataFrame, max_bytes: int, threshold: Fraction) -> DataFrame:
     """``doc_id`` and ``linked_to`` of the sets that, within their block, are connected to their family's anchor."""
 
     def around_anchor(tile: pa.Table) -> pa.Table:
         nodes, roots = lowest_connected(*_links(tile, threshold)[:2])
         anchor = tile["anchor"][0].as_py()
-        reached = nodes[np.isin(roots, roots[nodes == anchor])]
+        reached = nodes[np.isin(roots, roots[nodes == anchor]) & (nodes != anchor)]
         return pa.table({"doc_id": reached, "linked_to": np.full_like(reached, anchor)})
 
     large = sets.groupBy("family").agg(_block_count(), _most_typical().alias("anchor")).where("blocks > 1")
     blocks = F.when(F.expr("doc_id = anchor"), F.expr("sequence(0, blocks - 1)")).otherwise(F.array(_own_block()))
     tiles = (
-        lookup(sets, large, "family", "inner")
+        lookup(sets, large, "family", "inner", max_bytes)
         .withColumn("block", F.explode(blocks))
         .selectExpr("struct(family, block) AS tile", "true AS alone", "false AS probe", "anchor", "doc_id", "tokens")
     )
     return _per_tile(tiles, around_anchor, "doc_id bigint, linked_to bigint")
 
 
-def _tiles(sets: DataFrame, connected: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
+def _tiles(sets: DataFrame, max_bytes: int, threshold: Fraction) -> DataFrame:
     """Each set once for every ``tile``, a pair of blocks, that it takes part in, as a stored set or as a ``probe``.
 
     A set goes to meet a family only if it shares enough prefix tokens with sets of a fitting size there.
-    The ``connected`` ids of a family count as a family of their own, which does not meet itself.
+    The ``connected`` sets of a family count as a family of their own, which does not meet itself.
     """
-    members = flag_matches(sets.select("doc_id", "family", "n_shingles"), connected, "doc_id", "connected")
-    members = members.selectExpr("doc_id", "n_shingles", "struct(family, connected) AS family")
-    placed = write_scratch(lookup(members, members.groupBy("family").agg(_block_count()), "family", "inner"))
-    holders = write_scratch(shared.drop("count").join(placed, "doc_id"))
+    members = sets.withColumn("family", F.struct("family", "connected"))
+    large = members.groupBy("family").agg(_block_count()).where("blocks > 1")
+    placed = lookup(members, large, "family", max_bytes=max_bytes).fillna({"blocks": 1})
+    holders = placed.withColumn("token", F.explode("shared"))
     hosts = holders.groupBy("token", F.expr("family AS other"), F.expr("blocks AS other_blocks")).agg(
         F.expr("min(n_shingles) AS smallest"), F.expr("max(n_shingles) AS largest"), F.expr("count(*) AS holders")
     )
