@@ -133,42 +133,49 @@ def _window_buckets(
 def _pack_runs(
     batches: Iterator[pa.RecordBatch], window: int, order: Broadcast, dictionary: bytes, crowded_level: int
 ) -> Iterator[pa.RecordBatch]:
-    """One row per run of windows with one bucket. A run that is already known to be a repeat has no string."""
+    """One row per run of windows with one bucket. Runs that are known to be repeats are joined, and have no string."""
     shared = zstandard.ZstdCompressionDict(dictionary)
     compress = zstandard.ZstdCompressor(level=1, dict_data=shared, write_dict_id=False).compress
     first_seen: dict[bytes, int] = {}
     for rows, texts in row_pieces(batches):
         words = split_words(texts)
         window_offsets, buckets, frequent = _window_buckets(words, window, order.value, crowded_level)
-        text_of_window = owners(window_offsets)
-        runs = run_offsets(changes(text_of_window, buckets))
-        text, buckets, frequent = text_of_window[runs[:-1]], buckets[runs[:-1]], frequent[runs[:-1]]
-        start, n_words = runs[:-1] - window_offsets[text], np.diff(runs) + window - 1
-        first_word = words.offsets[text] + start
-        bounds = zip(words.starts[first_word].tolist(), words.ends[first_word + n_words - 1].tolist())
+        text = owners(window_offsets)
+        doc_ids, starts = rows["doc_id"].to_numpy()[text], np.arange(len(text)) - window_offsets[text]
+        runs = run_offsets(changes(text, buckets))
+        first_word = words.offsets[text[runs[:-1]]] + starts[runs[:-1]]
+        bounds = zip(words.starts[first_word].tolist(), words.ends[first_word + np.diff(runs) + window - 2].tolist())
         strings = [words.data[begin:end] for begin, end in bounds]
 
-        doc_ids = rows["doc_id"].to_numpy()[text]
-        if sum(map(len, first_seen)) > _MEMORY_BYTES:
-            first_seen.clear()
-        for run, doc_id in zip(np.flatnonzero(frequent).tolist(), doc_ids[frequent].tolist()):
-            if first_seen.get(strings[run], doc_id) < doc_id:
-                strings[run], buckets[run] = None, doc_id
-            else:
-                first_seen[strings[run]] = doc_id
-
+        settled = _seen_earlier(strings, doc_ids[runs[:-1]], frequent[runs[:-1]], first_seen)
+        sent = np.flatnonzero(changes(text[runs[:-1]], settled) | ~settled)
+        first = runs[sent]
+        packed = [None if settled[run] else compress(strings[run]) for run in sent.tolist()]
         yield pa.record_batch(
             {
-                "doc_id": doc_ids,
-                "text_hash": rows["text_hash"].take(text),
-                "start": start.astype(np.int32),
-                "n_words": n_words.astype(np.int32),
-                "bucket": buckets,
-                "packed": pa.array([string and compress(string) for string in strings], pa.binary()),
+                "doc_id": doc_ids[first],
+                "text_hash": rows["text_hash"].take(text[first]),
+                "start": starts[first].astype(np.int32),
+                "n_words": (np.diff(first, append=runs[-1]) + window - 1).astype(np.int32),
+                "bucket": np.where(settled[sent], doc_ids[first], buckets[first]),
+                "packed": pa.array(packed, pa.binary()),
             }
         )
 
 
+def _seen_earlier(
+    strings: list[bytes], doc_ids: np.ndarray, frequent: np.ndarray, first_seen: dict[bytes, int]
+) -> np.ndarray:
+    """Which of the frequent strings this task has already met under a smaller id. The others are remembered."""
+    if sum(map(len, first_seen)) > _MEMORY_BYTES:
+        first_seen.clear()
+    seen = np.zeros(len(strings), bool)
+    for run, doc_id in zip(np.flatnonzero(frequent).tolist(), doc_ids[frequent].tolist()):
+        first_seen[strings[run]] = earliest = min(first_seen.get(strings[run], doc_id), doc_id)
+        seen[run] = earliest < doc_id
+    return seen
+
+
 def _judge_buckets(batches: Iterator[pa.RecordBatch], window: int, dictionary: bytes) -> Iterator[pa.RecordBatch]:
     """The repeated spans among sorted runs. A bucket that only one document reached is not even unpacked."""
     decompress = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).decompress
