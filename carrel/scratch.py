@@ -63,7 +63,7 @@ def write_scratch(rows: DataFrame) -> DataFrame:
     return _write(rows, scratch_path(rows.sparkSession))
 
 
-def write_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def write_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``write_scratch``, with the named aggregates evaluated over the rows in the same pass."""
     return LoopTable().write(rows, **measures)
 
@@ -74,7 +74,7 @@ class LoopTable:
     def __init__(self) -> None:
         self._last_written: str | None = None
 
-    def write(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def write(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Write and measure the next version, then remove the folder that this object wrote before."""
         observation, path = Observation(), scratch_path(rows.sparkSession)
         table = _write(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), path)
