@@ -40,8 +40,9 @@ _MEMORY_BYTES = 16 << 20
 # The compression dictionary is built from this much text. It affects only the size of the shuffle.
 _DICTIONARY_BYTES, _DICTIONARY_TEXTS, _DICTIONARY_TEXT_CHARS = 4 << 10, 2000, 1000
 
-_SPAN_COLUMNS = ["doc_id", "text_hash", "start", "n_words"]
-_SPAN_SCHEMA = "doc_id bigint, text_hash int, start int, n_words int"
+# ``recurs`` lists how many words later the same run occurs again in the same text.
+_SPAN_COLUMNS = ["doc_id", "text_hash", "recurs", "start", "n_words"]
+_SPAN_SCHEMA = "doc_id bigint, text_hash int, recurs array<int>, start int, n_words int"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -95,6 +96,8 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_judge_buckets, window=window, dictionary=dictionary), _SPAN_SCHEMA)
+        .withColumn("shift", F.expr("explode(array_prepend(coalesce(recurs, array()), 0))"))
+        .selectExpr("doc_id", "text_hash", "start + shift AS start", "n_words")
     )
 
 
@@ -147,22 +150,39 @@ def _pack_runs(
         bounds = zip(words.starts[first_word].tolist(), words.ends[first_word + np.diff(runs) + window - 2].tolist())
         strings = [words.data[begin:end] for begin, end in bounds]
 
-        settled = _seen_earlier(strings, doc_ids[runs[:-1]], frequent[runs[:-1]], first_seen)
-        sent = np.flatnonzero(changes(text[runs[:-1]], settled) | ~settled)
+        text, frequent = text[runs[:-1]], frequent[runs[:-1]]
+        settled = _seen_earlier(strings, doc_ids[runs[:-1]], frequent, first_seen)
+        recurrence, recurs = _recurrences(strings, text, runs, np.flatnonzero(frequent & ~settled))
+        joined = run_offsets(changes(text, settled) | ~settled)
+        sent, ends = joined[:-1][~recurrence[joined[:-1]]], joined[1:][~recurrence[joined[:-1]]]
         first = runs[sent]
         packed = [None if settled[run] else compress(strings[run]) for run in sent.tolist()]
         yield pa.record_batch(
             {
                 "doc_id": doc_ids[first],
-                "text_hash": rows["text_hash"].take(text[first]),
+                "text_hash": rows["text_hash"].take(text[sent]),
+                "recurs": pa.array(map(recurs.get, sent.tolist()), pa.list_(pa.int32())),
                 "start": starts[first].astype(np.int32),
-                "n_words": (np.diff(first, append=runs[-1]) + window - 1).astype(np.int32),
+                "n_words": (runs[ends] - first + window - 1).astype(np.int32),
                 "bucket": np.where(settled[sent], doc_ids[first], buckets[first]),
                 "packed": pa.array(packed, pa.binary()),
             }
         )
 
 
+def _recurrences(
+    strings: list[bytes], text: np.ndarray, positions: np.ndarray, candidates: np.ndarray
+) -> tuple[np.ndarray, dict[int, list[int]]]:
+    """Which candidate runs repeat an earlier one of their text; and for each such earlier run, at what distances."""
+    recurrence, distances, first_runs = np.zeros(len(strings), bool), {}, {}
+    for run, own_text in zip(candidates.tolist(), text[candidates].tolist()):
+        first = first_runs.setdefault((own_text, strings[run]), run)
+        if first != run:
+            recurrence[run] = True
+            distances.setdefault(first, []).append(int(positions[run] - positions[first]))
+    return recurrence, distances
+
+
 def _seen_earlier(
     strings: list[bytes], doc_ids: np.ndarray, frequent: np.ndarray, first_seen: dict[bytes, int]
 ) -> np.ndarray:
@@ -205,7 +225,7 @@ def _later_windows(runs: pa.RecordBatch, words: Words, window: int) -> pa.Record
     kept = repeated[stretches[:-1]]
     first, lengths = stretches[:-1][kept], np.diff(stretches)[kept]
     start = runs["start"].to_numpy()[run[first]] + first_word[first] - words.offsets[run[first]]
-    keys = runs.select(["doc_id", "text_hash"]).take(run[first]).columns
+    keys = runs.select(_SPAN_COLUMNS[:-2]).take(run[first]).columns
     return pa.record_batch([*keys, start.astype(np.int32), (lengths + window - 1).astype(np.int32)], _SPAN_COLUMNS)
 
 

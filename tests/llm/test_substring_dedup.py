@@ -64,10 +64,10 @@ def test_an_empty_table(spark):
 
 
 def test_few_words_travel_and_boilerplate_fills_no_bucket(spark):
-    line, notice = passage(12, "line"), passage(80, "notice")
+    line, notice = passage(12, "line"), passage(80, "notice") + " a b" * 100
     texts = [f"{passage(200, seed)} {line} {passage(200, -seed)} {notice}" for seed in range(1, 301)]
     order = share(docs := documents(spark, texts), order_grams(docs, 4, fold_case=False))
     batch = pa.record_batch({"doc_id": range(300), "text_hash": [0] * 300, "text": texts})
     runs = pa.Table.from_batches(substring_dedup._pack_runs([batch], 50, order, b"", 8)).drop_null()
-    assert sum(runs["n_words"].to_pylist()) < 3.5 * 300 * 492
+    assert sum(runs["n_words"].to_pylist()) < 3.5 * 300 * 412
     assert max(Counter(runs["bucket"].to_pylist()).values()) < 10
