@@ -16,6 +16,7 @@ from carrel.operators.joins import union_all
 from carrel.operators.tables import Change
 from carrel.plans.dates import TODAY
 from carrel.scratch import materialize
+from carrel.sources.changes import commit_changes
 from carrel.sources.schemas import LENDING_TABLES
 from carrel.sources.tables import open_store, scan_table
 
@@ -110,8 +111,10 @@ def run_lending_script(
         stages = union_all(
             [next_fine, paid.drop("amount"), next_loan, closed, fee.selectExpr("'INSERTED FINE' AS stage", "*")]
         )
-        store.commit(
-            replace={**reports.desk_reports(tables), "loans": loans, "fines": fines},
+        commit_changes(
+            store,
+            {"loans": Change(loans, closed), "fines": Change(fines, union_all([paid, fee]))},
+            replace=reports.desk_reports(tables),
             append={"script_stages": stages.select(*_STAGE_COLUMNS)},
             marks={mark: store.version + 1},
         )

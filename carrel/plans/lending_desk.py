@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from carrel.concurrency import concurrently
 from carrel.lending import changes, closing, desk, reports
 from carrel.operators.joins import flag_matches, union_all
+from carrel.operators.tables import Change
 from carrel.plans.dates import TODAY
 from carrel.scratch import write_measured, write_scratch
-from carrel.sources.schemas import LENDING_TABLES
+from carrel.sources.changes import commit_changes
+from carrel.sources.schemas import LENDING_TABLES, key_of
 from carrel.sources.store import TableStore
 from carrel.sources.tables import last_given_id, last_id_mark, open_store, scan_table
 
@@ -102,12 +104,14 @@ def apply_desk_requests(
         lambda: _late_fees(store, requests, today, returns),
         lambda: write_scratch(desk.judge_payments(requests, fines)),
     )
-    loans = changes.return_loans(loans, today, returns.where(desk.IS_APPLIED)).table
-    fines = changes.pay_fines(fines, payments.where(desk.IS_APPLIED)).table
-    store.commit(
-        replace={
-            "loans": loans.unionByName(desk.new_loans(checkouts)),
-            "fines": fines.unionByName(desk.new_fines(fees, today)),
+    loans, closed = changes.return_loans(loans, today, returns.where(desk.IS_APPLIED))
+    fines, paid = changes.pay_fines(fines, payments.where(desk.IS_APPLIED))
+    lent, charged = desk.new_loans(checkouts), desk.new_fines(fees, today)
+    commit_changes(
+        store,
+        {
+            "loans": Change(loans.unionByName(lent), union_all([closed, lent])),
+            "fines": Change(fines.unionByName(charged), union_all([paid, charged])),
         },
         append=_records(union_all([checkouts, fees, returns, payments])),
     )
@@ -139,17 +143,17 @@ def charge_late_fees(
 def return_loans(spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY) -> DataFrame:
     """Close the loans that came back today, and show the ones that this run changed."""
     store = open_store(spark, data_dir, output_dir, "loans")
-    loans, closed = changes.return_loans(store.read("loans"), today, _requests(spark, data_dir, "return"))
-    store.commit(replace={"loans": loans})
-    return closed
+    returns = changes.return_loans(store.read("loans"), today, _requests(spark, data_dir, "return"))
+    commit_changes(store, {"loans": returns})
+    return returns.changed
 
 
 def pay_fines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Settle the fines that were paid today, and show the ones that this run changed."""
     store = open_store(spark, data_dir, output_dir, "fines")
-    fines, paid = changes.pay_fines(store.read("fines"), _requests(spark, data_dir, "pay"))
-    store.commit(replace={"fines": fines})
-    return paid
+    payments = changes.pay_fines(store.read("fines"), _requests(spark, data_dir, "pay"))
+    commit_changes(store, {"fines": payments})
+    return payments.changed
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -158,15 +162,19 @@ def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = open_store(spark, data_dir, output_dir, *names)
     ids = {name: _requests(spark, data_dir, kind) for name, kind in closing.DELETIONS.items()}
     remaining, removed = changes.cascade_delete(store.read_all(*names), ids)
-    store.commit(replace=remaining, marks=_id_marks(_last_ids(store)))
+    deletions = {
+        name: Change(table, removed.where(F.col("table_name") == name).withColumnRenamed("row_id", key_of(name)))
+        for name, table in remaining.items()
+    }
+    commit_changes(store, deletions, marks=_id_marks(_last_ids(store)))
     return removed
 
 
 def delete_librarians(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the requested librarians, and show for every loan whether this run took its librarian away."""
     store = open_store(spark, data_dir, output_dir, "librarians", "loans")
-    ids = _requests(spark, data_dir, "delete_librarian")
-    librarians, loans = changes.delete_librarians(store.read("librarians"), store.read("loans"), ids)
-    store.commit(replace={"librarians": librarians.table, "loans": loans.table})
-    written = store.read("loans").select("loan_id", "checked_out_by")
-    return flag_matches(written, loans.changed.select("loan_id"), "loan_id", "cleared")
+    ids, before = _requests(spark, data_dir, "delete_librarian"), store.read("loans")
+    librarians, loans = changes.delete_librarians(store.read("librarians"), before, ids)
+    commit_changes(store, {"loans": loans}, replace={"librarians": librarians.table})
+    flagged = flag_matches(before, librarians.changed.select("librarian_id"), "checked_out_by", "cleared")
+    return flagged.selectExpr("loan_id", "IF(cleared, NULL, checked_out_by) AS checked_out_by", "cleared")

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from carrel.catalog.titles import Shelf
 from carrel.concurrency import concurrently
 from carrel.operators.joins import union_all
-from carrel.operators.tables import evolve_schema
+from carrel.operators.tables import Change, evolve_schema
 from carrel.reviews import submissions
 from carrel.reviews.listing import client_documents
 from carrel.scratch import materialize
+from carrel.sources.changes import commit_changes
 from carrel.sources.exports import export_json
 from carrel.sources.schemas import COLUMNS
 from carrel.sources.store import TableStore
@@ -43,8 +44,9 @@ def apply_review_requests(store: TableStore, requests: DataFrame, books: DataFra
         lambda: materialize(submissions.ingest_reviews(pending, books)),
         lambda: submissions.delete_reviews(store.read("reviews"), pending),
     )
-    reviews = kept.unionByName(_new_reviews(additions))
-    store.commit(replace={"reviews": reviews}, append=_records(add=additions, delete=deletions))
+    added = _new_reviews(additions)
+    change = Change(kept.unionByName(added), added.select("review_id").union(deletions.select("review_id")))
+    commit_changes(store, {"reviews": change}, append=_records(add=additions, delete=deletions))
 
 
 def accepted_reviews(store: TableStore) -> DataFrame:
@@ -82,7 +84,7 @@ def delete_reviews(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = open_store(spark, data_dir, output_dir, "reviews")
     pending = _pending(store, scan_table(spark, data_dir, "review_requests"))
     reviews, deletions = submissions.delete_reviews(store.read("reviews"), pending)
-    store.commit(replace={"reviews": reviews}, append=_records(delete=deletions))
+    commit_changes(store, {"reviews": Change(reviews, deletions)}, append=_records(delete=deletions))
     requests = union_all([store.read(APPLIED), store.read(REFUSED)]).where("kind = 'delete'")
     return requests.selectExpr("request_id", "review_id", "error", "book_id IS NOT NULL AS removed")
 

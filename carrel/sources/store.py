@@ -98,13 +98,21 @@ class TableStore:
 
     def read_matching(self, name: str, keys: DataFrame | None) -> DataFrame:
         """The rows of a committed table that match a row of ``keys``: for an upserted table, columns of its key."""
-        rows = self._newest_rows(name, self.folders(name), keys)
+        folders, key = self.folders(name), self._tables[name]["key"]
+        if keys is None and key and len(folders) > 1:
+            # The first part is the bulk of the table, so it is only checked against the keys of the later ones.
+            later = self._newest_rows(name, folders[1:])
+            replaced = self._load(name, folders[1:]).select(F.struct(*key).alias("_key"))
+            first = self._load(name, folders[:1]).join(replaced, F.struct(*key) == F.col("_key"), "left_anti")
+            rows = first.unionByName(later)
+        else:
+            rows = self._newest_rows(name, folders, keys)
         return rows.where(F.isnull(_REMOVED)).drop(_REMOVED) if _REMOVED in rows.columns else rows
 
     def read_written(self, name: str, version: int) -> DataFrame:
         """The rows that one commit appended to the table, whatever has become of them since."""
         last_part = self._state_at(version)["tables"][name]["parts"][-1]
-        return self._load(name, [f"{self.root}/{name}/{last_part}"])
+        return self._load(name, [f"{self.root}/{name}/{last_part}"]).drop(_REMOVED)
 
     def unseen(self, rows: DataFrame, key: str, *ledgers: str) -> DataFrame:
         """The rows whose ``key`` is in none of the ``ledgers``, the tables that record finished requests.
@@ -156,7 +164,10 @@ class TableStore:
     def _load(self, name: str, folders: list[str]) -> DataFrame:
         table = self._tables[name]
         reader = self.spark.read.format(table["format"]).options(**_FORMAT_OPTIONS[table["format"]])
-        return reader.schema(StructType.fromJson(table["schema"])).load(folders)
+        return reader.schema(self._schema(name)).load(folders)
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"])
 
     def _newest_rows(self, name: str, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
         """Of an upserted table, only each key's newest part counts. Part names start with their version."""
@@ -176,7 +187,7 @@ class TableStore:
 
     def _appending(self, name: str, rows: DataFrame) -> _TableChange:
         if self.holds(name):
-            return self._stacking(name, _fitted(rows, StructType.fromJson(self._tables[name]["schema"])))
+            return self._stacking(name, _fitted(rows, self._schema(name)))
         if name in self.initial:
             return _TableChange([], [self.initial[name], _fitted(rows, self.initial[name].schema)])
         return _TableChange([], [rows], generations=[0])
@@ -186,6 +197,8 @@ class TableStore:
         if change.removed is not None:
             gone = change.removed.join(rows, key, "left_anti").select(*key, F.lit(True).alias(_REMOVED))
             rows = rows.unionByName(gone, allowMissingColumns=True)
+        elif self.holds(name) and _REMOVED in self._schema(name).names:
+            rows = rows.withColumn(_REMOVED, F.lit(None).cast("boolean"))
         if self.holds(name):
             return self._stacking(name, rows.sortWithinPartitions(*key), key)
         if name in self.initial:

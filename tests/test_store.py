@@ -6,13 +6,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
+from carrel.jobs import JOBS
+from carrel.lending.changes import pay_fines
 from carrel.operators import joins
+from carrel.operators.tables import Change
 from carrel.scratch import scratch_path, temporary_tables, write_scratch
 from carrel.sources import store as store_module
+from carrel.sources.changes import commit_changes
 from carrel.sources.exports import export_json
+from carrel.sources.schemas import COLUMNS
 from carrel.sources.store import TableStore, Upsert
-from carrel.sources.tables import scan_table
-from tests.helpers import bag, frame, rows, stored_tables
+from carrel.sources.tables import scan_table, scan_tables
+from tests.helpers import bag, frame, physical_plan, rows, selected, started, stored_tables
 
 
 @pytest.fixture
@@ -86,6 +91,51 @@ def test_upserts_replace_whole_groups_and_are_compacted(store, pairs, monkeypatc
         assert store.read("log").count() == turn + 1 and rows(store.read_written("log", turn + 1)) == [(turn, "x")]
 
 
+def test_removed_rows_stay_away_after_later_changes(store, pairs):
+    store.commit(replace={"table": pairs((1, "a"), (2, "b"), (None, "old"))})
+    store.commit(upsert={"table": Upsert(pairs(), ["key"], removed=pairs((1,)))})
+    store.commit(upsert={"table": Upsert(pairs((None, "new")), ["key"])})
+    store.commit(append={"table": pairs((3, "c"))})
+    assert bag(rows(store.read("table"))) == bag([(2, "b"), (3, "c"), (None, "new")])
+    assert rows(store.read_written("table", 4)) == [(3, "c")]
+
+
+def test_a_change_to_a_stored_table_writes_only_its_own_rows(spark, store):
+    store.commit(replace={"fines": frame(spark, "fines", [{"fine_id": n, "status": "unpaid"} for n in range(100)])})
+    commit_changes(store, {"fines": pay_fines(store.read("fines"))})
+    fines = store.read("fines")
+    commit_changes(store, {"fines": Change(fines.where("fine_id < 98"), fines.where("fine_id >= 98"))})
+
+    assert [spark.read.parquet(folder).count() for folder in store.folders("fines")] == [100, 1, 2]
+    expected = [(0, "paid"), *((n, "unpaid") for n in range(1, 98))]
+    assert sorted(rows(store.read("fines"), "fine_id", "status")) == expected
+    assert "BroadcastHashJoin" in physical_plan(store.read("fines"))
+
+
+@pytest.fixture(scope="module")
+def both_ways(request, spark, awkward_dir, tmp_path_factory):
+    """Per job, the tables that it leaves in a new store, and in one that already held copies of its input."""
+    folder = tmp_path_factory.mktemp("changes")
+
+    def run(name):
+        JOBS[name](spark, awkward_dir, str(folder / name / "new"))
+        rewritten = stored_tables(spark, folder / name / "new")
+        filled = TableStore(spark, str(folder / name / "filled"))
+        filled.commit(replace=scan_tables(spark, awkward_dir, *rewritten.keys() & COLUMNS.keys()))
+        JOBS[name](spark, awkward_dir, filled.root)
+        return rewritten, stored_tables(spark, filled.root)
+
+    return started(run, selected(request))
+
+
+@pytest.mark.parametrize(
+    "name", ["apply_desk_requests", "cascade_delete", "delete_librarians", "refresh_review_store", "run_lending_script"]
+)
+def test_writing_the_changed_rows_equals_writing_the_table(name, both_ways):
+    rewritten, changed = both_ways[name].result()
+    assert changed == rewritten
+
+
 @pytest.mark.parametrize("pushed_keys", [0, 1000])
 def test_rows_are_matched_by_any_text(pairs, monkeypatch, pushed_keys):
     monkeypatch.setattr(joins, "PUSHED_KEYS", pushed_keys)
