@@ -41,12 +41,12 @@ def resolve_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_title_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match every typed title to a stored title that equals it."""
+    """Match every typed title to a stored title that equals it. Titles without one are left out."""
     return titles.match_title_exact(scan_table(spark, data_dir, "lookup_requests"), _books(spark, data_dir))
 
 
 def match_title_partial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match every typed title to the first stored title that contains it."""
+    """Match every typed title to the first stored title that contains it. Titles without one are left out."""
     return titles.match_title_partial(scan_table(spark, data_dir, "lookup_requests"), _books(spark, data_dir))
 
 

@@ -3,9 +3,10 @@
 import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime
 from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,7 @@ from carrel.sources.schemas import COLUMNS
 from carrel.sources.store import TableStore
 
 TODAY = date(2024, 2, 1)
+NOON = datetime(2024, 1, 15, 12)
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -29,6 +31,22 @@ ARROW_TYPES = {
 }
 
 
+class Example(NamedTuple):
+    """A job's input, the names of some of its columns, and the rows that it must give."""
+
+    tables: dict
+    columns: str
+    expected: list
+
+
+def day(number):
+    return date(2024, 1, number)
+
+
+def lookups(route, *requests):
+    return [{"request_id": key, "route": route, **request} for key, request in enumerate(requests, 1)]
+
+
 def arrow_table(columns, rows):
     """Rows given as dicts, or as tuples that may leave trailing columns out. What is left out is null."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns.items()])

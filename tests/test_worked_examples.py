@@ -1,30 +1,13 @@
 """Jobs on a few made-up rows, against results that were worked out by hand."""
 
 import json
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import Decimal
-from typing import NamedTuple
 
 import pytest
 
 from carrel.jobs import JOBS
-from tests.helpers import TODAY, bag, rows, selected, started, write_tables
-
-NOON = datetime(2024, 1, 15, 12)
-
-
-class Example(NamedTuple):
-    tables: dict
-    columns: str
-    expected: list
-
-
-def day(number):
-    return date(2024, 1, number)
-
-
-def lookups(route, *requests):
-    return [{"request_id": key, "route": route, **request} for key, request in enumerate(requests, 1)]
+from tests.helpers import NOON, TODAY, Example, bag, day, lookups, rows, selected, started, write_tables
 
 
 def export(*lines):
