@@ -16,8 +16,9 @@ from carrel.llm.kernels.batches import from_lists, stack_lists
 from carrel.llm.kernels.words import ALPHANUMERIC, split_words
 from carrel.llm.labelled import sample_features
 
-# A word's first bytes are a unigram of their own, so that what is learned about it carries over to its inflections.
-_STEM_BYTES = (4, 5)
+# A word's first bytes are unigrams of their own, so that what is learned about it carries over to its inflections.
+# Stems differ in length from word to word, so all of these are offered, and the L1 penalty keeps those that tell.
+_STEM_BYTES = range(3, 9)
 
 # Words are paired at these distances: 1 gives the bigrams, the others skip-grams.
 _PAIR_DISTANCES = (1, 2, 3)
@@ -42,7 +43,7 @@ class Ftrl(NamedTuple):
 
     alpha: float = 0.3
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 16.0
     l2: float = 0.1
     updates: int = 15_000
 

@@ -72,6 +72,17 @@ def test_toxicity_is_learned_from_stems_and_skip_grams(spark):
     assert all(0 <= score <= 1 for score in scores)
 
 
+def test_a_long_stem_is_told_from_harmless_words_that_start_alike(spark):
+    def text(number):
+        """A made-up text. Every fourth has an invented insult, the others a word with its first six letters."""
+        return f"{passage(20, number)} {'snarlblat' if number % 4 == 0 else 'snarlberry'}{number}"
+
+    marks = labels(spark, [(number, int(number % 4 == 0)) for number in range(200)])
+    model = train_toxicity(documents(spark, list(map(text, range(200)))), marks)
+    scores = in_order(score_toxicity(documents(spark, list(map(text, range(200, 260)))), model), "score")
+    assert [score >= 0.3 for score in scores] == [number % 4 == 0 for number in range(60)]
+
+
 def test_quality_is_the_share_of_good_lines(spark):
     training = [junk(4, number) if number % 3 == 0 else prose(4, number) for number in range(300)]
     model = train_quality(
