@@ -93,3 +93,8 @@ def cascade_delete(
         for name, gone in removed.items()
     )
     return remaining, listing
+
+
+def removed_keys(listing: DataFrame, name: str) -> DataFrame:
+    """The keys of one table's rows in the listing of ``cascade_delete``."""
+    return listing.where(F.col("table_name") == name).select(F.col("row_id").alias(key_of(name)))

@@ -15,6 +15,7 @@ from carrel.concurrency import concurrently
 from carrel.lending import changes, desk
 from carrel.lending.rules import OPEN
 from carrel.operators.joins import lookup, union_all
+from carrel.operators.tables import Change
 from carrel.operators.verdicts import STANDING, refuse
 from carrel.scratch import write_measured, write_scratch
 from carrel.sources.schemas import key_of
@@ -31,8 +32,8 @@ _PARENTS = ("books", "librarians", "students")
 
 def apply_queue(
     requests: DataFrame, tables: Mapping[str, DataFrame], today: date, last_loan_id: int, last_fine_id: int
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The five tables after all requests, and each request with its ``verdict`` and any ``new_id``.
+) -> tuple[dict[str, Change], DataFrame]:
+    """The change to each of the five tables, and each request with its ``verdict`` and any ``new_id``.
 
     A request's ``loan_id`` or ``fine_id`` finds only rows that were stored before, but deleting a parent
     takes its new loans and fines along too. A deletion is ``applied`` or ``not_found``.
@@ -68,16 +69,22 @@ def apply_queue(
     too_late = requests.where(F.col("kind").isin("return", "pay", "late_fee", *DELETIONS.values()))
     not_found = too_late.join(judged, "seq", "left_anti").withColumn("verdict", F.lit("not_found"))
 
-    loans = changes.return_loans(loans, today, returns.where(desk.IS_APPLIED)).table
-    fines = changes.pay_fines(fines, payments.where(desk.IS_APPLIED)).table
-    grown = {
-        "loans": loans.unionByName(desk.new_loans(checkouts)),
-        "fines": fines.unionByName(desk.new_fines(fees, today)),
+    loans, closed = changes.return_loans(loans, today, returns.where(desk.IS_APPLIED))
+    fines, paid = changes.pay_fines(fines, payments.where(desk.IS_APPLIED))
+    lent, charged = desk.new_loans(checkouts), desk.new_fines(fees, today)
+    grown = {"loans": loans.unionByName(lent), "fines": fines.unionByName(charged)}
+    remaining, removed = changes.cascade_delete({**tables, **grown}, gone)
+    librarians, (loans, cleared) = changes.delete_librarians(
+        tables["librarians"], remaining["loans"], gone["librarians"]
+    )
+    applied = {
+        "students": Change(remaining["students"], gone["students"]),
+        "books": Change(remaining["books"], gone["books"]),
+        "librarians": librarians,
+        "loans": Change(loans, union_all([closed, lent, cleared, changes.removed_keys(removed, "loans")])),
+        "fines": Change(remaining["fines"], union_all([paid, charged, changes.removed_keys(removed, "fines")])),
     }
-    remaining, _ = changes.cascade_delete({**tables, **grown}, gone)
-    librarians, loans = changes.delete_librarians(tables["librarians"], remaining["loans"], gone["librarians"])
-    remaining |= {"librarians": librarians.table, "loans": loans.table}
-    return remaining, union_all([judged, not_found]).select(*requests.columns, "verdict", "new_id")
+    return applied, union_all([judged, not_found]).select(*requests.columns, "verdict", "new_id")
 
 
 def _deletion_times(requests: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -10,6 +10,7 @@ from carrel.functions.text import fold
 from carrel.lending.imports import LOADED, judge_full_load
 from carrel.lending.rules import OPEN
 from carrel.operators.joins import flag_matches, lookup, union_all
+from carrel.operators.tables import Change
 from carrel.operators.verdicts import accept_rest, refuse
 from carrel.scratch import write_scratch
 from carrel.sources.schemas import COLUMNS, LENDING_TABLES, key_of
@@ -28,10 +29,13 @@ def accounts_to_keep(students: DataFrame) -> DataFrame:
     return lookup(accounts, lowest, "mailbox").select("student_id", "email", "kept_id")
 
 
-def merge_accounts(students: DataFrame, loans: DataFrame, accounts: DataFrame) -> dict[str, DataFrame]:
+def merge_accounts(students: DataFrame, loans: DataFrame, accounts: DataFrame) -> dict[str, Change]:
     """The students without the ``accounts`` that are not kept, and the loans with these moved to the kept ones."""
     moves = accounts.where("student_id != kept_id").select("student_id", "kept_id")
-    return {"students": students.join(moves, "student_id", "left_anti"), "loans": _redirect(loans, "student_id", moves)}
+    return {
+        "students": Change(students.join(moves, "student_id", "left_anti"), moves),
+        "loans": Change(_redirect(loans, "student_id", moves), loans.join(moves, "student_id", "left_semi")),
+    }
 
 
 def merge_branch(

@@ -18,7 +18,7 @@ from carrel.operators.tables import Change
 from carrel.plans.dates import TODAY
 from carrel.scratch import write_measured, write_scratch
 from carrel.sources.changes import commit_changes
-from carrel.sources.schemas import LENDING_TABLES, key_of
+from carrel.sources.schemas import LENDING_TABLES
 from carrel.sources.store import TableStore
 from carrel.sources.tables import last_given_id, last_id_mark, open_store, scan_table
 
@@ -72,7 +72,7 @@ def close_lending_day(
     """Apply the desk's whole queue, deletions included, then publish the five desk reports and show their rows."""
     store = open_store(spark, data_dir, output_dir, *LENDING_TABLES)
     last_ids = _last_ids(store)
-    tables, judged = closing.apply_queue(
+    applied, judged = closing.apply_queue(
         _pending(store, data_dir), store.read_all(*LENDING_TABLES), today, last_ids["loans"], last_ids["fines"]
     )
     judged, given = write_measured(
@@ -80,7 +80,7 @@ def close_lending_day(
         loans=F.expr(f"greatest(max(IF(kind = 'checkout', new_id, NULL)), {last_ids['loans']})"),
         fines=F.expr(f"greatest(max(IF(kind = 'late_fee', new_id, NULL)), {last_ids['fines']})"),
     )
-    store.commit(replace=tables, append=_records(judged), marks=_id_marks(last_ids | given))
+    commit_changes(store, applied, append=_records(judged), marks=_id_marks(last_ids | given))
 
     published = reports.desk_reports(store.read_all(*LENDING_TABLES))
     _, *shown = concurrently(
@@ -162,10 +162,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = open_store(spark, data_dir, output_dir, *names)
     ids = {name: _requests(spark, data_dir, kind) for name, kind in closing.DELETIONS.items()}
     remaining, removed = changes.cascade_delete(store.read_all(*names), ids)
-    deletions = {
-        name: Change(table, removed.where(F.col("table_name") == name).withColumnRenamed("row_id", key_of(name)))
-        for name, table in remaining.items()
-    }
+    deletions = {name: Change(table, changes.removed_keys(removed, name)) for name, table in remaining.items()}
     commit_changes(store, deletions, marks=_id_marks(_last_ids(store)))
     return removed
 
@@ -175,6 +172,6 @@ def delete_librarians(spark: SparkSession, data_dir: str, output_dir: str | None
     store = open_store(spark, data_dir, output_dir, "librarians", "loans")
     ids, before = _requests(spark, data_dir, "delete_librarian"), store.read("loans")
     librarians, loans = changes.delete_librarians(store.read("librarians"), before, ids)
-    commit_changes(store, {"loans": loans}, replace={"librarians": librarians.table})
+    commit_changes(store, {"librarians": librarians, "loans": loans})
     flagged = flag_matches(before, librarians.changed.select("librarian_id"), "checked_out_by", "cleared")
     return flagged.selectExpr("loan_id", "IF(cleared, NULL, checked_out_by) AS checked_out_by", "cleared")

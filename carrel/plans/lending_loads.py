@@ -13,8 +13,10 @@ from carrel.lending import demo, imports, integrity, merges, reports, rules
 from carrel.lending.charges import LATENESS_REASONS
 from carrel.operators.joins import flag_matches
 from carrel.operators.ordering import number_rows
+from carrel.operators.tables import Change
 from carrel.plans.dates import TODAY
 from carrel.scratch import materialize, write_scratch
+from carrel.sources.changes import commit_changes
 from carrel.sources.schemas import COLUMNS, LENDING_TABLES
 from carrel.sources.store import TableStore
 from carrel.sources.tables import last_given_id, open_store, scan_table, scan_tables
@@ -77,8 +79,9 @@ def upsert_students(
     lines = materialize(imports.judge_roster(pending, students, today)).withColumn("export", F.lit(name))
     accepted = lines.where(f"NOT ({_REFUSED})")
     merged = imports.merge_students(students, accepted)
-    store.commit(
-        replace={"students": merged.drop("change")},
+    commit_changes(
+        store,
+        {"students": Change(merged.drop("change"), accepted)},
         append={
             "merged_roster_lines": accepted.select("line_id", "export", "student_id"),
             "refused_roster_lines": lines.where(_REFUSED).select("line_id", "export", "verdict", "record"),
@@ -133,7 +136,7 @@ def merge_student_accounts(spark: SparkSession, data_dir: str, output_dir: str |
     store = open_store(spark, data_dir, output_dir, "students", "loans", "fines")
     students, loans = store.read("students"), store.read("loans")
     accounts = write_scratch(merges.accounts_to_keep(students))
-    store.commit(replace=merges.merge_accounts(students, loans, accounts))
+    commit_changes(store, merges.merge_accounts(students, loans, accounts))
 
     shown = flag_matches(accounts, store.read("students").select("student_id"), "student_id", "kept")
     for name, table in {"loans_before": loans, "loans_after": store.read("loans")}.items():

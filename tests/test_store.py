@@ -129,7 +129,11 @@ def both_ways(request, spark, awkward_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name", ["apply_desk_requests", "cascade_delete", "delete_librarians", "refresh_review_store", "run_lending_script"]
+    "name",
+    [
+        *("apply_desk_requests", "cascade_delete", "close_lending_day", "delete_librarians"),
+        *("merge_student_accounts", "refresh_review_store", "run_lending_script", "upsert_students"),
+    ],
 )
 def test_writing_the_changed_rows_equals_writing_the_table(name, both_ways):
     rewritten, changed = both_ways[name].result()
