@@ -99,9 +99,8 @@ def bag(tuples):
 def query(folder, sql):
     """The column names and rows of a DuckDB statement over the tables of an input folder."""
     with duckdb.connect() as connection:
-        for table in COLUMNS.keys() - {"catalog"}:
-            path = Path(folder) / f"{table}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
