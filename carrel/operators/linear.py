@@ -3,17 +3,34 @@
 from collections.abc import Sequence
 from functools import partial
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.concurrency import concurrently
-from carrel.operators.joins import lookup, union_all
-from carrel.scratch import LoopTable, write_measured
+from carrel.scratch import LoopTable, write_measured, write_scratch
+from carrel.session import partitions_for
 
 MAX_CYCLES = 200
 
+# The entries of a busy source are cut into pieces, of which this many fill a partition.
+PIECES_PER_PARTITION = 16
+
+# Once at most this share of the equations is off, a few short cycles try to correct those alone.
+STRAGGLER_SHARE = 1e-4
+LOCAL_CYCLES = 3
+LOCAL_STEPS = 2
+
+
+class _Matrix(NamedTuple):
+    """A factor's ``entries``, cached in ``partitions`` by source ``node`` and ``piece``, and the ``hubs`` it cut up."""
+
+    entries: DataFrame
+    hubs: DataFrame
+    partitions: int
+
 
 def solve(equations: DataFrame, factors: Sequence[DataFrame], steps: int = 6) -> DataFrame:
     """The ``value`` of every integer ``node``, given its ``constant`` and the ``tolerance`` of its equation.
@@ -22,60 +39,98 @@ def solve(equations: DataFrame, factors: Sequence[DataFrame], steps: int = 6) ->
     weights are non-negative and sum to less than 1 per source. On return no equation is off by more
     than its tolerance.
 
-    A cycle multiplies the residual by ``A`` for several ``steps`` in one Spark query. Plain iteration
-    would add these products up; here they get the weights that leave the least residual (restarted
-    GMRES), which takes a fraction of the passes. Only a small matrix of sums is collected to find them.
+    A cycle multiplies the residual by ``A`` for several ``steps``. Plain iteration would add these
+    products up; here they get the weights that leave the least residual (restarted GMRES), which
+    takes a fraction of the passes. Only a small matrix of sums is collected to find them.
+
+    The factors are shuffled once. After that only vectors and partial sums travel, at any size.
+    The larger a system, the likelier it is that a cycle leaves a handful of equations off. These are
+    corrected from their own residuals, which touches their neighbourhood instead of every entry.
     """
+    spark = equations.sparkSession
     state, start = write_measured(
         equations.selectExpr("node", "tolerance", "0D AS value", "double(constant) AS residual"),
         nodes=F.count("*"),
         worst=F.expr("coalesce(max(abs(residual) / tolerance), 0)"),
     )
-    stored = concurrently(state.sparkSession, *(partial(_store_factor, factor, state) for factor in factors))
-    vector_rows = max(start["nodes"], *(measured["targets"] for _, measured in stored))
-    matrices = [entries.withColumnRenamed("source", "node").cache() for entries, _ in stored]
+    stored = concurrently(spark, *(partial(_store_factor, factor) for factor in factors))
+    partitions = partitions_for(spark, max(start["nodes"], *(size for _, size in stored)))
+    matrices = concurrently(spark, *(partial(_place_factor, entries, size, partitions) for entries, size in stored))
     try:
-        table, worst = LoopTable(), start["worst"]
+        # Spark knows how a cached table is partitioned only once it has been filled.
+        concurrently(spark, *(matrix.entries.count for matrix in matrices))
+        table, powers, worst = LoopTable(), [LoopTable() for _ in range(steps)], start["worst"]
+        unsettled, local_cycles = start["nodes"], 0
         for _ in range(MAX_CYCLES):
             if worst <= 1:
                 return state.select("node", "value")
-            state, worst = _best_combination(_products(state, matrices, steps, vector_rows), steps, table)
+            local = unsettled <= STRAGGLER_SHARE * start["nodes"] and local_cycles < LOCAL_CYCLES
+            local_cycles, used = (local_cycles + 1, powers[:LOCAL_STEPS]) if local else (0, powers)
+            state, worst, unsettled = _best_combination(_products(state, matrices, used, local), len(used), table)
         raise RuntimeError(f"No convergence in {MAX_CYCLES} cycles: an equation is off by {worst:.3g} tolerances")
     finally:
         for matrix in matrices:
-            matrix.unpersist()
+            matrix.entries.unpersist()
+
+
+def _store_factor(factor: DataFrame) -> tuple[DataFrame, int]:
+    """A factor's entries as a scratch table, from which a lost partition can be rebuilt, and their number."""
+    entries, measured = write_measured(factor.selectExpr("source AS node", "target", "weight"), size=F.count("*"))
+    return entries.selectExpr("*", "xxhash64(target, _metadata.row_index) AS salt"), measured["size"]
 
 
-def _store_factor(factor: DataFrame, state: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Write a factor by target, so that a product is almost fully summed before it is shuffled.
+def _place_factor(entries: DataFrame, size: int, partitions: int) -> _Matrix:
+    """Partition the entries by source. A hub, a source with more entries than one piece holds, is spread out.
 
-    Every node also gets an entry without weight to itself, along which it keeps its earlier products.
+    There are at most ``PIECES_PER_PARTITION`` hubs per partition, so their list can be broadcast.
     """
-    entries = union_all(
-        [factor.select("source", "target", "weight"), state.selectExpr("node AS source", "node AS target")]
+    piece_size = size // (partitions * PIECES_PER_PARTITION) + 1
+    hubs = write_scratch(
+        entries.groupBy("node").agg(F.expr(f"ceil(count(*) / {piece_size}) AS pieces")).where("pieces > 1")
     )
-    by_target = entries.hint("rebalance", "target").sortWithinPartitions("target")
-    return write_measured(by_target, targets=F.approx_count_distinct("target"))
+    cut = entries.join(F.broadcast(hubs), "node", "left").selectExpr(
+        "bigint(node) AS node", "pmod(salt, coalesce(pieces, 1)) AS piece", "target", "weight"
+    )
+    return _Matrix(cut.repartition(partitions, "node", "piece").cache(), hubs, partitions)
+
+
+def _multiply(matrix: _Matrix, vector: DataFrame) -> DataFrame:
+    """The matrix times a vector of ``node`` and ``amount``. Nodes that receive nothing are left out."""
+    delivered = (
+        vector.join(F.broadcast(matrix.hubs), "node", "left")
+        .selectExpr("bigint(node) AS node", "amount", "explode(sequence(0, coalesce(pieces, 1) - 1)) AS piece")
+        .repartition(matrix.partitions, "node", "piece")
+    )
+    return (
+        matrix.entries.join(delivered.hint("shuffle_hash"), ["node", "piece"])
+        .groupBy(F.expr("target AS node"))
+        .agg(F.expr("sum(weight * amount) AS amount"))
+    )
+
 
+def _products(state: DataFrame, matrices: Sequence[_Matrix], powers: Sequence[LoopTable], local: bool) -> DataFrame:
+    """The state with columns ``v0``, ``v1`` and so on, where ``v<j>`` is the residual times ``A`` to the power j.
 
-def _products(state: DataFrame, matrices: Sequence[DataFrame], steps: int, vector_rows: int) -> DataFrame:
-    """The state with columns ``v0`` to ``v<steps>``, where ``v<j>`` is the residual times ``A`` to the power j."""
-    vector_bytes = vector_rows * 8 * (steps + 4)
-    vector = state.selectExpr("node", "residual AS latest")
-    for step in range(steps):
-        vector = vector.selectExpr("*", f"latest AS v{step}")
-        kept = [F.expr(f"max(IF(weight IS NULL, v{j}, NULL)) AS v{j}") for j in range(step + 1)]
+    Each product is written to its own table in ``powers``, so that later ones need not carry it along.
+    A ``local`` cycle takes only the residuals above half their tolerance, and leaves the others in ``rest``.
+    """
+    rest = "IF(abs(residual) > tolerance / 2, 0D, residual)" if local else "0D"
+    products = state.where("node IS NOT NULL").selectExpr(
+        "node", "tolerance", "value", f"{rest} AS rest", f"residual - {rest} AS v0"
+    )
+    vector = products.selectExpr("node", "v0 AS amount").where("amount != 0")
+    for power, table in enumerate(powers, 1):
         for matrix in matrices:
-            vector = (
-                lookup(matrix, vector, "node", "inner", vector_bytes)
-                .groupBy(F.expr("target AS node"))
-                .agg(F.expr("coalesce(sum(weight * latest), 0) AS latest"), *kept)
-            )
-    return vector.withColumnRenamed("latest", f"v{steps}").join(state.drop("residual"), "node")
+            vector = _multiply(matrix, vector)
+        vector, _ = table.write(vector, size=F.count("*"))
+        products = products.join(vector.hint("merge"), "node", "left").selectExpr(
+            *products.columns, f"coalesce(amount, 0) AS v{power}"
+        )
+    return products
 
 
-def _best_combination(products: DataFrame, steps: int, table: LoopTable) -> tuple[DataFrame, float]:
-    """The next state, and its largest residual in tolerances.
+def _best_combination(products: DataFrame, steps: int, table: LoopTable) -> tuple[DataFrame, float, int]:
+    """The next state, its largest residual in tolerances, and how many of its equations are off by more than one.
 
     Adding ``v<j>`` to the solution lowers the residual by the gain ``v<j> - v<j+1>``.
     """
@@ -92,13 +147,15 @@ def _best_combination(products: DataFrame, steps: int, table: LoopTable) -> tupl
     least_squares = np.linalg.lstsq(dots[:-1, :-1], dots[:-1, -1], rcond=None)[0]
 
     def residual(weights: Sequence[float]) -> str:
-        return "v0 - (" + " + ".join(f"{weight:.17e} * {gain}" for weight, gain in zip(weights, gains)) + ")"
+        return "rest + v0 - (" + " + ".join(f"{weight:.17e} * {gain}" for weight, gain in zip(weights, gains)) + ")"
 
     # Plain iteration always shrinks the total residual, so taking the better of the two cannot stall.
     options = [least_squares, np.ones(steps)]
+    errors = [f"abs({residual(weights)})" for weights in options]
     outcomes = products.selectExpr(
-        *(f"array(sum(abs({residual(weights)})), max(abs({residual(weights)}) / tolerance))" for weights in options)
+        *(f"struct(sum({error}), max({error} / tolerance), count_if({error} > tolerance))" for error in errors)
     ).first()
-    (_, worst), weights = min(zip(outcomes, options), key=lambda option: option[0])
+    (_, worst, unsettled), weights = min(zip(outcomes, options), key=lambda option: option[0])
     value = "value + " + " + ".join(f"{weight:.17e} * v{j}" for j, weight in enumerate(weights))
-    return products.selectExpr("node", "tolerance", f"{value} AS value", f"{residual(weights)} AS residual"), worst
+    state = products.selectExpr("node", "tolerance", f"{value} AS value", f"{residual(weights)} AS residual")
+    return state, worst, unsettled

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DUPLICATE_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
+# How many narrow rows one task is given to join or aggregate in memory.
+ROWS_PER_TASK = 2_000_000
+
 # No result depends on these settings; they only make the jobs faster and tidier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -35,3 +38,8 @@ def cluster_width(spark: SparkSession) -> int:
     """How many partitions keep the cluster busy: its cores, or the shuffle partitions if more were asked for."""
     configured = int(spark.conf.get(SHUFFLE_PARTITIONS, None) or 0)
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """How many partitions hold this many rows at ``ROWS_PER_TASK`` each, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK + 1)

@@ -156,6 +156,26 @@ def on_computing(patch, function):
     patch.setattr(DataFrame, "write", property(watched(DataFrame.write.fget)))
 
 
+def shuffled_rows(table):
+    """Run a plan, and return the number of rows that each of its shuffles moved."""
+    execution = table.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    steps = [execution.executedPlan()]
+    for step in steps:
+        name, children = step.nodeName(), step.children()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            steps.append(step.executedPlan() if name == "AdaptiveSparkPlan" else step.plan())
+        steps += map(children.apply, range(children.size()))
+    return [step.metrics().apply("shuffleRecordsWritten").value() for step in steps if step.nodeName() == "Exchange"]
+
+
+def watch_shuffles(patch):
+    """A list that gathers the ``shuffled_rows`` of all that is checkpointed or written while the patch lasts."""
+    counts = []
+    on_computing(patch, lambda table: counts.extend(shuffled_rows(table)))
+    return counts
+
+
 def gathered_steps(plans):
     """The steps whose whole output goes to one task, other than totals."""
     inputs = [step for plan in plans for step in re.findall(r"Exchange SinglePartition.*\n[ :+-]*(.*)", plan)]
