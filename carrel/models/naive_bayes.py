@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.joins import lookup
-from carrel.scratch import write_measured
+from carrel.operators.joins import lookup, union_all
+from carrel.scratch import write_measured, write_scratch
+from carrel.session import partitions_for
 
 # Logarithms are kept as integers in these units. Their sums then do not depend on the order of
 # addition, and equal documents get exactly equal scores.
@@ -13,6 +14,9 @@ LOG_UNITS = 1_000_000
 # Added to every count. A whole 1 would drown small labels in a vocabulary of mostly one-off names.
 SMOOTHING = 0.2
 
+# At most this many rows of a model, those of the tokens that match most often, are sent to every executor.
+COMMON_ROWS = 100_000
+
 
 def fit(documents: DataFrame) -> DataFrame:
     """Learn from rows of ``tokens`` and ``label``. A token counts once per document.
@@ -36,12 +40,45 @@ def fit(documents: DataFrame) -> DataFrame:
 
 
 def log_scores(documents: DataFrame, model: DataFrame, key: str) -> DataFrame:
-    """For each document (``key``, ``tokens``), the ``score`` of every ``label`` that it shares a token with."""
+    """For each document (``key``, ``tokens``), the ``score`` of every ``label`` that it shares a token with.
+
+    A word like "the" matches most documents with most labels, which no one task could add up. So only
+    the rarer tokens are joined by token, and the common ones are looked up where their document is.
+    The scores are summed by ``key``, in as many partitions as the counted matches call for.
+    """
+    documents = write_scratch(documents.selectExpr(key, "array_distinct(tokens) AS tokens"))
+    documents = documents.selectExpr("*", "size(tokens) AS length")
+    occurrences = documents.selectExpr(key, "length", "explode(tokens) AS token")
+    common, matches = _common_tokens(occurrences, model)
+
+    entries = model.selectExpr("token", "struct(label, evidence, prior, cost) AS entry")
+    common_entries = entries.join(F.broadcast(common), "token", "left_semi")
+    rare_matches = (
+        occurrences.join(F.broadcast(common), "token", "left_anti")
+        .join(entries.hint("merge"), "token")
+        .selectExpr(key, "length", "entry AS rare_entry")
+    )
     return (
-        documents.selectExpr(key, "explode(array(array_distinct(tokens))) AS tokens")
-        .selectExpr(key, "size(tokens) AS length", "explode(tokens) AS token")
-        .join(model, "token", "left")
+        union_all([documents, rare_matches])
+        .repartition(partitions_for(model.sparkSession, matches), key)
+        .selectExpr(key, "length", "rare_entry", "explode_outer(tokens) AS token")
+        .join(F.broadcast(common_entries), "token", "left")
+        .selectExpr(key, "length", "coalesce(entry, rare_entry) AS entry")
+        .select(key, "length", "entry.*")
         .groupBy(key, "label")
         .agg(F.expr("max(prior - length * cost) + sum(evidence) AS score"))
         .where("score IS NOT NULL")
     )
+
+
+def _common_tokens(occurrences: DataFrame, model: DataFrame) -> tuple[DataFrame, int]:
+    """The tokens with the most matches between an occurrence and a row of the model, and the matches of all tokens."""
+    labels = model.groupBy("token").agg(F.expr("count(*) AS labels"))
+    used = occurrences.groupBy("token").count().join(labels.hint("merge"), "token")
+    tokens, measured = write_measured(
+        used.selectExpr("token", "labels", "count * labels AS matches"),
+        matches=F.expr("coalesce(sum(matches), 0)"),
+        widest=F.expr("coalesce(max(labels), 1)"),
+    )
+    common = tokens.orderBy(F.desc("matches"), "token").limit(COMMON_ROWS // measured["widest"])
+    return write_scratch(common.select("token")), measured["matches"]
