@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from carrel.lending import networks
 from carrel.models import rating_bias
 from carrel.operators import joins, linear
 from tests.helpers import frame, rows, watch_shuffles
@@ -24,6 +25,17 @@ def test_reviews_are_not_shuffled_again_for_every_step(scattered_spark, shuffled
     assert 0 < sum(shuffled) <= 5 * 30_000
 
 
+def test_links_between_books_are_not_shuffled_again_for_every_step(scattered_spark, shuffled):
+    books, students = scattered_spark.range(150).toDF("book_id"), scattered_spark.range(150 * 150).toDF("student_id")
+    loans = students.selectExpr(
+        "student_id", "posexplode(array(student_id % 150, student_id DIV 150)) AS (turn, book_id)"
+    ).selectExpr("student_id", "book_id", "2 * student_id + turn AS loan_id", "DATE '2023-01-01' AS borrowed_on")
+    ranks = rows(networks.read_next_rank(loans, students, books))
+    assert sorted(ranks) == [(book, pytest.approx(1 / 150), 149) for book in range(150)]
+    links, loan_count = 150 * 149, 2 * 150 * 150
+    assert 0 < sum(links <= count < loan_count for count in shuffled) <= 5
+
+
 def test_a_hub_is_spread_over_the_partitions(scattered_spark):
     star = scattered_spark.range(8000).selectExpr("IF(id < 6000, 0, id) AS source", "id AS target", "1e-4 AS weight")
     matrix = linear._place_factor(*linear._store_factor(star), partitions=4)
