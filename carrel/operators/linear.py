@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.concurrency import concurrently
+from carrel.operators.joins import union_all
 from carrel.scratch import LoopTable, write_measured, write_scratch
 from carrel.session import partitions_for
 
@@ -18,10 +19,12 @@ MAX_CYCLES = 200
 # The entries of a busy source are cut into pieces, of which this many fill a partition.
 PIECES_PER_PARTITION = 16
 
-# Once at most this share of the equations is off, a few short cycles try to correct those alone.
-STRAGGLER_SHARE = 1e-4
-LOCAL_CYCLES = 3
-LOCAL_STEPS = 2
+# With fewer equations than this, a product costs the same however few entries it touches.
+LARGE_SYSTEM = 10_000
+
+# A long cycle gains more from each product, but a short one overshoots the tolerances by less.
+SHORT_CYCLE = 6
+LONG_CYCLE = 12
 
 
 class _Matrix(NamedTuple):
@@ -32,7 +35,7 @@ class _Matrix(NamedTuple):
     partitions: int
 
 
-def solve(equations: DataFrame, factors: Sequence[DataFrame], steps: int = 6) -> DataFrame:
+def solve(equations: DataFrame, factors: Sequence[DataFrame], steps: int | None = None) -> DataFrame:
     """The ``value`` of every integer ``node``, given its ``constant`` and the ``tolerance`` of its equation.
 
     ``A`` is the ``factors`` applied in turn, each a table of ``source``, ``target`` and ``weight``. The
@@ -44,15 +47,19 @@ def solve(equations: DataFrame, factors: Sequence[DataFrame], steps: int = 6) ->
     takes a fraction of the passes. Only a small matrix of sums is collected to find them.
 
     The factors are shuffled once. After that only vectors and partial sums travel, at any size.
-    The larger a system, the likelier it is that a cycle leaves a handful of equations off. These are
-    corrected from their own residuals, which touches their neighbourhood instead of every entry.
+    The larger a system, the likelier it is to hold a few slow equations, such as those of a closed ring.
+    So a large one gets a single full cycle, by default a long one, to settle the bulk. All later cycles are
+    local: they follow only the residuals that still matter, and leave the other entries alone.
     """
     spark = equations.sparkSession
     state, start = write_measured(
         equations.selectExpr("node", "tolerance", "0D AS value", "double(constant) AS residual"),
         nodes=F.count("*"),
         worst=F.expr("coalesce(max(abs(residual) / tolerance), 0)"),
+        floor=F.expr("double(min(tolerance)) / 2"),
     )
+    large = start["nodes"] >= LARGE_SYSTEM
+    steps = steps or (LONG_CYCLE if large else SHORT_CYCLE)
     stored = concurrently(spark, *(partial(_store_factor, factor) for factor in factors))
     partitions = partitions_for(spark, max(start["nodes"], *(size for _, size in stored)))
     matrices = concurrently(spark, *(partial(_place_factor, entries, size, partitions) for entries, size in stored))
@@ -60,13 +67,11 @@ def solve(equations: DataFrame, factors: Sequence[DataFrame], steps: int = 6) ->
         # Spark knows how a cached table is partitioned only once it has been filled.
         concurrently(spark, *(matrix.entries.count for matrix in matrices))
         table, powers, worst = LoopTable(), [LoopTable() for _ in range(steps)], start["worst"]
-        unsettled, local_cycles = start["nodes"], 0
-        for _ in range(MAX_CYCLES):
+        for cycle in range(MAX_CYCLES):
             if worst <= 1:
                 return state.select("node", "value")
-            local = unsettled <= STRAGGLER_SHARE * start["nodes"] and local_cycles < LOCAL_CYCLES
-            local_cycles, used = (local_cycles + 1, powers[:LOCAL_STEPS]) if local else (0, powers)
-            state, worst, unsettled = _best_combination(_products(state, matrices, used, local), len(used), table)
+            floor = start["floor"] if large and cycle > 0 else 0
+            state, worst = _best_combination(*_products(state, matrices, powers, floor), table)
         raise RuntimeError(f"No convergence in {MAX_CYCLES} cycles: an equation is off by {worst:.3g} tolerances")
     finally:
         for matrix in matrices:
@@ -108,34 +113,49 @@ def _multiply(matrix: _Matrix, vector: DataFrame) -> DataFrame:
     )
 
 
-def _products(state: DataFrame, matrices: Sequence[_Matrix], powers: Sequence[LoopTable], local: bool) -> DataFrame:
-    """The state with columns ``v0``, ``v1`` and so on, where ``v<j>`` is the residual times ``A`` to the power j.
+def _products(
+    state: DataFrame, matrices: Sequence[_Matrix], powers: Sequence[LoopTable], floor: float
+) -> tuple[DataFrame, list[str]]:
+    """The state with the products ``v1``, ``v2`` and so on, and for each the move that ``A`` was applied to.
+
+    The first move is the residual, and each later one is the product before it. In a local cycle, which has
+    a ``floor``, moves leave out residuals within half their tolerance and amounts within the floor. These stay
+    in the residual, so nothing is lost, but they do not fan out through the hubs to all other nodes.
 
     Each product is written to its own table in ``powers``, so that later ones need not carry it along.
-    A ``local`` cycle takes only the residuals above half their tolerance, and leaves the others in ``rest``.
     """
-    rest = "IF(abs(residual) > tolerance / 2, 0D, residual)" if local else "0D"
-    products = state.where("node IS NOT NULL").selectExpr(
-        "node", "tolerance", "value", f"{rest} AS rest", f"residual - {rest} AS v0"
-    )
-    vector = products.selectExpr("node", "v0 AS amount").where("amount != 0")
+    state = state.where("node IS NOT NULL")
+    move = "IF(abs(residual) > tolerance / 2, residual, 0D)" if floor else "residual"
+    vector = state.selectExpr("node", f"{move} AS amount").where("amount != 0")
+    moves, parts, size = [], [], 0
     for power, table in enumerate(powers, 1):
         for matrix in matrices:
             vector = _multiply(matrix, vector)
-        vector, _ = table.write(vector, size=F.count("*"))
-        products = products.join(vector.hint("merge"), "node", "left").selectExpr(
-            *products.columns, f"coalesce(amount, 0) AS v{power}"
-        )
-    return products
+        passed_on = F.abs("amount") > floor
+        vector, measured = table.write(vector, size=F.count("*"), passed_on=F.count_if(passed_on))
+        moves.append(move)
+        parts.append(vector.withColumn("power", F.lit(power)))
+        size += measured["size"]
+        if not measured["passed_on"]:
+            break
+        vector, move = vector.where(passed_on), f"IF(abs(v{power}) > {floor:.17e}, v{power}, 0D)"
+    products = (
+        union_all(parts)
+        .repartition(partitions_for(state.sparkSession, size), "node")
+        .groupBy("node")
+        .agg(*(F.expr(f"sum(IF(power = {j}, amount, 0D)) AS v{j}") for j in range(1, len(moves) + 1)))
+    )
+    filled = (f"coalesce({name}, 0D) AS {name}" for name in products.columns[1:])
+    return state.join(products.hint("merge"), "node", "left").selectExpr(*state.columns, *filled), moves
 
 
-def _best_combination(products: DataFrame, steps: int, table: LoopTable) -> tuple[DataFrame, float, int]:
-    """The next state, its largest residual in tolerances, and how many of its equations are off by more than one.
+def _best_combination(products: DataFrame, moves: Sequence[str], table: LoopTable) -> tuple[DataFrame, float]:
+    """The next state, and its largest residual in tolerances.
 
-    Adding ``v<j>`` to the solution lowers the residual by the gain ``v<j> - v<j+1>``.
+    Adding a move to the solution lowers the residual by its gain: the move less its product.
     """
-    gains = [f"(v{j} - v{j + 1})" for j in range(steps)]
-    terms = [*gains, "v0"]
+    gains = [f"({move} - v{j})" for j, move in enumerate(moves, 1)]
+    terms = [*gains, "residual"]
     cells = list(combinations_with_replacement(range(len(terms)), 2))
     products, sums = table.write(
         products,
@@ -144,18 +164,19 @@ def _best_combination(products: DataFrame, steps: int, table: LoopTable) -> tupl
     dots = np.empty((len(terms), len(terms)))
     for i, j in cells:
         dots[i, j] = dots[j, i] = sums[f"dot_{i}_{j}"]
-    least_squares = np.linalg.lstsq(dots[:-1, :-1], dots[:-1, -1], rcond=None)[0]
+    # Late gains are far smaller than early ones, and would pass for rounding errors if they were not scaled.
+    norms = np.sqrt(dots.diagonal()[:-1])
+    norms[norms == 0] = 1
+    least_squares = np.linalg.lstsq(dots[:-1, :-1] / np.outer(norms, norms), dots[:-1, -1] / norms, rcond=None)[0]
 
     def residual(weights: Sequence[float]) -> str:
-        return "rest + v0 - (" + " + ".join(f"{weight:.17e} * {gain}" for weight, gain in zip(weights, gains)) + ")"
+        return "residual - (" + " + ".join(f"{weight:.17e} * {gain}" for weight, gain in zip(weights, gains)) + ")"
 
     # Plain iteration always shrinks the total residual, so taking the better of the two cannot stall.
-    options = [least_squares, np.ones(steps)]
+    options = [least_squares / norms, np.ones(len(moves))]
     errors = [f"abs({residual(weights)})" for weights in options]
-    outcomes = products.selectExpr(
-        *(f"struct(sum({error}), max({error} / tolerance), count_if({error} > tolerance))" for error in errors)
-    ).first()
-    (_, worst, unsettled), weights = min(zip(outcomes, options), key=lambda option: option[0])
-    value = "value + " + " + ".join(f"{weight:.17e} * v{j}" for j, weight in enumerate(weights))
+    outcomes = products.selectExpr(*(f"struct(sum({error}), max({error} / tolerance))" for error in errors)).first()
+    (_, worst), weights = min(zip(outcomes, options), key=lambda option: option[0])
+    value = "value + " + " + ".join(f"{weight:.17e} * {move}" for weight, move in zip(weights, moves))
     state = products.selectExpr("node", "tolerance", f"{value} AS value", f"{residual(weights)} AS residual")
-    return state, worst, unsettled
+    return state, worst

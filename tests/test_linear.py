@@ -1,11 +1,12 @@
 """The solver moves its matrix once, spreads hubs over tasks, and does not redo all equations for the sake of a few."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from carrel.lending import networks
 from carrel.models import rating_bias
-from carrel.operators import joins, linear
+from carrel.operators import graphs, joins, linear
 from tests.helpers import frame, rows, watch_shuffles
 
 
@@ -57,3 +58,26 @@ def test_a_few_slow_equations_are_corrected_on_their_own(spark, monkeypatch):
     residuals = [1 + (0.9 if node < 2 else 1e-4) * values[node ^ 1] - values[node] for node in range(size)]
     assert max(map(abs, residuals)) <= 1e-3
     assert multiplied == [size, 2]
+
+
+def test_closed_rings_do_not_cost_further_passes_over_all_links(spark, monkeypatch):
+    multiplied, multiply, bulk = [], linear._multiply, 12_000
+    monkeypatch.setattr(
+        linear, "_multiply", lambda matrix, vector: multiplied.append(vector.count()) or multiply(matrix, vector)
+    )
+    dice = np.random.default_rng(9)
+    links = [(node, int(target)) for node in range(bulk) for target in dice.integers(bulk, size=6)]
+    links += [link for node in range(1, bulk, 20) for link in ((0, node), (node, 0))]
+    size = bulk
+    for length in (2, 3, 5):
+        links += [(length, size), *((size + turn, size + (turn + 1) % length) for turn in range(length))]
+        size += length
+    sources, targets = np.array(links).T
+    limit = np.ones(size)
+    for _ in range(200):
+        limit = 1 + 0.85 * np.bincount(targets, (limit / np.bincount(sources))[sources])
+
+    weighted = frame(spark, "source bigint, target bigint, weight bigint", [(*link, 1) for link in links])
+    scores = dict(rows(graphs.page_rank(spark.range(size).toDF("node"), weighted)))
+    assert [scores[node] for node in range(size)] == pytest.approx(limit / limit.sum(), rel=1e-3)
+    assert sum(multiplied) / size < 13
