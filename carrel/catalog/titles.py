serve_web_requests: share intermediate results among the routes

Symptom: Each route went back to the stored reviews and the request feeds, and typed titles were matched against the whole catalog once for submissions and again for lookups.
Evidence: On 0.07 GB the job read 18,118,514 rows in 142 stages, with 8 scans of the stored reviews, 7 of lookup_requests and 4 of review_requests; 1264 JVM CPU s a GB, 228 MB shuffled, 70 MB in the largest task.
Fix: Compute each shared result once: one per-book tally for averages, rankings and list sizes, one title match for both feeds, one narrow pass for the deep and overall lists, and one read of each route's requests.
Effect: at 1 GB of input CPU 2386 -> 2082 s, shuffle 2.36 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.34 GB, longest task 46 -> 43 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 16711 -> 14655 s, shuffle 23.89 -> 22.85 GB, spill 0.07 -> 0.11 GB, read 25.93 -> 15.34 GB, longest task 834 -> 673 s, peak JVM execution memory of a task 1044 -> 747 MB; with hot keys, at 1 GB of input CPU 2244 -> 1914 s, shuffle 2.20 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.27 GB, longest task 45 -> 41 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -25,6 +25,8 @@ from carrel.scratch import write_scratch
 
 GIVEN_ID, EXACT, PARTIAL, NORMALIZED = range(4)
 
+_BY_TITLE = "book_id IS NULL AND title IS NOT NULL"
+
 
 class Shelf(NamedTuple):
     """Each distinct ``folded`` title with its lowest ``book_id``, its ``copies`` and its ``place`` in title order."""
@@ -32,6 +34,12 @@ class Shelf(NamedTuple):
     titles: DataFrame
 
 
+class Picks(NamedTuple):
+    """The ``book_id`` and ``match_tier`` of each ``folded`` title that was typed and matches a book."""
+
+    titles: DataFrame
+
+
 def shelve(books: DataFrame | Shelf) -> Shelf:
     """Prepare the books for matching. Whoever resolves many batches against the same books does so once."""
     if isinstance(books, Shelf):
@@ -41,30 +49,42 @@ def shelve(books: DataFrame | Shelf) -> Shelf:
     return Shelf(with_sort_key(titles, ["folded"], "place"))
 
 
-def resolve_titles(requests: DataFrame, books: DataFrame | Shelf) -> DataFrame:
+def pick_books(books: DataFrame | Shelf, *batches: DataFrame) -> Picks:
+    """Match the titles of several batches of requests together, so that each tier goes through the books once."""
+    typed = union_all(_stripped(batch.select("book_id", "title")) for batch in batches)
+    return Picks(write_scratch(_picks(typed, shelve(books))))
+
+
+def resolve_titles(requests: DataFrame, books: DataFrame | Shelf | Picks) -> DataFrame:
     """Find the book that each request means, from its typed ``book_id`` or else its typed ``title``.
 
     ``book_id`` becomes the stripped id, unchecked, or the id of the matching book as text; ``match_tier``
-    tells which. Both are null if nothing matches. ``title`` is stripped, and null if blank. Each tier
-    sees only the titles that the tiers before it left unmatched.
+    tells which. Both are null if nothing matches. ``title`` is stripped, and null if blank. ``Picks`` serve
+    only the batches that they were made for.
     """
-    typed = requests.withColumns({"book_id": non_blank("book_id"), "title": non_blank("title")})
-    by_title = "book_id IS NULL AND title IS NOT NULL"
-    searching = typed.where(by_title).drop("book_id").withColumn("folded", fold("title"))
+    typed = _stripped(requests)
+    picks = books.titles if isinstance(books, Picks) else _picks(typed, shelve(books))
+    searching = typed.where(_BY_TITLE).drop("book_id").withColumn("folded", fold("title"))
+    given = typed.where(f"NOT ({_BY_TITLE})").selectExpr("*", f"IF(book_id IS NULL, NULL, {GIVEN_ID}) AS match_tier")
+    return given.unionByName(lookup(searching, picks, "folded").drop("folded"))
+
+
+def _stripped(requests: DataFrame) -> DataFrame:
+    return requests.withColumns({"book_id": non_blank("book_id"), "title": non_blank("title")})
 
-    shelf = shelve(books)
+
+def _picks(typed: DataFrame, shelf: Shelf) -> DataFrame:
+    """The rows of ``Picks``. Each tier sees only the titles that the tiers before it left unmatched."""
+    titles = typed.where(_BY_TITLE).select(fold("title").alias("folded")).distinct()
     equal = shelf.titles.selectExpr("folded", f"{EXACT} AS tier", "book_id")
-    exact = write_scratch(searching.select("folded").distinct().join(equal, "folded", "left"))
+    exact = write_scratch(titles.join(equal, "folded", "left"))
     unmatched = exact.where("tier IS NULL").select("folded")
     partial = write_scratch(_matches_of_tier(unmatched, shelf, PARTIAL))
     normalized = _matches_of_tier(unmatched.join(partial, "folded", "left_anti"), shelf, NORMALIZED)
-    picks = union_all([exact.where("tier IS NOT NULL"), partial, normalized]).selectExpr(
+    return union_all([exact.where("tier IS NOT NULL"), partial, normalized]).selectExpr(
         "folded", "string(book_id) AS book_id", "tier AS match_tier"
     )
 
-    given = typed.where(f"NOT ({by_title})").selectExpr("*", f"IF(book_id IS NULL, NULL, {GIVEN_ID}) AS match_tier")
-    return given.unionByName(lookup(searching, picks, "folded").drop("folded"))
-
 
 def match_title_exact(requests: DataFrame, books: DataFrame) -> DataFrame:
     """The distinct typed titles that the exact tier matches, with the book that it picks."""

@@ -4,9 +4,11 @@ They all change the store's one ``reviews`` table, and record each request in th
 So no request is applied twice, whichever of them comes across it again.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from carrel.catalog.titles import Shelf
+from carrel.catalog.titles import Picks, Shelf
 from carrel.concurrency import concurrently
 from carrel.operators.joins import union_all
 from carrel.operators.tables import Change, evolve_schema
@@ -23,6 +25,13 @@ APPLIED = "applied_review_requests"
 REFUSED = "refused_review_requests"
 
 
+class Pending(NamedTuple):
+    """The ``requests`` that a store has not seen, and the reviews ``submitted`` among them."""
+
+    requests: DataFrame
+    submitted: submissions.Submissions
+
+
 def open_reviews(spark: SparkSession, data_dir: str, output_dir: str | None) -> TableStore:
     """The store with its books and reviews. A library that has no reviews yet starts with none."""
     store = open_store(spark, data_dir, output_dir, "books", *["reviews"] * has_table(spark, data_dir, "reviews"))
@@ -36,12 +45,20 @@ def accept_submissions(store: TableStore, requests: DataFrame, books: DataFrame
     store.commit(append={"reviews": _new_reviews(additions), **_records(add=additions)})
 
 
-def apply_review_requests(store: TableStore, requests: DataFrame, books: DataFrame | Shelf) -> None:
-    """Commit all additions and deletions that the store has not seen. Deletions reach only earlier reviews."""
+def read_pending(store: TableStore, requests: DataFrame | Pending) -> Pending:
+    """Find and parse the requests that are still to be applied."""
+    if isinstance(requests, Pending):
+        return requests
     pending = _pending(store, requests)
+    return Pending(pending, submissions.parse_submissions(pending))
+
+
+def apply_review_requests(store: TableStore, requests: DataFrame | Pending, books: DataFrame | Shelf | Picks) -> None:
+    """Commit all additions and deletions that the store has not seen. Deletions reach only earlier reviews."""
+    pending, submitted = read_pending(store, requests)
     additions, (kept, deletions) = concurrently(
         store.spark,
-        lambda: materialize(submissions.ingest_reviews(pending, books)),
+        lambda: materialize(submissions.ingest_reviews(submitted, books)),
         lambda: submissions.delete_reviews(store.read("reviews"), pending),
     )
     added = _new_reviews(additions)

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.catalog.search import answer_searches
-from carrel.catalog.titles import attach_titles, resolve_titles, shelve
+from carrel.catalog.titles import attach_titles, pick_books, resolve_titles, shelve
 from carrel.concurrency import concurrently
 from carrel.operators.joins import union_all
 from carrel.plans.catalog_loads import add_to_catalog
-from carrel.plans.review_store import apply_review_requests, open_reviews
+from carrel.plans.review_store import apply_review_requests, open_reviews, read_pending
 from carrel.reviews.listing import review_lists
-from carrel.reviews.ratings import ratings_of_books, top_rated_per_request
-from carrel.scratch import write_scratch
+from carrel.reviews.ratings import ratings_of_books, tally_reviews, top_rated_per_request
+from carrel.scratch import materialize, write_scratch
 from carrel.sources.tables import scan_lookups, scan_table
 
 
@@ -26,20 +26,28 @@ def serve_web_requests(spark: SparkSession, data_dir: str, output_dir: str | Non
     books = store.read("books")
     shelf = shelve(books)
     about_books = scan_lookups(spark, data_dir, ["average", "reviews"], "route", "book_id", "title", "row_limit")
-    _, resolved, searches = concurrently(
+    pending, asked, searches = concurrently(
         spark,
-        lambda: apply_review_requests(store, scan_table(spark, data_dir, "review_requests"), shelf),
-        lambda: write_scratch(resolve_titles(about_books, shelf).drop("title")),
-        lambda: answer_searches(scan_lookups(spark, data_dir, ["search"], "q"), books),
+        lambda: read_pending(store, scan_table(spark, data_dir, "review_requests")),
+        lambda: materialize(about_books),
+        lambda: answer_searches(materialize(scan_lookups(spark, data_dir, ["search"], "q")), books),
+    )
+    picks = pick_books(shelf, pending.submitted.rows, asked)
+    _, resolved = concurrently(
+        spark,
+        lambda: apply_review_requests(store, pending, picks),
+        lambda: write_scratch(resolve_titles(asked, picks).drop("title")),
     )
 
     reviews, listing = store.read("reviews"), resolved.where("route = 'reviews'")
     rankings = scan_lookups(spark, data_dir, ["top"], "row_limit", "min_reviews")
+    tally = tally_reviews(reviews)
+    lists = review_lists(reviews.select("review_id", "book_id", "created_at"), listing, "all", tally)
     answers = {
         "search": searches.selectExpr("request_id", "string(first_book_id) AS book_id", "hits AS count"),
-        "average": ratings_of_books(reviews, resolved.where("route = 'average'")),
-        "top": top_rated_per_request(reviews, rankings, books).drop("title"),
-        "reviews": review_lists(reviews, listing, on_unresolved="all").withColumn("book_id", F.col("requested_book")),
+        "average": ratings_of_books(tally, resolved.where("route = 'average'")),
+        "top": top_rated_per_request(tally, materialize(rankings), books).drop("title"),
+        "reviews": lists.withColumn("book_id", F.col("requested_book")),
     }
     answered = union_all(rows.withColumn("route", F.lit(route)) for route, rows in answers.items())
     shown = ("route", "book_id", "title", "count", "avg_rating", "review_id", "created_at", "error")

@@ -11,7 +11,8 @@ from carrel.functions.numbers import LARGEST_BIGINT, typed_integer
 from carrel.functions.times import http_date
 from carrel.operators.joins import fan_out, likely_matches, union_all
 from carrel.operators.ordering import number_rows, running_sums, top_per_group, top_rows
-from carrel.scratch import materialize, write_measured
+from carrel.reviews.ratings import Tally
+from carrel.scratch import materialize, write_measured, write_scratch
 
 # A list has 50 reviews unless asked otherwise, and a positive limit counts as 200 at most.
 # The limit 0 means all reviews, and a negative limit counts as its absolute value, however large.
@@ -20,6 +21,7 @@ MAX_LIMIT = 200
 
 # Stands for the list over all books. No request for one book has it, since a blank id names no book.
 _ALL_BOOKS = ""
+_OWN_LIST = f"nullif(book_id, '{_ALL_BOOKS}') AS list"
 
 
 def newest_first() -> list[Column]:
@@ -41,15 +43,36 @@ def _newest(reviews: DataFrame, length: int) -> DataFrame:
     return number_rows(_written_since(reviews, since), newest_first(), "position").where(f"position <= {length}")
 
 
-def _deep_lists(listed: DataFrame, depths: DataFrame) -> DataFrame:
+def _deep_lists(listed: DataFrame, first_days: DataFrame, earliest: str | None) -> DataFrame:
     """The reviews of each ``list`` down to its ``depth``, with their ``position``. Older days are not sorted."""
-    first_days, measured = write_measured(
-        _first_days(listed.select("list", "created_at").join(depths, "list")), since=F.min("since").cast("string")
-    )
-    recent = _written_since(listed, measured["since"]).join(first_days, "list").where("date(created_at) >= since")
+    recent = _written_since(listed, earliest).join(first_days, "list").where("date(created_at) >= since")
     return running_sums(recent, ["list"], newest_first(), position=F.lit(1)).where("position <= depth")
 
 
+def _list_sizes(listed: DataFrame, tally: Tally | None) -> DataFrame:
+    """The ``count`` of reviews in each book's ``list``, and in the one over all books."""
+    if tally is None:
+        return listed.selectExpr(f"explode(array(list, '{_ALL_BOOKS}')) AS list").groupBy("list").count()
+    overall = listed.sparkSession.sql(f"SELECT '{_ALL_BOOKS}' AS list, {tally.total}L AS count")
+    return tally.books.selectExpr(_OWN_LIST, "review_count AS count").union(overall)
+
+
+def _newest_since(tally: Tally | None, length: int) -> str | None:
+    """A time since which ``length`` books were reviewed, if one is known. No older review is among that many newest."""
+    if tally is None or length > MAX_LIMIT:
+        return None
+    last = top_rows(tally.books, [F.desc("last_reviewed")], length).where(f"position = {length}")
+    return last.agg(F.min("last_reviewed").cast("string")).first()[0]
+
+
+def _within_reach(listed: DataFrame, first_days: DataFrame, earliest: str | None, newest_since: str) -> DataFrame:
+    """The reviews that a deep list or the list over all books can reach, set aside in one pass."""
+    start = F.least(*(F.lit(time).cast("timestamp_ntz") for time in (earliest, newest_since)))
+    recent = listed.where(F.col("created_at") >= start).join(first_days, "list", "left")
+    reached = recent.where(f"date(created_at) >= since OR created_at >= TIMESTAMP_NTZ '{newest_since}'")
+    return write_scratch(reached.select(*listed.columns))
+
+
 def _first_days(reviews: DataFrame) -> DataFrame:
     """For each ``list``, the day ``since`` which it has ``depth`` reviews. Only its daily counts meet in one task."""
     on_later_days = "sum(count) OVER (PARTITION BY list ORDER BY day DESC) - count"
@@ -80,12 +103,15 @@ def latest_reviews_per_book(
     return review_lists(reviews, resolve_titles(requests, books), on_unresolved).drop("requested_book")
 
 
-def review_lists(reviews: DataFrame, requests: DataFrame, on_unresolved: Literal["none", "all"]) -> DataFrame:
+def review_lists(
+    reviews: DataFrame, requests: DataFrame, on_unresolved: Literal["none", "all"], tally: Tally | None = None
+) -> DataFrame:
     """``latest_reviews_per_book`` for requests whose titles are already resolved. Adds the ``requested_book``.
 
     Each list is ranked once, as deep as its longest request needs. Every request is then expanded
     into the positions that it wants and looks each one up, so the work is that of the output and
-    a much requested book is spread over as many keys as it has positions.
+    a much requested book is spread over as many keys as it has positions. A ``tally`` of the same
+    reviews saves several passes over them.
     """
     if on_unresolved not in ("none", "all"):
         raise ValueError(f"on_unresolved must be 'none' or 'all', not {on_unresolved!r}")
@@ -94,12 +120,11 @@ def review_lists(reviews: DataFrame, requests: DataFrame, on_unresolved: Literal
     resolved = readable.select("request_id", F.expr("book_id AS list"), length.alias("length"))
     wanted = materialize(resolved.fillna({"list": _ALL_BOOKS}) if on_unresolved == "all" else resolved.dropna())
 
-    listed = reviews.selectExpr("*", f"nullif(book_id, '{_ALL_BOOKS}') AS list")
-    sizes = listed.selectExpr(f"explode(array(list, '{_ALL_BOOKS}')) AS list").groupBy("list").count()
+    listed = reviews.selectExpr("*", _OWN_LIST)
     depths, deepest = write_measured(
         wanted.groupBy("list")
         .agg(F.expr("max(length) AS length"))
-        .join(sizes, "list")
+        .join(_list_sizes(listed, tally), "list")
         .selectExpr("list", "least(length, count) AS depth"),
         overall=F.expr(f"coalesce(max(IF(list = '{_ALL_BOOKS}', depth, 0)), 0)"),
         of_one_book=F.expr(f"coalesce(max(IF(list = '{_ALL_BOOKS}', 0, depth)), 0)"),
@@ -107,10 +132,16 @@ def review_lists(reviews: DataFrame, requests: DataFrame, on_unresolved: Literal
 
     requested = likely_matches(listed, depths, "list")
     rankings = [top_per_group(requested, ["list"], newest_first(), MAX_LIMIT)]
+    recent, newest_since = listed, _newest_since(tally, max(deepest["overall"], 1))
     if deepest["of_one_book"] > MAX_LIMIT:
-        rankings.append(_deep_lists(listed, depths.where(f"depth > {MAX_LIMIT}")).where(f"position > {MAX_LIMIT}"))
+        deep = listed.select("list", "created_at").join(depths.where(f"depth > {MAX_LIMIT}"), "list")
+        first_days, measured = write_measured(_first_days(deep), since=F.min("since").cast("string"))
+        if newest_since:
+            recent = _within_reach(listed, first_days, measured["since"], newest_since)
+        rankings.append(_deep_lists(recent, first_days, measured["since"]).where(f"position > {MAX_LIMIT}"))
     if deepest["overall"]:
-        rankings.append(_newest(reviews, deepest["overall"]).withColumn("list", F.lit(_ALL_BOOKS)))
+        newest = _written_since(recent, newest_since) if newest_since else recent
+        rankings.append(_newest(newest.drop("list"), deepest["overall"]).withColumn("list", F.lit(_ALL_BOOKS)))
 
     slots = fan_out(wanted.join(depths, "list"), "request_id", F.expr("least(length, depth)"), "position")
     return (

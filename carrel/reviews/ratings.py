@@ -1,5 +1,7 @@
 """Average ratings and the rankings built on them."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from carrel.lending.rules import OPEN
 from carrel.operators.inequality import spans_above, value_spans
 from carrel.operators.joins import lookup
 from carrel.operators.ordering import top_per_group, top_rows
+from carrel.scratch import write_measured
 
 STARS = (1, 2, 3, 4, 5)
 
@@ -20,9 +23,29 @@ MAX_TOP = 50
 NO_BOOK = "book_id or title required"
 
 
-def book_ratings(reviews: DataFrame) -> DataFrame:
+class Tally(NamedTuple):
+    """The ``book_ratings`` of some reviews, with the time when each book was ``last_reviewed``, and their number."""
+
+    books: DataFrame
+    total: int
+
+
+def tally_reviews(reviews: DataFrame) -> Tally:
+    """Sum up the reviews per book. Whoever answers several kinds of request from the same reviews does so once."""
+    per_book = reviews.groupBy("book_id").agg(*_count_and_mean(), F.expr("max(created_at) AS last_reviewed"))
+    books, measured = write_measured(per_book, total=F.expr("coalesce(sum(review_count), 0)"))
+    return Tally(books, measured["total"])
+
+
+def book_ratings(reviews: DataFrame | Tally) -> DataFrame:
     """Per ``book_id``: ``review_count`` and the unrounded ``mean_rating``."""
-    return reviews.groupBy("book_id").agg(F.expr("count(*) AS review_count"), F.expr("avg(rating) AS mean_rating"))
+    if isinstance(reviews, Tally):
+        return reviews.books.drop("last_reviewed")
+    return reviews.groupBy("book_id").agg(*_count_and_mean())
+
+
+def _count_and_mean() -> list[Column]:
+    return [F.expr("count(*) AS review_count"), F.expr("avg(rating) AS mean_rating")]
 
 
 def pooled_ratings(reviews: DataFrame) -> DataFrame:
@@ -46,7 +69,7 @@ def average_rating(reviews: DataFrame, requests: DataFrame, books: DataFrame) ->
     return ratings_of_books(reviews, resolve_titles(requests, books))
 
 
-def ratings_of_books(reviews: DataFrame, resolved: DataFrame) -> DataFrame:
+def ratings_of_books(reviews: DataFrame | Tally, resolved: DataFrame) -> DataFrame:
     """``average_rating`` for requests whose titles are already resolved."""
     return lookup(resolved, book_ratings(reviews), "book_id").select(
         "request_id",
@@ -70,7 +93,7 @@ def top_rated_books(reviews: DataFrame, books: DataFrame, limit: int = DEFAULT_T
     )
 
 
-def top_rated_per_request(reviews: DataFrame, requests: DataFrame, books: DataFrame) -> DataFrame:
+def top_rated_per_request(reviews: DataFrame | Tally, requests: DataFrame, books: DataFrame) -> DataFrame:
     """Answer requests (``request_id``, ``row_limit``, ``min_reviews``) for the best-rated books.
 
     A request with a parameter that is no integer gets no rows. The leaders are found once per span

@@ -6,11 +6,12 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from carrel.catalog import titles
 from carrel.operators.documents import with_document
 from carrel.plans import review_store
 from carrel.reviews import listing, ratings, submissions
 from carrel.session import DUPLICATE_JSON_KEYS
-from tests.helpers import frame, rows, stored_tables, write_tables
+from tests.helpers import bag, frame, rows, stored_tables, write_tables
 
 NOON = datetime(2024, 1, 15, 12)
 
@@ -53,6 +54,26 @@ def test_list_limits(spark, limit, length):
     assert dict(newest.dtypes)["position"] == "bigint"
 
 
+@pytest.mark.parametrize("limit", ["2", "5"])
+def test_a_tally_changes_no_answer_on_null_blank_tied_and_repeated_reviews(spark, limit):
+    odd = [("a", None, "", "", 1, NOON), ("b", "", "", "", 2, NOON), ("c", "undated"), ("d", "some", "", "", 4)]
+    reviews = frame(spark, "reviews", reviews_with(some=[5, None] * 101, other=[3]) + odd * 2)
+    asked = [(1, None, limit), (2, "some", "0"), (3, "undated", limit), (4, "unknown", limit)]
+    requests = frame(spark, "request_id bigint, book_id string, row_limit string", asked)
+    tally = ratings.tally_reviews(reviews)
+    lists = [bag(rows(listing.review_lists(reviews, requests, "all", given))) for given in (tally, None)]
+    averages = [bag(rows(ratings.ratings_of_books(given, requests))) for given in (tally, reviews)]
+    assert lists[0] == lists[1] and averages[0] == averages[1]
+
+
+def test_shared_picks_resolve_null_blank_and_repeated_titles(spark):
+    one = frame(spark, "book_id string, title string", [(None, None), (" ", " IDE "), (None, "ide"), (None, "ide")])
+    other = frame(spark, "title string, book_id string", [("ide", " 9 "), ("Ide", None), (" ", None), ("z", None)])
+    picks = titles.pick_books(frame(spark, "books", [(7, "Tides"), (7, "Tides"), (8, None)]), one, other)
+    found = [bag(rows(titles.resolve_titles(batch, picks), "book_id", "match_tier")) for batch in (one, other)]
+    assert found == [{(None, None): 1, ("7", 2): 3}, {("9", 0): 1, ("7", 2): 1, (None, None): 2}]
+
+
 def test_a_numeric_book_id_of_any_length_becomes_text(spark):
     typed = [7, 10**38 + 1, -(10**400) - 1, 1.5]
     requests = frame(spark, "review_requests", [addition(key, book_id=book) for key, book in enumerate(typed)])

@@ -1,6 +1,8 @@
 """On tables with rows, and with nothing broadcast, the work follows the size of the request and not of the table."""
 
+import json
 import re
+from collections import Counter
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -72,6 +74,39 @@ def test_each_tier_sees_only_the_titles_that_are_left(scattered_spark, computed,
     assert "SortAggregate" not in "".join(plans)
 
 
+def test_the_web_service_shares_its_passes_among_the_routes(scattered_spark, computed, monkeypatch, tmp_path):
+    session = scattered_spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plans, patterns, join = [], [], titles.substring_join
+    computed(lambda table: plans.append(physical_plan(table)))
+    monkeypatch.setattr(titles, "substring_join", lambda left, right: patterns.append(left) or join(left, right))
+    # The reviews and requests are made up for the test.
+    reviews = [(f"{n:024x}", str(max(n - 292, 7)), "reader", "text", 3, START + timedelta(n)) for n in range(303)]
+    body = json.dumps({"book_title": "ide", "reviewer": "reader", "rating": 3})
+    folder = write_tables(
+        tmp_path / "in",
+        books=[(7, "Tides")],
+        reviews=reviews,
+        review_requests=[(1, "add", body, None, START), (2, "delete", None, reviews[0][0], START)],
+        lookup_requests=[
+            (1, "average", None, None, "t-i"),
+            (2, "reviews", None, "7", None, "-201"),
+            (3, "reviews", None, None, None, "2"),
+            (4, "top"),
+            (5, "search", "ti"),
+        ],
+    )
+
+    answers = JOBS["serve_web_requests"](session, folder, str(tmp_path / "out")).checkpoint()
+    assert Counter(key for (key,) in rows(answers, "request_id")) == {1: 1, 2: 201, 3: 2, 4: 3, 5: 1}
+    assert [sorted(rows(tier, "folded")) for tier in patterns] == [[("ide",), ("t-i",)], [("t-i",)]]
+    scans = re.findall("FileScan.*", "".join(plans))
+    assert [sum(f"/in/{feed}_requests" in scan for scan in scans) for feed in ("lookup", "review")] == [3, 2]
+    stored = [scan for scan in scans if "/out/reviews/" in scan]
+    reads = ("FileScan", "rating:int", "text:string", "GreaterThanOrEqual(created_at")
+    assert [sum(read in scan for scan in stored) for read in reads] == [4, 1, 0, 1]
+
+
 @pytest.mark.parametrize("job", ["reading_communities", "recommend_books"])
 def test_three_accounts_on_the_same_books_make_no_quadratic_work(spark, computed, tmp_path, job):
     steps = []
