benchmark_contamination: do less work for each word

Symptom: Winnowing decontamination spent nearly all its CPU in two stages that only split texts into words, hash them and count them.
Evidence: On 0.51 GB it took 557 CPU s a GB (JVM 551, Python 0, GC 5): 178 JVM s to winnow and 94 to count words. The word pattern tried four ranges on every character, and interpreted array code hashed each word six times and copied the hashes for every place in a span.
Fix: List the separators so that the pattern uses a lookup table, hash each word once, and choose fingerprints in expressions that Spark compiles. Windows over 16 words are seeded by their first 16 and still verified whole.
Effect: at 0.6 GB of input CPU 760 -> 340 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 35 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7639 -> 1270 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.14 GB, longest task 89 -> 27 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 422 -> 204 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,6 +7,8 @@ hit is then extended to the whole windows around it, and these are compared as t
 reported falsely either. Only documents with a hit are looked at a second time.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,15 @@ from carrel.llm.frames import row_key, unused_name, word_count
 from carrel.operators.joins import ROW_BYTES, selective_join, union_all
 from carrel.scratch import temporary_tables, write_measured
 
-# Digits, ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Digits, ASCII letters and everything beyond ASCII. The other characters are listed one by one: Java looks
+# those up in a table, whereas it tries ranges in turn on every character of the text.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 GRAM_WORDS = 6
 
+# A longer window is found by its first so many words, which keeps the code for one span short enough to compile.
+MAX_GUARANTEE = 16
+
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Add to each document what its ``text`` shares with the ``text`` of any benchmark item.
@@ -65,14 +71,15 @@ def contaminated_rows(docs: DataFrame, benchmark: DataFrame, window: int) -> Dat
     texts = docs.select(row_key().alias("row"), "text")
     with temporary_tables(docs.sparkSession) as keep:
         # Short items need denser fingerprints. Rounding their lengths down to powers of two keeps the kinds few.
+        rounded = f"IF(length = {window}, length, 1 << (length(bin(length)) - 1))"
         items, measured = write_measured(
             benchmark.select(F.col("item_id").cast("string"), "text")
             .withColumn("length", F.least(word_count("text", WORD), F.lit(window)).cast("int"))
             .where("length > 0")
-            .withColumn("guarantee", F.expr(f"IF(length = {window}, length, 1 << (length(bin(length)) - 1))")),
+            .withColumn("guarantee", F.expr(f"least({rounded}, {MAX_GUARANTEE})")),
             kinds=F.collect_set(F.array("guarantee", "length")),
         )
-        kinds = sorted(map(tuple, measured["kinds"])) or [(window, window)]
+        kinds = sorted(map(tuple, measured["kinds"])) or [(min(window, MAX_GUARANTEE), window)]
         phrases = _extend(texts, _seeds(texts, items, sorted(dict(kinds))), kinds)
         windows, measured = write_measured(_item_windows(items), size=_bytes("phrase", F.concat_ws("", "item_ids")))
         return keep(_summarize(selective_join(phrases, windows, "phrase", measured["size"])))
@@ -83,31 +90,28 @@ def winnow(rows: DataFrame, guarantee: int, *keys: str) -> DataFrame:
 
     Every span of ``guarantee`` words chooses its leftmost smallest k-gram hash. That differs from the
     choice of the span before only if the hash that slid out was smallest, or the one that slid in is.
+
+    Spark interprets the lambdas of array functions, so they only hash each word once. A k-gram's hash
+    is made from those of its words, each shifted by its place, in plain expressions that Spark compiles.
     """
     gram = min(GRAM_WORDS, guarantee)
     width = _spans_per_fingerprint(guarantee)
     # ``upper`` is far cheaper than folding A-Z alone. It may match too much, which the extension corrects.
     words = rows.select(*keys, F.regexp_extract_all(F.upper("text"), F.lit(WORD), 0).alias("words"))
-    hashed = words.selectExpr(
-        *keys,
-        f"IF(size(words) >= {guarantee}, "
-        f"transform(sequence(1, size(words) - {gram - 1}), at -> xxhash64(slice(words, at, {gram}))), NULL) AS hashes",
-    )
-    spans = F.size("hashes") - (width - 1)
-    inside = [f"hash_{place}" for place in range(width)]
-    slid_out = F.slice(F.array_prepend("hashes", F.lit(-(1 << 63))), 1, spans).alias("slid_out")
-    sliding = F.arrays_zip(
-        F.sequence(F.lit(1), spans).alias("start"),
-        slid_out,
-        *(F.slice("hashes", place, spans).alias(name) for place, name in enumerate(inside, 1)),
-    )
-    stayed = F.least(*inside[:-1], F.lit((1 << 63) - 1), F.lit(None))
-    # The outer variant keeps Spark from computing all hashes a second time just to skip empty arrays.
-    return (
-        hashed.select(*keys, F.inline_outer(sliding))
-        .where((F.col("slid_out") <= stayed) | (F.col(inside[-1]) < stayed))
-        .select(*keys, "start", F.least(stayed, inside[-1]).alias("fingerprint"))
-    )
+    hashed = words.selectExpr(*keys, "transform(words, word -> xxhash64(word)) AS hashes")
+    starts = f"IF(size(hashes) >= {guarantee}, sequence(1, size(hashes) - {guarantee - 1}), NULL)"
+    spans = hashed.selectExpr(*keys, "hashes", f"explode({starts}) AS start")
+
+    def gram_hash(offset: int) -> Column:
+        shifted = (F.expr(f"shiftleft(get(hashes, start + {offset + place - 1}), {place})") for place in range(gram))
+        return reduce(Column.bitwiseXOR, shifted)
+
+    slid_out, *inside, slid_in = map(gram_hash, range(-1, width))
+    stayed = F.least(*inside, F.lit((1 << 63) - 1), F.lit(None))
+    sliding = spans.select(*keys, "start", slid_out.alias("slid_out"), stayed.alias("stayed"), slid_in.alias("slid_in"))
+    new_choice = "IF(start = 1 OR slid_out <= stayed OR slid_in < stayed, array(least(stayed, slid_in)), NULL)"
+    # A span yields one fingerprint or none. A filter would compute its hashes anew for each comparison.
+    return sliding.selectExpr(*keys, "start", f"explode({new_choice}) AS fingerprint")
 
 
 def _spans_per_fingerprint(guarantee: int) -> int:

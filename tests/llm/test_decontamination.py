@@ -84,6 +84,24 @@ def test_winnowing_keeps_about_a_third_of_the_hashes(spark):
     assert winnow(documents(spark, [passage(6000, 1)]), 10).count() == pytest.approx(2000, rel=0.1)
 
 
+def test_each_word_is_hashed_once_and_spans_are_not_copied(spark):
+    plan = physical_plan(winnow(documents(spark, ["a b"]), 10).where("fingerprint IS NOT NULL"))
+    assert plan.count("xxhash64(") == plan.count("regexp_extract_all(") == 1
+    assert "slice(" not in plan and "arrays_zip(" not in plan
+
+
+def test_every_character_separates_words_or_belongs_to_them(spark):
+    docs = [(code, f"a{chr(code)}b") for code in (*range(0x180), 0x2003, 0x1F600)]
+    assert_exact(spark, [*docs, (None, None), (None, " a b "), (1, "..."), (1, "")], [(1, "a b")])
+
+
+def test_a_long_window_must_occur_whole(spark):
+    item = words(60, 1)
+    docs = documents(spark, [" ".join(["x", *part, "y"]) for part in (item[:49], item[7:57], item[10:], item)])
+    marked = mark_contamination(docs, benchmark(spark, [(1, " ".join(item))]), window=50)
+    assert sorted(rows(marked, "doc_id", "n_hit")) == [(0, 0), (1, 50), (2, 50), (3, 60)]
+
+
 def test_no_step_runs_python(spark, monkeypatch):
     tables = []
     on_computing(monkeypatch, tables.append)
