co_borrowed_books: shuffle fewer and narrower candidate pairs

Symptom: Finding books with common borrowers shuffled about thirteen times the size of its tables, mostly for pairs that share too few students.
Evidence: On 0.02 GB it wrote 281 MB of shuffle and read 290 MB. Each borrower's books were shuffled twice for a self-join, and 2,168,332 candidate rows carrying arrays were shuffled to be counted, then nearly all again to be verified, for 132,922 results.
Fix: Make the pairs from one shuffle of each borrower's books in tiles, carry flat columns, and use a wider borrower signature to drop pairs that cannot qualify before they are counted and before they are verified. No broadcast is added.
Effect: at 1 GB of input CPU 526 -> 423 s, shuffle 3.02 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 268 -> 164 MB; at 6 GB of input CPU 1868 -> 1306 s, shuffle 18.78 -> 9.02 GB, spill 0.00 -> 0.41 GB, read 0.43 -> 0.43 GB, longest task 9 -> 21 s, peak JVM execution memory of a task 470 -> 738 MB; with hot keys, at 1 GB of input CPU 447 -> 425 s, shuffle 1.93 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 185 -> 161 MB.

@@ -11,6 +11,10 @@ from carrel.scratch import materialize
 ITEMS_PER_TILE = 256
 MAX_TILES = 4096
 
+# In an item's signature each member sets one bit of so many 64-bit words. It tells little once most bits are set.
+SIGNATURE_WORDS = 4
+_SIGNATURE = [f"signature_{word}" for word in range(SIGNATURE_WORDS)]
+
 
 def overlapping_items(memberships: DataFrame, min_shared: int) -> DataFrame:
     """Every pair of items with at least ``min_shared`` common members, from distinct (``item``, ``member``) rows.
@@ -20,9 +24,9 @@ def overlapping_items(memberships: DataFrame, min_shared: int) -> DataFrame:
 
     Members are ordered by how many items they have. Each item sets its ``min_shared - 1`` busiest
     members aside; a qualifying pair must then share one of the remaining ones (prefix filtering).
-    So a member that has a large part of all items produces no pairs at all. A 64-bit signature of
-    each item's members rules out most other pairs before they are shuffled, and the members set
-    aside are looked up for those that are left. ``memberships`` is read several times.
+    So a member that has a large part of all items produces no pairs at all. A signature of
+    each item's members rules out most other pairs before they are shuffled, and a member set aside is
+    looked up only if the other item's signature allows for it. ``memberships`` is read several times.
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2; with 1, all pairs of a member's items qualify")
@@ -34,53 +38,97 @@ def overlapping_items(memberships: DataFrame, min_shared: int) -> DataFrame:
         .groupBy("item")
         .agg(F.expr("sort_array(collect_list(struct(load, member))) AS aside"))
     )
+    aside = [f"aside_{index}" for index in range(min_shared - 1)]
+    signature = [f"bit_or({_member_bit('member', word)}) AS {name}" for word, name in enumerate(_SIGNATURE)]
     profiles = (
         ranked.groupBy("item")
-        .agg(F.expr("count(*) AS size"), F.expr("bit_or(shiftleft(1L, hash(member) & 63)) AS signature"))
+        .agg(F.expr("count(*) AS size"), *map(F.expr, signature))
         .where(f"size >= {min_shared}")
         .join(busiest, "item")
+        .selectExpr(
+            "item",
+            "size",
+            *_SIGNATURE,
+            "aside[0].load AS cut_load",
+            *(f"aside[{index}].member AS {name}" for index, name in enumerate(aside)),
+        )
     )
-    prefixes = materialize(lookup(ranked, profiles, "item", "inner").where("struct(load, member) < aside[0]"))
+    before_cut = "load < cut_load OR load = cut_load AND member < aside_0"
+    prefixes = lookup(ranked.where("load > 1"), profiles, "item", "inner").where(before_cut)
 
-    pairs = _pairs_within_members(prefixes, min_shared)
+    pairs = _pairs_within_members(prefixes, aside, min_shared)
     known = memberships.selectExpr("item AS other_item", "member", "1 AS found")
-    for index in range(min_shared - 1):
-        still_unchecked = min_shared - 2 - index
+    for index, column in enumerate(aside):
+        unchecked = " + ".join(f"int({name} IS NOT NULL)" for name in aside[index:])
         pairs = (
-            pairs.withColumn("member", F.col("unchecked")[index])
+            pairs.where(f"shared + {unchecked} >= {min_shared}")
+            .withColumnRenamed(column, "member")
             .join(known, ["other_item", "member"], "left")
             .withColumn("shared", F.expr("shared + coalesce(found, 0)"))
-            .where(f"shared + {still_unchecked} >= {min_shared}")
-            .drop("found")
+            .drop("member", "found")
         )
     similarity = "shared / (size_a + size_b - shared) AS similarity"
-    return pairs.selectExpr("item_a", "item_b", "size_a", "size_b", "shared", similarity)
+    qualifying = pairs.where(f"shared >= {min_shared}")
+    return qualifying.selectExpr("item_a", "item_b", "size_a", "size_b", "shared", similarity)
+
+
+def _member_bit(member: str, word: int) -> str:
+    """What the member adds to one word of a signature."""
+    return f"IF(pmod(hash({member}) >> 6, {SIGNATURE_WORDS}) = {word}, shiftleft(1L, hash({member}) & 63), 0L)"
 
 
-def _pairs_within_members(prefixes: DataFrame, min_shared: int) -> DataFrame:
-    """Count the members that two items both kept.
+def _pairs_within_members(prefixes: DataFrame, aside: list[str], min_shared: int) -> DataFrame:
+    """Count the members that two items both kept, for the pairs whose signatures allow for ``min_shared``.
 
-    Any further common member was set aside by the item whose cut comes first. Those members are
-    listed as ``unchecked``, to be looked for in the ``other_item``.
+    Any further common member was set aside by the item whose cut comes first. The columns ``aside`` hold
+    those members, to be looked for in the ``other_item``, or null where its signature rules one out.
     """
-    tiled = prefixes.selectExpr(
-        "member",
-        f"int(least(ceil(load / {ITEMS_PER_TILE}), {MAX_TILES})) AS tiles",
-        "struct(item, size, signature, aside) AS profile",
-    )
-    one_tile = tiled.selectExpr("member", "pmod(hash(profile.item), tiles) AS tile", "profile AS a")
-    all_tiles = tiled.selectExpr("member", "explode(sequence(0, tiles - 1)) AS tile", "profile AS b")
+
+    def most_shared(one: str, other: str) -> str:
+        """Each bit that only ``one`` has stands for at least one member that is not shared."""
+        return f"{one}.size" + "".join(f" - bit_count({one}.{name} & ~{other}.{name})" for name in _SIGNATURE)
+
+    def if_possible(column: str) -> str:
+        member = f"IF(a_first, a.{column}, b.{column})"
+        fitting = " | ".join(
+            f"(IF(a_first, b.{name}, a.{name}) & {_member_bit(member, word)})" for word, name in enumerate(_SIGNATURE)
+        )
+        return f"IF(({fitting}) != 0, {member}, NULL) AS {column}"
+
     return (
-        spread(one_tile, "member", "tile")
-        .join(all_tiles.hint("merge"), ["member", "tile"])
-        .where(f"a.item < b.item AND a.size + b.size - bit_count(a.signature ^ b.signature) >= {2 * min_shared}")
-        .groupBy(
-            F.expr("a.item AS item_a"),
-            F.expr("b.item AS item_b"),
-            F.expr("a.size AS size_a"),
-            F.expr("b.size AS size_b"),
-            F.expr("IF(a.aside[0] <= b.aside[0], a.aside.member, b.aside.member) AS unchecked"),
-            F.expr("IF(a.aside[0] <= b.aside[0], b.item, a.item) AS other_item"),
+        _tiled_pairs(prefixes, ["item", "size", *_SIGNATURE, "cut_load", *aside])
+        .where(f"least({most_shared('a', 'b')}, {most_shared('b', 'a')}) >= {min_shared}")
+        .withColumn("a_first", F.expr("a.cut_load < b.cut_load OR a.cut_load = b.cut_load AND a.aside_0 <= b.aside_0"))
+        .selectExpr(
+            "a.item AS item_a",
+            "b.item AS item_b",
+            "a.size AS size_a",
+            "b.size AS size_b",
+            "a_first",
+            *map(if_possible, aside),
         )
+        .groupBy("item_a", "item_b", "size_a", "size_b", "a_first", *aside)
         .agg(F.expr("count(*) AS shared"))
+        .withColumn("other_item", F.expr("IF(a_first, item_b, item_a)"))
+    )
+
+
+def _tiled_pairs(prefixes: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` of every two items of a member, as ``a`` for the lower item and ``b`` for the higher.
+
+    Every two tiles of a member form one group, so a busy member's pairs are made by many tasks.
+    """
+    tiled = (
+        prefixes.withColumn("tiles", F.expr(f"int(least(ceil(load / {ITEMS_PER_TILE}), {MAX_TILES}))"))
+        .selectExpr("*", "pmod(hash(item), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS partner")
+        .selectExpr("member", "least(tile, partner) AS low", "greatest(tile, partner) AS high", "tile", *columns)
+    )
+    return (
+        spread(tiled, "member", "low", "high")
+        .groupBy("member", "low", "high")
+        .agg(F.collect_list(F.struct("tile", *columns)).alias("items"))
+        .selectExpr("low", "high", "items", "explode(items) AS a")
+        .selectExpr("low", "high", "a", "explode(items) AS b")
+        .where("a.item < b.item AND (low = high OR a.tile != b.tile)")
+        .select("a", "b")
     )

@@ -7,10 +7,11 @@ from itertools import combinations, pairwise, product
 import numpy as np
 import pytest
 
+from carrel.lending.networks import co_borrowed_books
 from carrel.operators.communities import bipartite_communities
 from carrel.operators.cooccurrence import overlapping_items
 from carrel.operators.graphs import bipartite_core, connected_components, page_rank
-from tests.helpers import bag, frame, rows
+from tests.helpers import bag, frame, rows, shuffled_rows
 
 
 def test_components_follow_long_chains(spark):
@@ -70,6 +71,22 @@ def test_overlaps_are_exact_with_several_members_that_have_most_items(scattered_
     assert bag(rows(found, "item_a", "item_b", "shared", "similarity")) == bag(expected)
 
 
+def test_pairs_that_meet_by_chance_are_shuffled_at_most_once(scattered_spark):
+    dice = random.Random(9)
+    memberships = [(item, member) for member in range(1500) for item in dice.sample(range(3000), 30)]
+    found = overlapping_items(frame(scattered_spark, "item bigint, member bigint", memberships), 3)
+    largest, second, *_ = sorted(shuffled_rows(found), reverse=True)
+    all_pairs = len(memberships) * 29 // 2
+    assert second <= len(memberships) and largest < all_pairs / 3
+
+
+def test_co_borrowing_ignores_null_unknown_and_repeated_rows(scattered_spark):
+    borrowed = [(1, *pair) for pair in product([1, 2, 3, 9, None], [10, 11, 99, None])] * 2 + [(2, 4, 10)]
+    tables = {"loans": borrowed, "students": zip([1, 1, 2, 3, 4, None]), "books": zip([10, 10, 11, None])}
+    found = co_borrowed_books(**{name: frame(scattered_spark, name, table) for name, table in tables.items()})
+    assert rows(found) == [(10, 11, 3, 0.75)]
+
+
 def test_communities_recover_planted_groups_despite_hubs(spark):
     dice = random.Random(8)
     planted = {(member, member // 100 * 100 + dice.randrange(30)) for member in range(600) for _ in range(8)}
